@@ -16,9 +16,10 @@ A_MONDAY = date(1970, 1, 5)
 Moment = Column | str | date
 
 
-def quarter_start(day: date) -> date:
-    """The first day of the calendar quarter."""
-    return date(day.year, day.month - (day.month - 1) % 3, 1)
+def previous_quarter_start(day: date) -> date:
+    """The first day of the last calendar quarter that was complete on the given day."""
+    year, quarter = divmod(day.year * 4 + (day.month - 1) // 3 - 1, 4)
+    return date(year, 3 * quarter + 1, 1)
 
 
 def day_of(moment: Moment) -> Column:

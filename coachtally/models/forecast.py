@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachtally.analytics.selections import coached_meetings
-from coachtally.functions.dates import calendar_days, day_of, quarter_start, within
+from coachtally.functions.dates import calendar_days, day_of, previous_quarter_start, within
 from coachtally.functions.flags import total
 from coachtally.plans.roster import coach_names
 from coachtally.settings import DEFAULT_SETTINGS, Settings
@@ -31,12 +31,13 @@ def meeting_volume_forecast(
 ) -> DataFrame:
     """Forecast and actual attended meetings for every coach and week from `first_week` on.
 
-    By default that is the first Monday of the run date's quarter. Only earlier meetings shape the
-    forecast: a coach's level is the discounted mean of their weeks since they began, and it grows
-    at a damped rate taken from the whole programme, since one coach's trend is mostly noise.
+    By default that is the first Monday of the last complete quarter, so the forecast can be judged
+    at once. Only earlier meetings shape it: a coach's level is the discounted mean of their weeks
+    since they began, and it grows at a damped rate taken from the whole programme, since one
+    coach's trend is mostly noise.
     """
     if first_week is None:
-        quarter = quarter_start(settings.run_date)
+        quarter = previous_quarter_start(settings.run_date)
         first_week = quarter + timedelta(days=-quarter.weekday() % 7)
     meetings, coaches = read_tables(spark, source, "meetings", "coaches")
     week, count = F.col("week"), F.col("count")

@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachtally.analytics.selections import visits
-from coachtally.functions.dates import calendar_days, day_of, month_of, quarter_start, within
+from coachtally.functions.dates import (
+    calendar_days,
+    day_of,
+    month_of,
+    previous_quarter_start,
+    within,
+)
 from coachtally.functions.meetings import (
     AREAS,
     ASSET_AREAS,
@@ -43,10 +49,10 @@ def no_show_model(
 ) -> DataFrame:
     """The probability of a no-show for the meetings from `learn_before` to the run date.
 
-    By default that is the run date's quarter. The model uses a meeting's type, coach, weekday
-    and hour, and the odds with which its customer missed meetings before that day.
+    By default that is the start of the last complete quarter. The model uses a meeting's type,
+    coach, weekday and hour, and the odds with which its customer missed meetings before that day.
     """
-    learn_before = learn_before or quarter_start(settings.run_date)
+    learn_before = learn_before or previous_quarter_start(settings.run_date)
     learnt_from, no_show = within("date_time_c", end=learn_before), F.col("no_show")
     settled = (
         read_table(spark, source, "meetings")
