@@ -55,8 +55,9 @@ def customer_segments(
     def with_vector(table: DataFrame) -> DataFrame:
         return table.withColumn("features", array_to_vector(F.array(*SHARES)))
 
+    k = min(segments, seen["n"])
     starts = [
-        KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", tol=1e-3)
+        KMeans(k=k, seed=seed, weightCol="count", predictionCol="segment", tol=1e-3)
         for seed in range(restarts)
     ]
     models = run_together(spark, [partial(start.fit, with_vector(distinct)) for start in starts])

@@ -19,6 +19,7 @@ from coachtally.errors import NotPublishedError
 from coachtally.session import run_together
 from coachtally.sources import storage
 from coachtally.sources.csv_files import Headers, read_csv, write_csv
+from coachtally.sources.schemas import empty_table
 
 OUTPUT_MARKER = "_PUBLISHED"
 BUNDLE_MARKER = "_BUNDLE"
@@ -95,5 +96,5 @@ def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFram
         for name, table in tables.items()
     ]
     if not counts:
-        return spark.createDataFrame([], "output_name string, row_count bigint")
+        return empty_table(spark, {"output_name": "string", "row_count": "bigint"})
     return reduce(DataFrame.union, counts)

@@ -2,6 +2,9 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from coachtally.operators.columns import quoted
 
 _MEETINGS = {
@@ -147,3 +150,9 @@ EXPORT_HEADERS = {
 def ddl(columns: Mapping[str, str]) -> str:
     """Columns and their types as a schema that Spark's readers accept."""
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
+
+
+def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """A table with the given columns and no rows."""
+    blanks = (F.lit(None).cast(data_type).alias(name) for name, data_type in columns.items())
+    return spark.range(0).select(*blanks)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coachtally.settings import DEFAULT_SETTINGS, Settings
 from coachtally.sources.keyed_table import KeyedTable
+from coachtally.sources.schemas import SCHEMAS, empty_table
 from coachtally.sources.storage import output_folder
 from coachtally.sources.tables import Source, read_table, read_tables
 from coachtally.streaming import flows
@@ -20,6 +21,8 @@ from coachtally.streaming.corrections import EditedTotals
 from coachtally.streaming.replay import replay
 from coachtally.streaming.runtime import Destination, read_arrivals
 
+Flow = Callable[..., DataFrame]
+
 
 class _Run:
     """One call of a streaming job: where its rows come from and where its table is kept."""
@@ -49,15 +52,20 @@ class _Run:
         else:
             catch_up(self.landing)
 
-    def append(self, tables: Sequence[str], flow: Callable[..., DataFrame]) -> DataFrame:
+    def append(self, tables: Sequence[str], flow: Flow) -> DataFrame:
         """Append a flow's rows to the job's table."""
         self.consume(tables, lambda *streams: self.destination.append(flow(*streams)))
-        return self.spark.read.parquet(self.destination.table_path)
+        schema = self._before_any_arrival(tables, flow).schema
+        return self.spark.read.schema(schema).parquet(self.destination.table_path)
 
-    def upsert(self, table: str, flow: Callable[..., DataFrame], keys: Sequence[str]) -> DataFrame:
+    def upsert(self, table: str, flow: Flow, keys: Sequence[str]) -> DataFrame:
         """Keep the job's table equal to a flow's aggregate."""
         self.consume([table], lambda stream: self.destination.upsert(flow(stream), keys))
-        return KeyedTable(self.spark, self.destination.table_path, keys).read()
+        stored = KeyedTable(self.spark, self.destination.table_path, keys)
+        return stored.read() if stored.has_version(0) else self._before_any_arrival([table], flow)
+
+    def _before_any_arrival(self, tables: Sequence[str], flow: Flow) -> DataFrame:
+        return flow(*(empty_table(self.spark, SCHEMAS[table]) for table in tables))
 
 
 def stream_meeting_intake(

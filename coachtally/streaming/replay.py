@@ -38,9 +38,6 @@ def replay(
             lot = F.floor(F.rand(seed) * deliveries)
             writer = rows.withColumn("delivery", lot).write.mode("overwrite")
             writer.partitionBy("delivery").parquet(f"{held}/{name}")
-            if not storage.exists(spark, f"{held}/{name}/delivery=0"):
-                # A job creates its table with its first batch, so there must be one.
-                rows.filter(F.lit(False)).write.parquet(f"{held}/{name}/delivery=0")
         storage.write_note(spark, dealt, str(deliveries))
 
     for delivery in range(int(storage.read_note(spark, dealt))):

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coachtally.sources.keyed_table import KeyedTable
 from coachtally.sources.schemas import SCHEMAS, ddl
+from coachtally.sources.storage import make_folder
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,6 +23,7 @@ def read_arrivals(
     spark: SparkSession, landing: str, table: str, *, max_files_per_batch: int = 10_000
 ) -> DataFrame:
     """The Parquet files that arrive anywhere under a folder, as a stream of the declared table."""
+    make_folder(spark, landing)
     return (
         spark.readStream.schema(ddl(SCHEMAS[table]))
         .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch)

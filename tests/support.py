@@ -1,14 +1,18 @@
 """Helpers for building small tables and for comparing results with DuckDB."""
 
+import csv
+import io
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coachtally.sources.schemas import SCHEMAS
 
@@ -97,3 +101,57 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def at(text: str) -> datetime:
+    """A wall-clock time from ISO text."""
+    return datetime.fromisoformat(text)
+
+
+def meeting(meeting_id: int, when: str | None = "2018-05-01 10:00", **changes) -> dict:
+    """An attended in-person meeting of customer 1 with coach K0, unless told otherwise."""
+    return {
+        "id": meeting_id,
+        "date_time_c": when and at(when),
+        "customer_c": 1,
+        "coach_met_with_c": "K0",
+        "status_c": "Attended",
+        "type_c": "In-person",
+        "created_date": at("2018-01-01"),
+        **changes,
+    }
+
+
+def edit(edit_id: int, modified: str, row: dict) -> dict:
+    """An edit that sets a whole meeting, or deletes it if the row has nothing but its id."""
+    return {"edit_id": edit_id, "modified_date": at(modified), "is_deleted": len(row) == 1, **row}
+
+
+def csv_records(folder: Path) -> tuple[list[str], list[list[str]]]:
+    """The header and the records of a folder of CSV files, as Python's own reader sees them."""
+    headers, records = set(), []
+    for path in sorted(folder.rglob("part-*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            header, *rows = csv.reader(file, strict=True)
+        headers.add(tuple(header))
+        records += rows
+    (header,) = headers
+    return list(header), records
+
+
+def file_stamps(folder: Path) -> dict[Path, int]:
+    """When each file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain("formatted")
+    return printed.getvalue()
+
+
+def failing(table: DataFrame) -> DataFrame:
+    """The table in one task that dies at id 50, after it has written some rows."""
+    alive = F.assert_true(F.col("id") != 50, "planned failure").isNull()
+    return table.coalesce(1).filter(alive)
