@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from coachtally.analytics.selections import visits
 from coachtally.functions.dates import calendar_days, day_of, fractional_days, hour_of, month_of
 from coachtally.functions.flags import flag_is, is_finite
-from coachtally.functions.sort_keys import newest_first, nulls_last
 from coachtally.operators.ordering import with_previous
 from coachtally.plans.credit import BASELINE_DATE, is_real_score, real_customers
-from coachtally.plans.pulls import dated_contacts, due_if_before, is_pull
+from coachtally.plans.pulls import dated_contacts, due_if_before, is_pull, last_seen_by
 from coachtally.plans.roster import with_coach
 from coachtally.settings import DEFAULT_SETTINGS, Settings
 from coachtally.sources.tables import Source, read_table, read_tables
@@ -32,14 +31,13 @@ def monthly_pull_compliance(
     Touchpoints are reduced to one row per participant and month, and such a row answers for the
     check dates until the participant's next month of contact.
     """
-    latest_first = F.struct(newest_first("date_taken"), nulls_last("last_updated_by"))
     months = (
         dated_contacts(read_table(spark, source, "touchpoints"))
         .groupBy("participant_id", month_of("date_taken").alias("month"))
         .agg(
             F.max(day_of("date_taken")).alias("last_contact"),
             F.max(F.when(is_pull(settings), day_of("date_taken"))).alias("pull_day"),
-            F.min_by("last_updated_by", latest_first).alias("coach"),
+            last_seen_by().alias("coach"),
         )
     )
     in_order = Window.partitionBy("participant_id").orderBy("month")
@@ -151,7 +149,6 @@ def income_change(spark: SparkSession, source: Source) -> DataFrame:
         return is_finite(amount) & (F.col(amount) >= 0)
 
     other_income = F.when(is_valid("monthly_nonearned_income"), F.col("monthly_nonearned_income"))
-    change = F.col("last_income") - F.col("first_income")
     return (
         dated_contacts(read_table(spark, source, "touchpoints"))
         .filter(is_valid("monthly_net_wages"))
@@ -166,5 +163,6 @@ def income_change(spark: SparkSession, source: Source) -> DataFrame:
             F.max_by("income", "date_taken").alias("last_income"),
         )
         .filter(F.col("readings") > 1)
-        .withColumns({"income_change": change, "change_ratio": F.try_divide(change, "first_income")})
+        .withColumn("income_change", F.col("last_income") - F.col("first_income"))
+        .withColumn("change_ratio", F.try_divide("income_change", "first_income"))
     )

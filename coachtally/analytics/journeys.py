@@ -225,6 +225,28 @@ def lapsed_customers(
     return caseloads.join(lapsed, "customer_id")
 
 
+def goal_completion(spark: SparkSession, source: Source) -> DataFrame:
+    """How many goals of each category a coach's real customers set, and the share they reached.
+
+    A goal is reached once it names the meeting at which that happened.
+    """
+    goals, customers, coaches = read_tables(spark, source, "goals", "customers", "coaches")
+    per_customer = goals.groupBy(
+        F.col("customer_c").alias("id"), F.col("category_c").alias("category")
+    ).agg(F.count("*").alias("goals"), F.count("meeting_id").alias("reached"))
+    return (
+        with_coach(real_customers(customers), coaches, "primary_coach_c")
+        .join(per_customer, "id")
+        .groupBy("coach", "category")
+        .agg(
+            F.count("*").alias("total_customers"),
+            F.sum("goals").alias("goals_set"),
+            F.sum("reached").alias("goals_reached"),
+            (F.sum("reached") / F.sum("goals")).alias("completion_rate"),
+        )
+    )
+
+
 def outcome_association_rules(spark: SparkSession, source: Source) -> DataFrame:
     """How strongly holding some outcome areas goes together with holding a further one.
 

@@ -176,10 +176,19 @@ SELECT customer_id, primary_coach_c AS coach_id, max(ts) AS last_meeting_ts,
        NOT bool_or(deficit) AS needs_deficit, NOT bool_or(asset) AS needs_asset
 FROM ({PAST_VISITS}) JOIN customers c ON c.id = customer_id
 WHERE NOT fake_customer_c AND NOT EXISTS (
-    FROM meetings WHERE customer_c = c.id AND status_c = 'Scheduled' AND date_time_c >= '2018-10-15')
+    FROM meetings WHERE customer_c = c.id AND status_c = 'Scheduled' AND date_time_c >= '2018-10-15'
+)
 GROUP BY customer_id, primary_coach_c HAVING last_meeting_ts < '2018-07-17'
 """
 
+GOAL_COMPLETION = """
+SELECT coach_name AS coach, category_c AS category, count(DISTINCT c.id) AS total_customers,
+       count(*) AS goals_set, count(meeting_id) AS goals_reached,
+       goals_reached / goals_set AS completion_rate
+FROM goals JOIN customers c ON c.id = customer_c JOIN coaches ON coach_id = primary_coach_c
+WHERE NOT fake_customer_c GROUP BY coach, category
+"""
+
 OUTCOME_ASSOCIATION_RULES = f"""
 WITH RECURSIVE served AS (
     FROM ({ATTENDED_MEETINGS}) WHERE customer_id IS NOT NULL

@@ -19,14 +19,17 @@ from coachtally.operators.columns import stacked
 from coachtally.operators.joins import lookup_join
 from coachtally.plans.service import (
     INDICATORS,
+    SERVICE_INPUTS,
+    coach_scorecard,
     counted_meetings,
     known_customers,
     mission_columns,
     service_inputs,
+    strict_scorecard,
 )
 from coachtally.settings import DEFAULT_SETTINGS, Settings
 from coachtally.sources.storage import materialize
-from coachtally.sources.tables import Source, read_table, read_tables
+from coachtally.sources.tables import Source, read_checked, read_table, read_tables
 
 
 def meeting_exclusion_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -86,6 +89,24 @@ def repeated_outcome_audit(
     )
 
 
+def scorecard_rule_impact(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Each coach's headline figures as published, and as the strict rules would give them."""
+    tables = read_checked(spark, source, SERVICE_INPUTS)
+    published = coach_scorecard(spark, tables, settings).alias("published")
+    strict = strict_scorecard(spark, tables, settings).alias("strict")
+    measures = {
+        measure: {
+            "published": F.col(f"published.{measure}"),
+            "strict": F.zeroifnull(f"strict.{measure}"),
+        }
+        for measure in ("total_meetings", "total_outcomes", "total_customers", "achieving_mission")
+    }
+    compared = published.join(strict, "coach", "left").select("coach", stacked("measure", measures))
+    return compared.withColumn("difference", F.col("strict") - F.col("published"))
+
+
 def double_entered_meetings(
     spark: SparkSession, source: Source, *, max_gap_seconds: int = 300
 ) -> DataFrame:

@@ -1,6 +1,12 @@
 """The audits in DuckDB SQL, for the default settings. The tests compare the two."""
 
-from coachtally.plans.sql import COUNTED_MEETINGS, MERGED_OUTCOMES, mission_of
+from coachtally.plans.sql import (
+    COACH_SCORECARD,
+    COUNTED_MEETINGS,
+    MERGED_OUTCOMES,
+    STRICT_SCORECARD,
+    mission_of,
+)
 
 
 def one_edit_apart(one: str, other: str) -> str:
@@ -86,6 +92,15 @@ JOIN ({mission_of(COUNTED_MEETINGS, ">= 1")}) loose USING (customer_id)
 WHERE hit = 1 GROUP BY customer_id, area HAVING count(*) > 1
 """
 
+SCORECARD_RULE_IMPACT = " UNION ALL ".join(
+    f"""
+    SELECT coach, '{measure}' AS measure, p.{measure} AS published,
+           coalesce(s.{measure}, 0) AS strict, strict - published AS difference
+    FROM ({COACH_SCORECARD}) p LEFT JOIN ({STRICT_SCORECARD}) s USING (coach)
+    """
+    for measure in ("total_meetings", "total_outcomes", "total_customers", "achieving_mission")
+)
+
 DOUBLE_ENTERED_MEETINGS = """
 WITH marked AS (
     SELECT id, customer_c, date_time_c AS ts, (customer_c, coach_met_with_c, type_c) AS alike,

@@ -148,5 +148,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     try:
         arguments.command(arguments)
-    except (SchemaError, FileNotFoundError) as error:
+    except (SchemaError, FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"coachtally: {error}\n")

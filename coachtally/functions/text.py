@@ -9,7 +9,8 @@ _ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 def _normalize(text: Column, method: str) -> Column:
     call = F.java_method(F.lit(_ICU_NORMALIZER), F.lit(method), text, F.lit(False))
-    return F.when(text.isNotNull(), call)
+    beyond_ascii = F.octet_length(text) > F.length(text)
+    return F.when(beyond_ascii, call).otherwise(text)
 
 
 def composed(text: Column) -> Column:
@@ -33,7 +34,7 @@ def person_key(name: Column) -> Column:
     "Family, Given" and "Given Family" agree. Case, accents, punctuation and notes in brackets
     are ignored.
     """
-    without_notes = F.regexp_replace(name, r"\([^)]*+\)?", " ")
+    without_notes = F.regexp_replace(without_accents(name), r"\([^)]*+\)?", " ")
     given_first = F.regexp_replace(without_notes, r"(?s)\A([^,]*+),(.*)", "$2 $1")
-    letters = F.regexp_replace(F.lower(without_accents(given_first)), r"[^\p{L}\p{N}]", "")
+    letters = F.regexp_replace(F.lower(given_first), r"[^\p{L}\p{N}]", "")
     return F.nullif(letters, F.lit(""))

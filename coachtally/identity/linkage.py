@@ -80,11 +80,8 @@ def subject_records(outcomes: DataFrame, touchpoints: DataFrame, coaches: DataFr
     enrolments = lookup_join(
         resolve_subjects(outcomes), history, "participant_id", "left", spread_by=["subject_id"]
     )
-    roster = (
-        coaches.select(person_key(F.coalesce("staff_name", "coach_name")).alias("key"), "coach_name")
-        .groupBy("key")
-        .agg(F.min("coach_name"))
-    )
+    spelt = coaches.withColumn("key", person_key(F.coalesce("staff_name", "coach_name")))
+    roster = spelt.groupBy("key").agg(F.min("coach_name"))
     roles = ("assigned_staff", "last_updated_by")
     for role in roles:
         enrolments = lookup_join(

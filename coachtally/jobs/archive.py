@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coachtally.functions.dates import within
 from coachtally.plans.pulls import PULL_INPUTS, active_pulls, days_since_last_pull
 from coachtally.settings import DEFAULT_SETTINGS, Settings
-from coachtally.sources.storage import output_folder
+from coachtally.sources.storage import output_folder, write_table
 from coachtally.sources.tables import Source, read_checked
 
 ARCHIVE_INPUTS = {**PULL_INPUTS, "touchpoints": (*PULL_INPUTS["touchpoints"], "date_entered")}
@@ -26,7 +26,7 @@ def archive_run(pulls: DataFrame, archive: str, run_date: date) -> None:
         F.count("*").alias("pulls"), F.max("pull_ts").alias("last_pull_ts")
     )
     aged = summary.select("*", days_since_last_pull(run_date))
-    aged.write.mode("overwrite").parquet(f"{archive}/run_date={run_date.isoformat()}")
+    write_table(aged, f"{archive}/run_date={run_date.isoformat()}")
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from coachtally.functions import csv_text
 from coachtally.functions.flags import any_present
+from coachtally.operators.columns import computed_once
+from coachtally.operators.joins import lookup_join
 from coachtally.session import run_together
 from coachtally.sources.schemas import EXPORT_HEADERS, SCHEMAS
 from coachtally.sources.storage import materialize, output_folder, write_table
-from coachtally.sources.tables import Source, read_checked
+from coachtally.sources.tables import Source, read_checked, read_table
 
 REQUIRED_HEADERS = tuple(EXPORT_HEADERS["touchpoints"])
 LOADED_COLUMNS = tuple(EXPORT_HEADERS["touchpoints"].values())
@@ -45,7 +47,7 @@ def inspect_headers(files: DataFrame) -> DataFrame:
         return F.size(header) - F.size(F.array_remove(header, name)) > 1
 
     return (
-        files.withColumn("header", parsed)
+        files.withColumn("header", computed_once(parsed))
         .withColumns(
             {
                 "missing": F.array_except(required, header),
@@ -75,8 +77,7 @@ def parse_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> D
     dealt_out = _data_lines(files.filter(is_large)).repartition("file_id", "line_no")
     lines = _data_lines(files.filter(~is_large)).unionByName(dealt_out)
 
-    # A generator is evaluated once per row, however many columns use its result.
-    split = lines.withColumn("fields", F.explode(F.array(csv_text.fields_of(F.col("line")))))
+    split = lines.withColumn("fields", computed_once(csv_text.fields_of(F.col("line"))))
     reason = F.when(~csv_text.quotes_closed(F.col("line")), "unclosed_quote").when(
         F.size("fields") != F.col("header_size"), "wrong_field_count"
     )
@@ -140,3 +141,29 @@ def touchpoint_export_load(
         spark, [partial(write_table, table, f"{folder}/{name}") for name, table in tables.items()]
     )
     return loaded
+
+
+def repeated_deliveries(spark: SparkSession, source: Source) -> DataFrame:
+    """Files whose whole text had been delivered before, and which the load would count twice.
+
+    Only a digest of each text is shuffled. Empty files are not repeats of each other.
+    """
+    files = read_table(spark, source, "export_files").filter(F.col("csv_text") != "")
+    digest = F.sha2("csv_text", 256).alias("digest")
+    digests = materialize(files.select("file_id", "file_name", "delivered_at", digest), "digests")
+    originals = (
+        digests.groupBy("digest")
+        .agg(F.min(F.struct("delivered_at", "file_id")).alias("first"), F.count("*").alias("times"))
+        .filter(F.col("times") > 1)
+    )
+    return (
+        lookup_join(digests, originals, "digest", spread_by=["file_id"])
+        .filter(F.col("file_id") != F.col("first.file_id"))
+        .select(
+            "file_id",
+            "file_name",
+            "delivered_at",
+            F.col("first.file_id").alias("first_file_id"),
+            F.col("first.delivered_at").alias("first_delivered_at"),
+        )
+    )

@@ -28,7 +28,8 @@ def baselined_rosters(spark: SparkSession, source: Source, output: str | None =
     """
     rosters = baselined_customers(spark, source).withColumn("roster", F.url_encode("coach"))
     path = f"{output_folder(spark, output)}/baselined_rosters"
-    publish(Output(rosters.hint("rebalance", "roster"), partition_by=["roster"]), path)
+    even_ranges = rosters.repartitionByRange("roster", "customer_id")
+    publish(Output(even_ranges, partition_by=["roster"]), path)
     return read_published(spark, path)
 
 

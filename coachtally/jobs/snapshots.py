@@ -16,7 +16,7 @@ from coachtally.sources.publishing import (
     row_counts,
 )
 from coachtally.sources.schemas import EXPORT_HEADERS
-from coachtally.sources.storage import output_folder, write_table
+from coachtally.sources.storage import materialize, output_folder, write_table
 from coachtally.sources.tables import Source, read_table
 
 
@@ -34,9 +34,9 @@ def labelled_extract_snapshot(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Publish the meeting extract as `labelled_extract`, with a row label for staff to quote."""
-    labelled = with_row_labels(service.meeting_extract(spark, source, settings), "meeting_id")
+    extract = materialize(service.meeting_extract(spark, source, settings), "extract")
     path = f"{output_folder(spark, output)}/labelled_extract"
-    publish(Output(labelled), path)
+    publish(Output(with_row_labels(extract, "meeting_id")), path)
     return read_published(spark, path)
 
 

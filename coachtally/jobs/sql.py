@@ -136,3 +136,11 @@ WHERE list_count(v) > 0
   AND (v[6] IS NULL OR regexp_full_match(v[6], '-?\d+(\.\d+)?'))
 """
 )
+
+REPEATED_DELIVERIES = """
+SELECT file_id, file_name, delivered_at, first_value(file_id) OVER alike AS first_file_id,
+       first_value(delivered_at) OVER alike AS first_delivered_at
+FROM export_files WHERE csv_text <> ''
+WINDOW alike AS (PARTITION BY csv_text ORDER BY delivered_at, file_id)
+QUALIFY file_id <> first_file_id
+"""

@@ -47,8 +47,9 @@ def with_probability(
 
     # Only the coefficients go to the executors. The model holds on to its session, and Spark 4.1
     # cannot serialise a session that has observed metrics.
-    weigh = ElementwiseProduct(scalingVec=model.coefficients.toArray(), inputCol="x", outputCol="wx")
-    terms = F.unwrap_udt("wx")["values"]
+    coefficients = model.coefficients.toArray()
+    weigh = ElementwiseProduct(scalingVec=coefficients, inputCol="x", outputCol="weighted")
+    terms = F.unwrap_udt("weighted")["values"]
     log_odds = F.aggregate(terms, F.lit(model.intercept), lambda so_far, term: so_far + term)
     return weigh.transform(hasher.transform(scoring)).select(
         *scoring.columns, (1 / (1 + F.exp(-log_odds))).alias("probability")

@@ -73,6 +73,11 @@ def mask_rows(table: DataFrame, keep: Column) -> DataFrame:
     return table.select([F.when(keep, F.col(quoted(name))).alias(name) for name in table.columns])
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as a generator, which Spark never copies into the filters that use it."""
+    return F.explode(F.array(value))
+
+
 def stacked(label: str, groups: Mapping[str, Mapping[str, Column]]) -> Column:
     """A generator that turns groups of like columns into one labelled row for each group.
 

@@ -49,7 +49,7 @@ def lookup_join(
     if fits_broadcast(lookup if sized_like is None else sized_like):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    # A stream can't be probed ahead. There, the size of a micro-batch bounds every key.
+    # A stream can't be probed ahead. Its batches are bounded, and adaptive execution splits them.
     hot = [] if facts.isStreaming else hot_key_hashes(facts, keys)
     if not hot:
         return facts.join(lookup, keys, how)
@@ -149,22 +149,26 @@ def merge(
 
 
 def _heavy_keys(left: DataFrame, right: DataFrame, key: str) -> tuple[list, list]:
-    """The keys that yield the most merged rows, by the side on which they are larger."""
+    """The keys that yield the most merged rows, by the side on which they are larger.
+
+    That side must have a row for every lane, so the copies never outnumber the merged rows.
+    """
     sides = left.select(F.col(quoted(key)).alias("key"), F.lit(True).alias("is_left")).union(
         right.select(quoted(key), F.lit(False))
     )
-    on_left, on_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
-    merged_rows = F.greatest(on_left, F.lit(1.0)) * F.greatest(on_right, F.lit(1.0))
+    is_left = F.col("is_left")
+    merged_rows = F.greatest("on_left", F.lit(1.0)) * F.greatest("on_right", F.lit(1.0))
     heaviest = (
         sides.groupBy("key")
-        .agg(merged_rows.alias("merged_rows"), (on_left >= on_right).alias("mostly_left"))
-        .filter(F.col("merged_rows") >= HOT_KEY_MIN_ROWS)
-        .orderBy(F.desc("merged_rows"))
+        .agg(F.count_if(is_left).alias("on_left"), F.count_if(~is_left).alias("on_right"))
+        .filter(F.greatest("on_left", "on_right") >= shuffle_width(left))
+        .filter(merged_rows >= HOT_KEY_MIN_ROWS)
+        .orderBy(merged_rows.desc())
         .take(MAX_HOT_KEYS)
     )
     return (
-        [row.key for row in heaviest if row.mostly_left],
-        [row.key for row in heaviest if not row.mostly_left],
+        [row.key for row in heaviest if row.on_left >= row.on_right],
+        [row.key for row in heaviest if row.on_left < row.on_right],
     )
 
 

@@ -5,15 +5,22 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachtally.functions.dates import Moment, day_of, fractional_days, midnight, within
+from coachtally.functions.dates import (
+    Moment,
+    calendar_days,
+    day_of,
+    fractional_days,
+    midnight,
+    within,
+)
 from coachtally.functions.flags import is_one_of, nan_to_null
-from coachtally.functions.sort_keys import newest_first
+from coachtally.functions.sort_keys import newest_first, nulls_last
 from coachtally.operators.joins import with_group_max
 from coachtally.operators.ordering import first_per_key
 from coachtally.plans.roster import by_active_staff
 from coachtally.settings import DEFAULT_SETTINGS, Settings
 from coachtally.sources.schemas import EXPORT_HEADERS
-from coachtally.sources.tables import Source, read_checked, read_tables
+from coachtally.sources.tables import Source, read_checked, read_table, read_tables
 
 PULL_INPUTS = {
     "touchpoints": tuple(EXPORT_HEADERS["touchpoints"].values()),
@@ -36,6 +43,12 @@ def days_since_last_pull(run_date: Moment) -> Column:
     return fractional_days(F.col("last_pull_ts"), midnight(run_date)).alias("days_since_last_pull")
 
 
+def last_seen_by() -> Column:
+    """Aggregate: the staff member of the latest touchpoint, the smallest one if several tie."""
+    latest_first = F.struct(newest_first("date_taken"), nulls_last("last_updated_by"))
+    return F.min_by("last_updated_by", latest_first)
+
+
 def dated_contacts(touchpoints: DataFrame) -> DataFrame:
     """The touchpoints that have a time and a participant, who is named `participant_id`."""
     named = touchpoints.withColumnRenamed("participant_site_identifier", "participant_id")
@@ -125,3 +138,30 @@ def overdue_list_changes(
         .filter(before | after)
         .select("participant_id", movement.alias("movement"), "last_pull_before", "last_pull_after")
     )
+
+
+def never_pulled_participants(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULT_SETTINGS,
+    *,
+    active_days: int = 90,
+) -> DataFrame:
+    """Active participants whose credit report nobody has pulled yet, and who saw them last.
+
+    The overdue list is made from pulls, so it can never show these people.
+    """
+    return (
+        dated_contacts(read_table(spark, source, "touchpoints"))
+        .filter(within("date_taken", end=settings.run_date))
+        .groupBy("participant_id")
+        .agg(
+            last_seen_by().alias("coach"),
+            F.min("date_taken").alias("first_contact_ts"),
+            F.max("date_taken").alias("last_contact_ts"),
+            F.bool_or(is_pull(settings)).alias("pulled"),
+        )
+        .filter(~F.col("pulled"))
+        .filter(calendar_days("last_contact_ts", settings.run_date) <= active_days)
+        .drop("pulled")
+    )

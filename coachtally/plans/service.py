@@ -30,7 +30,7 @@ from coachtally.functions.meetings import (
 from coachtally.operators.joins import lookup_join
 from coachtally.plans.roster import with_coach
 from coachtally.settings import DEFAULT_SETTINGS, Settings
-from coachtally.sources.tables import Source, read_checked, read_table
+from coachtally.sources.tables import Source, read_checked, read_table, read_tables
 
 INDICATORS = (*AREAS, "goals")
 MISSION_FLAGS = ("deficit_oriented", "asset_oriented", "achieved")
@@ -96,9 +96,8 @@ def extract_meetings(
     meetings: DataFrame, customers: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The qualifying meetings of known customers, with their outcome columns as stored."""
-    joined = lookup_join(
-        _candidates(meetings, settings), known_customers(customers), "customer_id", spread_by=["meeting_id"]
-    )
+    candidates, known = _candidates(meetings, settings), known_customers(customers)
+    joined = lookup_join(candidates, known, "customer_id", spread_by=["meeting_id"])
     return joined.filter(_customer_qualifies()).select(*EXTRACT_COLUMNS)
 
 
@@ -229,7 +228,7 @@ def meeting_extract(
     spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The raw stage: qualifying meetings of known customers, with any coach and of any date."""
-    meetings, customers = (read_table(spark, source, name) for name in ("meetings", "customers"))
+    meetings, customers = read_tables(spark, source, "meetings", "customers")
     return extract_meetings(meetings, customers, settings)
 
 
@@ -319,31 +318,32 @@ def mission_achieved_date(
     That is the later of their first deficit and first asset meeting. Its number is found by
     counting the meetings up to it, so no customer's history is ever sorted.
     """
-    dated = counted_meetings(spark, source, settings).filter(F.col("meeting_ts").isNotNull())
+    meetings, customers, coaches = service_inputs(spark, source)
+    dated = clean_meetings(_candidates(meetings, settings), coaches).filter(within("meeting_ts"))
+    with_outcomes = lookup_join(
+        dated.filter(row_sum(AREAS) > 0),
+        known_customers(customers),
+        "customer_id",
+        spread_by=["meeting_id"],
+    )
     this_meeting = F.struct("meeting_ts", "meeting_id", "coach")
 
     def first_reaching(areas: tuple[str, ...]) -> Column:
         return F.min(F.when(row_sum(areas) > 0, this_meeting))
 
     achievers = (
-        dated.filter(row_sum(AREAS) > 0)
-        .groupBy("customer_id")
+        with_outcomes.filter(_customer_qualifies())
+        .groupBy("customer_id", "is_real")
         .agg(
             first_reaching(DEFICIT_AREAS).alias("deficit"),
             first_reaching(ASSET_AREAS).alias("asset"),
         )
         .dropna(subset=["deficit", "asset"])
-        .select("customer_id", F.greatest("deficit", "asset").alias("achieving"))
-    )
-    history = lookup_join(
-        dated,
-        achievers,
-        "customer_id",
-        spread_by=["meeting_id"],
-        sized_like=read_table(spark, source, "customers"),
+        .select("customer_id", "is_real", F.greatest("deficit", "asset").alias("achieving"))
     )
     return (
-        history.filter(this_meeting <= F.col("achieving"))
+        lookup_join(dated, achievers, "customer_id", spread_by=["meeting_id"], sized_like=customers)
+        .filter(_customer_qualifies() & (this_meeting <= F.col("achieving")))
         .groupBy(
             "customer_id",
             "achieving.meeting_id",

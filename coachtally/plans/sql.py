@@ -255,6 +255,16 @@ FROM (
 ) WHERE movement IS NOT NULL
 """
 
+NEVER_PULLED_PARTICIPANTS = """
+SELECT participant_site_identifier AS participant_id,
+       first(last_updated_by ORDER BY date_taken DESC, last_updated_by NULLS LAST) AS coach,
+       min(date_taken) AS first_contact_ts, max(date_taken) AS last_contact_ts
+FROM touchpoints WHERE participant_id IS NOT NULL AND date_taken < '2018-10-15'
+GROUP BY participant_id
+HAVING last_contact_ts >= '2018-07-17'
+   AND count(*) FILTER (credit_history_status IN ('thin', 'scored')) = 0
+"""
+
 OUTCOME_DATES = """
 SELECT subject_unique_identifier AS subject_id, name AS customer_name, last_updated_by AS coach,
        date_taken AS most_recent_meeting_date, autodeduction_date, saved_twice_date,

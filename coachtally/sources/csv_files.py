@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from coachtally.sources.schemas import ddl
+from coachtally.sources.storage import claim
 
 # Spark's defaults trim spaces and escape quotes with a backslash. Spreadsheets expect neither.
 _DIALECT = {
@@ -32,7 +33,7 @@ def write_csv(
     headers: Headers | None = None,
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Write a folder of CSV files with a header line, in place of an earlier one.
+    """Write a folder of CSV files with a header line, in place of an earlier run's.
 
     Args:
         headers: Display headers for some or all columns. Any text will do, dots included.
@@ -40,7 +41,7 @@ def write_csv(
     """
     shown = table.toDF(*((headers or {}).get(name, name) for name in table.columns))
     writer = shown.write.mode("overwrite").options(**_WRITING, partitionOverwriteMode="static")
-    writer.partitionBy(*partition_by).csv(path)
+    writer.partitionBy(*partition_by).csv(claim(table.sparkSession, path))
 
 
 def read_csv(

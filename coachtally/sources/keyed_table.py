@@ -109,6 +109,8 @@ class KeyedTable:
         return f"{self.folder}/{kind}/_version={version}"
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        """Write a version, in place of whatever an unfinished attempt at it left behind."""
+        storage.claim(self.spark, f"{self.folder}/{kind}")
         writer = rows.write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._path(kind, version))

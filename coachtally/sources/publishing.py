@@ -41,9 +41,10 @@ def dated(name: str, run_date: date) -> str:
 
 def publish(output: Output, path: str) -> None:
     """Write an output in place of an earlier one and then mark it as complete."""
-    spark, marker = output.rows.sparkSession, f"{path}/{OUTPUT_MARKER}"
+    spark = output.rows.sparkSession
+    marker = f"{storage.claim(spark, path)}/{OUTPUT_MARKER}"
     if storage.exists(spark, marker):
-        # Replacing a folder is not atomic on an object store, so withdraw the claim first.
+        # Replacing a folder is not atomic on an object store, so empty the marker first.
         storage.write_note(spark, marker, "")
     write_csv(output.rows, path, output.headers, output.partition_by)
     in_files = output.rows.drop(*output.partition_by).schema

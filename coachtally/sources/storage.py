@@ -2,12 +2,12 @@
 
 import tempfile
 import uuid
-from functools import cache
 from os import PathLike, fspath
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_WORKING_FOLDER = f"coachtally-{uuid.uuid4().hex}"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -82,30 +82,42 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _working_folder(spark: SparkSession, root: str) -> str:
-    """A new folder of this process under the root, which goes away when the process ends."""
-    folder = f"{root.rstrip('/')}/coachtally-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in this process's own working folder, which goes when the process ends."""
+    working = f"{checkpoint_root(spark).rstrip('/')}/{_WORKING_FOLDER}"
+    file_system, location = _locate(spark, working)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return folder
+    return f"{working}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared checkpoint folder that lasts as long as this process."""
-    return f"{_working_folder(spark, checkpoint_root(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
+def claim(spark: SparkSession, path: str) -> str:
+    """Reserve a path for an output, and return it.
+
+    A hidden file beside the path records the claim. A rerun may replace what stands at a claimed
+    path; anything else that is in the way is somebody's data, and raises `FileExistsError`.
+    """
+    _, location = _locate(spark, path)
+    marker = f"{location.getParent().toString()}/.{location.getName()}.coachtally"
+    if not exists(spark, marker):
+        if child_names(spark, path):
+            raise FileExistsError(f"{path} is not an earlier output, and will not be replaced")
+        write_note(spark, marker, "")
+    return path
 
 
 def write_table(table: DataFrame, path: str) -> DataFrame:
-    """Store a table as Parquet, in place of an earlier one, and return the stored copy."""
-    table.write.mode("overwrite").parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    """Store a table as Parquet, in place of an earlier run's, and return the stored copy."""
+    spark = table.sparkSession
+    table.write.mode("overwrite").parquet(claim(spark, path))
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def materialize(table: DataFrame, purpose: str) -> DataFrame:
     """Compute a table once and go on from a stored copy, which outlives any executor."""
-    return write_table(table, scratch_folder(table.sparkSession, purpose))
+    path = scratch_folder(table.sparkSession, purpose)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def materialize_with(table: DataFrame, purpose: str, **figures: Column) -> tuple[DataFrame, dict]:

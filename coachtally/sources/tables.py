@@ -6,6 +6,7 @@ database table, a catalogue table or an export from elsewhere gets in.
 """
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from coachtally.errors import SchemaError
 from coachtally.operators.columns import missing_columns
+from coachtally.session import run_together
 from coachtally.sources import storage
 from coachtally.sources.csv_files import read_csv_export
 from coachtally.sources.schemas import EXPORT_HEADERS, SCHEMAS
@@ -59,8 +61,8 @@ def _as_declared(
 
 
 def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
-    """Several tables of a source, in the order of their names."""
-    return [read_table(spark, source, name) for name in names]
+    """Several tables of a source, in the order of their names. Their files are listed at once."""
+    return run_together(spark, [partial(read_table, spark, source, name) for name in names])
 
 
 def combined_requirements(*needs: Requirements) -> Requirements:
@@ -79,7 +81,7 @@ def read_checked(
 
     The result is a source itself, so that a job can hand the checked tables to its reports.
     """
-    tables = {name: read_table(spark, source, name) for name in required}
+    tables = dict(zip(required, read_tables(spark, source, *required)))
     faults = []
     for name, columns in required.items():
         if missing := missing_columns(tables[name], columns):

@@ -16,7 +16,11 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store for each partition of a stream-stream join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+# A cluster may still be growing when a job starts.
+_LEAST_CLUSTER_PARTITIONS = 200
 
 
 def read_arrivals(
@@ -74,7 +78,11 @@ class Destination:
         return self._start(stream.sparkSession, writer)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        with _defaults(spark, _STATE_ON_DISK):
+        # State is divided once and for all at a job's first start: by default, over all cores.
+        context = spark.sparkContext
+        least = 1 if context.master.startswith("local") else _LEAST_CLUSTER_PARTITIONS
+        partitions = {"spark.sql.shuffle.partitions": str(max(context.defaultParallelism, least))}
+        with _defaults(spark, _STATE_ON_DISK | partitions):
             writer = writer.option("checkpointLocation", f"{self.folder}/progress")
             return writer.trigger(**self.trigger).start()
 

@@ -57,11 +57,19 @@ def test_a_rerun_replaces_the_report_and_nothing_else(spark, awkward, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_job_never_replaces_what_it_did_not_write(spark, awkward, tmp_path):
+    (tmp_path / "credit_baselines").mkdir()
+    (tmp_path / "credit_baselines" / "part-0.csv").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        reports.credit_baseline_report(spark, awkward, tmp_path)
+    assert (tmp_path / "credit_baselines" / "part-0.csv").read_text() == "keep me"
+
+
 def test_the_service_report_honours_every_option(spark, awkward, tmp_path):
     switches = ("strict_filter", "at_least_once", "count_customers", "period_only")
     settings = replace(EARLIER, display_headers=True, **dict.fromkeys(switches, True))
     reports.service_delivery_report(spark, awkward, tmp_path, settings)
-    assert {path.name for path in tmp_path.iterdir()} == set(reports.SERVICE_DELIVERY.output_names)
+    assert {path.name for path in tmp_path.glob("*/")} == set(reports.SERVICE_DELIVERY.output_names)
     summaries = (service.coach_scorecard, service.recent_scorecard, pacing.target_pacing)
     for query in (service.meeting_master, *summaries):
         published = read_published(spark, f"{tmp_path}/{query.__name__}")
@@ -85,7 +93,7 @@ def test_a_dated_rerun_leaves_other_dates_alone(spark, awkward, tmp_path, job, n
     first = job(spark, awkward, tmp_path).toArrow()
     assert_same_table(job(spark, awkward, tmp_path), first)
     assert earlier_files and file_stamps(tmp_path / f"{name}_2018-10-01") == earlier_files
-    assert len(list(tmp_path.iterdir())) == 2
+    assert len(list(tmp_path.glob("*/"))) == 2
 
 
 def test_published_headers_and_bundle_tables(spark, awkward, tmp_path):
@@ -131,13 +139,13 @@ def test_an_archive_rerun_without_rows_empties_only_its_own_date(spark, awkward,
 
 def test_every_coach_gets_one_roster_folder_and_old_ones_go(spark, sample, awkward, tmp_path):
     exports.baselined_rosters(spark, sample, tmp_path)
-    sizes = dict(rows_of(exports.baselined_rosters(spark, awkward, tmp_path).groupBy("coach").count()))
+    rosters = exports.baselined_rosters(spark, awkward, tmp_path)
     written = {}
     for folder in (tmp_path / "baselined_rosters").glob("roster=*"):
         _, records = csv_records(folder)
         (coach,) = {record[2] for record in records}
         written[coach] = len(records)
-    assert written == sizes
+    assert written == dict(rows_of(rosters.groupBy("coach").count()))
 
 
 def test_the_numbered_export_has_the_label_first(spark, awkward, tmp_path):
@@ -168,7 +176,7 @@ def test_bad_files_and_lines_are_quarantined_with_reasons(spark, make_source, tm
     taken = at("2018-10-03 16:45")
     assert rows_of(loaded) == [(0, 2, 12, "Ana", " Cole, Xan", taken, None, -1.5, "thin")]
     assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine/rejected_lines")) == [
-        (0, number, line, reason) for number, (line, reason) in enumerate(lines.items(), 2) if reason
+        (0, number, line, fault) for number, (line, fault) in enumerate(lines.items(), 2) if fault
     ]
     refused = spark.read.parquet(f"{tmp_path}/quarantine/refused_files")
     assert rows_of(refused.select("file_id", "reason")) == [

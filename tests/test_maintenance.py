@@ -25,7 +25,7 @@ def test_a_late_older_edit_neither_overwrites_nor_revives(spark, make_source, tm
         edit(6, "2018-10-20", {"id": 2}),
         edit(7, "2018-10-20", {"id": 9}),
     ]
-    older = [edit(10 + number, "2018-10-16", meeting(number, notes_c="old")) for number in (1, 2, 9)]
+    older = [edit(10 + n, "2018-10-16", meeting(n, notes_c="old")) for n in (1, 2, 9)]
     for batch in (newer, older, newer):
         store.merge(edits_of(spark, *batch))
     assert rows_of(store.read().select("id", "notes_c")) == [(1, None), (3, "original")]
@@ -46,7 +46,8 @@ def test_batching_and_order_do_not_matter(spark, awkward, tmp_path, seed):
 
 def test_repeating_the_upsert_job_changes_nothing(spark, awkward, tmp_path):
     meeting_upsert(spark, awkward, tmp_path)
-    assert_matches_sql(meeting_upsert(spark, awkward, tmp_path, batches=2), awkward, EDITED_MEETINGS)
+    repeated = meeting_upsert(spark, awkward, tmp_path, batches=2)
+    assert_matches_sql(repeated, awkward, EDITED_MEETINGS)
 
 
 def test_the_refreshed_flags_equal_a_full_recomputation(spark, awkward, tmp_path):

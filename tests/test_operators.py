@@ -65,8 +65,9 @@ def test_lookup_join_equals_the_plain_join_and_splits_hot_keys(spark, wide_shuff
     facts = skewed(spark)
     lookup = spark.range(500).select(F.col("id").cast("int").alias("key"), F.lit("x").alias("tag"))
     joined = joins.lookup_join(facts, lookup, "key", how, spread_by=["id"])
-    assert_same_table(joined, facts.join(lookup, "key", how))
-    assert largest_task_share(joined) < BALANCED < largest_task_share(facts.join(lookup, "key", how))
+    plain = facts.join(lookup, "key", how)
+    assert_same_table(joined, plain)
+    assert largest_task_share(joined) < BALANCED < largest_task_share(plain)
 
 
 def test_lookup_join_broadcasts_only_what_is_small(spark):

@@ -41,9 +41,10 @@ def test_any_text_survives_a_csv_round_trip(spark, rows):
 
 
 def test_other_programs_can_read_the_csv(spark, tmp_path):
-    table = spark.createDataFrame([(' a "b", \\\n', None, date(2018, 1, 2))], "a string, b int, c date")
+    text = ' a "b", \\\n'
+    table = spark.createDataFrame([(text, None, date(2018, 1, 2))], "a string, b int, c date")
     write_csv(table, str(tmp_path / "out"), {"a": "No."})
-    assert csv_records(tmp_path / "out") == (["No.", "b", "c"], [[' a "b", \\\n', "", "2018-01-02"]])
+    assert csv_records(tmp_path / "out") == (["No.", "b", "c"], [[text, "", "2018-01-02"]])
 
 
 def test_a_spreadsheet_export_is_read_by_header_with_declared_types(spark, tmp_path):
@@ -75,7 +76,8 @@ def test_swapped_columns_and_unreadable_values_are_errors(spark, tmp_path, secon
 def test_csv_exports_give_the_same_report_as_parquet(spark, sample, tmp_path):
     for name in ("outcomes", "cash_value"):
         write_csv(read_table(spark, sample, name), f"{tmp_path}/{name}.csv", EXPORT_HEADERS[name])
-    assert_same_table(outcome_flags(spark, tmp_path), outcome_flags(spark, sample).replace("", None))
+    from_parquet = outcome_flags(spark, sample)
+    assert_same_table(outcome_flags(spark, tmp_path), from_parquet.replace("", None))
 
 
 def test_all_faults_of_all_tables_are_named_at_once(spark, empty):
@@ -122,7 +124,7 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
 
 
 def changes(spark, *rows):
-    return spark.createDataFrame(list(rows), f"id long, value string, {REMOVED} boolean").coalesce(1)
+    return spark.createDataFrame(list(rows), f"id long, value string, {REMOVED} boolean")
 
 
 def test_keyed_table_versions_and_compaction(spark, tmp_path):

@@ -66,7 +66,8 @@ def test_an_area_reached_twice_counts_only_on_request(spark, service_source):
         (4, False, True, False),
     ]
     lenient = replace(MID_MARCH, at_least_once=True)
-    assert (2, True, True, True) in rows_of(service.customer_mission(spark, service_source, lenient))
+    flags = rows_of(service.customer_mission(spark, service_source, lenient))
+    assert flags[1] == (2, True, True, True)
 
 
 def test_scorecards(spark, service_source):
