@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coachtally.analytics.selections import visits
-from coachtally.functions.dates import calendar_days, day_of, fractional_days, hour_of, month_of
+from coachtally.functions.dates import calendar_days, day_of, fractional_days, month_of
 from coachtally.functions.flags import flag_is, is_finite
 from coachtally.operators.ordering import with_previous
 from coachtally.plans.credit import BASELINE_DATE, is_real_score, real_customers
@@ -70,7 +70,8 @@ def pull_age_at_touchpoint(
 ) -> DataFrame:
     """Every contact with the age of the pull before it, and whether a due pull was `missed`."""
     touchpoints = dated_contacts(read_table(spark, source, "touchpoints"))
-    contacts = touchpoints.groupBy("participant_id", F.col("date_taken").alias("contact_ts")).agg(
+    touchpoints = touchpoints.withColumnRenamed("date_taken", "contact_ts")
+    contacts = touchpoints.groupBy("participant_id", "contact_ts").agg(
         F.bool_or(is_pull(settings)).alias("pulled")
     )
     contact, previous = F.col("contact_ts"), F.col("previous_pull_ts")
@@ -81,7 +82,6 @@ def pull_age_at_touchpoint(
         ["contact_ts"],
         F.when(F.col("pulled"), contact),
         "previous_pull_ts",
-        stretch=hour_of("contact_ts"),
         probe=touchpoints,
     ).withColumns(
         {"days_since_pull": fractional_days(previous, contact), "missed": due & ~F.col("pulled")}

@@ -32,11 +32,6 @@ def midnight(moment: Moment) -> Column:
     return day_of(moment).cast("timestamp_ntz")
 
 
-def hour_of(column: str) -> Column:
-    """The number of the hour, counted from the start of 1970."""
-    return F.unix_date(day_of(column)) * 24 + F.hour(column)
-
-
 def month_of(moment: Moment) -> Column:
     """The first day of the month."""
     return F.trunc(day_of(moment), "month")

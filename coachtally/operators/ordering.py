@@ -3,13 +3,19 @@
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from coachtally.operators.columns import quoted
-from coachtally.operators.skew import hot_key_hashes, shuffle_width
+from coachtally.operators.skew import shuffle_width
 
 _PROBES_PER_RANGE = 50
+# Cuts are carried as JSON, which by default would lose the microseconds of a timestamp.
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 def first_per_key(
@@ -44,55 +50,49 @@ def with_previous(
     value: Column,
     name: str,
     *,
-    stretch: Column,
     probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add the latest non-null `value` among the earlier rows of the same key.
 
-    With a value that is never null this is `lag`; otherwise it is an as-of lookup. The history
-    of a hot key is cut into stretches that are sorted apart, and each stretch is told how the
-    ones before it ended.
+    With a value that is never null this is `lag`; otherwise it is an as-of lookup. The table is
+    cut into even ranges of key and order, so the history of a hot key falls into many that are
+    sorted apart. Only a key that a cut runs through has to be told how its earlier ranges ended.
 
     Args:
         order: Columns that order the rows of a key without ties. Keys must not be null.
-        stretch: A coarser, non-null version of that order, such as the hour of a timestamp.
-        probe: A table with the same hot keys that is cheaper to scan than `rows`.
+        probe: A table with much the same keys and order that is cheaper to scan than `rows`.
     """
-    is_hot = F.xxhash64(key).isin(hot_key_hashes(rows if probe is None else probe, [key]))
-    cut = rows.withColumns({"_stretch": F.when(is_hot, stretch), "_value": value})
+    cuts = _Cuts(rows if probe is None else probe, [key, *order])
+    ranged = cuts.with_range(rows.withColumn("_value", value))
 
     ending = F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order)))
-    earlier_stretches = (
-        Window.partitionBy(key).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_ranges = _rows_before(Window.partitionBy(key).orderBy("_range"))
     carried = (
-        cut.filter(is_hot)
-        .groupBy(key, "_stretch")
+        ranged.filter(cuts.runs_through_key())
+        .groupBy(key, "_range")
         .agg(ending.alias("_ending"))
-        .select(key, "_stretch", F.last("_ending", True).over(earlier_stretches).alias("_carried"))
-    )
-
-    earlier_rows = (
-        Window.partitionBy(key, "_stretch")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, -1)
+        .select(key, "_range", F.last("_ending", True).over(earlier_ranges).alias("_carried"))
     )
+    earlier_rows = _rows_before(Window.partitionBy(key, "_range").orderBy(*order))
     return (
-        cut.withColumn("_inside", F.last("_value", True).over(earlier_rows))
-        .join(carried, [key, "_stretch"], "left")
+        ranged.withColumn("_inside", F.last("_value", True).over(earlier_rows))
+        .join(carried, [key, "_range"], "left")
         .select(*map(quoted, rows.columns), F.coalesce("_inside", "_carried").alias(name))
     )
 
 
+def _rows_before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def with_row_labels(rows: DataFrame, key: str, name: str = "row_label") -> DataFrame:
-    """Put a first column that numbers the rows 0, 1, 2, ... by a unique, non-null key.
+    """Put a first column that numbers the rows 0, 1, 2, ... by a unique key.
 
     The keys are cut into ranges that are numbered in parallel, each starting where the ones
-    before it end. The cuts are fixed before any row is numbered, so a repeated task gives the
-    same labels.
+    before it end.
     """
-    cuts = _range_cuts(rows, key)
-    ranged = _with_range(rows, key, cuts)
+    cuts = _Cuts(rows, [key])
+    ranged = cuts.with_range(rows)
     sizes = dict(ranged.groupBy("_range").count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=0))
     position = F.row_number().over(Window.partitionBy("_range").orderBy(key)) - 1
@@ -102,20 +102,42 @@ def with_row_labels(rows: DataFrame, key: str, name: str = "row_label") -> DataF
     )
 
 
-def _range_cuts(rows: DataFrame, key: str) -> list:
-    """Ascending keys that cut the table into about one even range for each shuffle task."""
-    wanted = shuffle_width(rows) * _PROBES_PER_RANGE
-    fraction = min(1.0, wanted / max(rows.count(), 1))
-    probes = rows.select(key).sample(fraction, seed=0).orderBy(key).take(2 * wanted)
-    return [probe[0] for probe in probes[_PROBES_PER_RANGE::_PROBES_PER_RANGE]]
+class _Cuts:
+    """Values of some columns that cut a table into about one even range per shuffle task.
 
+    `repartitionByRange` draws its cuts anew for every action. These are drawn once, so a row's
+    range is the same in every pass over the table and in every repeated task.
+    """
 
-def _with_range(rows: DataFrame, key: str, cuts: list) -> DataFrame:
-    """Add `_range`, the number of cuts at or below the key, found by binary search."""
-    ranged = rows.withColumn("_range", F.lit(0))
-    sorted_cuts = F.lit(cuts)
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = F.col("_range") + (1 << bit)
-        passed = F.get(sorted_cuts, further - 1) <= F.col(key)
-        ranged = ranged.withColumn("_range", F.when(passed, further).otherwise(F.col("_range")))
-    return ranged
+    def __init__(self, table: DataFrame, columns: Sequence[str]):
+        self._position = F.struct(*columns)
+        self._key_hash = F.xxhash64(columns[0])
+        self._type = ArrayType(table.select(*columns).schema)
+        wanted = shuffle_width(table) * _PROBES_PER_RANGE
+        as_json = F.to_json(self._position, _EXACT_JSON)
+        probes = (
+            table.select(*columns)
+            .sample(min(1.0, wanted / max(table.count(), 1)), seed=0)
+            .orderBy(*columns)
+            .select(as_json.alias("json"), self._key_hash.alias("key_hash"))
+            .take(2 * wanted)
+        )
+        self._cuts = probes[_PROBES_PER_RANGE::_PROBES_PER_RANGE]
+
+    def __len__(self) -> int:
+        return len(self._cuts)
+
+    def runs_through_key(self) -> Column:
+        """Whether a cut has the row's value in the first column."""
+        return self._key_hash.isin({cut.key_hash for cut in self._cuts})
+
+    def with_range(self, rows: DataFrame) -> DataFrame:
+        """Add `_range`, the number of cuts at or before the row, found by binary search."""
+        as_json = "[" + ",".join(cut.json for cut in self._cuts) + "]"
+        cuts = F.sort_array(F.from_json(F.lit(as_json), self._type, _EXACT_JSON))
+        ranged = rows.withColumn("_range", F.lit(0))
+        for bit in reversed(range(len(self).bit_length())):
+            further = F.col("_range") + (1 << bit)
+            passed = F.get(cuts, further - 1) <= self._position
+            ranged = ranged.withColumn("_range", F.when(passed, further).otherwise(F.col("_range")))
+        return ranged

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
 Meetings are entered months late and exports are delivered again, and none of that may be lost.
-So no job sets a watermark. State is kept in RocksDB, on disk, and is as small as each result
-allows. A job has a folder of its own, with its saved `progress` and its stored `table`.
+So no job sets a watermark. Running totals keep one small row of state per result row, in RocksDB.
+Jobs that have to remember every input row keep those in dated tables, not in state. A job has a
+folder of its own, with its saved `progress` and its stored `table`.
 """

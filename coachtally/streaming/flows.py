@@ -1,12 +1,10 @@
-"""What the streaming jobs compute. Each function maps streams to a stream."""
-
-from datetime import timedelta
+"""Stream transformations. Each works on a stored table just as well."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coachtally.analytics.selections import coached_meetings, visits
-from coachtally.functions.dates import month_of, week_of, within
+from coachtally.functions.dates import week_of, within
 from coachtally.functions.meetings import (
     ASSET_AREAS,
     DEFICIT_AREAS,
@@ -14,15 +12,10 @@ from coachtally.functions.meetings import (
     areas_reached,
     first_reached_at,
 )
-from coachtally.operators.columns import without_nan
 from coachtally.plans.pulls import active_pulls, last_pulls
 from coachtally.plans.service import CLEANED_COLUMNS, clean_meetings, extract_meetings
 from coachtally.settings import DEFAULT_SETTINGS, Settings
 
-# Staff mark a goal as reached from a little before its meeting until well after it.
-GOAL_MARKED_EARLY = timedelta(hours=24)
-GOAL_MARKED_LATE = timedelta(days=14)
-
 
 def meeting_intake(
     meetings: DataFrame,
@@ -67,43 +60,8 @@ def mission_status(meetings: DataFrame) -> DataFrame:
     )
 
 
-def distinct_touchpoints(touchpoints: DataFrame) -> DataFrame:
-    """Each distinct touchpoint once. The state has every row, as a copy may come at any time."""
-    return without_nan(touchpoints).dropDuplicates()
-
-
 def latest_pulls(
     touchpoints: DataFrame, coaches: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Each participant's last pull by an active coach. The state is that one row."""
     return last_pulls(active_pulls(touchpoints, coaches, settings))
-
-
-def goals_with_meetings(goals: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Each reached goal with its meeting, whichever of the two arrives first.
-
-    The month of the goal's mark is part of the join key, and a meeting waits in the one or two
-    months in which a mark could count. So the goals of a placeholder meeting are spread over
-    the calendar instead of piling up under one key.
-    """
-    reached = goals.filter(F.col("meeting_id").isNotNull() & within("reached_date")).select(
-        F.col("id").alias("goal_id"),
-        "meeting_id",
-        F.col("category_c").alias("category"),
-        F.col("reached_date").alias("reached_ts"),
-    )
-    held = meetings.filter(within("date_time_c")).select(
-        F.col("id").alias("meeting_id"),
-        F.col("date_time_c").alias("meeting_ts"),
-        F.col("customer_c").alias("customer_id"),
-        F.col("coach_met_with_c").alias("coach_id"),
-    )
-    earliest = F.col("meeting_ts") - GOAL_MARKED_EARLY
-    latest = F.col("meeting_ts") + GOAL_MARKED_LATE
-    months = F.explode(F.array_distinct(F.array(month_of(earliest), month_of(latest))))
-    return (
-        reached.withColumn("month", month_of("reached_ts"))
-        .join(held.withColumn("month", months), ["meeting_id", "month"])
-        .filter(F.col("reached_ts").between(earliest, latest))
-        .select(*reached.columns, *held.columns[1:])
-    )

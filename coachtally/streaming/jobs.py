@@ -11,17 +11,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from coachtally.operators.columns import without_nan
 from coachtally.settings import DEFAULT_SETTINGS, Settings
+from coachtally.sources.dated_table import DatedTable
 from coachtally.sources.keyed_table import KeyedTable
 from coachtally.sources.schemas import SCHEMAS, empty_table
-from coachtally.sources.storage import output_folder
+from coachtally.sources.storage import make_folder, output_folder
 from coachtally.sources.tables import Source, read_table, read_tables
 from coachtally.streaming import flows
 from coachtally.streaming.corrections import EditedTotals
+from coachtally.streaming.goals import credit_batch, goals_and_meetings
 from coachtally.streaming.replay import replay
-from coachtally.streaming.runtime import Destination, read_arrivals
+from coachtally.streaming.runtime import BatchHandler, Destination, read_arrivals
 
 Flow = Callable[..., DataFrame]
+Sink = Callable[[DataFrame], StreamingQuery]
 
 
 class _Run:
@@ -40,31 +44,36 @@ class _Run:
         self.landing = landing
         self.destination = Destination(f"{output_folder(spark, output)}/{name}")
 
-    def consume(self, tables: Sequence[str], start: Callable[..., StreamingQuery]) -> None:
-        """Start the query on streams of the tables, until everything has been worked off."""
+    def consume(self, tables: Sequence[str], flow: Flow, sink: Sink) -> None:
+        """Run streams of the tables through a flow into a sink, until nothing new is left."""
 
         def catch_up(landing: str) -> None:
             streams = (read_arrivals(self.spark, f"{landing}/{table}", table) for table in tables)
-            start(*streams).awaitTermination()
+            sink(flow(*streams)).awaitTermination()
 
         if self.landing is None:
             replay(self.spark, self.source, tables, f"{self.destination.folder}/replay", catch_up)
         else:
             catch_up(self.landing)
 
-    def append(self, tables: Sequence[str], flow: Flow) -> DataFrame:
-        """Append a flow's rows to the job's table."""
-        self.consume(tables, lambda *streams: self.destination.append(flow(*streams)))
-        schema = self._before_any_arrival(tables, flow).schema
-        return self.spark.read.schema(schema).parquet(self.destination.table_path)
+    def in_batches(self, tables: Sequence[str], flow: Flow, handle: BatchHandler) -> None:
+        """Hand a flow's rows to a function, batch by batch."""
+        self.consume(tables, flow, partial(self.destination.for_each_batch, handle=handle))
 
     def upsert(self, table: str, flow: Flow, keys: Sequence[str]) -> DataFrame:
-        """Keep the job's table equal to a flow's aggregate."""
-        self.consume([table], lambda stream: self.destination.upsert(flow(stream), keys))
+        """Keep the job's table equal to a flow's aggregate, and return it."""
+        self.consume([table], flow, partial(self.destination.upsert, keys=keys))
         stored = KeyedTable(self.spark, self.destination.table_path, keys)
-        return stored.read() if stored.has_version(0) else self._before_any_arrival([table], flow)
+        return stored.read() if stored.has_version(0) else self.without_rows([table], flow)
 
-    def _before_any_arrival(self, tables: Sequence[str], flow: Flow) -> DataFrame:
+    def appended(self, tables: Sequence[str], flow: Flow) -> DataFrame:
+        """The job's plain Parquet table, which has the columns of its flow."""
+        schema, path = self.without_rows(tables, flow).schema, self.destination.table_path
+        make_folder(self.spark, path)
+        return self.spark.read.schema(schema).parquet(path).select(schema.names)
+
+    def without_rows(self, tables: Sequence[str], flow: Flow) -> DataFrame:
+        """What a flow gives before anything has arrived."""
         return flow(*(empty_table(self.spark, SCHEMAS[table]) for table in tables))
 
 
@@ -79,7 +88,9 @@ def stream_meeting_intake(
     """Clean arriving meetings and append each to `meeting_intake` exactly once."""
     customers, coaches = read_tables(spark, source, "customers", "coaches")
     flow = partial(flows.meeting_intake, customers=customers, coaches=coaches, settings=settings)
-    return _Run(spark, source, output, landing, "meeting_intake").append(["meetings"], flow)
+    run = _Run(spark, source, output, landing, "meeting_intake")
+    run.consume(["meetings"], flow, run.destination.append)
+    return run.appended(["meetings"], flow)
 
 
 def stream_trailing_totals(
@@ -102,9 +113,15 @@ def stream_mission_status(
 def stream_touchpoint_dedup(
     spark: SparkSession, source: Source, output: str | None = None, *, landing: str | None = None
 ) -> DataFrame:
-    """Store each distinct row of overlapping deliveries once, in `distinct_touchpoints`."""
+    """Store each distinct row of overlapping deliveries once, in `distinct_touchpoints`.
+
+    Copies agree in the time they were entered, so a batch is compared only with those days.
+    """
     run = _Run(spark, source, output, landing, "distinct_touchpoints")
-    return run.append(["touchpoints"], flows.distinct_touchpoints)
+    schema = run.without_rows(["touchpoints"], without_nan).schema
+    stored = DatedTable(spark, run.destination.table_path, schema, "date_entered")
+    run.in_batches(["touchpoints"], without_nan, lambda rows, _: stored.append_new(rows))
+    return stored.read()
 
 
 def stream_last_pull_upsert(
@@ -127,7 +144,9 @@ def stream_goal_meeting_join(
 ) -> DataFrame:
     """Append reached goals with their meeting and coach to `credited_goals`."""
     run = _Run(spark, source, output, landing, "credited_goals")
-    return run.append(["goals", "meetings"], flows.goals_with_meetings)
+    tables = ["goals", "meetings"]
+    run.in_batches(tables, goals_and_meetings, partial(credit_batch, run.destination))
+    return run.appended(tables, goals_and_meetings)
 
 
 def stream_edited_totals(
@@ -137,5 +156,5 @@ def stream_edited_totals(
     run = _Run(spark, source, output, landing, "edited_totals")
     stored = EditedTotals(spark, run.destination.folder)
     stored.initialise(read_table(spark, source, "meetings"))
-    run.consume(["meeting_edits"], partial(run.destination.for_each_batch, handle=stored.apply))
+    run.in_batches(["meeting_edits"], lambda edits: edits, stored.apply)
     return stored.totals.read()

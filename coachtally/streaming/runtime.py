@@ -11,13 +11,13 @@ from coachtally.sources.keyed_table import KeyedTable
 from coachtally.sources.schemas import SCHEMAS, ddl
 from coachtally.sources.storage import make_folder
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # One store for each partition of a stream-stream join, instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 # A cluster may still be growing when a job starts.
 _LEAST_CLUSTER_PARTITIONS = 200
@@ -70,9 +70,7 @@ class Destination:
 
         return self.for_each_batch(aggregate, publish)
 
-    def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None]
-    ) -> StreamingQuery:
+    def for_each_batch(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Hand each batch to a function, which must cope with getting the last one again."""
         writer = stream.writeStream.outputMode("update").foreachBatch(handle)
         return self._start(stream.sparkSession, writer)

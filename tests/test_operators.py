@@ -111,11 +111,10 @@ def test_merge_invents_no_unmatched_rows_for_lanes_that_stay_empty(spark, wide_s
 
 
 @pytest.mark.parametrize("every", [1, 700])
-def test_with_previous_carries_values_across_stretches(spark, wide_shuffles, every):
+def test_with_previous_carries_values_across_ranges(spark, wide_shuffles, every):
     rows = skewed(spark).dropna()
     value = F.when(F.col("id") % every == 0, F.col("id"))
-    stretch = F.floor(F.col("id") / 50)
-    carried = ordering.with_previous(rows, "key", ["id"], value, "previous", stretch=stretch)
+    carried = ordering.with_previous(rows, "key", ["id"], value, "previous")
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     assert_same_table(carried, rows.withColumn("previous", F.last(value, True).over(earlier)))
     assert largest_task_share(carried) < BALANCED

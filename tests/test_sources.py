@@ -15,6 +15,7 @@ from coachtally.plans.service import SERVICE_INPUTS, coach_scorecard
 from coachtally.sources import storage
 from coachtally.sources.csv_files import read_csv, write_csv
 from coachtally.sources.database import Database, extract_table, profile_table, read_database_table
+from coachtally.sources.dated_table import DatedTable, days_in
 from coachtally.sources.keyed_table import REMOVED, KeyedTable
 from coachtally.sources.publishing import (
     Output,
@@ -154,6 +155,19 @@ def test_keyed_table_keeps_its_last_version_when_a_batch_fails(spark, tmp_path):
     assert (table.latest_version(), table.read().count()) == (1, 100)
 
 
+def test_dated_table_reads_only_the_months_asked_for_and_adds_no_copies(spark, tmp_path):
+    rows = [(1, at("2018-01-31 23:59")), (2, at("2018-01-02")), (3, at("2018-02-01")), (4, None)]
+    arrivals = spark.createDataFrame(rows * 2, "id long, taken timestamp_ntz")
+    table = DatedTable(spark, str(tmp_path), arrivals.schema, "taken")
+    table.append_new(arrivals.filter("id > 2"))
+    table.append_new(arrivals)
+    assert rows_of(table.read()) == rows
+
+    day_before = table.read(days_in(arrivals.filter("id = 3"), "taken", before=1, after=-1))
+    assert rows_of(day_before) == rows[:1]
+    assert all("month=201801" in file for file in day_before.inputFiles())
+
+
 def test_reports_run_on_database_tables(spark, awkward, database, shifting_clocks, tmp_path):
     stored = read_checked(spark, awkward, SERVICE_INPUTS)
     for name in ("meetings", "customers"):

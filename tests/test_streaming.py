@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from coachtally import catalog
 from coachtally.plans import sql as plans_sql
 from coachtally.sources.keyed_table import KeyedTable
 from coachtally.sources.tables import read_table
@@ -118,22 +119,23 @@ def test_a_replay_takes_several_batches_and_can_be_repeated(spark, awkward, tmp_
         assert len(list(tmp_path.glob("*/progress/commits/[0-9]"))) == 3
 
 
-@pytest.mark.parametrize("job", [jobs.stream_mission_status, jobs.stream_touchpoint_dedup])
-def test_a_job_has_an_empty_table_before_anything_arrives(catch_up, job):
-    assert catch_up(job).count() == 0
+@pytest.mark.parametrize("job", catalog.queries_of("streaming").values())
+def test_a_job_has_an_empty_table_before_anything_arrives(catch_up, empty, job):
+    assert catch_up(job, empty).count() == 0
 
 
 def test_a_flow_can_keep_running_with_its_state_on_disk(spark, tmp_path):
-    deliver(tmp_path, "touchpoints", {"name": "a", "monthly_net_wages": float("nan")})
+    deliver(tmp_path, "meetings", meeting(1))
     destination = Destination(f"{tmp_path}/out", {"processingTime": "100 milliseconds"})
-    arrivals = read_arrivals(spark, f"{tmp_path}/touchpoints", "touchpoints")
-    query = destination.append(flows.distinct_touchpoints(arrivals))
+    arrivals = read_arrivals(spark, f"{tmp_path}/meetings", "meetings")
+    query = destination.upsert(flows.mission_status(arrivals), ["customer_id"])
     try:
         query.processAllAvailable()
-        deliver(tmp_path, "touchpoints", {"name": "a"}, {"name": "A"})
+        deliver(tmp_path, "meetings", meeting(2))
         query.processAllAvailable()
         assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
     finally:
         query.stop()
-    assert rows_of(spark.read.parquet(destination.table_path).select("name")) == [("A",), ("a",)]
+    stored = KeyedTable(spark, destination.table_path, ["customer_id"])
+    assert rows_of(stored.read()) == [(1, 2, None, None, None)]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
