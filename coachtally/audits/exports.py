@@ -84,10 +84,9 @@ def staff_name_matches(spark: SparkSession, source: Source) -> DataFrame:
     roster = coaches.select("staff_name").dropna()
     typed_form, roster_form = (squeezed(composed(F.col(c))) for c in ("spelling", "staff_name"))
     candidates = near_candidates(
-        spellings.select("spelling", typed_form.alias("form")),
-        roster.withColumn("form", roster_form),
-        "form",
-    )
+        spellings.select("spelling", typed_form).toDF("key", "text"),
+        roster.select("staff_name", roster_form).toDF("key", "text"),
+    ).toDF("spelling", "staff_name")
     kinds = F.lit(["exact", "normalised", "near"])
     rank = F.when(F.col("spelling") == F.col("staff_name"), 0).otherwise(
         edit_distance(typed_form, roster_form) + 1

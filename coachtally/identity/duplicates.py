@@ -22,40 +22,31 @@ def duplicate_customer_candidates(
     """
     records = (
         real_customers(read_table(spark, source, "customers"))
-        .withColumn("form", squeezed(F.col("name")))
-        .filter(F.col("primary_coach_c").isNotNull() & (F.length("form") >= min_length))
-        .select(F.col("primary_coach_c").alias("coach_id"), "form", "id", "master_record_id")
-        .withColumn("name_key", F.xxhash64("coach_id", "form"))
+        .withColumns({"coach_id": F.col("primary_coach_c"), "text": squeezed(F.col("name"))})
+        .filter(F.col("coach_id").isNotNull() & (F.length("text") >= min_length))
+        .withColumn("key", F.xxhash64("coach_id", "text"))
     )
-    names = records.groupBy("coach_id", "form", "name_key").count()
-    distinct_names = names.drop("count")
-    similar = near_candidates(
-        distinct_names,
-        distinct_names.withColumnRenamed("name_key", "other_key"),
-        "form",
-        scope=["coach_id"],
-    ).filter(F.col("name_key") < F.col("other_key"))
-    shared = names.filter(F.col("count") > 1).select("name_key", "name_key").distinct()
+    names = records.select("key", "text", "coach_id").distinct()
+    left_key, right_key = F.col("left_key"), F.col("right_key")
+    similar = near_candidates(names, names, ["coach_id"]).filter(left_key < right_key)
+    shared = records.groupBy("key").count().filter(F.col("count") > 1).select("key", "key")
     name_pairs = materialize(similar.union(shared), "similar-names")
 
-    def side(key: str, label: str) -> DataFrame:
-        record = F.struct("id", "master_record_id", "coach_id", "form")
-        return records.select(F.col("name_key").alias(key), record.alias(label))
+    keyed = records.select("key", F.struct("id", "master_record_id", "coach_id", "text"))
+    ones, others = keyed.toDF("left_key", "one"), keyed.toDF("right_key", "other")
+    with_partners = lookup_join(ones, name_pairs, "left_key", spread_by=["one.id"])
+    pairs = merge(with_partners, others, "right_key", "inner")
 
-    first = lookup_join(side("name_key", "one"), name_pairs, "name_key", spread_by=["one.id"])
-    pairs = merge(first, side("other_key", "other"), "other_key", "inner")
     one, other = F.col("one"), F.col("other")
-    once = (F.col("name_key") != F.col("other_key")) | (one["id"] < other["id"])
-    linked = one["master_record_id"].eqNullSafe(other["id"]) | other["master_record_id"].eqNullSafe(
-        one["id"]
-    )
+    listed_once = (left_key != right_key) | (one.id < other.id)
+    linked = one.master_record_id.eqNullSafe(other.id) | other.master_record_id.eqNullSafe(one.id)
     return (
-        pairs.filter(once & (one["coach_id"] == other["coach_id"]))
+        pairs.filter(listed_once & (one.coach_id == other.coach_id))
         .select(
-            F.least("one.id", "other.id").alias("customer_id"),
-            F.greatest("one.id", "other.id").alias("other_id"),
-            "one.coach_id",
-            edit_distance("one.form", "other.form").alias("distance"),
+            F.least(one.id, other.id).alias("customer_id"),
+            F.greatest(one.id, other.id).alias("other_id"),
+            one.coach_id.alias("coach_id"),
+            edit_distance(one.text, other.text).alias("distance"),
             linked.alias("already_linked"),
         )
         .dropna(subset=["distance"])

@@ -6,8 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachtally.functions.dates import within
-from coachtally.plans.pulls import PULL_INPUTS, active_pulls, days_since_last_pull
+from coachtally.functions.dates import day_of, within
+from coachtally.plans.pulls import PULL_INPUTS, active_pulls, pull_recency
 from coachtally.settings import DEFAULT_SETTINGS, Settings
 from coachtally.sources.storage import output_folder, write_table
 from coachtally.sources.tables import Source, read_checked
@@ -16,23 +16,27 @@ ARCHIVE_INPUTS = {**PULL_INPUTS, "touchpoints": (*PULL_INPUTS["touchpoints"], "d
 
 
 def archive_run(pulls: DataFrame, archive: str, run_date: date) -> None:
-    """Archive each participant's pulls as they were known at the start of the run date.
+    """Archive the report as it stood at the start of the run date, with the pulls entered by then.
 
     The date's own partition is written directly. Dynamic partition overwrite would leave an
     earlier run's rows in place when the new run finds none.
     """
-    seen = pulls.filter(within("date_entered", end=run_date) & F.col("participant_id").isNotNull())
-    summary = seen.groupBy("participant_id").agg(
-        F.count("*").alias("pulls"), F.max("pull_ts").alias("last_pull_ts")
+    report = pull_recency(pulls.filter(within("date_entered", end=run_date)), run_date)
+    write_table(report, f"{archive}/run_date={run_date.isoformat()}")
+
+
+def archived_participants(spark: SparkSession, archive: str) -> DataFrame:
+    """What each archived run showed for each participant. A filter on `run_date` prunes files."""
+    return (
+        spark.read.parquet(archive)
+        .filter(F.col("participant_id").isNotNull())
+        .groupBy(day_of("run_date").alias("run_date"), "participant_id")
+        .agg(
+            F.count("*").alias("pulls"),
+            F.max("last_pull_ts").alias("last_pull_ts"),
+            F.max("days_since_last_pull").alias("days_since_last_pull"),
+        )
     )
-    aged = summary.select("*", days_since_last_pull(run_date))
-    write_table(aged, f"{archive}/run_date={run_date.isoformat()}")
-
-
-def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """All archived runs. A filter on `run_date` reads only those dates' files."""
-    runs = spark.read.parquet(archive)
-    return runs.select(F.col("run_date").cast("date"), *runs.drop("run_date").columns)
 
 
 def credit_pull_archive(
@@ -43,7 +47,7 @@ def credit_pull_archive(
     *,
     run_dates: Sequence[date] = (),
 ) -> DataFrame:
-    """Backfill `credit_pull_archive` for some run dates, in order, and return the whole archive.
+    """Backfill `credit_pull_archive` for some run dates, in order, and summarise the archive.
 
     By default the last three runs are archived and the middle one is then repeated, which must
     leave the archive as it was.
@@ -55,4 +59,4 @@ def credit_pull_archive(
     archive = f"{output_folder(spark, output)}/credit_pull_archive"
     for run_date in run_dates:
         archive_run(pulls, archive, run_date)
-    return read_archive(spark, archive)
+    return archived_participants(spark, archive)

@@ -18,29 +18,26 @@ def with_deletions(table: DataFrame, text: str, scope: Sequence[str] = ()) -> Da
     return gaps.withColumn("remainder", F.xxhash64(*scope, left_over))
 
 
-def near_candidates(
-    left: DataFrame, right: DataFrame, text: str, scope: Sequence[str] = ()
-) -> DataFrame:
-    """Distinct pairs of rows, equal in `scope`, whose texts look equal or one edit apart.
-
-    Each table has the text, the scope and its own, differently named, identifying columns; the
-    result has those of both. Two texts are one edit apart exactly if deleting the same position
-    from both, or one position from one, makes them equal. So no true pair is missed and the
-    work follows the size of the result. Only a hash collision adds a false pair, which
-    `edit_distance` tells apart.
-    """
+def near_candidates(left: DataFrame, right: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The distinct `(left_key, right_key)` whose texts look equal or one edit apart.
 
-    def variants(table: DataFrame, gap: str) -> DataFrame:
-        return with_deletions(table, text, scope).drop(text, *scope).withColumnRenamed("gap", gap)
+    Both tables have `key`, `text` and the `scope` columns, in which a pair must agree. They may be
+    the same table, which is then shuffled only once.
 
-    same_gap = F.col("left_gap") == F.col("right_gap")
-    one_is_whole = F.least("left_gap", "right_gap") == 0
+    Two texts are one edit apart exactly if deleting the same position from both, or one position
+    from one, makes them equal. So no true pair is missed and the work follows the size of the
+    result. Only a hash collision adds a false pair, which `edit_distance` tells apart.
+    """
+    ours, theirs = (
+        with_deletions(table, "text", scope).select("key", "gap", "remainder").alias(side)
+        for table, side in ((left, "l"), (right, "r"))
+    )
+    same_gap, one_is_whole = F.col("l.gap") == F.col("r.gap"), F.least("l.gap", "r.gap") == 0
+    # Spark sizes a generator's output like its input, and without the hint may broadcast it.
     return (
-        variants(left, "left_gap")
-        # Spark sizes a generator's output like its input, and would broadcast far too much.
-        .join(variants(right, "right_gap").hint("merge"), "remainder")
+        ours.join(theirs.hint("merge"), "remainder")
         .filter(same_gap | one_is_whole)
-        .drop("remainder", "left_gap", "right_gap")
+        .select(F.col("l.key").alias("left_key"), F.col("r.key").alias("right_key"))
         .distinct()
     )
 

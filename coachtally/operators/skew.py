@@ -47,9 +47,10 @@ def hot_key_hashes(table: DataFrame, keys: Sequence[str]) -> list[int]:
 def lane_of(spread_by: Sequence[str], lanes: int) -> Column:
     """One of `lanes` numbers for each row, the same again when a lost task is repeated.
 
-    The input partition is hashed along with the columns so that identical rows spread too.
+    The number of the input partition is added to the columns' hash, so identical rows spread too.
     """
-    return F.pmod(F.hash(F.spark_partition_id(), *spread_by), F.lit(lanes))
+    row_hash = F.hash(F.lit(0), *spread_by).cast("bigint")
+    return F.pmod(row_hash + F.spark_partition_id(), F.lit(lanes)).cast("int")
 
 
 def all_lanes(lanes: int) -> Column:

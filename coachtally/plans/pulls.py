@@ -81,12 +81,9 @@ def last_pulls(pulls: DataFrame) -> DataFrame:
     return first_per_key(described, ["participant_id"], order)
 
 
-def credit_pull_recency(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """Every pull by an active coach, with the participant's last such pull and its age."""
-    touchpoints, coaches = read_checked(spark, source, PULL_INPUTS).values()
-    pulls = active_pulls(touchpoints, coaches, settings).select(
+def pull_recency(pulls: DataFrame, run_date: date) -> DataFrame:
+    """The rows of the credit-pull report: each pull, with its participant's last and its age."""
+    listed = pulls.select(
         "participant_id",
         "name",
         "coach",
@@ -94,8 +91,16 @@ def credit_pull_recency(
         nan_to_null("monthly_nonearned_income").alias("monthly_nonearned_income"),
         "pull_ts",
     )
-    with_last = with_group_max(pulls, "participant_id", "pull_ts", "last_pull_ts")
-    return with_last.select("*", days_since_last_pull(settings.run_date))
+    with_last = with_group_max(listed, "participant_id", "pull_ts", "last_pull_ts")
+    return with_last.select("*", days_since_last_pull(run_date))
+
+
+def credit_pull_recency(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Every pull by an active coach, with the participant's last such pull and its age."""
+    touchpoints, coaches = read_checked(spark, source, PULL_INPUTS).values()
+    return pull_recency(active_pulls(touchpoints, coaches, settings), settings.run_date)
 
 
 def overdue_pulls(

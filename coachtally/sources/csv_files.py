@@ -3,8 +3,10 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from coachtally.operators.columns import quoted
 from coachtally.sources.schemas import ddl
 from coachtally.sources.storage import claim
 
@@ -15,7 +17,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITING = {**_DIALECT, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_WRITING = {**_DIALECT, "lineSep": "\n"}
 
 # With enforceSchema off, a file whose columns stand in another order is an error, not a swap.
 _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
@@ -39,7 +41,10 @@ def write_csv(
         headers: Display headers for some or all columns. Any text will do, dots included.
         partition_by: Columns whose values each get a folder of their own.
     """
-    shown = table.toDF(*((headers or {}).get(name, name) for name in table.columns))
+    # Cast to text, a time shows a fraction of a second only if it has one.
+    times = [name for name, data_type in table.dtypes if data_type == "timestamp_ntz"]
+    as_text = table.withColumns({name: F.col(quoted(name)).cast("string") for name in times})
+    shown = as_text.toDF(*((headers or {}).get(name, name) for name in table.columns))
     writer = shown.write.mode("overwrite").options(**_WRITING, partitionOverwriteMode="static")
     writer.partitionBy(*partition_by).csv(claim(table.sparkSession, path))
 
@@ -65,12 +70,17 @@ def read_csv(
     return reader.csv(path).toDF(*schema.names)
 
 
-def read_csv_export(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+def read_csv_export(
+    spark: SparkSession, path: str, types: Mapping[str, str], *, line_breaks: bool = True
+) -> DataFrame:
     """Read a CSV file, or a folder of them, that another system exported.
 
     The header gives the columns and their order, and `types` gives their types by name; others
     are text. A value that doesn't parse and files that differ in their headers are errors.
+
+    Args:
+        line_breaks: Whether a quoted field may hold one. If not, large files are split over tasks.
     """
     header = spark.read.options(**_DIALECT).csv(path).columns
     schema = ddl({name: types.get(name, "string") for name in header})
-    return spark.read.schema(schema).options(**_READING).csv(path)
+    return spark.read.schema(schema).options(**_READING).csv(path, multiLine=line_breaks)

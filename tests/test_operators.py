@@ -166,12 +166,11 @@ def test_connected_components_of_paths_stars_and_random_links(spark):
 def test_near_candidates_are_exactly_the_texts_one_edit_apart(spark):
     letters = "ab\N{DESERET SMALL LETTER LONG I}"
     words = ["".join(word) for length in range(5) for word in product(letters, repeat=length)]
-    left = spark.createDataFrame([(word, word) for word in words], "text string, one string")
-    right = left.withColumnRenamed("one", "other")
+    table = spark.createDataFrame([(word, word) for word in words], "key string, text string")
 
     def one_edit_from(word):
         cuts = [(word[:i], word[i:]) for i in range(len(word) + 1)]
         return {a + c + b[skip:] for a, b in cuts for c in ["", *letters] for skip in (0, 1)}
 
     expected = sorted((word, near) for word in words for near in one_edit_from(word) & set(words))
-    assert rows_of(similarity.near_candidates(left, right, "text")) == expected
+    assert rows_of(similarity.near_candidates(table, table)) == expected
