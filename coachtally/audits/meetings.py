@@ -1,11 +1,12 @@
 """Audits of the customer database: what the service report drops, doubles or misjudges."""
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coachtally.functions.dates import EPOCH, day_of, midnight, seconds_between
+from coachtally.functions.dates import day_of, whole_seconds
 from coachtally.functions.flags import all_of, flag_is, is_one_of, row_sum
 from coachtally.functions.meetings import (
     AREAS,
@@ -118,7 +119,8 @@ def double_entered_meetings(
     """
     alike = ["customer_c", "coach_met_with_c", "type_c"]
     moment = F.col("date_time_c")
-    slot = F.floor(seconds_between(midnight(EPOCH), moment).cast("double") / max_gap_seconds)
+    before_all_meetings = F.lit("0001-01-01").cast("timestamp_ntz")
+    slot = F.floor(whole_seconds(before_all_meetings, moment) / max_gap_seconds)
     entries = (
         read_table(spark, source, "meetings")
         .filter(all_of(F.col(column).isNotNull() for column in (*alike, "date_time_c")))
@@ -131,10 +133,10 @@ def double_entered_meetings(
     )
 
     in_order = Window.partitionBy(*alike).orderBy("slot")
-    gap = seconds_between(F.lag("last_ts").over(in_order), F.col("first.date_time_c"))
+    gap = F.col("first.date_time_c") - F.lag("last_ts").over(in_order)
     run_start = F.when(~F.col("continues"), F.col("first"))
     with_repeats = (
-        slots.withColumn("continues", (gap <= max_gap_seconds).eqNullSafe(True))
+        slots.withColumn("continues", (gap <= timedelta(seconds=max_gap_seconds)).eqNullSafe(True))
         .withColumn("kept", F.last(run_start, ignorenulls=True).over(in_order))
         .filter(F.col("continues") | (F.col("entries") > 1))
         .select(*alike, "slot", "kept")
@@ -148,7 +150,7 @@ def double_entered_meetings(
             F.col("id").alias("meeting_id"),
             F.col("kept.id").alias("kept_meeting_id"),
             F.col("customer_c").alias("customer_id"),
-            (moment - F.col("kept.date_time_c")).cast("bigint").alias("seconds_after"),
+            whole_seconds(F.col("kept.date_time_c"), moment).alias("seconds_after"),
         )
     )
 

@@ -12,7 +12,7 @@ from typing import get_args, get_origin
 from pyspark.sql import SparkSession
 
 from coachtally import catalog
-from coachtally.errors import SchemaError
+from coachtally.errors import SchemaError, SettingsError
 from coachtally.session import build_session
 from coachtally.settings import Settings
 from coachtally.sources.database import Database, extract_table
@@ -148,5 +148,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     try:
         arguments.command(arguments)
-    except (SchemaError, FileNotFoundError, FileExistsError) as error:
+    except (SchemaError, SettingsError, FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"coachtally: {error}\n")

@@ -5,5 +5,9 @@ class SchemaError(ValueError):
     """A table lacks a needed column, or holds it with an unusable type or name."""
 
 
+class SettingsError(ValueError):
+    """The parameters of a run contradict each other, or an earlier run that it continues."""
+
+
 class NotPublishedError(FileNotFoundError):
     """An output was asked for that has not been written completely."""

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+MICROSECONDS = 1_000_000
 EPOCH = date(1970, 1, 1)
 A_MONDAY = date(1970, 1, 5)
 
@@ -52,14 +53,18 @@ def calendar_days(start: Moment, end: Moment) -> Column:
     return F.datediff(day_of(end), day_of(start))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Exact seconds from one timestamp to another, as a decimal with microseconds."""
-    return (end - start).cast("decimal(18,6)")
+def whole_seconds(start: Column, end: Column) -> Column:
+    """Seconds from one timestamp to another, without the fraction."""
+    return (end - start).cast("bigint")
 
 
 def fractional_days(start: Column, end: Column) -> Column:
     """Days of 24 hours from one timestamp to another; negative if `end` comes first."""
-    return seconds_between(start, end).cast("double") / SECONDS_PER_DAY
+    # Whole-number arithmetic is exact, and many times faster than going through a decimal.
+    seconds = whole_seconds(start, end)
+    fraction = (end - start) - seconds.cast("interval second")
+    microseconds = seconds * MICROSECONDS + (fraction * MICROSECONDS).cast("bigint")
+    return microseconds / (SECONDS_PER_DAY * MICROSECONDS)
 
 
 def within(column: str, start: date | None = None, end: date | None = None) -> Column:

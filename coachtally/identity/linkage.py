@@ -106,29 +106,34 @@ def subject_records(outcomes: DataFrame, touchpoints: DataFrame, coaches: DataFr
     )
 
 
-def match_keys(records: DataFrame) -> DataFrame:
-    """Each person's match keys, as the rule's `rank` and a hash of the evidence it uses."""
-    named = records.filter(F.col("name").isNotNull())
-    coached = named.withColumn("coach", F.explode("coaches"))
-    long_names = coached.filter(F.length("name") >= MIN_LENGTH_FOR_TYPOS)
-    month = F.explode("months")
-    evidence = {
-        "name_coach_month": (coached.withColumn("month", month), ["name", "coach", "month"]),
-        "name_coach": (coached, ["name", "coach"]),
-        "similar_name_coach": (with_deletions(long_names, "name", ["coach"]), ["remainder"]),
-        "name_month": (named.withColumn("month", month), ["name", "month"]),
-        "name_only": (named, ["name"]),
+def match_keys(records: DataFrame, others: DataFrame) -> DataFrame:
+    """Each person's match keys, as the rule's `rank` and a hash of the evidence it uses.
+
+    The rules that need an equal name are applied only to the names that `others` has as well.
+    """
+    named = records.filter(F.col("name").isNotNull()).withColumn("has_coach", F.size("coaches") > 0)
+    months = F.coalesce("months", F.array())
+
+    def with_each(values: Column | str, *evidence: Column) -> Column:
+        return F.transform(values, lambda value: F.xxhash64("name", value, *evidence))
+
+    exact = {
+        "name_coach_month": F.flatten(F.transform("coaches", lambda c: with_each(months, c))),
+        "name_coach": with_each("coaches"),
+        "name_month": with_each(months),
+        "name_only": F.array(F.xxhash64("name")),
     }
-    keyed = (
-        rows.select(
-            "person",
-            F.lit(MATCH_RULES.index(rule)).alias("rank"),
-            F.xxhash64(*columns).alias("key"),
-            (F.size("coaches") > 0).alias("has_coach"),
-        )
-        for rule, (rows, columns) in evidence.items()
+    exact_keys = (
+        lookup_join(named, others.select("name").distinct(), "name", spread_by=["person"])
+        .select("*", stacked("rule", {rule: {"keys": keys} for rule, keys in exact.items()}))
+        .select("person", "has_coach", "rule", F.explode("keys").alias("key"))
     )
-    return reduce(DataFrame.union, keyed)
+    long_names = named.filter(F.length("name") >= MIN_LENGTH_FOR_TYPOS)
+    typo_keys = with_deletions(
+        long_names.withColumn("coach", F.explode("coaches")), "name", ["coach"]
+    ).select("person", "has_coach", F.lit("similar_name_coach"), "remainder")
+    rank = (F.array_position(F.lit(list(MATCH_RULES)), F.col("rule")) - 1).cast("int")
+    return exact_keys.union(typo_keys).withColumn("rank", rank).drop("rule")
 
 
 def link_persons(customers: DataFrame, subjects: DataFrame) -> DataFrame:
@@ -137,13 +142,9 @@ def link_persons(customers: DataFrame, subjects: DataFrame) -> DataFrame:
     A link stands only if it is the single strongest one of both its persons. A name alone is
     accepted only where a missing coach leaves nothing that could contradict it.
     """
-    keys = (
-        match_keys(customers)
-        .withColumnRenamed("person", "customer_id")
-        .unionByName(
-            match_keys(subjects).withColumnRenamed("person", "subject_id"), allowMissingColumns=True
-        )
-    )
+    customer_keys = match_keys(customers, subjects).withColumnRenamed("person", "customer_id")
+    subject_keys = match_keys(subjects, customers).withColumnRenamed("person", "subject_id")
+    keys = customer_keys.unionByName(subject_keys, allowMissingColumns=True)
     sides = ("customer_id", "subject_id")
     contradicted = (F.col("rank") == MATCH_RULES.index("name_only")) & F.col("all_coached")
     candidates = (

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coachtally.errors import SettingsError
 from coachtally.jobs.reports import STANDING_REPORTS, Report
 from coachtally.session import run_together
 from coachtally.settings import DEFAULT_SETTINGS, Settings
@@ -81,4 +82,4 @@ def _require_same_settings(spark: SparkSession, folder: str, settings: Settings)
     if not begun_with:
         storage.write_note(spark, note, repr(settings))
     elif begun_with != repr(settings):
-        raise ValueError(f"{folder} was begun with {begun_with}; use another output folder")
+        raise SettingsError(f"{folder} was begun with {begun_with}; use another output folder")

@@ -66,7 +66,7 @@ def nan_as_null(column: str) -> str:
 
 def days_from(start: str, end: str = "TIMESTAMP '2018-10-15'") -> str:
     """Fractional days between two timestamps."""
-    return f"((epoch_us({end}) - epoch_us({start})) / 1e6 / 86400)"
+    return f"((epoch_us({end}) - epoch_us({start})) / 86400e6)"
 
 
 COUNTED_MEETINGS = counted()

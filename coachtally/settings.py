@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from coachtally.errors import SettingsError
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -51,11 +53,11 @@ class Settings:
 
     def __post_init__(self) -> None:
         if self.run_date < self.period_start:
-            raise ValueError(f"run date {self.run_date} precedes period start {self.period_start}")
+            raise SettingsError(f"period start {self.period_start} lies after the run date")
         if self.period_end is not None and self.period_end <= self.period_start:
-            raise ValueError(f"period end {self.period_end} must follow {self.period_start}")
+            raise SettingsError(f"period end {self.period_end} must follow {self.period_start}")
         if self.trailing_days < 1:
-            raise ValueError("trailing_days must be at least 1")
+            raise SettingsError("trailing_days must be at least 1")
 
     @classmethod
     def on(cls, run_date: date | None = None, **changes) -> "Settings":

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from coachtally.functions.dates import day_of
 from coachtally.operators.columns import quoted
 from coachtally.sources import storage
+from coachtally.sources.schemas import empty_table
 
 # Days are numbers of the form yyyymmdd, which makes months yyyymm.
 UNDATED = 0
@@ -46,6 +47,8 @@ class DatedTable:
         months = [n for n in storage.child_names(self.spark, self.folder) if n.startswith("month=")]
         if days is not None:
             months = sorted({f"month={day // 100}" for day in days}.intersection(months))
+        if not months:
+            return empty_table(self.spark, {field.name: field.dataType for field in self.schema})
         reader = self.spark.read.schema(StructType([*self.schema]).add("_day", "integer"))
         stored = reader.parquet(*(f"{self.folder}/{month}" for month in months))
         if days:

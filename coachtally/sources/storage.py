@@ -94,15 +94,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def claim(spark: SparkSession, path: str) -> str:
     """Reserve a path for an output, and return it.
 
-    A hidden file beside the path records the claim. A rerun may replace what stands at a claimed
+    A hidden folder beside the path records the claim. A rerun may replace what stands at a claimed
     path; anything else that is in the way is somebody's data, and raises `FileExistsError`.
     """
     _, location = _locate(spark, path)
-    marker = f"{location.getParent().toString()}/.{location.getName()}.coachtally"
+    marker = f"{location.getParent().toString()}/.coachtally/{location.getName()}"
     if not exists(spark, marker):
         if child_names(spark, path):
             raise FileExistsError(f"{path} is not an earlier output, and will not be replaced")
-        write_note(spark, marker, "")
+        make_folder(spark, marker)
     return path
 
 

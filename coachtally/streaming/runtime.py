@@ -31,6 +31,8 @@ def read_arrivals(
     return (
         spark.readStream.schema(ddl(SCHEMAS[table]))
         .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch)
+        # Spark would skip a file that lands with a modification time over a week behind the newest.
+        .option("maxFileAge", "36500d")
         .parquet(landing)
     )
 

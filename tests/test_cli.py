@@ -48,7 +48,11 @@ def test_extract_copies_database_tables(spark, database, tmp_path):
     assert_same_table(spark.read.parquet(f"{tmp_path}/goals.parquet"), spark.range(10))
 
 
-def test_unusable_input_ends_with_a_message(spark, tmp_path, capsys):
+@pytest.mark.parametrize(
+    ("options", "message"),
+    [([], "no table meetings"), (["--period-start", "9999-01-01"], "after the run date")],
+)
+def test_unusable_input_ends_with_a_message(spark, tmp_path, capsys, options, message):
     with pytest.raises(SystemExit, match="1"):
-        main(["run", "coach_scorecard", "--source", str(tmp_path)])
-    assert "no table meetings" in capsys.readouterr().err
+        main(["run", "coach_scorecard", "--source", str(tmp_path), *options])
+    assert message in capsys.readouterr().err

@@ -69,7 +69,7 @@ def test_the_service_report_honours_every_option(spark, awkward, tmp_path):
     switches = ("strict_filter", "at_least_once", "count_customers", "period_only")
     settings = replace(EARLIER, display_headers=True, **dict.fromkeys(switches, True))
     reports.service_delivery_report(spark, awkward, tmp_path, settings)
-    assert {path.name for path in tmp_path.glob("*/")} == set(reports.SERVICE_DELIVERY.output_names)
+    assert {path.name for path in tmp_path.glob("[!.]*")} == set(reports.SERVICE_DELIVERY.output_names)
     summaries = (service.coach_scorecard, service.recent_scorecard, pacing.target_pacing)
     for query in (service.meeting_master, *summaries):
         published = read_published(spark, f"{tmp_path}/{query.__name__}")
@@ -93,7 +93,7 @@ def test_a_dated_rerun_leaves_other_dates_alone(spark, awkward, tmp_path, job, n
     first = job(spark, awkward, tmp_path).toArrow()
     assert_same_table(job(spark, awkward, tmp_path), first)
     assert earlier_files and file_stamps(tmp_path / f"{name}_2018-10-01") == earlier_files
-    assert len(list(tmp_path.glob("*/"))) == 2
+    assert len(list(tmp_path.glob("[!.]*"))) == 2
 
 
 def test_published_headers_and_bundle_tables(spark, awkward, tmp_path):

@@ -1,5 +1,6 @@
 """The streaming jobs with late rows, repeated deliveries, restarts and crashes."""
 
+import os
 import uuid
 from datetime import date
 from pathlib import Path
@@ -18,11 +19,11 @@ from coachtally.streaming.runtime import Destination, read_arrivals
 from tests.support import arrow_table, assert_matches_sql, at, edit, meeting, rows_of, run_sql
 
 
-def deliver(landing: Path, table: str, *rows: dict) -> None:
+def deliver(landing: Path, table: str, *rows: dict) -> Path:
     (landing / table).mkdir(parents=True, exist_ok=True)
     name = f"{uuid.uuid4().hex}.parquet"
     pq.write_table(arrow_table(table, list(rows)), landing / name)
-    (landing / name).rename(landing / table / name)
+    return (landing / name).rename(landing / table / name)
 
 
 def forget_last_commit(output: Path) -> None:
@@ -83,6 +84,14 @@ def test_a_late_meeting_corrects_the_dates_of_only_its_customer(spark, tmp_path,
     assert rows_of(stored.changes(1).select("customer_id")) == [(1,)]
 
 
+def test_a_file_that_was_written_long_before_it_lands_is_not_skipped(tmp_path, catch_up):
+    deliver(tmp_path, "touchpoints", {"name": "a", "monthly_net_wages": float("nan")})
+    catch_up(jobs.stream_touchpoint_dedup)
+    old_file = deliver(tmp_path, "touchpoints", {"name": "a"}, {"name": "A"})
+    os.utime(old_file, (1e9, 1e9))
+    assert rows_of(catch_up(jobs.stream_touchpoint_dedup).select("name")) == [("A",), ("a",)]
+
+
 def test_either_side_of_the_join_may_arrive_first(tmp_path, catch_up):
     def goal(number):
         return {"id": number, "meeting_id": number, "reached_date": at("2018-04-30 10:00")}
