@@ -110,7 +110,7 @@ def case_review_sample(
     """A uniform sample of each coach's meetings that claim an outcome, with sampling weights.
 
     Meetings are ranked by a seeded hash of their id, so a seed always draws the same ones.
-    Spark applies the rank limit in every task before the shuffle.
+    Up to a size of 1,000, Spark applies the rank limit in every task before the shuffle.
     """
     meetings, coaches = read_tables(spark, source, "meetings", "coaches")
     pool = with_coach(meetings.filter(reached_any()), coaches)

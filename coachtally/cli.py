@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -146,6 +147,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command line. Unusable input ends it with a message and status 1."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("coachtally").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
     except (SchemaError, SettingsError, FileNotFoundError, FileExistsError) as error:

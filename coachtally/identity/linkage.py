@@ -6,8 +6,6 @@ in each system. That is decided by an aggregate, so no pairs are ever built, and
 thousands share simply links nobody unless a stronger key tells its bearers apart.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -1,5 +1,6 @@
 """The reporting cycle: all five standing reports for one date, safe to stop and start again."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from coachtally.sources.publishing import (
 )
 from coachtally.sources.tables import Source, combined_requirements, read_checked
 
+log = logging.getLogger(__name__)
+
 CYCLE_INPUTS = combined_requirements(*(report.requires for report in STANDING_REPORTS))
 CYCLE_OUTPUTS = tuple(name for report in STANDING_REPORTS for name in report.output_names)
 _SETTINGS_NOTE = "_SETTINGS"
@@ -44,6 +47,7 @@ def report_cycle(
     _require_same_settings(spark, folder, settings)
     lacking = [name for name in CYCLE_OUTPUTS if not is_published(spark, f"{folder}/{name}")]
     due = set(lacking[:stop_after])
+    log.info("%s lacks %d of %d outputs", folder, len(lacking), len(CYCLE_OUTPUTS))
 
     def catch_up(report: Report) -> None:
         outputs = report.outputs(spark, tables, settings)

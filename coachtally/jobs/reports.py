@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachtally.jobs.headers import OUTCOME_HEADERS, PULL_HEADERS, SERVICE_HEADERS
+from coachtally.operators.ordering import with_row_labels
 from coachtally.plans import credit, outcomes, pacing, pulls, service
 from coachtally.settings import DEFAULT_SETTINGS, Settings
 from coachtally.sources.publishing import (
@@ -43,14 +44,20 @@ class Report:
         return dict(zip(self.output_names, self.build(spark, source, settings), strict=True))
 
 
+def _labelled(rows: DataFrame, settings: Settings, *order: str) -> DataFrame:
+    return with_row_labels(rows, *order) if settings.row_labels else rows
+
+
 def _baseline_outputs(spark: SparkSession, source: Source, settings: Settings) -> list[Output]:
-    return [Output(credit.credit_baseline_roster(spark, source, settings))]
+    roster = credit.credit_baseline_roster(spark, source, settings)
+    return [Output(_labelled(roster, settings, *roster.columns))]
 
 
 def _credit_outcome_outputs(
     spark: SparkSession, source: Source, settings: Settings
 ) -> list[Output]:
-    return [Output(credit.credit_outcome_roster(spark, source, settings))]
+    roster = credit.credit_outcome_roster(spark, source, settings)
+    return [Output(_labelled(roster, settings, *roster.columns))]
 
 
 def _service_outputs(spark: SparkSession, source: Source, settings: Settings) -> list[Output]:
@@ -62,16 +69,19 @@ def _service_outputs(spark: SparkSession, source: Source, settings: Settings) ->
     tallies = service.tally(cleaned, recent.alias("recent"), paced.alias("paced"))
     tallies = materialize(tallies, "tallies")
     flags = service.mission_flags(tallies, settings)
+    stages = [
+        extract,
+        service.with_blank_flags(cleaned),
+        service.master_table(cleaned, flags),
+        service.master_table(cleaned.filter(recent), flags),
+    ]
     summaries = [
         service.scorecard(tallies, settings),
         service.scorecard(tallies, settings, only="recent"),
         pacing.pace(tallies.filter("paced"), settings),
     ]
     tables = [
-        extract,
-        service.with_blank_flags(cleaned),
-        service.master_table(cleaned, flags),
-        service.master_table(cleaned.filter(recent), flags),
+        *(_labelled(stage, settings, "meeting_id") for stage in stages),
         # A summary has one row per coach on the roster, and becomes one sorted file.
         *(summary.repartition(1).sortWithinPartitions("coach") for summary in summaries),
     ]

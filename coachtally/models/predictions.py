@@ -1,7 +1,7 @@
 """Who will miss a booked meeting, and who will achieve the mission.
 
-Both models learn from an earlier stretch of time and score a later one next to what really
-happened, so every run shows how well the model does on rows it has not seen.
+Each model can learn from an earlier stretch of time and score a later one next to what really
+happened, which shows how well it does on rows it has not seen.
 """
 
 from datetime import date
@@ -23,6 +23,7 @@ from coachtally.functions.meetings import (
     ATTENDED,
     DEFICIT_AREAS,
     NO_SHOW,
+    SCHEDULED,
     SERVICE_TYPES,
     achieved_at,
     reached,
@@ -40,6 +41,47 @@ PRIOR_KEPT = 4.0
 PRIOR_MISSED = 1.0
 
 
+def _with_no_show_probability(
+    meetings: DataFrame, scoring: DataFrame, learn_before: date
+) -> DataFrame:
+    """Learn from the meetings kept or missed before a day, and score others.
+
+    The model uses a meeting's type, coach, weekday and hour, and the odds with which its customer
+    missed meetings before that day.
+    """
+    learning, no_show = _settled(meetings, None, learn_before), F.col("no_show")
+    records = learning.groupBy("customer_c").agg(
+        F.count_if(no_show).alias("missed"), F.count_if(~no_show).alias("kept")
+    )
+    odds = (F.zeroifnull("missed") + PRIOR_MISSED) / (F.zeroifnull("kept") + PRIOR_KEPT)
+    features = {
+        "type": F.col("type_c"),
+        "coach_id": F.col("coach_met_with_c"),
+        "weekday": F.weekday(day_of("date_time_c")).cast("string"),
+        "hour": F.hour("date_time_c").cast("string"),
+        "past_odds": F.round(F.log(odds), 1),
+    }
+    learning, scoring = (
+        lookup_join(rows, records, "customer_c", "left", spread_by=["id"])
+        for rows in (learning, scoring)
+    )
+    # A meeting is taken out of its own customer's record, or it would give its label away.
+    learning = learning.withColumns(
+        {
+            "missed": F.col("missed") - no_show.cast("int"),
+            "kept": F.col("kept") - (~no_show).cast("int"),
+        }
+    )
+    return with_probability(
+        learning.withColumns(features), scoring.withColumns(features), "no_show", list(features)
+    )
+
+
+def _settled(meetings: DataFrame, start: date | None, end: date) -> DataFrame:
+    kept_or_missed = F.col("status_c").isin(ATTENDED, NO_SHOW) & within("date_time_c", start, end)
+    return meetings.filter(kept_or_missed).withColumn("no_show", F.col("status_c") == NO_SHOW)
+
+
 def no_show_model(
     spark: SparkSession,
     source: Source,
@@ -47,43 +89,33 @@ def no_show_model(
     *,
     learn_before: date | None = None,
 ) -> DataFrame:
-    """The probability of a no-show for the meetings from `learn_before` to the run date.
+    """The probability of a no-show, and the fact, for the meetings since `learn_before`.
 
-    By default that is the start of the last complete quarter. The model uses a meeting's type,
-    coach, weekday and hour, and the odds with which its customer missed meetings before that day.
+    By default that is the start of the last complete quarter.
     """
     learn_before = learn_before or previous_quarter_start(settings.run_date)
-    learnt_from, no_show = within("date_time_c", end=learn_before), F.col("no_show")
-    settled = (
-        read_table(spark, source, "meetings")
-        .filter(F.col("status_c").isin(ATTENDED, NO_SHOW))
-        .filter(within("date_time_c", end=settings.run_date))
-        .withColumn("no_show", F.col("status_c") == NO_SHOW)
-    )
-    records = (
-        settled.filter(learnt_from)
-        .groupBy("customer_c")
-        .agg(F.count_if(no_show).alias("missed"), F.count_if(~no_show).alias("kept"))
-    )
+    meetings = read_table(spark, source, "meetings")
+    held_out = _settled(meetings, learn_before, settings.run_date)
+    scored = _with_no_show_probability(meetings, held_out, learn_before)
+    return scored.select(F.col("id").alias("meeting_id"), "no_show", "probability")
 
-    # A meeting is taken out of its own customer's record, or it would give its label away.
-    missed = F.zeroifnull(F.col("missed") - (learnt_from & no_show).cast("int"))
-    kept = F.zeroifnull(F.col("kept") - (learnt_from & ~no_show).cast("int"))
-    features = {
-        "type": F.col("type_c"),
-        "coach": F.col("coach_met_with_c"),
-        "weekday": F.weekday(day_of("date_time_c")).cast("string"),
-        "hour": F.hour("date_time_c").cast("string"),
-        "past_odds": F.round(F.log((missed + PRIOR_MISSED) / (kept + PRIOR_KEPT)), 1),
-    }
 
-    def described(meetings: DataFrame) -> DataFrame:
-        joined = lookup_join(meetings, records, "customer_c", "left", spread_by=["id"])
-        return joined.withColumns(features)
+def no_show_reminders(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The meetings booked from the run date on, with the probability that each will be missed.
 
-    learning, scoring = (described(settled.filter(part)) for part in (learnt_from, ~learnt_from))
-    scored = with_probability(learning, scoring, "no_show", list(features))
-    return scored.select(F.col("id").alias("meeting_id"), "no_show", "probability")
+    It is the model of `no_show_model`, learnt from all history.
+    """
+    meetings = read_table(spark, source, "meetings")
+    booked = (F.col("status_c") == SCHEDULED) & within("date_time_c", start=settings.run_date)
+    return _with_no_show_probability(meetings, meetings.filter(booked), settings.run_date).select(
+        F.col("id").alias("meeting_id"),
+        F.col("date_time_c").alias("meeting_ts"),
+        F.col("customer_c").alias("customer_id"),
+        "coach_id",
+        "probability",
+    )
 
 
 def mission_likelihood_model(

@@ -85,17 +85,17 @@ def _rows_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_row_labels(rows: DataFrame, key: str, name: str = "row_label") -> DataFrame:
-    """Put a first column that numbers the rows 0, 1, 2, ... by a unique key.
+def with_row_labels(rows: DataFrame, *keys: str, name: str = "row_label") -> DataFrame:
+    """Put a first column that numbers the rows 0, 1, 2, ... in the order of their keys.
 
     The keys are cut into ranges that are numbered in parallel, each starting where the ones
     before it end.
     """
-    cuts = _Cuts(rows, [key])
+    cuts = _Cuts(rows, keys)
     ranged = cuts.with_range(rows)
     sizes = dict(ranged.groupBy("_range").count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=0))
-    position = F.row_number().over(Window.partitionBy("_range").orderBy(key)) - 1
+    position = F.row_number().over(Window.partitionBy("_range").orderBy(*keys)) - 1
     label = F.lit(starts).cast("array<bigint>")[F.col("_range")] + position
     return ranged.repartitionById(len(starts), "_range").select(
         label.alias(name), *map(quoted, rows.columns)

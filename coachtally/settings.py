@@ -31,6 +31,7 @@ class Settings:
         null_keys_match: Pair outcome and banking rows that both lack a subject.
         flags_as_int: Give outcome flags as 0 and 1 instead of false and true.
         display_headers: Publish the service and outcome tables under spreadsheet headers.
+        row_labels: Number the rows of the credit rosters and the meeting tables in a first column.
     """
 
     run_date: date
@@ -50,6 +51,7 @@ class Settings:
     null_keys_match: bool = True
     flags_as_int: bool = False
     display_headers: bool = False
+    row_labels: bool = False
 
     def __post_init__(self) -> None:
         if self.run_date < self.period_start:

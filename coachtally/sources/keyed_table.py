@@ -5,9 +5,11 @@
     FOLDER/changes/_version=2
 
 A version counts once Spark has committed its folder, so a stop in the middle of a batch leaves
-the version before it readable. Committed folders are never touched again.
+the version before it readable. Committed folders are never touched again. Those before the second
+newest snapshot are no longer needed, and are left to the storage's retention rules.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,8 @@ from coachtally.errors import NotPublishedError
 from coachtally.operators.ordering import last_per_key
 from coachtally.sources import storage
 
+log = logging.getLogger(__name__)
+
 REMOVED = "_removed"
 _COMMIT_MARKER = "_SUCCESS"
 
@@ -114,6 +118,7 @@ class KeyedTable:
         writer = rows.write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._path(kind, version))
+        log.info("committed %s", self._path(kind, version))
         if kind == "snapshots":
             self._schema = rows.schema
 

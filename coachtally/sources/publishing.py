@@ -6,6 +6,7 @@ outputs with a marker of its own.
 """
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -21,6 +22,8 @@ from coachtally.sources import storage
 from coachtally.sources.csv_files import Headers, read_csv, write_csv
 from coachtally.sources.schemas import empty_table
 
+log = logging.getLogger(__name__)
+
 OUTPUT_MARKER = "_PUBLISHED"
 BUNDLE_MARKER = "_BUNDLE"
 
@@ -50,6 +53,7 @@ def publish(output: Output, path: str) -> None:
     in_files = output.rows.drop(*output.partition_by).schema
     layout = {"schema": in_files.jsonValue(), "headers": dict(output.headers)}
     storage.write_note(spark, marker, json.dumps(layout))
+    log.info("published %s", path)
 
 
 def publish_all(spark: SparkSession, outputs: Mapping[str, Output], folder: str) -> None:

@@ -69,7 +69,8 @@ def test_the_service_report_honours_every_option(spark, awkward, tmp_path):
     switches = ("strict_filter", "at_least_once", "count_customers", "period_only")
     settings = replace(EARLIER, display_headers=True, **dict.fromkeys(switches, True))
     reports.service_delivery_report(spark, awkward, tmp_path, settings)
-    assert {path.name for path in tmp_path.glob("[!.]*")} == set(reports.SERVICE_DELIVERY.output_names)
+    written = {path.name for path in tmp_path.glob("[!.]*")}
+    assert written == set(reports.SERVICE_DELIVERY.output_names)
     summaries = (service.coach_scorecard, service.recent_scorecard, pacing.target_pacing)
     for query in (service.meeting_master, *summaries):
         published = read_published(spark, f"{tmp_path}/{query.__name__}")
@@ -80,6 +81,14 @@ def test_the_service_report_honours_every_option(spark, awkward, tmp_path):
         assert records == sorted(records)
 
 
+def test_detail_tables_can_have_row_labels(spark, awkward, tmp_path):
+    cycle.report_cycle(spark, awkward, tmp_path, replace(DEFAULT_SETTINGS, row_labels=True))
+    for name in cycle.CYCLE_OUTPUTS[:6]:
+        table = read_published(spark, f"{tmp_path}/cycle_2018-10-15/{name}")
+        assert [row[0] for row in rows_of(table)] == list(range(table.count()))
+        assert_matches_sql(table.drop("row_label"), awkward, CYCLE_TABLES[name])
+
+
 @pytest.mark.parametrize(
     ("job", "name"),
     [

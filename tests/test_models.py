@@ -1,18 +1,20 @@
 """The models against direct solutions, on held-out rows, and for leaks from the future."""
 
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from coachtally import catalog
+from coachtally import Settings, catalog
 from coachtally.analytics.sql import ATTENDED_MEETINGS, COACHED_MEETINGS
+from coachtally.functions.dates import within
 from coachtally.functions.meetings import SERVICE_TYPES
 from coachtally.models.coach_effects import coach_effect_estimates
 from coachtally.models.forecast import meeting_volume_forecast
-from coachtally.models.predictions import mission_likelihood_model, no_show_model
+from coachtally.models.predictions import mission_likelihood_model, no_show_model, no_show_reminders
 from coachtally.models.regression import score_change_regression
 from coachtally.models.segments import customer_segments
 from coachtally.sources.tables import read_table
@@ -140,6 +142,18 @@ def test_later_statuses_change_no_no_show_probability(spark, awkward):
     assert probabilities(no_show_model, spark, all_came) == pytest.approx(expected, abs=1e-6)
 
 
+def test_reminders_are_the_held_out_model_applied_to_bookings(spark, awkward):
+    meetings, july = read_table(spark, awkward, "meetings"), date(2018, 7, 1)
+    held_out = within("date_time_c", july, date(2018, 10, 15))
+    booked = meetings.filter(held_out & F.col("status_c").isin("Attended", "No-show"))
+    seen_in_july = meetings.filter(within("date_time_c", end=july)).union(
+        booked.withColumn("status_c", F.lit("Scheduled"))
+    )
+    reminders = partial(no_show_reminders, settings=Settings.on(july))
+    expected = probabilities(no_show_model, spark, meetings)
+    assert probabilities(reminders, spark, seen_in_july) == pytest.approx(expected, abs=1e-6)
+
+
 def test_meetings_after_the_first_month_change_no_mission_probability(spark, sample):
     meetings = read_table(spark, sample, "meetings")
     scored = mission_likelihood_model(spark, sample)
