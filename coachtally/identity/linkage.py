@@ -17,7 +17,7 @@ from coachtally.functions.text import person_key
 from coachtally.identity.persons import resolve_subjects, resolve_survivors
 from coachtally.operators.columns import stacked
 from coachtally.operators.joins import lookup_join
-from coachtally.operators.similarity import with_deletions
+from coachtally.operators.similarity import deletions
 from coachtally.plans.credit import real_customers
 from coachtally.plans.outcomes import CASE_OUTCOME_DATES
 from coachtally.plans.pulls import dated_contacts
@@ -127,9 +127,10 @@ def match_keys(records: DataFrame, others: DataFrame) -> DataFrame:
         .select("person", "has_coach", "rule", F.explode("keys").alias("key"))
     )
     long_names = named.filter(F.length("name") >= MIN_LENGTH_FOR_TYPOS)
-    typo_keys = with_deletions(
-        long_names.withColumn("coach", F.explode("coaches")), "name", ["coach"]
-    ).select("person", "has_coach", F.lit("similar_name_coach"), "remainder")
+    by_coach = long_names.select("person", "has_coach", "name", F.explode("coaches").alias("coach"))
+    typo_keys = deletions(by_coach, "name", ["coach"]).select(
+        "person", "has_coach", F.lit("similar_name_coach"), "remainder"
+    )
     rank = (F.array_position(F.lit(list(MATCH_RULES)), F.col("rule")) - 1).cast("int")
     return exact_keys.union(typo_keys).withColumn("rank", rank).drop("rule")
 

@@ -13,6 +13,7 @@ from coachtally.functions import csv_text
 from coachtally.functions.flags import any_present
 from coachtally.operators.columns import computed_once
 from coachtally.operators.joins import lookup_join
+from coachtally.operators.skew import shuffle_width
 from coachtally.session import run_together
 from coachtally.sources.schemas import EXPORT_HEADERS, SCHEMAS
 from coachtally.sources.storage import materialize, output_folder, write_table
@@ -74,8 +75,8 @@ def refused_files(files: DataFrame) -> DataFrame:
 def parse_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """The non-empty data lines of accepted files, typed, with a `reason` on the faulty ones."""
     is_large = F.octet_length("csv_text") > large_file_bytes
-    dealt_out = _data_lines(files.filter(is_large)).repartition("file_id", "line_no")
-    lines = _data_lines(files.filter(~is_large)).unionByName(dealt_out)
+    large, small = _data_lines(files.filter(is_large)), _data_lines(files.filter(~is_large))
+    lines = small.unionByName(large.repartition(shuffle_width(files), "file_id", "line_no"))
 
     split = lines.withColumn("fields", computed_once(csv_text.fields_of(F.col("line"))))
     reason = F.when(~csv_text.quotes_closed(F.col("line")), "unclosed_quote").when(

@@ -2,20 +2,64 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# From this length on, spelling out every deletion would cost more than a running hash.
+LONG_TEXT = 100
 
-def with_deletions(table: DataFrame, text: str, scope: Sequence[str] = ()) -> DataFrame:
-    """One row for the whole text and one for each way to delete a code point from it.
 
-    `gap` is the deleted position from 1, or 0 for the whole text. `remainder` is a hash of what
-    is left and of the `scope` columns, so rows stay small however long the text is.
+def deletions(table: DataFrame, text: str, scope: Sequence[str] = ()) -> DataFrame:
+    """Rows for the whole text and for what is left after deleting one code point from it.
+
+    `remainder` is a hash of what is left and of the `scope` columns, and takes their place. It
+    comes from deleting any position from `first_gap` to `last_gap`, counted from 1; both are 0
+    for the whole text. Texts that are at most one edit apart share a remainder.
     """
+    kept = [name for name in table.columns if name not in (text, *scope)]
+    # Short and long texts are hashed differently. One of the length in between is hashed both
+    # ways, so that it meets its neighbours on either side.
+    short = _spelt_out(table.filter(F.length(text) <= LONG_TEXT), text)
+    long = _by_running_hash(table.filter(F.length(text) >= LONG_TEXT), text)
+    columns = [*kept, "first_gap", "last_gap", F.xxhash64(*scope, "left_over").alias("remainder")]
+    return short.select(columns).union(long.select(columns))
+
+
+def _spelt_out(table: DataFrame, text: str) -> DataFrame:
     value, gap = F.col(text), F.col("gap")
     left_over = F.concat(F.left(value, gap - 1), F.substr(value, gap + 1))
     gaps = table.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(value))))
-    return gaps.withColumn("remainder", F.xxhash64(*scope, left_over))
+    return gaps.withColumns({"first_gap": gap, "last_gap": gap, "left_over": left_over})
+
+
+def _by_running_hash(table: DataFrame, text: str) -> DataFrame:
+    """Hash a text as the XOR of its characters' hashes, each taken together with its place.
+
+    A deletion leaves the characters before it in place and moves the others up by one, so two
+    running XORs give all the hashes. An empty place is appended, and deleting that leaves the
+    whole text. A run of one character gives one row, however long it is.
+    """
+    places = F.array_append(F.split(text, ""), F.lit(None).cast("string"))
+    characters = (
+        table.distinct()
+        .withColumns({"places": places, text: F.xxhash64(text)})
+        .select(*table.columns, F.posexplode("places").alias("place", "character"))
+    )
+    place, is_filled = F.col("place"), F.isnotnull("character")
+
+    def passed(order: Column, new_place: Column) -> Column:
+        in_order = Window.partitionBy(*table.columns).orderBy(order)
+        hashes = F.bit_xor(F.when(is_filled, F.xxhash64(new_place, "character")))
+        return hashes.over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+    left_over = F.zeroifnull("before").bitwiseXOR(F.zeroifnull("after"))
+    gap = F.when(is_filled, place + 1).otherwise(0)
+    return (
+        characters.withColumn("before", passed(place.asc(), place))
+        .withColumn("after", passed(place.desc(), place - 1))
+        .groupBy(*table.columns, left_over.alias("left_over"))
+        .agg(F.min(gap).alias("first_gap"), F.max(gap).alias("last_gap"))
+    )
 
 
 def near_candidates(left: DataFrame, right: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -29,10 +73,11 @@ def near_candidates(left: DataFrame, right: DataFrame, scope: Sequence[str] = ()
     result. Only a hash collision adds a false pair, which `edit_distance` tells apart.
     """
     ours, theirs = (
-        with_deletions(table, "text", scope).select("key", "gap", "remainder").alias(side)
+        deletions(table, "text", scope).alias(side)
         for table, side in ((left, "l"), (right, "r"))
     )
-    same_gap, one_is_whole = F.col("l.gap") == F.col("r.gap"), F.least("l.gap", "r.gap") == 0
+    same_gap = F.greatest("l.first_gap", "r.first_gap") <= F.least("l.last_gap", "r.last_gap")
+    one_is_whole = F.least("l.first_gap", "r.first_gap") == 0
     # Spark sizes a generator's output like its input, and without the hint may broadcast it.
     return (
         ours.join(theirs.hint("merge"), "remainder")
@@ -42,6 +87,16 @@ def near_candidates(left: DataFrame, right: DataFrame, scope: Sequence[str] = ()
     )
 
 
-def edit_distance(one: Column | str, other: Column | str) -> Column:
-    """0 for equal texts, 1 for one inserted, deleted or replaced code point, else null."""
-    return F.nullif(F.levenshtein(one, other, 1), F.lit(-1))
+def edit_distance(one: Column, other: Column) -> Column:
+    """0 for equal texts, 1 for one inserted, deleted or replaced code point, else null.
+
+    The one edit must lie where the texts first differ, so they are compared beyond that place.
+    `levenshtein` would take quadratic time on long texts, even with a threshold.
+    """
+    agreement = F.zip_with(F.split(one, ""), F.split(other, ""), lambda a, b: a.eqNullSafe(b))
+    edited = F.array_position(agreement, False).cast("int")
+
+    def beyond_edit(text: Column, partner: Column) -> Column:
+        return F.substr(text, edited + (F.length(text) >= F.length(partner)).cast("int"))
+
+    return F.when(one == other, 0).when(beyond_edit(one, other) == beyond_edit(other, one), 1)

@@ -163,7 +163,9 @@ def test_connected_components_of_paths_stars_and_random_links(spark):
     assert rows_of(graphs.connected_components(table)) == expected
 
 
-def test_near_candidates_are_exactly_the_texts_one_edit_apart(spark):
+@pytest.mark.parametrize("long_text", [3, similarity.LONG_TEXT])
+def test_near_candidates_are_exactly_the_texts_one_edit_apart(spark, monkeypatch, long_text):
+    monkeypatch.setattr(similarity, "LONG_TEXT", long_text)
     letters = "ab\N{DESERET SMALL LETTER LONG I}"
     words = ["".join(word) for length in range(5) for word in product(letters, repeat=length)]
     table = spark.createDataFrame([(word, word) for word in words], "key string, text string")
@@ -174,3 +176,16 @@ def test_near_candidates_are_exactly_the_texts_one_edit_apart(spark):
 
     expected = sorted((word, near) for word in words for near in one_edit_from(word) & set(words))
     assert rows_of(similarity.near_candidates(table, table)) == expected
+
+    pairs = spark.createDataFrame(list(product(words, words)), "a string, b string")
+    measured = pairs.withColumn("distance", similarity.edit_distance(pairs.a, pairs.b))
+    assert rows_of(measured.dropna()) == [(a, b, int(a != b)) for a, b in expected]
+
+
+def test_very_long_texts_are_compared_whole(spark):
+    half = "".join(random.Random(1).choices("abcé", k=50_000))
+    texts = [half + half, half + "x" + half, half + half[:-1] + "x", half + "xx" + half[2:]]
+    texts += ["a" * 100_000, "a" * 60_000 + "b" + "a" * 39_999]
+    table = spark.createDataFrame(list(enumerate(texts)), "key int, text string")
+    pairs = similarity.near_candidates(table, table).filter("left_key < right_key")
+    assert rows_of(pairs) == [(0, 1), (0, 2), (4, 5)]
