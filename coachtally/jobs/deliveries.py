@@ -78,19 +78,24 @@ def parse_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> D
     large, small = _data_lines(files.filter(is_large)), _data_lines(files.filter(~is_large))
     lines = small.unionByName(large.repartition(shuffle_width(files), "file_id", "line_no"))
 
-    split = lines.withColumn("fields", computed_once(csv_text.fields_of(F.col("line"))))
-    reason = F.when(~csv_text.quotes_closed(F.col("line")), "unclosed_quote").when(
-        F.size("fields") != F.col("header_size"), "wrong_field_count"
+    def field(index: int) -> Column:
+        return F.nullif(F.get("fields", F.col("positions")[index].cast("int") - 1), F.lit(""))
+
+    typed = (
+        lines.withColumn("fields", computed_once(csv_text.fields_of(F.col("line"))))
+        .withColumns({f"{name}_text": field(index) for index, name in enumerate(LOADED_COLUMNS)})
+        .withColumns({name: _typed(name, F.col(f"{name}_text")) for name in LOADED_COLUMNS})
     )
-    values = []
-    for index, column in enumerate(LOADED_COLUMNS):
-        field = F.nullif(F.get("fields", F.col("positions")[index].cast("int") - 1), F.lit(""))
-        value = field
-        if parse := _PARSERS.get(SCHEMAS["touchpoints"][column]):
-            value = parse(field)
-            reason = reason.when(field.isNotNull() & value.isNull(), f"invalid_{column}")
-        values.append(value.alias(column))
-    return split.select("file_id", "line_no", *values, "line", reason.alias("reason"))
+    reason = F.when(~csv_text.quotes_closed(F.col("line")), "unclosed_quote")
+    reason = reason.when(F.size("fields") != F.col("header_size"), "wrong_field_count")
+    for name in LOADED_COLUMNS:
+        reason = reason.when(F.isnull(name) & F.isnotnull(f"{name}_text"), f"invalid_{name}")
+    return typed.select("file_id", "line_no", *LOADED_COLUMNS, "line", reason.alias("reason"))
+
+
+def _typed(name: str, text: Column) -> Column:
+    parse = _PARSERS.get(SCHEMAS["touchpoints"][name])
+    return parse(text) if parse else text
 
 
 def _data_lines(files: DataFrame) -> DataFrame:
