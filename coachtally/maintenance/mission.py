@@ -27,12 +27,18 @@ def incremental_mission_refresh(
     source: Source,
     output: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
+    *,
+    after_edit_id: int | None = None,
 ) -> DataFrame:
     """Refresh the stored `customer_mission` table and return whose status the refresh changed.
 
     The first run stores the flags of the unedited meetings. Every run then recomputes the touched
     customers from their edited meetings and upserts them, removing those who have no counted
     meeting left. Repeating a refresh changes no row, and so returns none.
+
+    Args:
+        after_edit_id: The last edit that an earlier run took in. The source must still have all
+            edits, but only the meetings with later ones decide who is recomputed.
     """
     tables = read_checked(spark, source, REFRESH_INPUTS)
     meetings, edits = tables["meetings"], tables["meeting_edits"]
@@ -40,7 +46,11 @@ def incremental_mission_refresh(
     stored.upsert(customer_mission(spark, tables, settings), version=0)
     before = stored.read().select("customer_id", F.col("achieved").alias("achieved_before"))
 
-    touched = materialize(touched_customers(meetings, edits), "touched-customers")
+    relevant = edits
+    if after_edit_id is not None:
+        newly_edited = edits.filter(F.col("edit_id") > after_edit_id).select("id").distinct()
+        relevant = lookup_join(edits, newly_edited, "id", "left_semi", spread_by=["edit_id"])
+    touched = materialize(touched_customers(meetings, relevant), "touched-customers")
     theirs = lookup_join(
         meetings, touched.toDF("customer_c"), "customer_c", "left_semi", spread_by=["id"]
     )

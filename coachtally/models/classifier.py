@@ -45,8 +45,8 @@ def with_probability(
         tol=1e-4,
     ).fit(hasher.transform(cells))
 
-    # Only the coefficients go to the executors. The model holds on to its session, and Spark 4.1
-    # cannot serialise a session that has observed metrics.
+    # Only the coefficients go to the executors. The model holds on to its session, which Spark 4.1
+    # cannot serialise once any code has used an `Observation` in it.
     coefficients = model.coefficients.toArray()
     weigh = ElementwiseProduct(scalingVec=coefficients, inputCol="x", outputCol="weighted")
     terms = F.unwrap_udt("weighted")["values"]

@@ -95,6 +95,6 @@ def _rewire(edges: DataFrame) -> DataFrame:
 
 
 def _stored_with_count(table: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Store a pass, counting the rows that meet the condition while they are written."""
+    """Store a pass, and count its rows that meet the condition."""
     stored, figures = materialize_with(table, "graph-pass", rows=F.count_if(condition))
     return stored, figures["rows"]

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from os import PathLike, fspath
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _WORKING_FOLDER = f"coachtally-{uuid.uuid4().hex}"
@@ -121,10 +121,10 @@ def materialize(table: DataFrame, purpose: str) -> DataFrame:
 
 
 def materialize_with(table: DataFrame, purpose: str, **figures: Column) -> tuple[DataFrame, dict]:
-    """`materialize`, and compute some aggregates of the rows while they are being written."""
-    observation = Observation()
-    observed = table.observe(observation, *(value.alias(name) for name, value in figures.items()))
-    return materialize(observed, purpose), observation.get
+    """`materialize`, and return some named aggregates of the stored rows as well."""
+    stored = materialize(table, purpose)
+    (summary,) = stored.agg(*(value.alias(name) for name, value in figures.items())).collect()
+    return stored, summary.asDict()
 
 
 def output_folder(spark: SparkSession, output: str | PathLike | None) -> str:

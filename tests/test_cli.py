@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +21,12 @@ def test_list_describes_everything_under_a_unique_name(capsys):
     assert all(len(words) > 3 for words in described)
 
 
+def test_the_written_catalog_is_complete():
+    written = (Path(__file__).parents[1] / "CATALOG.md").read_text(encoding="utf-8")
+    for name, query in catalog.all_queries().items():
+        assert f"`{name}`: {catalog.summary(query)}" in written
+
+
 def test_settings_become_options(spark, awkward, tmp_path):
     options = "--run-date 2018-04-20 --trailing-days 30 --strict-filter"
     main(f"run recent_scorecard --source {awkward} --output {tmp_path} {options}".split())

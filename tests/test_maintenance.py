@@ -5,10 +5,10 @@ import random
 import pytest
 
 from coachtally.maintenance.edits import MeetingStore, meeting_upsert
-from coachtally.maintenance.mission import incremental_mission_refresh
+from coachtally.maintenance.mission import REFRESH_INPUTS, incremental_mission_refresh
 from coachtally.maintenance.sql import EDITED_CUSTOMER_MISSION, EDITED_MEETINGS
 from coachtally.sources.keyed_table import KeyedTable
-from coachtally.sources.tables import read_table
+from coachtally.sources.tables import read_checked, read_table
 from tests.support import arrow_table, assert_matches_sql, edit, meeting, rows_of, run_sql
 
 
@@ -58,6 +58,16 @@ def test_the_refreshed_flags_equal_a_full_recomputation(spark, awkward, tmp_path
     assert_matches_sql(stored.read(), awkward, EDITED_CUSTOMER_MISSION)
 
 
+def test_a_later_refresh_recomputes_only_for_the_new_edits(spark, awkward, tmp_path):
+    tables = read_checked(spark, awkward, REFRESH_INPUTS)
+    so_far = {**tables, "meeting_edits": tables["meeting_edits"].filter("edit_id <= 500")}
+    incremental_mission_refresh(spark, so_far, tmp_path)
+    incremental_mission_refresh(spark, tables, tmp_path, after_edit_id=500)
+    stored = KeyedTable(spark, f"{tmp_path}/customer_mission", ["customer_id"])
+    assert_matches_sql(stored.read(), awkward, EDITED_CUSTOMER_MISSION)
+    assert stored.changes(2).count() < stored.changes(1).count()
+
+
 def test_a_moved_meeting_touches_both_customers_and_nobody_else(spark, make_source, tmp_path):
     both_sides = {"credit_outcome_c": True, "assets_outcome_c": True}
     source = make_source(
