@@ -105,7 +105,7 @@ def time_to_first_outcome(
         }
 
     histogram = (
-        lookup_join(met, firsts, "customer_id", spread_by=["id"])
+        lookup_join(met, firsts, "customer_id", row_id="id")
         .groupBy("customer_id", F.col("start.coach_met_with_c").alias("coach_id"))
         .agg(stacked("area", {area: effort(area) for area in AREAS}))
         .filter(F.col("days").isNotNull())

@@ -42,8 +42,8 @@ def meeting_exclusion_audit(spark: SparkSession, source: Source) -> DataFrame:
     meetings, customers, coaches = service_inputs(spark, source)
     known = known_customers(customers).withColumnRenamed("customer_id", "customer_c")
     roster = coaches.select(F.col("coach_id").alias("coach_met_with_c"), "coach_name")
-    joined = lookup_join(meetings, known, "customer_c", "left", spread_by=["id"])
-    joined = lookup_join(joined, roster, "coach_met_with_c", "left", spread_by=["id"])
+    joined = lookup_join(meetings, known, "customer_c", "left", row_id="id")
+    joined = lookup_join(joined, roster, "coach_met_with_c", "left", row_id="id")
     is_real = F.col("is_real")
     verdict = (
         F.when(is_real.isNull(), "unknown_customer")
@@ -144,7 +144,7 @@ def double_entered_meetings(
     # Few slots have repeats. Once stored, their true size decides how they are joined.
     with_repeats = materialize(with_repeats, "repeated-slots")
     return (
-        lookup_join(entries, with_repeats, [*alike, "slot"], spread_by=["id"])
+        lookup_join(entries, with_repeats, [*alike, "slot"], row_id="id")
         .filter(F.col("id") != F.col("kept.id"))
         .select(
             F.col("id").alias("meeting_id"),

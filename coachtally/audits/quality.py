@@ -49,7 +49,7 @@ def _check_meetings(tables: Tables) -> Findings:
         ("coach_met_with_c", tables["coaches"].select("coach_id")),
     ):
         known = ids.toDF(column).withColumn(f"{column}_known", F.lit(True))
-        examined = lookup_join(examined, known, column, "left", spread_by=["id"])
+        examined = lookup_join(examined, known, column, "left", row_id="id")
     rules = {
         "unknown_customer": F.isnull("customer_c_known"),
         "unknown_coach": F.isnull("coach_met_with_c_known"),

@@ -34,7 +34,7 @@ def duplicate_customer_candidates(
 
     keyed = records.select("key", F.struct("id", "master_record_id", "coach_id", "text"))
     ones, others = keyed.toDF("left_key", "one"), keyed.toDF("right_key", "other")
-    with_partners = lookup_join(ones, name_pairs, "left_key", spread_by=["one.id"])
+    with_partners = lookup_join(ones, name_pairs, "left_key", row_id="one.id")
     pairs = merge(with_partners, others, "right_key", "inner")
 
     one, other = F.col("one"), F.col("other")

@@ -59,7 +59,7 @@ def customer_records(customers: DataFrame, meetings: DataFrame, coaches: DataFra
     roster = coaches.select(F.col("coach_id").alias("primary_coach_c"), "coach_name")
     resolved = real_customers(resolve_survivors(customers))
     return (
-        lookup_join(resolved, roster, "primary_coach_c", "left", spread_by=["id"])
+        lookup_join(resolved, roster, "primary_coach_c", "left", row_id="id")
         .join(history, "id", "left")
         .select(
             # A record on a loop of duplicate pointers stays a person of its own.

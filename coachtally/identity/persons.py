@@ -17,7 +17,7 @@ def resolve_survivors(customers: DataFrame) -> DataFrame:
     """
     marked = customers.select(F.col("id").alias("node"), F.col("master_record_id").alias("target"))
     existing = customers.select(F.col("id").alias("target"))
-    pointers = lookup_join(marked.dropna(), existing, "target", "left_semi", spread_by=["node"])
+    pointers = lookup_join(marked.dropna(), existing, "target", "left_semi", row_id="node")
     walks = follow_pointers(pointers)
     stays = F.isnull("node")
     return customers.join(walks, F.col("id") == F.col("node"), "left").select(
@@ -67,7 +67,7 @@ def merged_customer_survivors(spark: SparkSession, source: Source) -> DataFrame:
         .agg(total("count").alias("person_meetings"))
     )
     return lookup_join(
-        resolved, per_person, "survivor_id", "left", spread_by=["customer_id"], sized_like=customers
+        resolved, per_person, "survivor_id", "left", row_id="customer_id", sized_like=customers
     ).select(*resolved.columns, "person_meetings")
 
 
@@ -81,5 +81,5 @@ def subject_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     )
     subjects = enrolments.select("subject_id", "person_id").distinct()
     return lookup_join(
-        subjects, persons, "person_id", spread_by=["subject_id"], sized_like=outcomes
+        subjects, persons, "person_id", row_id="subject_id", sized_like=outcomes
     ).select("subject_id", "person_id", "subjects", "participants")

@@ -163,7 +163,7 @@ def repeated_deliveries(spark: SparkSession, source: Source) -> DataFrame:
         .filter(F.col("times") > 1)
     )
     return (
-        lookup_join(digests, originals, "digest", spread_by=["file_id"])
+        lookup_join(digests, originals, "digest", row_id="file_id")
         .filter(F.col("file_id") != F.col("first.file_id"))
         .select(
             "file_id",

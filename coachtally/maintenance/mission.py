@@ -52,7 +52,7 @@ def incremental_mission_refresh(
         relevant = lookup_join(edits, newly_edited, "id", "left_semi", spread_by=["edit_id"])
     touched = materialize(touched_customers(meetings, relevant), "touched-customers")
     theirs = lookup_join(
-        meetings, touched.toDF("customer_c"), "customer_c", "left_semi", spread_by=["id"]
+        meetings, touched.toDF("customer_c"), "customer_c", "left_semi", row_id="id"
     )
     flags = customer_mission(spark, {**tables, "meetings": apply_edits(theirs, edits)}, settings)
     changes = touched.join(flags, "customer_id", "left").withColumn(REMOVED, F.isnull("achieved"))

@@ -38,7 +38,7 @@ def coach_effect_estimates(
     )
     # A customer's list has at most one cell for each coach on the roster.
     customers, overall = materialize_with(
-        lookup_join(visits(meetings), roster, "coach_met_with_c", spread_by=["id"])
+        lookup_join(visits(meetings), roster, "coach_met_with_c", row_id="id")
         .groupBy("customer_id", "index")
         .agg(F.count("*").alias("n"), F.count_if(reached_any()).alias("hits"))
         .groupBy("customer_id")

@@ -62,7 +62,7 @@ def _with_no_show_probability(
         "past_odds": F.round(F.log(odds), 1),
     }
     learning, scoring = (
-        lookup_join(rows, records, "customer_c", "left", spread_by=["id"])
+        lookup_join(rows, records, "customer_c", "left", row_id="id")
         for rows in (learning, scoring)
     )
     # A meeting is taken out of its own customer's record, or it would give its label away.
@@ -161,7 +161,7 @@ def mission_likelihood_model(
     }
     achieved = (days_needed < horizon_days).eqNullSafe(True).alias("achieved")
     first_months = materialize(
-        lookup_join(met, starters, "customer_id", spread_by=["id"])
+        lookup_join(met, starters, "customer_id", row_id="id")
         .filter(day < observed_days)
         .groupBy("customer_id", "start_date", achieved)
         .agg(*(value.alias(name) for name, value in features.items())),

@@ -38,7 +38,7 @@ def _jump(walks: DataFrame) -> DataFrame:
         F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("onward")
     )
     open_walks = walks.filter(~F.col("ended"))
-    jumped = lookup_join(open_walks, onward, "target", "left", spread_by=["node"]).select(
+    jumped = lookup_join(open_walks, onward, "target", "left", row_id="node").select(
         "node",
         F.coalesce("onward.target", "target").alias("target"),
         (F.col("hops") + F.zeroifnull("onward.hops")).alias("hops"),

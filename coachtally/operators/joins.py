@@ -29,6 +29,7 @@ def lookup_join(
     on: str | Sequence[str],
     how: str = "inner",
     *,
+    row_id: str | None = None,
     spread_by: Sequence[str] = (),
     sized_like: DataFrame | None = None,
 ) -> DataFrame:
@@ -39,7 +40,8 @@ def lookup_join(
 
     Args:
         how: "inner", "left", "left_semi" or "left_anti".
-        spread_by: Columns of `facts` that differ among the rows of one key, such as a row id.
+        row_id: A unique column of `facts`, from which the salt is taken.
+        spread_by: Where there is none, columns that tend to differ among the rows of one key.
         sized_like: A stored table known to be at least as large as the lookup. Its size is
             checked instead, since Spark cannot estimate the result of a join.
     """
@@ -57,7 +59,8 @@ def lookup_join(
     lanes = shuffle_width(facts)
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
     is_hot = key_hash.isin(hot)
-    dealt = facts.withColumn("_lane", F.when(is_hot, lane_of(spread_by, lanes)).otherwise(0))
+    own_lane = lane_of(lanes, row_id, spread_by)
+    dealt = facts.withColumn("_lane", F.when(is_hot, own_lane).otherwise(0))
     copied = lookup.withColumn(
         "_lane", F.explode(F.when(is_hot, all_lanes(lanes)).otherwise(all_lanes(1)))
     )
@@ -70,11 +73,11 @@ def join_back(
     key: str,
     suffixes: tuple[str, str] = ("_x", "_y"),
     *,
-    spread_by: Sequence[str] = (),
+    row_id: str | None = None,
 ) -> DataFrame:
     """Give each row its key's summary. The key comes first and clashing names get suffixes."""
     rows, summary = suffix_clashes(rows, summary, key, suffixes)
-    return lookup_join(rows, summary, key, "left", spread_by=spread_by)
+    return lookup_join(rows, summary, key, "left", row_id=row_id)
 
 
 def with_group_max(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
@@ -176,7 +179,7 @@ def _in_lanes(table: DataFrame, key: str, dealt: list, copied: list) -> DataFram
     """Add `_lane` and `_copied`. Keys in neither list stay in lane 0; dealing beats copying."""
     lanes = shuffle_width(table)
     is_dealt = _is_listed(key, dealt)
-    own_lane = F.when(is_dealt, lane_of([quoted(name) for name in table.columns], lanes))
+    own_lane = F.when(is_dealt, lane_of(lanes, spread_by=list(map(quoted, table.columns))))
     marked = table.withColumns(
         {"_lane": own_lane.otherwise(0), "_copied": _is_listed(key, copied) & ~is_dealt}
     )

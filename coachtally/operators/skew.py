@@ -44,11 +44,14 @@ def hot_key_hashes(table: DataFrame, keys: Sequence[str]) -> list[int]:
     return [row.key_hash for row in largest]
 
 
-def lane_of(spread_by: Sequence[str], lanes: int) -> Column:
+def lane_of(lanes: int, row_id: str | None = None, spread_by: Sequence[str] = ()) -> Column:
     """One of `lanes` numbers for each row, the same again when a lost task is repeated.
 
-    The number of the input partition is added to the columns' hash, so identical rows spread too.
+    It is a hash of the row's id. Rows without an id may be identical, so the number of their input
+    partition is added to a hash of `spread_by`. Neither depends on the order of the rows.
     """
+    if row_id is not None:
+        return F.pmod(F.hash(row_id), F.lit(lanes))
     row_hash = F.hash(F.lit(0), *spread_by).cast("bigint")
     return F.pmod(row_hash + F.spark_partition_id(), F.lit(lanes)).cast("int")
 

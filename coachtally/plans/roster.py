@@ -7,7 +7,11 @@ from coachtally.operators.joins import lookup_join
 
 
 def with_coach(
-    rows: DataFrame, coaches: DataFrame, id_column: str = "coach_met_with_c", *details: str
+    rows: DataFrame,
+    coaches: DataFrame,
+    id_column: str = "coach_met_with_c",
+    *details: str,
+    row_id: str = "id",
 ) -> DataFrame:
     """Keep the rows whose coach id is on the roster, and add that coach's name as `coach`.
 
@@ -16,7 +20,7 @@ def with_coach(
     roster = coaches.select(
         F.col("coach_id").alias(id_column), F.col("coach_name").alias("coach"), *details
     )
-    return lookup_join(rows, roster, id_column, spread_by=rows.columns[:1])
+    return lookup_join(rows, roster, id_column, row_id=row_id)
 
 
 def coach_names(coaches: DataFrame) -> DataFrame:

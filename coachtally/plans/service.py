@@ -97,7 +97,7 @@ def extract_meetings(
 ) -> DataFrame:
     """The qualifying meetings of known customers, with their outcome columns as stored."""
     candidates, known = _candidates(meetings, settings), known_customers(customers)
-    joined = lookup_join(candidates, known, "customer_id", spread_by=["meeting_id"])
+    joined = lookup_join(candidates, known, "customer_id", row_id="meeting_id")
     return joined.filter(_customer_qualifies()).select(*EXTRACT_COLUMNS)
 
 
@@ -109,7 +109,7 @@ def clean_meetings(
     `goals` is 1 for a meeting at which a goal was reached, and 0 if no goals table is given.
     """
     indicators = {area: area_indicator(area) for area in AREAS}
-    cleaned = with_coach(extract, coaches, "coach_id").withColumns(indicators)
+    cleaned = with_coach(extract, coaches, "coach_id", row_id="meeting_id").withColumns(indicators)
     if goals is None:
         return cleaned.withColumn("goals", F.lit(0))
     reached_at = goals.select("meeting_id", F.lit(1).alias("goals")).distinct()
@@ -173,7 +173,7 @@ def mission_flags(tallies: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
 
 def master_table(cleaned: DataFrame, flags: DataFrame) -> DataFrame:
     """Every cleaned meeting with the stored mission flags of its customer."""
-    joined = lookup_join(cleaned, flags, "customer_id", spread_by=["meeting_id"])
+    joined = lookup_join(cleaned, flags, "customer_id", row_id="meeting_id")
     return joined.select(*MASTER_COLUMNS)
 
 
@@ -268,7 +268,7 @@ def meeting_master(
     flags = tallies.groupBy("customer_id", "is_real").agg(*mission_columns(settings))
     cleaned = clean_meetings(_candidates(meetings, settings), coaches)
     joined = lookup_join(
-        cleaned, flags, "customer_id", spread_by=["meeting_id"], sized_like=customers
+        cleaned, flags, "customer_id", row_id="meeting_id", sized_like=customers
     )
     return joined.filter(_customer_qualifies()).select(*MASTER_COLUMNS)
 
@@ -324,7 +324,7 @@ def mission_achieved_date(
         dated.filter(row_sum(AREAS) > 0),
         known_customers(customers),
         "customer_id",
-        spread_by=["meeting_id"],
+        row_id="meeting_id",
     )
     this_meeting = F.struct("meeting_ts", "meeting_id", "coach")
 
@@ -342,7 +342,7 @@ def mission_achieved_date(
         .select("customer_id", "is_real", F.greatest("deficit", "asset").alias("achieving"))
     )
     return (
-        lookup_join(dated, achievers, "customer_id", spread_by=["meeting_id"], sized_like=customers)
+        lookup_join(dated, achievers, "customer_id", row_id="meeting_id", sized_like=customers)
         .filter(_customer_qualifies() & (this_meeting <= F.col("achieving")))
         .groupBy(
             "customer_id",

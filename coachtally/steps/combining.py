@@ -32,7 +32,7 @@ def meetings_with_customers(spark: SparkSession, source: Source) -> DataFrame:
     meetings, customers = read_tables(spark, source, "meetings", "customers")
     owners = customers.select(F.col("id").alias("customer_c"), "primary_coach_c", "fake_customer_c")
     listed = meetings.select("customer_c", "id", "coach_met_with_c")
-    return lookup_join(listed, owners, "customer_c", spread_by=["id"])
+    return lookup_join(listed, owners, "customer_c", row_id="id")
 
 
 def meeting_and_customer_credit(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,7 +41,7 @@ def meeting_and_customer_credit(spark: SparkSession, source: Source) -> DataFram
         "id", "customer_c", area_indicator("credit").alias("credit")
     )
     sums = meetings.groupBy("customer_c").agg(total("credit").alias("credit"))
-    return join_back(meetings, sums, "customer_c", ("_meeting", "_customer"), spread_by=["id"])
+    return join_back(meetings, sums, "customer_c", ("_meeting", "_customer"), row_id="id")
 
 
 def export_dates_side_by_side(spark: SparkSession, source: Source) -> DataFrame:

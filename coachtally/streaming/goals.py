@@ -39,7 +39,7 @@ def credit_goals(goals: DataFrame, meetings: DataFrame) -> DataFrame:
     """Each goal with its meeting, if it was marked as reached close enough to it."""
     held = F.col("meeting_ts")
     in_time = F.col("reached_ts").between(held - timedelta(DAYS_EARLY), held + timedelta(DAYS_LATE))
-    matched = lookup_join(goals, meetings, "meeting_id", spread_by=["goal_id"]).filter(in_time)
+    matched = lookup_join(goals, meetings, "meeting_id", row_id="goal_id").filter(in_time)
     return matched.select(*GOAL_COLUMNS, *MEETING_COLUMNS[1:])
 
 

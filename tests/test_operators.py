@@ -60,11 +60,12 @@ def test_column_operators_refuse_wrong_names_and_positions(spark, misuse):
         misuse(spark.createDataFrame([], "a int, b int"))
 
 
+@pytest.mark.parametrize("salt", [{"row_id": "id"}, {"spread_by": ["id"]}], ids=["id", "no id"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_join_equals_the_plain_join_and_splits_hot_keys(spark, wide_shuffles, how):
+def test_lookup_join_equals_the_plain_join_and_splits_hot_keys(spark, wide_shuffles, how, salt):
     facts = skewed(spark)
     lookup = spark.range(500).select(F.col("id").cast("int").alias("key"), F.lit("x").alias("tag"))
-    joined = joins.lookup_join(facts, lookup, "key", how, spread_by=["id"])
+    joined = joins.lookup_join(facts, lookup, "key", how, **salt)
     plain = facts.join(lookup, "key", how)
     assert_same_table(joined, plain)
     assert largest_task_share(joined) < BALANCED < largest_task_share(plain)
