@@ -10,6 +10,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The tables compress so well that a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Sketches are kept per coach and month: thousands of groups, far over the default of 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Recording a Python call site for every column expression slows down building plans.

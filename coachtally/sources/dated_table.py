@@ -44,11 +44,11 @@ class DatedTable:
 
     def read(self, days: Collection[int] | None = None) -> DataFrame:
         """The rows stored so far: all of them, or those of the given day numbers."""
-        months = [n for n in storage.child_names(self.spark, self.folder) if n.startswith("month=")]
+        months = storage.child_names(self.spark, self.folder, prefix="month=")
         if days is not None:
             months = sorted({f"month={day // 100}" for day in days}.intersection(months))
         if not months:
-            return empty_table(self.spark, {field.name: field.dataType for field in self.schema})
+            return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(StructType([*self.schema]).add("_day", "integer"))
         stored = reader.parquet(*(f"{self.folder}/{month}" for month in months))
         if days:
@@ -56,11 +56,11 @@ class DatedTable:
         return stored.select(*map(quoted, self.schema.names))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows. A large month is split over several files, and small ones share a task."""
+        """Add rows, in even ranges of days. That makes few files, and splits a busy day."""
         (
             rows.withColumn("_day", day_number(self.dated_by))
             .withColumn("month", F.floor(F.col("_day") / 100))
-            .hint("rebalance", "month")
+            .repartitionByRange("_day", F.hash(*map(quoted, rows.columns)))
             .sortWithinPartitions("month", "_day")
             .write.mode("append")
             .partitionBy("month")

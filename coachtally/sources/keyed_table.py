@@ -23,7 +23,6 @@ from coachtally.sources import storage
 log = logging.getLogger(__name__)
 
 REMOVED = "_removed"
-_COMMIT_MARKER = "_SUCCESS"
 
 
 class KeyedTable:
@@ -114,22 +113,19 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         """Write a version, in place of whatever an unfinished attempt at it left behind."""
-        storage.claim(self.spark, f"{self.folder}/{kind}")
-        writer = rows.write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._path(kind, version))
+        storage.write_table(rows, self._path(kind, version))
         log.info("committed %s", self._path(kind, version))
         if kind == "snapshots":
             self._schema = rows.schema
 
     def _started(self, kind: str, up_to: int | None) -> list[int]:
         """The versions of one kind that have a folder, complete or not, newest first."""
-        names = storage.child_names(self.spark, f"{self.folder}/{kind}")
-        versions = (int(name.split("=")[1]) for name in names if name.startswith("_version="))
+        names = storage.child_names(self.spark, f"{self.folder}/{kind}", prefix="_version=")
+        versions = (int(name.removeprefix("_version=")) for name in names)
         return sorted((v for v in versions if up_to is None or v <= up_to), reverse=True)
 
     def _is_complete(self, kind: str, version: int) -> bool:
-        return storage.exists(self.spark, f"{self._path(kind, version)}/{_COMMIT_MARKER}")
+        return storage.is_committed(self.spark, self._path(kind, version))
 
     def _newest(self, kind: str, up_to: int | None = None) -> int | None:
         return next((v for v in self._started(kind, up_to) if self._is_complete(kind, v)), None)

@@ -101,5 +101,5 @@ def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFram
         for name, table in tables.items()
     ]
     if not counts:
-        return empty_table(spark, {"output_name": "string", "row_count": "bigint"})
+        return empty_table(spark, "output_name string, row_count bigint")
     return reduce(DataFrame.union, counts)

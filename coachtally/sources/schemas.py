@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructType
 
 from coachtally.operators.columns import quoted
 
@@ -153,7 +153,7 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
 
 
-def empty_table(spark: SparkSession, columns: Mapping[str, str | DataType]) -> DataFrame:
-    """A table with the given columns and no rows."""
-    blanks = (F.lit(None).cast(data_type).alias(name) for name, data_type in columns.items())
-    return spark.range(0).select(*blanks)
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows that Spark knows to be empty, unlike one from `createDataFrame`."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))

@@ -21,12 +21,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if the folder isn't there."""
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark finished writing a folder, which it shows with a marker file."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def child_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder that start with the prefix; none if there is no such folder."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if name.startswith(prefix))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -109,7 +115,8 @@ def claim(spark: SparkSession, path: str) -> str:
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Store a table as Parquet, in place of an earlier run's, and return the stored copy."""
     spark = table.sparkSession
-    table.write.mode("overwrite").parquet(claim(spark, path))
+    writer = table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.mode("overwrite").parquet(claim(spark, path))
     return spark.read.schema(table.schema).parquet(path)
 
 

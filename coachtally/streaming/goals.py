@@ -10,12 +10,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from coachtally.functions.dates import within
 from coachtally.operators.joins import lookup_join
 from coachtally.session import run_together
 from coachtally.sources.dated_table import DatedTable, days_in
-from coachtally.sources.storage import write_table
 from coachtally.streaming.runtime import Destination
 
 # Staff mark a goal as reached from a day before its meeting until two weeks after it.
@@ -43,6 +43,14 @@ def credit_goals(goals: DataFrame, meetings: DataFrame) -> DataFrame:
     return matched.select(*GOAL_COLUMNS, *MEETING_COLUMNS[1:])
 
 
+def start_crediting(
+    destination: Destination, goals: DataFrame, meetings: DataFrame
+) -> StreamingQuery:
+    """Start the job on a stream of goals and a stream of meetings."""
+    arrivals = goals_and_meetings(goals, meetings)
+    return destination.for_each_batch(arrivals, partial(credit_batch, destination))
+
+
 def credit_batch(destination: Destination, arrivals: DataFrame, batch_id: int) -> None:
     """Store one batch of `goals_and_meetings`, and the matches that it completes.
 
@@ -70,7 +78,7 @@ def credit_batch(destination: Destination, arrivals: DataFrame, batch_id: int) -
     run_together(
         spark,
         [
-            partial(write_table, matches.distinct(), f"{destination.table_path}/batch={batch_id}"),
+            partial(destination.append_batch, matches.distinct(), batch_id),
             partial(seen_goals.append, goals),
             partial(seen_meetings.append, meetings),
         ],

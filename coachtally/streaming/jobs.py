@@ -15,17 +15,16 @@ from coachtally.operators.columns import without_nan
 from coachtally.settings import DEFAULT_SETTINGS, Settings
 from coachtally.sources.dated_table import DatedTable
 from coachtally.sources.keyed_table import KeyedTable
-from coachtally.sources.schemas import SCHEMAS, empty_table
-from coachtally.sources.storage import make_folder, output_folder
+from coachtally.sources.schemas import SCHEMAS, ddl, empty_table
+from coachtally.sources.storage import output_folder
 from coachtally.sources.tables import Source, read_table, read_tables
 from coachtally.streaming import flows
 from coachtally.streaming.corrections import EditedTotals
-from coachtally.streaming.goals import credit_batch, goals_and_meetings
+from coachtally.streaming.goals import goals_and_meetings, start_crediting
 from coachtally.streaming.replay import replay
 from coachtally.streaming.runtime import BatchHandler, Destination, read_arrivals
 
-Flow = Callable[..., DataFrame]
-Sink = Callable[[DataFrame], StreamingQuery]
+Flow = Callable[[DataFrame], DataFrame]
 
 
 class _Run:
@@ -44,37 +43,31 @@ class _Run:
         self.landing = landing
         self.destination = Destination(f"{output_folder(spark, output)}/{name}")
 
-    def consume(self, tables: Sequence[str], flow: Flow, sink: Sink) -> None:
-        """Run streams of the tables through a flow into a sink, until nothing new is left."""
+    def consume(self, tables: Sequence[str], start: Callable[..., StreamingQuery]) -> None:
+        """Start a query on streams of the tables, and wait until nothing new is left."""
 
         def catch_up(landing: str) -> None:
             streams = (read_arrivals(self.spark, f"{landing}/{table}", table) for table in tables)
-            sink(flow(*streams)).awaitTermination()
+            start(*streams).awaitTermination()
 
         if self.landing is None:
             replay(self.spark, self.source, tables, f"{self.destination.folder}/replay", catch_up)
         else:
             catch_up(self.landing)
 
-    def in_batches(self, tables: Sequence[str], flow: Flow, handle: BatchHandler) -> None:
-        """Hand a flow's rows to a function, batch by batch."""
-        self.consume(tables, flow, partial(self.destination.for_each_batch, handle=handle))
+    def in_batches(self, table: str, handle: BatchHandler) -> None:
+        """Hand a table's arriving rows to a function, batch by batch."""
+        self.consume([table], partial(self.destination.for_each_batch, handle=handle))
 
     def upsert(self, table: str, flow: Flow, keys: Sequence[str]) -> DataFrame:
         """Keep the job's table equal to a flow's aggregate, and return it."""
-        self.consume([table], flow, partial(self.destination.upsert, keys=keys))
+        self.consume([table], lambda stream: self.destination.upsert(flow(stream), keys))
         stored = KeyedTable(self.spark, self.destination.table_path, keys)
-        return stored.read() if stored.has_version(0) else self.without_rows([table], flow)
+        return stored.read() if stored.has_version(0) else flow(self.blank(table))
 
-    def appended(self, tables: Sequence[str], flow: Flow) -> DataFrame:
-        """The job's plain Parquet table, which has the columns of its flow."""
-        schema, path = self.without_rows(tables, flow).schema, self.destination.table_path
-        make_folder(self.spark, path)
-        return self.spark.read.schema(schema).parquet(path).select(schema.names)
-
-    def without_rows(self, tables: Sequence[str], flow: Flow) -> DataFrame:
-        """What a flow gives before anything has arrived."""
-        return flow(*(empty_table(self.spark, SCHEMAS[table]) for table in tables))
+    def blank(self, table: str) -> DataFrame:
+        """A table as it is before anything has arrived."""
+        return empty_table(self.spark, ddl(SCHEMAS[table]))
 
 
 def stream_meeting_intake(
@@ -89,8 +82,9 @@ def stream_meeting_intake(
     customers, coaches = read_tables(spark, source, "customers", "coaches")
     flow = partial(flows.meeting_intake, customers=customers, coaches=coaches, settings=settings)
     run = _Run(spark, source, output, landing, "meeting_intake")
-    run.consume(["meetings"], flow, run.destination.append)
-    return run.appended(["meetings"], flow)
+    # Cleaning batch by batch lets the join find each batch's hot customers.
+    run.in_batches("meetings", lambda rows, batch: run.destination.append_batch(flow(rows), batch))
+    return run.destination.appended(spark, flow(run.blank("meetings")).schema)
 
 
 def stream_trailing_totals(
@@ -118,9 +112,9 @@ def stream_touchpoint_dedup(
     Copies agree in the time they were entered, so a batch is compared only with those days.
     """
     run = _Run(spark, source, output, landing, "distinct_touchpoints")
-    schema = run.without_rows(["touchpoints"], without_nan).schema
+    schema = run.blank("touchpoints").schema
     stored = DatedTable(spark, run.destination.table_path, schema, "date_entered")
-    run.in_batches(["touchpoints"], without_nan, lambda rows, _: stored.append_new(rows))
+    run.in_batches("touchpoints", lambda rows, _: stored.append_new(without_nan(rows)))
     return stored.read()
 
 
@@ -145,8 +139,8 @@ def stream_goal_meeting_join(
     """Append reached goals with their meeting and coach to `credited_goals`."""
     run = _Run(spark, source, output, landing, "credited_goals")
     tables = ["goals", "meetings"]
-    run.in_batches(tables, goals_and_meetings, partial(credit_batch, run.destination))
-    return run.appended(tables, goals_and_meetings)
+    run.consume(tables, partial(start_crediting, run.destination))
+    return run.destination.appended(spark, goals_and_meetings(*map(run.blank, tables)).schema)
 
 
 def stream_edited_totals(
@@ -156,5 +150,5 @@ def stream_edited_totals(
     run = _Run(spark, source, output, landing, "edited_totals")
     stored = EditedTotals(spark, run.destination.folder)
     stored.initialise(read_table(spark, source, "meetings"))
-    run.in_batches(["meeting_edits"], lambda edits: edits, stored.apply)
+    run.in_batches("meeting_edits", stored.apply)
     return stored.totals.read()

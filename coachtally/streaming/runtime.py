@@ -5,11 +5,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from coachtally.sources.keyed_table import KeyedTable
-from coachtally.sources.schemas import SCHEMAS, ddl
-from coachtally.sources.storage import make_folder
+from coachtally.sources.schemas import SCHEMAS, ddl, empty_table
+from coachtally.sources.storage import child_names, is_committed, make_folder, write_table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -54,10 +56,20 @@ class Destination:
         """The folder of the job's stored table."""
         return f"{self.folder}/table"
 
-    def append(self, stream: DataFrame) -> StreamingQuery:
-        """Append the stream to a Parquet table, whose commit log hides unfinished batches."""
-        writer = stream.writeStream.format("parquet").option("path", self.table_path)
-        return self._start(stream.sparkSession, writer)
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Add one batch's rows to the table. A batch that is repeated replaces its own rows."""
+        write_table(rows, f"{self.table_path}/batch={batch_id}")
+
+    def appended(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The rows of all complete batches. Only the newest can be unfinished."""
+        folders = child_names(spark, self.table_path, prefix="batch=")
+        if not folders:
+            return empty_table(spark, schema)
+        newest = max(int(name.removeprefix("batch=")) for name in folders)
+        if not is_committed(spark, f"{self.table_path}/batch={newest}"):
+            newest -= 1
+        stored = spark.read.schema(StructType([*schema]).add("batch", "long"))
+        return stored.parquet(self.table_path).filter(F.col("batch") <= newest).drop("batch")
 
     def upsert(self, aggregate: DataFrame, keys: Sequence[str]) -> StreamingQuery:
         """After each batch, write the changed rows of an aggregate to a `KeyedTable`."""
@@ -74,17 +86,18 @@ class Destination:
 
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Hand each batch to a function, which must cope with getting the last one again."""
-        writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-        return self._start(stream.sparkSession, writer)
-
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        writer = (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.folder}/progress")
+            .trigger(**self.trigger)
+            .foreachBatch(handle)
+        )
         # State is divided once and for all at a job's first start: by default, over all cores.
-        context = spark.sparkContext
+        context = stream.sparkSession.sparkContext
         least = 1 if context.master.startswith("local") else _LEAST_CLUSTER_PARTITIONS
         partitions = {"spark.sql.shuffle.partitions": str(max(context.defaultParallelism, least))}
-        with _defaults(spark, _STATE_ON_DISK | partitions):
-            writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-            return writer.trigger(**self.trigger).start()
+        with _defaults(stream.sparkSession, _STATE_ON_DISK | partitions):
+            return writer.start()
 
 
 @contextmanager

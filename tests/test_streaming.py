@@ -11,7 +11,7 @@ import pytest
 from coachtally import catalog
 from coachtally.plans import sql as plans_sql
 from coachtally.sources.keyed_table import KeyedTable
-from coachtally.sources.tables import read_table
+from coachtally.sources.tables import read_table, read_tables
 from coachtally.streaming import flows, jobs
 from coachtally.streaming import sql as streaming_sql
 from coachtally.streaming.corrections import EditedTotals
@@ -121,6 +121,25 @@ def test_an_edit_takes_back_what_its_meeting_had_added(spark, make_source, tmp_p
     assert rows_of(stored.totals.read()) == [("K0", date(2018, 6, 1), 2, 2)]
 
 
+def test_an_unfinished_batch_is_not_read(spark, tmp_path):
+    destination, schema = Destination(str(tmp_path)), spark.range(0).schema
+    for batch_id in (0, 1):
+        destination.append_batch(spark.range(3), batch_id)
+    assert destination.appended(spark, schema).count() == 6
+    (tmp_path / "table" / "batch=1" / "_SUCCESS").unlink()
+    assert destination.appended(spark, schema).count() == 3
+
+
+def test_the_intake_flow_also_works_on_a_stream_itself(spark, awkward, no_broadcast, tmp_path):
+    deliver(tmp_path, "meetings", *run_sql(awkward, "FROM meetings").to_pylist())
+    arrivals = read_arrivals(spark, f"{tmp_path}/meetings", "meetings")
+    cleaned = flows.meeting_intake(arrivals, *read_tables(spark, awkward, "customers", "coaches"))
+    destination = Destination(f"{tmp_path}/out")
+    destination.for_each_batch(cleaned, destination.append_batch).awaitTermination()
+    stored = destination.appended(spark, cleaned.schema)
+    assert_matches_sql(stored, awkward, plans_sql.MEETING_INDICATORS)
+
+
 def test_a_replay_takes_several_batches_and_can_be_repeated(spark, awkward, tmp_path):
     for _ in range(2):
         table = jobs.stream_meeting_intake(spark, awkward, tmp_path)
