@@ -8,7 +8,7 @@ hot keys are salted here: their rows are dealt into lanes and their partners cop
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from coachtally.operators.columns import insert_column, quoted, suffix_clashes
@@ -22,6 +22,8 @@ from coachtally.operators.skew import (
     shuffle_width,
 )
 
+_PAIRS_FOR_ONE_TASK = 100_000
+
 
 def lookup_join(
     facts: DataFrame,
@@ -131,16 +133,24 @@ def merge(
     if how not in ("full", "inner"):
         raise ValueError(f"a merge cannot be of type {how!r}")
     left, right = suffix_clashes(left, right, key, suffixes)
-    heavy_left, heavy_right = _heavy_keys(left, right, key)
+    heavy = _heavy_keys(left, right, key)
+    heavy_left = [row.key for row in heavy if row.on_left >= row.on_right]
+    heavy_right = [row.key for row in heavy if row.on_left < row.on_right]
     if not null_keys_match:
         # Such rows pair with nothing, so both sides deal them out and neither copies them.
         heavy_left, heavy_right = [*heavy_left, None], [*heavy_right, None]
-    ours = _in_lanes(left, key, dealt=heavy_left, copied=heavy_right).alias("l")
-    theirs = _in_lanes(right, key, dealt=heavy_right, copied=heavy_left).alias("r")
+    ours = _in_lanes(left, key, dealt=heavy_left, copied=heavy_right)
+    theirs = _in_lanes(right, key, dealt=heavy_right, copied=heavy_left)
+    if sum(row.on_left * row.on_right for row in heavy) > _PAIRS_FOR_ONE_TASK:
+        # Adaptive execution sizes tasks by their input, and would put the lanes together again.
+        tasks = shuffle_width(left)
+        ours, theirs = (side.repartition(tasks, "_key", "_lane") for side in (ours, theirs))
 
     left_key, right_key = F.col(f"l.{quoted(key)}"), F.col(f"r.{quoted(key)}")
-    same_key = left_key.eqNullSafe(right_key) if null_keys_match else left_key == right_key
-    joined = ours.join(theirs, same_key & (F.col("l._lane") == F.col("r._lane")), how)
+    partners = [F.col(f"l.{name}") == F.col(f"r.{name}") for name in ("_key", "_lane")]
+    if not null_keys_match:
+        partners.append(left_key.isNotNull())
+    joined = ours.alias("l").join(theirs.alias("r"), partners, how)
 
     # A copied row has partners by construction, so a lane where it stands alone means nothing.
     paired = F.col("l._lane").isNotNull() & F.col("r._lane").isNotNull()
@@ -151,17 +161,17 @@ def merge(
     )
 
 
-def _heavy_keys(left: DataFrame, right: DataFrame, key: str) -> tuple[list, list]:
-    """The keys that yield the most merged rows, by the side on which they are larger.
+def _heavy_keys(left: DataFrame, right: DataFrame, key: str) -> list[Row]:
+    """The keys that yield the most merged rows, with their rows `on_left` and `on_right`.
 
-    That side must have a row for every lane, so the copies never outnumber the merged rows.
+    The larger side must have a row for every lane, so the copies never outnumber the merged rows.
     """
     sides = left.select(F.col(quoted(key)).alias("key"), F.lit(True).alias("is_left")).union(
         right.select(quoted(key), F.lit(False))
     )
     is_left = F.col("is_left")
     merged_rows = F.greatest("on_left", F.lit(1.0)) * F.greatest("on_right", F.lit(1.0))
-    heaviest = (
+    return (
         sides.groupBy("key")
         .agg(F.count_if(is_left).alias("on_left"), F.count_if(~is_left).alias("on_right"))
         .filter(F.greatest("on_left", "on_right") >= shuffle_width(left))
@@ -169,14 +179,13 @@ def _heavy_keys(left: DataFrame, right: DataFrame, key: str) -> tuple[list, list
         .orderBy(merged_rows.desc())
         .take(MAX_HOT_KEYS)
     )
-    return (
-        [row.key for row in heaviest if row.on_left >= row.on_right],
-        [row.key for row in heaviest if row.on_left < row.on_right],
-    )
 
 
 def _in_lanes(table: DataFrame, key: str, dealt: list, copied: list) -> DataFrame:
-    """Add `_lane` and `_copied`. Keys in neither list stay in lane 0; dealing beats copying."""
+    """Add `_lane`, `_copied` and `_key`, a struct in which null equals null.
+
+    Keys in neither list stay in lane 0, and a key in both is dealt.
+    """
     lanes = shuffle_width(table)
     is_dealt = _is_listed(key, dealt)
     own_lane = F.when(is_dealt, lane_of(lanes, spread_by=list(map(quoted, table.columns))))
@@ -184,7 +193,7 @@ def _in_lanes(table: DataFrame, key: str, dealt: list, copied: list) -> DataFram
         {"_lane": own_lane.otherwise(0), "_copied": _is_listed(key, copied) & ~is_dealt}
     )
     targets = F.when(F.col("_copied"), all_lanes(lanes)).otherwise(F.array("_lane"))
-    return marked.withColumn("_lane", F.explode(targets))
+    return marked.withColumn("_lane", F.explode(targets)).withColumn("_key", F.struct(quoted(key)))
 
 
 def _is_listed(key: str, values: list) -> Column:

@@ -105,6 +105,11 @@ def test_merge_equals_the_plain_join_whichever_side_is_hot(
     assert largest_task_share(merged) < BALANCED
 
 
+def test_a_merge_with_small_inputs_and_a_large_result_stays_spread(spark):
+    side = spark.createDataFrame([(None, number) for number in range(600)], "key int, id int")
+    assert largest_task_share(joins.merge(side, side, "key")) < 0.5
+
+
 def test_merge_invents_no_unmatched_rows_for_lanes_that_stay_empty(spark, wide_shuffles):
     copies = spark.range(1_000, numPartitions=1).select(F.lit(7).alias("key"), F.lit(1).alias("a"))
     partner = spark.createDataFrame([(7, 2)], "key int, b int")
