@@ -15,7 +15,7 @@ from coachtally.plans.outcomes import EXPORT_INPUTS
 from coachtally.plans.pulls import PULL_INPUTS
 from coachtally.plans.service import SERVICE_INPUTS
 from coachtally.session import run_together
-from coachtally.sources.storage import output_folder, write_table
+from coachtally.sources.storage import materialize, output_folder, write_table
 from coachtally.sources.tables import Source, combined_requirements, read_checked
 
 QUALITY_INPUTS = combined_requirements(
@@ -43,16 +43,19 @@ def _failures(
 
 
 def _check_meetings(tables: Tables) -> Findings:
-    meetings = examined = tables["meetings"]
-    for column, ids in (
-        ("customer_c", tables["customers"].select("id")),
-        ("coach_met_with_c", tables["coaches"].select("coach_id")),
-    ):
-        known = ids.toDF(column).withColumn(f"{column}_known", F.lit(True))
-        examined = lookup_join(examined, known, column, "left", row_id="id")
+    meetings = tables["meetings"]
+    # Dangling ids are few. Found from the ids alone, they spare whole meetings the shuffle.
+    named = meetings.select(F.col("customer_c").alias("id")).distinct()
+    dangling = named.join(tables["customers"], "id", "left_anti").select(
+        F.col("id").alias("customer_c"), F.lit(True).alias("dangles")
+    )
+    roster = tables["coaches"].select(F.col("coach_id").alias("coach_met_with_c"), "coach_id")
+    examined = meetings
+    for lookup in (materialize(dangling, "dangling-customers"), roster):
+        examined = lookup_join(examined, lookup, lookup.columns[0], "left", row_id="id")
     rules = {
-        "unknown_customer": F.isnull("customer_c_known"),
-        "unknown_coach": F.isnull("coach_met_with_c_known"),
+        "unknown_customer": F.isnull("customer_c") | F.col("dangles"),
+        "unknown_coach": F.isnull("coach_id"),
         "undated_meeting": F.isnull("date_time_c"),
         "negative_count": any_of(F.col(AREA_COLUMNS[area]) < 0 for area in COUNTED_AREAS),
     }

@@ -28,9 +28,8 @@ def queries_of(package: str) -> dict[str, Query]:
     for module_info in pkgutil.iter_modules(import_module(f"coachtally.{package}").__path__):
         module = import_module(f"coachtally.{package}.{module_info.name}")
         for name, member in vars(module).items():
-            if inspect.isfunction(member) and member.__module__ == module.__name__:
-                if not name.startswith("_") and _is_query(member):
-                    found[name] = member
+            if _is_query(member) and member.__module__ == module.__name__:
+                found[name] = member
     return found
 
 
@@ -44,7 +43,9 @@ def summary(query: Query) -> str:
     return inspect.getdoc(query).splitlines()[0]
 
 
-def _is_query(function: Callable) -> bool:
-    signature = inspect.signature(function)
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
     required = [p.name for p in signature.parameters.values() if p.default is p.empty]
     return required == ["spark", "source"] and signature.return_annotation is DataFrame

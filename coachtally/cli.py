@@ -45,6 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
     extract.add_argument("--output", required=True, help="the folder to store the tables in")
     extract.add_argument("--split-by", default="id", help="the column that divides the scan")
     extract.add_argument("--connections", type=int, default=Database.connections)
+    extract.add_argument("--require", nargs="+", default=(), help="columns every table must have")
     extract.set_defaults(command=_extract)
     return parser
 
@@ -140,7 +141,9 @@ def _extract(arguments: argparse.Namespace) -> None:
     spark = build_session("coachtally extract")
     folder = output_folder(spark, arguments.output)
     for table in arguments.tables:
-        extract_table(spark, database, table, folder, split_by=arguments.split_by)
+        extract_table(
+            spark, database, table, folder, split_by=arguments.split_by, required=arguments.require
+        )
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -71,16 +71,16 @@ def read_csv(
 
 
 def read_csv_export(
-    spark: SparkSession, path: str, types: Mapping[str, str], *, line_breaks: bool = True
+    spark: SparkSession, path: str, types: Mapping[str, str], **options
 ) -> DataFrame:
     """Read a CSV file, or a folder of them, that another system exported.
 
     The header gives the columns and their order, and `types` gives their types by name; others
     are text. A value that doesn't parse and files that differ in their headers are errors.
 
-    Args:
-        line_breaks: Whether a quoted field may hold one. If not, large files are split over tasks.
+    `options` override the reader's. Where no field holds a line break, `multiLine=False` lets
+    Spark split a large file over many tasks.
     """
-    header = spark.read.options(**_DIALECT).csv(path).columns
+    header = spark.read.options(**_DIALECT | options).csv(path).columns
     schema = ddl({name: types.get(name, "string") for name in header})
-    return spark.read.schema(schema).options(**_READING).csv(path, multiLine=line_breaks)
+    return spark.read.schema(schema).options(**_READING | options).csv(path)

@@ -35,21 +35,31 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     if place is None:
         raise FileNotFoundError(f"the source has no table {name}: {source}")
     if isinstance(place, DataFrame):
-        return place
+        return _as_declared(place, name)
     path = fspath(place).rstrip("/")
-    declared, headers = SCHEMAS[name], EXPORT_HEADERS.get(name, {})
     if path.lower().endswith(".csv"):
-        by_header = {header: declared[column] for header, column in headers.items()}
-        table = read_csv_export(spark, path, {**declared, **by_header})
-    else:
-        table = spark.read.parquet(path)
-    return _as_declared(table, headers, declared) if headers else table
+        return read_csv_table(spark, path, name)
+    return _as_declared(spark.read.parquet(path), name)
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str, **options) -> DataFrame:
+    """A table from CSV, under its own headers or the case system's, with its declared types.
+
+    `options` go to Spark's CSV reader, such as `dateFormat` for dates that aren't in ISO form.
+    """
+    declared, headers = SCHEMAS[name], EXPORT_HEADERS.get(name, {})
+    by_header = {header: declared[column] for header, column in headers.items()}
+    return _as_declared(read_csv_export(spark, path, declared | by_header, **options), name)
 
 
-def _as_declared(
-    export: DataFrame, headers: Mapping[str, str], declared: Mapping[str, str]
-) -> DataFrame:
-    """Give an export, whose types a spreadsheet guessed, the declared names and types."""
+def _as_declared(export: DataFrame, table: str) -> DataFrame:
+    """Give an export, whose types a spreadsheet guessed, the declared names and types.
+
+    A table of the customer database keeps its own types, so that ids may be text.
+    """
+    if table not in EXPORT_HEADERS:
+        return export
+    headers, declared = EXPORT_HEADERS[table], SCHEMAS[table]
     if any(header in headers for header in export.columns):
         export = export.toDF(*(headers.get(header, header) for header in export.columns))
     casts = {

@@ -1,5 +1,5 @@
 """Single steps of the standing reports, each applied to a whole table.
 
 When a published figure looks wrong, these views show one rule at a time, with its input next to
-its result. They use the same expressions and operators as the reports themselves.
+its result. They also serve as examples of the expressions and operators in use.
 """

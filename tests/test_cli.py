@@ -53,6 +53,8 @@ def test_extract_copies_database_tables(spark, database, tmp_path):
     spark.range(10).write.jdbc(database.url, "goals")
     main(["extract", "goals", "--url", database.url, "--output", str(tmp_path)])
     assert_same_table(spark.read.parquet(f"{tmp_path}/goals.parquet"), spark.range(10))
+    with pytest.raises(SystemExit, match="1"):
+        main(f"extract goals --url {database.url} --output {tmp_path} --require meeting_id".split())
 
 
 @pytest.mark.parametrize(

@@ -26,7 +26,7 @@ from coachtally.sources.publishing import (
     read_published,
 )
 from coachtally.sources.schemas import EXPORT_HEADERS
-from coachtally.sources.tables import read_checked, read_table
+from coachtally.sources.tables import read_checked, read_csv_table, read_table
 from tests.support import assert_same_table, at, csv_records, failing, plan_of, rows_of
 
 CELL_TEXT = st.text(st.sampled_from("a é,\"\\\r\n\t#'\N{GRINNING FACE}"), max_size=6)
@@ -64,6 +64,13 @@ def test_a_spreadsheet_export_is_read_by_header_with_declared_types(spark, tmp_p
     ]
 
 
+def test_an_export_may_have_its_own_separator_and_date_format(spark, tmp_path):
+    (tmp_path / "export.txt").write_text("DateTaken;Subject Identifier\n4/2/2018;7\n")
+    options = {"sep": ";", "dateFormat": "M/d/yyyy", "multiLine": False}
+    table = read_csv_table(spark, f"{tmp_path}/export.txt", "cash_value", **options)
+    assert rows_of(table.select("subject_identifier", "date_taken")) == [(7, date(2018, 4, 2))]
+
+
 @pytest.mark.parametrize("second", ["coach_name,coach_id,is_active\nB,K1,true", None])
 def test_swapped_columns_and_unreadable_values_are_errors(spark, tmp_path, second):
     folder, header = tmp_path / "coaches.csv", "coach_id,coach_name,is_active\n"

@@ -147,6 +147,13 @@ def test_a_replay_takes_several_batches_and_can_be_repeated(spark, awkward, tmp_
         assert len(list(tmp_path.glob("*/progress/commits/[0-9]"))) == 3
 
 
+def test_a_backfilled_job_goes_on_with_a_landing_folder(spark, make_source, tmp_path, catch_up):
+    history = make_source(meetings=[meeting(number) for number in range(20)])
+    jobs.stream_mission_status(spark, history, tmp_path / "out")
+    deliver(tmp_path, "meetings", meeting(20))
+    assert rows_of(catch_up(jobs.stream_mission_status)) == [(1, 21, None, None, None)]
+
+
 @pytest.mark.parametrize("job", catalog.queries_of("streaming").values())
 def test_a_job_has_an_empty_table_before_anything_arrives(catch_up, empty, job):
     assert catch_up(job, empty).count() == 0
