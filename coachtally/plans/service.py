@@ -172,7 +172,7 @@ def mission_flags(tallies: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
 
 
 def master_table(cleaned: DataFrame, flags: DataFrame) -> DataFrame:
-    """Every cleaned meeting with the stored mission flags of its customer."""
+    """Every cleaned meeting with the mission flags of its customer."""
     joined = lookup_join(cleaned, flags, "customer_id", row_id="meeting_id")
     return joined.select(*MASTER_COLUMNS)
 
