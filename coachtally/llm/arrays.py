@@ -15,6 +15,12 @@ def run_bounds(starts: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(starts), len(starts))
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """`np.unique` by sorting, which for integers is many times faster than its hashing."""
+    values = np.sort(values)
+    return values[run_starts(values)]
+
+
 def offsets_of(lengths) -> np.ndarray:
     """Where pieces of these lengths start when laid end to end, and where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -6,14 +6,20 @@ The results are digests and counts, small enough to keep beside a corpus and com
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachtally.llm import bpe, mixing, repeats, simhash
+from coachtally.llm import bpe, embedding_dedup, forest, language, mixing, repeats, simhash, toxicity
+from coachtally.llm.chat import ChatTemplate, masked_text
 from coachtally.llm.expressions import word_count
+from coachtally.llm.neighbour_graph import Descent
+from coachtally.llm.training import is_held_out
 from coachtally.sources.storage import materialize
-from coachtally.sources.tables import Source, read_table
+from coachtally.sources.tables import Source, read_table, read_tables
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 MIN_REPEAT_BYTES = 200
 SOURCE_WEIGHTS, MIX_SHARE, MAX_EPOCHS = (5, 2, 1), 1.5, 2.0
+QUERY_EVERY, NEIGHBOURS = 20, 20
+DUPLICATE_COSINE = 0.98
+TOXIC_SCORE = 0.7
 
 
 def token_digests(spark: SparkSession, source: Source) -> DataFrame:
@@ -63,3 +69,69 @@ def source_mix_plan(spark: SparkSession, source: Source) -> DataFrame:
     )
     taken = F.col("size") * F.col("copies")
     return plan.select("row.doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def nearest_embeddings(spark: SparkSession, source: Source) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of each one whose id is divisible by 20."""
+    vectors = read_table(spark, source, "embeddings")
+    asking = vectors.filter(F.col("vec_id") % QUERY_EVERY == 0)
+    return forest.nearest_neighbours(asking, vectors, NEIGHBOURS)
+
+
+def embedding_components(spark: SparkSession, source: Source) -> DataFrame:
+    """Each embedding's near duplicates under its label, and whether it is the one to keep."""
+    vectors = read_table(spark, source, "embeddings")
+    return embedding_dedup.near_duplicate_vectors(vectors, Descent(DUPLICATE_COSINE))
+
+
+def document_languages(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's language and number of language runs, learned without the held-out third."""
+    documents = read_table(spark, source, "documents")
+    model = language.fit_languages(documents.filter(~is_held_out()))
+    labelled = language.identify_languages(documents, model, keep=["doc_id"])
+    spans = F.size("lang_spans").alias("n_lang_spans")
+    return labelled.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", spans)
+
+
+def toxicity_model(spark: SparkSession, source: Source) -> toxicity.ToxicityModel:
+    """A classifier fitted on the source's labelled documents, without the held-out third."""
+    documents, labels = read_tables(spark, source, "documents", "labels")
+    return toxicity.fit_toxicity(documents, labels.filter(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's probability of being toxic, and whether that reaches the threshold."""
+    documents = read_table(spark, source, "documents")
+    scored = toxicity.score_toxicity(documents, toxicity_model(spark, source), keep=["doc_id"])
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Counts and digests of the turns and the trained text, read back from formatted parts.
+
+    A digest is sequential, so this check, unlike the formatting, holds a conversation in one row.
+    """
+    read = parts.select(
+        "conv_id",
+        "part",
+        template.parse(F.col("formatted")).alias("turns"),
+        masked_text(F.col("formatted"), F.col("loss_spans"), template).alias("loss"),
+        F.length("formatted").alias("chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    piece = F.struct(F.isnull("part"), "part", F.concat_ws("", lines).alias("lines"), "loss")
+    whole = read.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sort_array(F.collect_list(piece)).alias("pieces"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        F.sum("chars").alias("formatted_chars"),
+    )
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.concat_ws("", "pieces.lines"), 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2(F.concat_ws("", "pieces.loss"), 256).alias("loss_sha256"),
+        "formatted_chars",
+    )

@@ -88,6 +88,28 @@ def remove_repeats(
     )
 
 
+def cut_repeats(
+    documents: DataFrame, min_bytes: int = 200, *, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The documents in their own columns, with what `remove_repeats` finds cut out of the texts.
+
+    Cuts take whole characters. A document that loses all its text goes; null and empty texts stay.
+    """
+    names = {name: f"column{position}" for position, name in enumerate(documents.columns)}
+    text = names[text_column]
+    found = remove_repeats(
+        documents.toDF(*names.values()),
+        min_bytes,
+        whole_characters=True,
+        id_column=names[id_column],
+        text_column=text,
+    )
+    first = F.get("removed_spans", 0)
+    emptied = (first.end - first.start == F.octet_length(text)).eqNullSafe(True)
+    kept = F.when(F.col(text).isNotNull(), F.col("kept").cast("string"))
+    return found.filter(~emptied).withColumn(text, kept).select(*names.values()).toDF(*names)
+
+
 def _repeated_spans(
     texts: DataFrame, window: int, anchor_sizes: Sequence[int], max_anchor_bytes: int
 ) -> DataFrame:

@@ -10,7 +10,7 @@ SYLLABLES = "ka lo mi ru te sa no vi pe du fa zo é ün 語".split()
 
 def prose(seed: int, words: int) -> str:
     """Nonsense words, made up for the tests."""
-    pick = random.Random(seed)
+    pick = random.Random(str(seed))
     return " ".join("".join(pick.choices(SYLLABLES, k=pick.randint(1, 4))) for _ in range(words))
 
 
