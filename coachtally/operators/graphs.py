@@ -74,7 +74,9 @@ def _rewire(edges: DataFrame) -> DataFrame:
 
     def with_least_neighbour(table: DataFrame, end: str) -> DataFrame:
         least = table.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
-        return lookup_join(table, least, end, "left", spread_by=["high", "low"], sized_like=edges)
+        return lookup_join(
+            table, least, end, "left", spread_by=["high", "low"], sized_like=edges, probe=edges
+        )
 
     # Large star: an edge's lower end hands it on to its own smallest neighbour.
     lowered = with_least_neighbour(edges, "low").select(

@@ -34,6 +34,8 @@ def lookup_join(
     row_id: str | None = None,
     spread_by: Sequence[str] = (),
     sized_like: DataFrame | None = None,
+    probe: DataFrame | None = None,
+    probe_rows: str | None = None,
 ) -> DataFrame:
     """Join many rows per key to a table with one row, or a few, per key.
 
@@ -46,6 +48,9 @@ def lookup_join(
         spread_by: Where there is none, columns that tend to differ among the rows of one key.
         sized_like: A stored table known to be at least as large as the lookup. Its size is
             checked instead, since Spark cannot estimate the result of a join.
+        probe: A stored table with the keys of `facts`, in which to look for the hot ones. Without
+            it, `facts` is computed one more time for that.
+        probe_rows: If `probe` is an aggregate, its column that counts the rows of `facts`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be of type {how!r}")
@@ -54,7 +59,8 @@ def lookup_join(
         return facts.join(F.broadcast(lookup), keys, how)
 
     # A stream can't be probed ahead. Its batches are bounded, and adaptive execution splits them.
-    hot = [] if facts.isStreaming else hot_key_hashes(facts, keys)
+    probe = facts if probe is None else probe
+    hot = [] if probe.isStreaming else hot_key_hashes(probe, keys, probe_rows)
     if not hot:
         return facts.join(lookup, keys, how)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # A key outside the largest thousand holds at most a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 HOT_KEY_MIN_ROWS = 500
-_PROBE_FRACTION = 0.01
+PROBE_FRACTION = 0.01
 
 
 def shuffle_width(table: DataFrame) -> int:
@@ -27,18 +27,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
-def hot_key_hashes(table: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_key_hashes(table: DataFrame, keys: Sequence[str], rows: str | None = None) -> list[int]:
     """The `xxhash64` values of the table's largest keys, at most `MAX_HOT_KEYS` of them.
 
-    Hashes stand in for the keys so that composite and null keys need no special case.
+    Hashes stand in for the keys so that composite and null keys need no special case. If the
+    table is an aggregate, `rows` names the column that says how many rows each of its own stands for.
     """
+    expected = (F.col(rows) if rows else F.lit(1)) * PROBE_FRACTION
     largest = (
-        table.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(_PROBE_FRACTION, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .filter(F.col("count") >= HOT_KEY_MIN_ROWS * _PROBE_FRACTION)
-        .orderBy(F.desc("count"))
+        table.filter(F.rand(0) < expected)
+        .groupBy(F.xxhash64(*keys).alias("key_hash"))
+        .agg(F.sum(F.greatest(expected, F.lit(1))).alias("probed"))
+        .filter(F.col("probed") >= HOT_KEY_MIN_ROWS * PROBE_FRACTION)
+        .orderBy(F.desc("probed"))
         .take(MAX_HOT_KEYS)
     )
     return [row.key_hash for row in largest]
