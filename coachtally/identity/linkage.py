@@ -4,6 +4,9 @@ Each system's records are first resolved to persons. Every person then gives *ma
 combine their name with other evidence. A key links two persons only if it belongs to exactly one
 in each system. That is decided by an aggregate, so no pairs are ever built, and a name that
 thousands share simply links nobody unless a stronger key tells its bearers apart.
+
+Whatever the key, two persons who each have coaches and share none are never linked. A name with
+one typing mistake needs both a shared coach and a shared month, however long it is.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +30,7 @@ from coachtally.sources.tables import Source, read_tables
 
 # From the strongest evidence to the weakest.
 MATCH_RULES = ("name_coach_month", "name_coach", "similar_name_coach", "name_month", "name_only")
-# In a shorter name, one changed character is more likely another name than a typing mistake.
-MIN_LENGTH_FOR_TYPOS = 8
+_SIDES = ("customer_id", "subject_id")
 
 _AREA_OF_CASE_OUTCOME = {
     "debt_outcome": "debt",
@@ -41,22 +43,29 @@ _PERSON_AREAS = (*AREAS, "goals")
 
 
 def _activity(timestamp: str) -> list[Column]:
-    """Aggregates for when a record was active. The set of months is bounded by the calendar."""
+    """Aggregates for when and with whom a record was active. Calendar and roster bound the sets."""
     return [
+        F.collect_set("coach").alias("met"),
         F.collect_set(month_of(timestamp)).alias("months"),
         F.min(day_of(timestamp)).alias("first_seen"),
         F.max(day_of(timestamp)).alias("last_seen"),
     ]
 
 
+def _with_coaches_met(*named: str) -> Column:
+    on_record = F.array_compact(F.array(*named))
+    return F.array_union(on_record, F.coalesce("met", F.array())).alias("coaches")
+
+
 def customer_records(customers: DataFrame, meetings: DataFrame, coaches: DataFrame) -> DataFrame:
     """The evidence on each real customer record: person, name, coach, activity and outcomes."""
+    roster = coaches.select(F.col("coach_id").alias("primary_coach_c"), "coach_name")
+    met_with = roster.toDF("coach_met_with_c", "coach")
     history = (
-        visits(meetings)
+        lookup_join(visits(meetings), met_with, "coach_met_with_c", "left", row_id="id")
         .groupBy(F.col("customer_id").alias("id"))
         .agg(*_activity("date_time_c"), *(F.bool_or(reached(area)).alias(area) for area in AREAS))
     )
-    roster = coaches.select(F.col("coach_id").alias("primary_coach_c"), "coach_name")
     resolved = real_customers(resolve_survivors(customers))
     return (
         lookup_join(resolved, roster, "primary_coach_c", "left", row_id="id")
@@ -65,8 +74,8 @@ def customer_records(customers: DataFrame, meetings: DataFrame, coaches: DataFra
             # A record on a loop of duplicate pointers stays a person of its own.
             F.coalesce("survivor_id", "id").alias("person"),
             person_key(F.col("name")).alias("name"),
-            F.array_compact(F.array("coach_name")).alias("coaches"),
-            *history.columns[1:],
+            _with_coaches_met("coach_name"),
+            *history.drop("id", "met").columns,
             F.lit(False).alias("goals"),
         )
     )
@@ -74,12 +83,21 @@ def customer_records(customers: DataFrame, meetings: DataFrame, coaches: DataFra
 
 def subject_records(outcomes: DataFrame, touchpoints: DataFrame, coaches: DataFrame) -> DataFrame:
     """The evidence on each enrolment in the case system, in the shape of `customer_records`."""
-    history = dated_contacts(touchpoints).groupBy("participant_id").agg(*_activity("date_taken"))
+    spelt = coaches.withColumn("key", person_key(F.coalesce("staff_name", "coach_name")))
+    roster = spelt.groupBy("key").agg(F.min("coach_name").alias("coach"))
+    staff = touchpoints.select("last_updated_by").distinct()
+    staff = staff.withColumn("key", person_key(F.col("last_updated_by"))).join(roster, "key")
+    contacts = lookup_join(
+        dated_contacts(touchpoints),
+        materialize(staff.drop("key"), "staff"),
+        "last_updated_by",
+        "left",
+        spread_by=["date_taken"],
+    )
+    history = contacts.groupBy("participant_id").agg(*_activity("date_taken"))
     enrolments = lookup_join(
         resolve_subjects(outcomes), history, "participant_id", "left", spread_by=["subject_id"]
     )
-    spelt = coaches.withColumn("key", person_key(F.coalesce("staff_name", "coach_name")))
-    roster = spelt.groupBy("key").agg(F.min("coach_name"))
     roles = ("assigned_staff", "last_updated_by")
     for role in roles:
         enrolments = lookup_join(
@@ -92,11 +110,10 @@ def subject_records(outcomes: DataFrame, touchpoints: DataFrame, coaches: DataFr
     reached_areas = {
         area: any_present(*CASE_OUTCOME_DATES[flag]) for flag, area in _AREA_OF_CASE_OUTCOME.items()
     }
-    known_coaches = F.array_compact(F.array(*(f"{role}_coach" for role in roles)))
     return enrolments.select(
         F.col("person_id").alias("person"),
         person_key(F.col("name")).alias("name"),
-        F.array_distinct(known_coaches).alias("coaches"),
+        _with_coaches_met(*(f"{role}_coach" for role in roles)),
         "months",
         F.least("first_seen", "date_taken").alias("first_seen"),
         F.greatest("last_seen", "date_taken").alias("last_seen"),
@@ -104,12 +121,13 @@ def subject_records(outcomes: DataFrame, touchpoints: DataFrame, coaches: DataFr
     )
 
 
-def match_keys(records: DataFrame, others: DataFrame) -> DataFrame:
+def match_keys(records: DataFrame, others: DataFrame, side: str) -> DataFrame:
     """Each person's match keys, as the rule's `rank` and a hash of the evidence it uses.
 
     The rules that need an equal name are applied only to the names that `others` has as well.
+    `side` tells the two systems apart, and names the column of persons.
     """
-    named = records.filter(F.col("name").isNotNull()).withColumn("has_coach", F.size("coaches") > 0)
+    named = records.filter(F.col("name").isNotNull())
     months = F.coalesce("months", F.array())
 
     def with_each(values: Column | str, *evidence: Column) -> Column:
@@ -124,43 +142,63 @@ def match_keys(records: DataFrame, others: DataFrame) -> DataFrame:
     exact_keys = (
         lookup_join(named, others.select("name").distinct(), "name", spread_by=["person"])
         .select("*", stacked("rule", {rule: {"keys": keys} for rule, keys in exact.items()}))
-        .select("person", "has_coach", "rule", F.explode("keys").alias("key"))
+        .select("person", "rule", F.explode("keys").alias("key"))
     )
-    long_names = named.filter(F.length("name") >= MIN_LENGTH_FOR_TYPOS)
-    by_coach = long_names.select("person", "has_coach", "name", F.explode("coaches").alias("coach"))
-    typo_keys = deletions(by_coach, "name", ["coach"]).select(
-        "person", "has_coach", F.lit("similar_name_coach"), "remainder"
+    dated = named.filter(F.size("months") > 0)
+    by_coach = dated.select("person", "name", F.explode("coaches").alias("coach"))
+    # A letter was replaced if both names lose it at the same place, and dropped if one is whole.
+    gaps = F.sequence("first_gap", "last_gap")
+    whole_side = F.when((F.col("first_gap") == 0) == (side == _SIDES[0]), -1).otherwise(-2)
+    typo_keys = (
+        deletions(by_coach, "name", ["coach"])
+        .withColumn("mistake", F.explode(F.array_append(gaps, whole_side)))
+        .select("person", F.lit("similar_name_coach"), F.xxhash64("remainder", "mistake"))
     )
     rank = (F.array_position(F.lit(list(MATCH_RULES)), F.col("rule")) - 1).cast("int")
-    return exact_keys.union(typo_keys).withColumn("rank", rank).drop("rule")
+    return exact_keys.union(typo_keys).select(
+        F.col("person").alias(side), "key", rank.alias("rank")
+    )
+
+
+def _uncontradicted(candidates: DataFrame, *systems: DataFrame) -> DataFrame:
+    """The candidate links that all the coaches and months of their two persons allow."""
+    for side, records in zip(_SIDES, systems):
+        months = F.coalesce("months", F.array()).alias("months")
+        facts = records.select(
+            F.col("person").alias(side), F.inline_outer(F.arrays_zip("coaches", months))
+        )
+        profile = F.struct(*(F.collect_set(kind).alias(kind) for kind in ("coaches", "months")))
+        candidates = candidates.join(facts.groupBy(side).agg(profile.alias(f"of_{side}")), side)
+    ours, theirs = (F.col(f"of_{side}") for side in _SIDES)
+    uncoached = F.least(F.size(ours.coaches), F.size(theirs.coaches)) == 0
+    same_name = F.col("rank") != MATCH_RULES.index("similar_name_coach")
+    return candidates.filter(uncoached | F.arrays_overlap(ours.coaches, theirs.coaches)).filter(
+        same_name | F.arrays_overlap(ours.months, theirs.months)
+    )
 
 
 def link_persons(customers: DataFrame, subjects: DataFrame) -> DataFrame:
     """One-to-one links `(customer_id, subject_id, match_rule)` between two tables of records.
 
-    A link stands only if it is the single strongest one of both its persons. A name alone is
-    accepted only where a missing coach leaves nothing that could contradict it.
+    A link stands only if it is the single strongest one of both its persons.
     """
-    customer_keys = match_keys(customers, subjects).withColumnRenamed("person", "customer_id")
-    subject_keys = match_keys(subjects, customers).withColumnRenamed("person", "subject_id")
-    keys = customer_keys.unionByName(subject_keys, allowMissingColumns=True)
-    sides = ("customer_id", "subject_id")
-    contradicted = (F.col("rank") == MATCH_RULES.index("name_only")) & F.col("all_coached")
+    keys = match_keys(customers, subjects, _SIDES[0]).unionByName(
+        match_keys(subjects, customers, _SIDES[1]), allowMissingColumns=True
+    )
     candidates = (
         keys.groupBy("rank", "key")
-        .agg(
-            *(F.when(F.min(side) == F.max(side), F.min(side)).alias(side) for side in sides),
-            F.bool_and("has_coach").alias("all_coached"),
-        )
-        .dropna(subset=list(sides))
-        .filter(~contradicted)
+        .agg(*(F.when(F.min(side) == F.max(side), F.min(side)).alias(side) for side in _SIDES))
+        .dropna(subset=list(_SIDES))
+        .groupBy(*_SIDES)
+        .agg(F.min("rank").alias("rank"))
+        .transform(_uncontradicted, customers, subjects)
     )
 
     # Each link is offered to both its persons, and must be chosen by both.
-    link = F.struct(*sides)
+    link = F.struct(*_SIDES)
     strongest = F.min(F.struct("rank", link.alias("link")))
     rival = F.max(F.struct(-F.col("rank"), link.alias("link")))
-    offers = {side: {"chooser": F.col(side).cast("string")} for side in sides}
+    offers = {side: {"chooser": F.col(side).cast("string")} for side in _SIDES}
     return (
         candidates.select("*", stacked("side", offers))
         .groupBy("side", "chooser")
@@ -168,7 +206,7 @@ def link_persons(customers: DataFrame, subjects: DataFrame) -> DataFrame:
         .filter(F.col("choice.link") == F.col("rival"))
         .groupBy("choice")
         .count()
-        .filter(F.col("count") == len(sides))
+        .filter(F.col("count") == len(_SIDES))
         .select("choice.link.*", F.lit(list(MATCH_RULES))[F.col("choice.rank")].alias("match_rule"))
     )
 

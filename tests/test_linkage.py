@@ -1,12 +1,12 @@
 """Linking persons across the two systems. All names are made up."""
 
 import random
-import string
+from collections import Counter
 from datetime import date
 
 import pytest
 
-from coachtally.identity.linkage import cross_system_person_linkage
+from coachtally.identity.linkage import MATCH_RULES, cross_system_person_linkage
 from coachtally.identity.sql import MERGED_CUSTOMER_SURVIVORS, SUBJECT_IDENTITY_CLUSTERS
 from tests.support import at, meeting, rows_of, run_sql
 
@@ -26,6 +26,10 @@ def subject(number, name, coach=0, **more):
     return {**identity, "name": name, "assigned_staff": f"STAFF , No{coach}", **more}
 
 
+def contact(number, when, **more):
+    return {"participant_site_identifier": number, "date_taken": at(when), **more}
+
+
 def links_of(persons):
     return rows_of(persons.select("customer_id", "subject_id", "match_rule").dropna())
 
@@ -45,7 +49,11 @@ def test_each_kind_of_evidence_and_what_stays_unlinked(spark, make_source):
             customer(9, "Test Record", fake_customer_c=True),
             customer(10, ""),
         ],
-        meetings=[meeting(1, "2018-05-01", customer_c=3), meeting(2, "2017-01-01", customer_c=4)],
+        meetings=[
+            meeting(1, "2018-05-01", customer_c=3),
+            meeting(2, "2017-01-01", customer_c=4),
+            meeting(3, "2018-05-01", customer_c=2),
+        ],
         outcomes=[
             subject(101, "ABEL, Zoe"),
             subject(102, "Quenick, Bartol"),
@@ -56,7 +64,7 @@ def test_each_kind_of_evidence_and_what_stays_unlinked(spark, make_source):
             subject(109, "Record, Test"),
             subject(110, ""),
         ],
-        touchpoints=[{"participant_site_identifier": 103, "date_taken": at("2018-05-20")}],
+        touchpoints=[contact(102, "2018-05-20"), contact(103, "2018-05-20")],
     )
     assert links_of(cross_system_person_linkage(spark, source)) == [
         (1, 101, "name_coach"),
@@ -66,6 +74,29 @@ def test_each_kind_of_evidence_and_what_stays_unlinked(spark, make_source):
     ]
 
 
+def test_typing_mistakes_and_namesakes(spark, make_source):
+    names = {
+        1: ("Dana Miller", "Miller, Anna"),
+        2: ("Al Wu", "Wuu, Al"),
+        3: ("Gus Otherwhen", "Otherwen, Gus"),
+        4: ("Hal Namesake", "Namesake, Hal"),
+        5: ("Ida Handedover", "Handedover, Ida"),
+        6: ("Jo Ng", "Ng, Ja"),
+    }
+    source = make_source(
+        coaches=ROSTER,
+        customers=[customer(n, name) for n, (name, _) in names.items()],
+        outcomes=[subject(n, name, coach=int(n in (4, 5))) for n, (_, name) in names.items()],
+        meetings=[meeting(n, customer_c=n, coach_met_with_c=f"K{int(n == 5)}") for n in names],
+        touchpoints=[contact(n, "2016-01-01" if n == 3 else "2018-05-20") for n in names],
+    )
+    assert links_of(cross_system_person_linkage(spark, source)) == [
+        (2, 2, "similar_name_coach"),
+        (5, 5, "name_coach_month"),
+        (6, 6, "similar_name_coach"),
+    ]
+
+
 def test_a_person_with_several_records_counts_each_outcome_once(spark, make_source):
     reached = date(2018, 6, 1)
     source = make_source(
@@ -82,29 +113,38 @@ def test_a_person_with_several_records_counts_each_outcome_once(spark, make_sour
     ]
 
 
-def test_precision_and_recall_on_known_pairs(spark, make_source):
+def test_precision_of_each_rule_and_recall_on_known_pairs(spark, make_source):
     draw = random.Random(9)
-
-    def words(count):
-        return ["".join(draw.choices(string.ascii_lowercase, k=6)).title() for _ in range(count)]
-
-    given_names, family_names, customers, subjects = words(60), words(300), [], []
+    # Like real names, many of these are one or two letters apart.
+    given_names = """Al Ali Ana Anna Dana Dan Don Eva Ava Ida Jan Jon Joan John Juan Kim Tim Tom
+        Lea Leo Lisa Luis Mara Maria Mario Marta Nina Tina Omar Rosa Rose Sam Sara Sarah""".split()
+    stems = "Mill Hill Will Wal Hal Ander Sander Mart Bart Lop Gom Ram Per Ber Har Carl".split()
+    links, endings = ["", "an", "el", "ing", "or"], "er ez son sen ton man is a o s berg".split()
+    tables = {name: [] for name in ("customers", "meetings", "outcomes", "touchpoints")}
     for number in range(3_000):
-        given, family, coach = draw.choice(given_names), draw.choice(family_names), number % 5
+        given, family = draw.choice(given_names), "".join(map(draw.choice, (stems, links, endings)))
+        coach = number % 5
+        days = [f"{draw.randint(2016, 2018)}-{draw.randint(1, 12):02}-15" for _ in range(2)]
         if number < 2_500:
-            customers.append(customer(number, f"{given} {family}", coach))
+            tables["customers"].append(customer(number, f"{given} {family}", coach))
+            met = {"customer_c": number, "coach_met_with_c": f"K{coach}"}
+            tables["meetings"].append(meeting(number, days[0], **met))
         if number >= 500:
             family = draw.choice([family] * 7 + [family.upper(), family[:-1], "X" + family[1:]])
-            subjects.append(subject(number, f"{family}, {given}", coach))
-    walk_ins = range(5_000, 6_000)
-    customers += [customer(number, "Walk In") for number in walk_ins]
-    subjects += [subject(number + 1_000, "In, Walk") for number in walk_ins]
-
-    source = make_source(coaches=ROSTER, customers=customers, outcomes=subjects)
-    links = links_of(cross_system_person_linkage(spark, source))
-    right = sum(customer_id == subject_id for customer_id, subject_id, _ in links)
-    assert right / len(links) > 0.99
-    assert right / 2_000 > 0.93
+            coach = draw.choice([coach] * 9 + ["body known"])
+            tables["outcomes"].append(subject(number, f"{family}, {given}", coach))
+            tables["touchpoints"].append(contact(number, days[draw.random() < 0.1]))
+    tables["customers"] += [customer(number, "Walk In") for number in range(5_000, 6_000)]
+    tables["outcomes"] += [subject(number, "In, Walk") for number in range(6_000, 7_000)]
+
+    found = links_of(cross_system_person_linkage(spark, make_source(coaches=ROSTER, **tables)))
+    made = Counter(rule for _, _, rule in found)
+    right = Counter(rule for ours, theirs, rule in found if ours == theirs)
+    precision = {rule: right[rule] / made[rule] for rule in MATCH_RULES}
+    floors = dict(zip(MATCH_RULES, (0.995, 0.97, 0.99, 0.99, 0.85)))
+    assert all(precision[rule] >= floors[rule] for rule in MATCH_RULES), precision
+    assert right.total() / made.total() > 0.99
+    assert right.total() / 2_000 > 0.93
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
