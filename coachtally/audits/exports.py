@@ -10,6 +10,7 @@ from coachtally.operators.similarity import edit_distance, near_candidates
 from coachtally.plans.outcomes import in_period
 from coachtally.plans.pulls import dated_contacts
 from coachtally.settings import DEFAULT_SETTINGS, Settings
+from coachtally.sources.storage import materialize
 from coachtally.sources.tables import Source, read_tables
 
 
@@ -81,12 +82,16 @@ def staff_name_matches(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(F.col("last_updated_by").alias("spelling"))
         .agg(F.count("*").alias("row_count"))
     )
-    roster = coaches.select("staff_name").dropna()
+    roster = coaches.select("staff_name").dropna().distinct()
     typed_form, roster_form = (squeezed(composed(F.col(c))) for c in ("spelling", "staff_name"))
-    candidates = near_candidates(
-        spellings.select("spelling", typed_form).toDF("key", "text"),
-        roster.select("staff_name", roster_form).toDF("key", "text"),
-    ).toDF("spelling", "staff_name")
+    # A key is copied for every character of its text, so hashes stand in for the texts.
+    spellings = materialize(spellings.withColumn("left_key", F.xxhash64("spelling")), "spellings")
+    roster = roster.withColumn("right_key", F.xxhash64("staff_name"))
+    pairs = near_candidates(
+        spellings.select("left_key", typed_form).toDF("key", "text"),
+        roster.select("right_key", roster_form).toDF("key", "text"),
+    )
+    candidates = pairs.join(spellings, "left_key").join(roster, "right_key")
     kinds = F.lit(["exact", "normalised", "near"])
     rank = F.when(F.col("spelling") == F.col("staff_name"), 0).otherwise(
         edit_distance(typed_form, roster_form) + 1
