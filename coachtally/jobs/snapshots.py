@@ -92,7 +92,7 @@ def service_stage_snapshots(
     extract = keep("meeting_extract", service.extract_meetings(meetings, customers, settings))
     cleaned = service.with_blank_flags(service.clean_meetings(extract, coaches))
     cleaned = keep("cleaned_meetings", cleaned).drop(*service.MISSION_FLAGS)
-    flags = service.mission_flags(service.tally(cleaned), settings)
-    master = keep("meeting_master", service.master_table(cleaned, flags))
+    tallies = materialize(service.tally(cleaned), "tallies")
+    master = keep("meeting_master", service.master_table(cleaned, tallies, settings))
     keep("recent_meetings", master.filter(service.is_recent(settings)))
     return row_counts(spark, stages)

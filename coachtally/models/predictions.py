@@ -50,9 +50,13 @@ def _with_no_show_probability(
     missed meetings before that day.
     """
     learning, no_show = _settled(meetings, None, learn_before), F.col("no_show")
-    records = learning.groupBy("customer_c").agg(
-        F.count_if(no_show).alias("missed"), F.count_if(~no_show).alias("kept")
+    past = within("date_time_c", end=learn_before)
+    records = meetings.groupBy("customer_c").agg(
+        F.count_if(past & (F.col("status_c") == NO_SHOW)).alias("missed"),
+        F.count_if(past & (F.col("status_c") == ATTENDED)).alias("kept"),
+        F.count("*").alias("meetings"),
     )
+    records = materialize(records, "attendance")
     odds = (F.zeroifnull("missed") + PRIOR_MISSED) / (F.zeroifnull("kept") + PRIOR_KEPT)
     features = {
         "type": F.col("type_c"),
@@ -62,7 +66,9 @@ def _with_no_show_probability(
         "past_odds": F.round(F.log(odds), 1),
     }
     learning, scoring = (
-        lookup_join(rows, records, "customer_c", "left", row_id="id")
+        lookup_join(
+            rows, records, "customer_c", "left", row_id="id", probe=records, probe_rows="meetings"
+        )
         for rows in (learning, scoring)
     )
     # A meeting is taken out of its own customer's record, or it would give its label away.

@@ -88,13 +88,14 @@ def join_back(
     return lookup_join(rows, summary, key, "left", row_id=row_id)
 
 
-def with_group_max(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+def with_group_max(rows: DataFrame, key: str, value: str, name: str, **options) -> DataFrame:
     """Repeat the largest `value` of each key on all its rows. A null key gets null.
 
     A window would sort a whole key in one task; the aggregate is combined where the rows lie.
+    `options` go to `lookup_join`.
     """
     maxima = rows.groupBy(key).agg(F.max(value).alias(name))
-    joined = lookup_join(rows, maxima, key, "left", spread_by=[value])
+    joined = lookup_join(rows, maxima, key, "left", spread_by=[value], **options)
     return joined.select(*map(quoted, rows.columns), name)
 
 

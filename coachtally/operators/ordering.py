@@ -1,16 +1,20 @@
 """Operators that depend on row order but never sort a whole key, or a whole table, in one task."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from coachtally.operators.columns import quoted
-from coachtally.operators.skew import shuffle_width
+from coachtally.operators.skew import HOT_KEY_MIN_ROWS, shuffle_width
+from coachtally.sources.storage import materialize
 
 _PROBES_PER_RANGE = 50
+# Enough that even the smallest hot key has a few dozen rows to choose its cuts from.
+_SAMPLE_SHARE = 0.05
 # Cuts are carried as JSON, which by default would lose the microseconds of a timestamp.
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -54,30 +58,40 @@ def with_previous(
 ) -> DataFrame:
     """Add the latest non-null `value` among the earlier rows of the same key.
 
-    With a value that is never null this is `lag`; otherwise it is an as-of lookup. The table is
-    cut into even ranges of key and order, so the history of a hot key falls into many that are
-    sorted apart. Only a key that a cut runs through has to be told how its earlier ranges ended.
+    With a value that is never null this is `lag`; otherwise it is an as-of lookup. Most keys get
+    a plain window. The history of a hot key is cut into even ranges that are sorted apart, and
+    each is then told how the earlier ones ended. The rows are scanned twice and shuffled once.
 
     Args:
-        order: Columns that order the rows of a key without ties. Keys must not be null.
+        order: Columns that order the rows of a key without ties. Rows without a key are left out.
         probe: A table with much the same keys and order that is cheaper to scan than `rows`.
     """
-    cuts = _Cuts(rows if probe is None else probe, [key, *order])
-    ranged = cuts.with_range(rows.withColumn("_value", value))
-
-    ending = F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order)))
+    cuts = _Cuts.through_hot_keys(rows if probe is None else probe, [key, *order])
+    # Both branches below read every column of this shuffle, which lets Spark run it only once.
+    ranged = (
+        rows.filter(F.col(key).isNotNull())
+        .select(
+            key,
+            F.zeroifnull(F.when(cuts.runs_through_key(), cuts.range_number())).alias("_range"),
+            F.struct(*map(quoted, rows.columns), value.alias("_value")).alias("_row"),
+        )
+        .repartition(key, "_range")
+    )
+    in_order, own = [F.col("_row")[column] for column in order], F.col("_row._value")
+    ending = F.max_by("_row", F.when(own.isNotNull(), F.struct(*in_order)))["_value"]
     earlier_ranges = _rows_before(Window.partitionBy(key).orderBy("_range"))
     carried = (
-        ranged.filter(cuts.runs_through_key())
-        .groupBy(key, "_range")
-        .agg(ending.alias("_ending"))
+        ranged.groupBy(key, "_range")
+        .agg(ending.alias("_ending"), F.bool_or(cuts.runs_through_key()).alias("_is_cut"))
+        .filter("_is_cut")
         .select(key, "_range", F.last("_ending", True).over(earlier_ranges).alias("_carried"))
     )
-    earlier_rows = _rows_before(Window.partitionBy(key, "_range").orderBy(*order))
+    earlier_rows = _rows_before(Window.partitionBy(key, "_range").orderBy(*in_order))
     return (
-        ranged.withColumn("_inside", F.last("_value", True).over(earlier_rows))
+        ranged.withColumn("_inside", F.last(own, True).over(earlier_rows))
         .join(carried, [key, "_range"], "left")
-        .select(*map(quoted, rows.columns), F.coalesce("_inside", "_carried").alias(name))
+        .select("_row.*", F.coalesce("_inside", "_carried").alias(name))
+        .drop("_value")
     )
 
 
@@ -91,8 +105,8 @@ def with_row_labels(rows: DataFrame, *keys: str, name: str = "row_label") -> Dat
     The keys are cut into ranges that are numbered in parallel, each starting where the ones
     before it end.
     """
-    cuts = _Cuts(rows, keys)
-    ranged = cuts.with_range(rows)
+    cuts = _Cuts.of_table(rows, keys)
+    ranged = rows.withColumn("_range", cuts.range_number())
     sizes = dict(ranged.groupBy("_range").count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=0))
     position = F.row_number().over(Window.partitionBy("_range").orderBy(*keys)) - 1
@@ -109,20 +123,26 @@ class _Cuts:
     range is the same in every pass over the table and in every repeated task.
     """
 
-    def __init__(self, table: DataFrame, columns: Sequence[str]):
+    def __init__(self, table: DataFrame, columns: Sequence[str], cuts: list[Row]):
         self._position = F.struct(*columns)
         self._key_hash = F.xxhash64(columns[0])
         self._type = ArrayType(table.select(*columns).schema)
-        wanted = shuffle_width(table) * _PROBES_PER_RANGE
-        as_json = F.to_json(self._position, _EXACT_JSON)
-        probes = (
-            table.select(*columns)
-            .sample(min(1.0, wanted / max(table.count(), 1)), seed=0)
-            .orderBy(*columns)
-            .select(as_json.alias("json"), self._key_hash.alias("key_hash"))
-            .take(2 * wanted)
-        )
-        self._cuts = probes[_PROBES_PER_RANGE::_PROBES_PER_RANGE]
+        self._cuts = cuts
+
+    @classmethod
+    def of_table(cls, table: DataFrame, columns: Sequence[str]) -> "_Cuts":
+        return cls(table, columns, _probes(table, columns)[_PROBES_PER_RANGE::_PROBES_PER_RANGE])
+
+    @classmethod
+    def through_hot_keys(cls, table: DataFrame, columns: Sequence[str]) -> "_Cuts":
+        """Only the cuts that fall within a large value of the first column. It takes one scan."""
+        sample = materialize(table.select(*columns).sample(_SAMPLE_SHARE, seed=0), "probes")
+        probes = _probes(sample, columns)
+        # Ranges are hashed to tasks and may meet in one, so each is half a task's share.
+        step = max(1, len(probes) // (2 * shuffle_width(table)))
+        large = max(step, HOT_KEY_MIN_ROWS * _SAMPLE_SHARE)
+        sizes = Counter(row.key_hash for row in probes)
+        return cls(table, columns, [row for row in probes[::step] if sizes[row.key_hash] >= large])
 
     def __len__(self) -> int:
         return len(self._cuts)
@@ -131,13 +151,27 @@ class _Cuts:
         """Whether a cut has the row's value in the first column."""
         return self._key_hash.isin({cut.key_hash for cut in self._cuts})
 
-    def with_range(self, rows: DataFrame) -> DataFrame:
-        """Add `_range`, the number of cuts at or before the row, found by binary search."""
+    def range_number(self) -> Column:
+        """The number of cuts at or before the row, found by binary search."""
         as_json = "[" + ",".join(cut.json for cut in self._cuts) + "]"
         cuts = F.sort_array(F.from_json(F.lit(as_json), self._type, _EXACT_JSON))
-        ranged = rows.withColumn("_range", F.lit(0))
-        for bit in reversed(range(len(self).bit_length())):
-            further = F.col("_range") + (1 << bit)
-            passed = F.get(cuts, further - 1) <= self._position
-            ranged = ranged.withColumn("_range", F.when(passed, further).otherwise(F.col("_range")))
-        return ranged
+
+        def advance(passed: Column, step: Column) -> Column:
+            further = passed + step
+            return F.when(F.get(cuts, further - 1) <= self._position, further).otherwise(passed)
+
+        steps = [1 << bit for bit in reversed(range(max(1, len(self).bit_length())))]
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def _probes(table: DataFrame, columns: Sequence[str]) -> list[Row]:
+    """A sorted sample of the columns' values, with a few dozen for each shuffle task."""
+    wanted = shuffle_width(table) * _PROBES_PER_RANGE
+    as_json = F.to_json(F.struct(*columns), _EXACT_JSON)
+    return (
+        table.select(*columns)
+        .sample(min(1.0, wanted / max(table.count(), 1)), seed=0)
+        .orderBy(*columns)
+        .select(as_json.alias("json"), F.xxhash64(columns[0]).alias("key_hash"))
+        .take(2 * wanted)
+    )

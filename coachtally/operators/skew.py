@@ -31,7 +31,7 @@ def hot_key_hashes(table: DataFrame, keys: Sequence[str], rows: str | None = Non
     """The `xxhash64` values of the table's largest keys, at most `MAX_HOT_KEYS` of them.
 
     Hashes stand in for the keys so that composite and null keys need no special case. If the
-    table is an aggregate, `rows` names the column that says how many rows each of its own stands for.
+    table is an aggregate, `rows` names the column that counts the rows behind each of its own.
     """
     expected = (F.col(rows) if rows else F.lit(1)) * PROBE_FRACTION
     largest = (

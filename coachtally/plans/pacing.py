@@ -56,9 +56,9 @@ def target_pacing(
 
     Every coach has the whole target. The totals cover all time unless `period_only` is set.
     """
-    meetings, customers, coaches = service_inputs(spark, source)
-    cleaned = clean_meetings(extract_meetings(meetings, customers, settings), coaches)
-    return pace(cleaned.filter(is_paced(settings)).withColumn("meetings", F.lit(1)), settings)
+    paced = is_paced(settings).alias("paced")
+    tallies = counted_tallies(*service_inputs(spark, source), settings, paced)
+    return pace(tallies.filter("paced"), settings)
 
 
 def period_pacing_by_measure(

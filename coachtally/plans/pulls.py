@@ -1,5 +1,6 @@
 """Credit pulls: when each participant's credit report was last pulled, and who is due."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,8 @@ from coachtally.settings import DEFAULT_SETTINGS, Settings
 from coachtally.sources.schemas import EXPORT_HEADERS
 from coachtally.sources.tables import Source, read_checked, read_table, read_tables
 
+log = logging.getLogger(__name__)
+
 PULL_INPUTS = {
     "touchpoints": tuple(EXPORT_HEADERS["touchpoints"].values()),
     "coaches": ("staff_name", "is_active"),
@@ -33,6 +36,16 @@ def is_pull(settings: Settings = DEFAULT_SETTINGS) -> Column:
     return is_one_of("credit_history_status", settings.pull_statuses)
 
 
+def warn_if_nothing_is_a_pull(touchpoints: DataFrame, settings: Settings) -> None:
+    """Say so if no row has a pull status, which mostly means that their wording has changed."""
+    if touchpoints.filter(is_pull(settings)).isEmpty():
+        log.warning(
+            "no touchpoint has a status among pull_statuses %s, so the report is empty; "
+            "give the export's own texts with --pull-statuses",
+            settings.pull_statuses,
+        )
+
+
 def due_if_before(moment: Moment, settings: Settings = DEFAULT_SETTINGS) -> Column:
     """The oldest day on which a pull still counts as current at the given day."""
     return F.add_months(day_of(moment), -settings.pull_interval_months)
@@ -81,8 +94,11 @@ def last_pulls(pulls: DataFrame) -> DataFrame:
     return first_per_key(described, ["participant_id"], order)
 
 
-def pull_recency(pulls: DataFrame, run_date: date) -> DataFrame:
-    """The rows of the credit-pull report: each pull, with its participant's last and its age."""
+def pull_recency(pulls: DataFrame, run_date: date, **join_options) -> DataFrame:
+    """The rows of the credit-pull report: each pull, with its participant's last and its age.
+
+    `join_options` go to `lookup_join`, such as a `probe` for the hot participants.
+    """
     listed = pulls.select(
         "participant_id",
         "name",
@@ -91,7 +107,7 @@ def pull_recency(pulls: DataFrame, run_date: date) -> DataFrame:
         nan_to_null("monthly_nonearned_income").alias("monthly_nonearned_income"),
         "pull_ts",
     )
-    with_last = with_group_max(listed, "participant_id", "pull_ts", "last_pull_ts")
+    with_last = with_group_max(listed, "participant_id", "pull_ts", "last_pull_ts", **join_options)
     return with_last.select("*", days_since_last_pull(run_date))
 
 

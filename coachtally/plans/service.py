@@ -30,6 +30,7 @@ from coachtally.functions.meetings import (
 from coachtally.operators.joins import lookup_join
 from coachtally.plans.roster import with_coach
 from coachtally.settings import DEFAULT_SETTINGS, Settings
+from coachtally.sources.storage import materialize
 from coachtally.sources.tables import Source, read_checked, read_table, read_tables
 
 INDICATORS = (*AREAS, "goals")
@@ -58,20 +59,23 @@ def service_inputs(spark: SparkSession, source: Source) -> list[DataFrame]:
     return list(read_checked(spark, source, SERVICE_INPUTS).values())
 
 
-def _candidates(meetings: DataFrame, settings: Settings) -> DataFrame:
-    """Meetings that qualify as far as their own row can tell.
+def qualifying_rule(settings: Settings) -> tuple[Column, Column]:
+    """Whether a meeting qualifies by its own row, and whether it also needs a real customer.
 
     By the established rule, only in-person meetings must be attended and only light-touch ones
-    need a real customer. The strict rule asks both of every meeting. `needs_real` carries the
-    open question to the join with `customers`.
+    need a real customer. The strict rule asks both of every meeting.
     """
     meeting_type = F.col("type_c")
+    is_service = meeting_type.isin(*SERVICE_TYPES)
     if settings.strict_filter:
-        took_place, needs_real = attended(), F.lit(True)
-    else:
-        took_place = attended() | (meeting_type != IN_PERSON)
-        needs_real = meeting_type == LIGHT_TOUCH
-    return meetings.filter(meeting_type.isin(*SERVICE_TYPES) & took_place).select(
+        return is_service & attended(), F.lit(True)
+    return is_service & (attended() | (meeting_type != IN_PERSON)), meeting_type == LIGHT_TOUCH
+
+
+def _candidates(meetings: DataFrame, settings: Settings) -> DataFrame:
+    """Meetings that qualify so far. `needs_real` carries the open question to the customers."""
+    qualifies, needs_real = qualifying_rule(settings)
+    return meetings.filter(qualifies).select(
         F.col("id").alias("meeting_id"),
         F.col("date_time_c").alias("meeting_ts"),
         F.col("customer_c").alias("customer_id"),
@@ -146,7 +150,11 @@ def counted_tallies(
     One customer, coach and value of `by` can have two rows, which are to be added up.
     """
     cleaned = clean_meetings(_candidates(meetings, settings), coaches, goals)
-    tallies = tally(cleaned, "needs_real", *by)
+    return of_counted_customers(tally(cleaned, "needs_real", *by), customers)
+
+
+def of_counted_customers(tallies: DataFrame, customers: DataFrame) -> DataFrame:
+    """The aggregated rows whose customer is known, and is real where they have `needs_real`."""
     return tallies.join(known_customers(customers), "customer_id").filter(_customer_qualifies())
 
 
@@ -171,10 +179,17 @@ def mission_flags(tallies: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     return tallies.groupBy("customer_id").agg(*mission_columns(settings))
 
 
-def master_table(cleaned: DataFrame, flags: DataFrame) -> DataFrame:
-    """Every cleaned meeting with the mission flags of its customer."""
-    joined = lookup_join(cleaned, flags, "customer_id", row_id="meeting_id")
-    return joined.select(*MASTER_COLUMNS)
+def master_table(cleaned: DataFrame, tallies: DataFrame, settings: Settings) -> DataFrame:
+    """Every cleaned meeting with its customer's mission flags, taken from the stored tallies."""
+    flags = mission_flags(tallies, settings)
+    return _by_customer(cleaned, flags, counted_in=tallies).select(*MASTER_COLUMNS)
+
+
+def _by_customer(cleaned: DataFrame, lookup: DataFrame, counted_in: DataFrame) -> DataFrame:
+    """Join meetings by customer, whose `meetings` a stored aggregate has already counted."""
+    return lookup_join(
+        cleaned, lookup, "customer_id", row_id="meeting_id", probe=counted_in, probe_rows="meetings"
+    )
 
 
 def is_recent(settings: Settings) -> Column:
@@ -265,11 +280,12 @@ def meeting_master(
     """
     meetings, customers, coaches = service_inputs(spark, source)
     tallies = counted_tallies(meetings, customers, coaches, settings)
-    flags = tallies.groupBy("customer_id", "is_real").agg(*mission_columns(settings))
-    cleaned = clean_meetings(_candidates(meetings, settings), coaches)
-    joined = lookup_join(
-        cleaned, flags, "customer_id", row_id="meeting_id", sized_like=customers
+    flags = tallies.groupBy("customer_id", "is_real").agg(
+        *mission_columns(settings), F.sum("meetings").alias("meetings")
     )
+    flags = materialize(flags, "mission-flags")
+    cleaned = clean_meetings(_candidates(meetings, settings), coaches)
+    joined = _by_customer(cleaned, flags, counted_in=flags)
     return joined.filter(_customer_qualifies()).select(*MASTER_COLUMNS)
 
 
@@ -320,29 +336,30 @@ def mission_achieved_date(
     """
     meetings, customers, coaches = service_inputs(spark, source)
     dated = clean_meetings(_candidates(meetings, settings), coaches).filter(within("meeting_ts"))
-    with_outcomes = lookup_join(
-        dated.filter(row_sum(AREAS) > 0),
-        known_customers(customers),
-        "customer_id",
-        row_id="meeting_id",
-    )
     this_meeting = F.struct("meeting_ts", "meeting_id", "coach")
 
     def first_reaching(areas: tuple[str, ...]) -> Column:
         return F.min(F.when(row_sum(areas) > 0, this_meeting))
 
-    achievers = (
-        with_outcomes.filter(_customer_qualifies())
-        .groupBy("customer_id", "is_real")
+    firsts = (
+        dated.groupBy("customer_id", "needs_real")
         .agg(
             first_reaching(DEFICIT_AREAS).alias("deficit"),
             first_reaching(ASSET_AREAS).alias("asset"),
+            F.count("*").alias("meetings"),
         )
-        .dropna(subset=["deficit", "asset"])
-        .select("customer_id", "is_real", F.greatest("deficit", "asset").alias("achieving"))
+        .transform(of_counted_customers, customers)
+        .groupBy("customer_id", "is_real")
+        .agg(
+            *(F.min(c).alias(c) for c in ("deficit", "asset")), F.sum("meetings").alias("meetings")
+        )
+    )
+    firsts = materialize(firsts, "first-outcomes")
+    achievers = firsts.dropna(subset=["deficit", "asset"]).select(
+        "customer_id", "is_real", F.greatest("deficit", "asset").alias("achieving")
     )
     return (
-        lookup_join(dated, achievers, "customer_id", row_id="meeting_id", sized_like=customers)
+        _by_customer(dated, achievers, counted_in=firsts)
         .filter(_customer_qualifies() & (this_meeting <= F.col("achieving")))
         .groupBy(
             "customer_id",
