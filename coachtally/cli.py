@@ -20,7 +20,7 @@ from coachtally.sources.database import Database, extract_table
 from coachtally.sources.publishing import Output, publish
 from coachtally.sources.schemas import SCHEMAS
 from coachtally.sources.storage import output_folder, write_table
-from coachtally.sources.tables import Source, table_path
+from coachtally.sources.tables import CsvFormat, Source, places_of, with_csv_format
 
 # Credentials come from the environment, since other users can see a command line.
 CREDENTIAL_VARIABLES = {"user": "COACHTALLY_DB_USER", "password": "COACHTALLY_DB_PASSWORD"}
@@ -61,6 +61,8 @@ def _add_run_options(parser: argparse.ArgumentParser, query: catalog.Query) -> N
         metavar="NAME=PATH",
         help="read one table from elsewhere",
     )
+    for setting in fields(CsvFormat):
+        _add_typed_option(parser, f"csv_{setting.name}", setting.type)
     parameters = inspect.signature(query).parameters
     if "output" in parameters:
         parser.add_argument("--output", required=True, help="the folder to write to")
@@ -103,12 +105,10 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
-    if arguments.source is None:
-        return dict(arguments.table)
-    if not arguments.table:
-        return arguments.source
-    in_folder = {name: table_path(spark, arguments.source, name) for name in SCHEMAS}
-    return {name: path for name, path in in_folder.items() if path} | dict(arguments.table)
+    given = vars(arguments)
+    chosen = {f.name: given[key] for f in fields(CsvFormat) if (key := f"csv_{f.name}") in given}
+    places = places_of(spark, arguments.source or {}) | dict(arguments.table)
+    return with_csv_format(spark, places, CsvFormat(**chosen))
 
 
 def _run(arguments: argparse.Namespace) -> None:

@@ -6,29 +6,41 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coachtally.errors import NotPublishedError
 from coachtally.functions.dates import day_of, within
+from coachtally.operators.skew import HOT_KEY_MIN_ROWS
 from coachtally.plans.pulls import PULL_INPUTS, active_pulls, pull_recency
 from coachtally.settings import DEFAULT_SETTINGS, Settings
-from coachtally.sources.storage import output_folder, write_table
+from coachtally.sources import storage
 from coachtally.sources.tables import Source, read_checked
 
 ARCHIVE_INPUTS = {**PULL_INPUTS, "touchpoints": (*PULL_INPUTS["touchpoints"], "date_entered")}
+ARCHIVED_MARKER = "_ARCHIVED"
 
 
-def archive_run(pulls: DataFrame, archive: str, run_date: date) -> None:
-    """Archive the report as it stood at the start of the run date, with the pulls entered by then.
+def archive_run(report: DataFrame, archive: str, run_date: date) -> None:
+    """Put a report in the place of its date, whose earlier rows stay if the write fails.
 
-    The date's own partition is written directly. Dynamic partition overwrite would leave an
-    earlier run's rows in place when the new run finds none.
+    Dynamic partition overwrite would leave an earlier run's rows when the new run finds none.
     """
-    report = pull_recency(pulls.filter(within("date_entered", end=run_date)), run_date)
-    write_table(report, f"{archive}/run_date={run_date.isoformat()}")
+
+    def write(folder: str) -> str:
+        report.write.parquet(folder)
+        return run_date.isoformat()
+
+    path = f"{archive}/run_date={run_date.isoformat()}"
+    storage.replace_when_written(report.sparkSession, path, ARCHIVED_MARKER, write)
 
 
 def archived_participants(spark: SparkSession, archive: str) -> DataFrame:
-    """What each archived run showed for each participant. A filter on `run_date` prunes files."""
+    """What each complete run showed for each participant. A filter on `run_date` prunes files."""
+    runs = [f"{archive}/{name}" for name in storage.child_names(spark, archive, "run_date=")]
+    complete = [run for run in runs if storage.read_note(spark, f"{run}/{ARCHIVED_MARKER}")]
+    if not complete:
+        raise NotPublishedError(f"no complete run in {archive}")
     return (
-        spark.read.parquet(archive)
+        spark.read.option("basePath", archive)
+        .parquet(*complete)
         .filter(F.col("participant_id").isNotNull())
         .groupBy(day_of("run_date").alias("run_date"), "participant_id")
         .agg(
@@ -49,14 +61,31 @@ def credit_pull_archive(
 ) -> DataFrame:
     """Backfill `credit_pull_archive` for some run dates, in order, and summarise the archive.
 
-    By default the last three runs are archived and the middle one is then repeated, which must
-    leave the archive as it was.
+    Each date gets the report as it stood at its start, with the pulls entered by then. By default
+    the last three runs are archived. The touchpoints are read once, however many dates there are.
     """
-    if not run_dates:
-        interval = timedelta(days=settings.trailing_days)
-        run_dates = [settings.run_date - runs_back * interval for runs_back in (2, 1, 0, 1)]
     pulls = active_pulls(*read_checked(spark, source, ARCHIVE_INPUTS).values(), settings)
-    archive = f"{output_folder(spark, output)}/credit_pull_archive"
-    for run_date in run_dates:
-        archive_run(pulls, archive, run_date)
+    pulls = storage.materialize(pulls, "pulls")
+    busiest = pulls.groupBy("participant_id").count().filter(F.col("count") >= HOT_KEY_MIN_ROWS)
+    busiest = storage.materialize(busiest, "busiest-participants")
+    archive = f"{storage.output_folder(spark, output)}/credit_pull_archive"
+    for run_date in run_dates or _earlier_runs(settings, 2, 1, 0):
+        entered = pulls.filter(within("date_entered", end=run_date))
+        report = pull_recency(entered, run_date, probe=busiest, probe_rows="count")
+        archive_run(report, archive, run_date)
     return archived_participants(spark, archive)
+
+
+def credit_pull_archive_rerun(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """A recovery drill: archive the last three runs, then repeat the middle one to no effect."""
+    run_dates = _earlier_runs(settings, 2, 1, 0, 1)
+    return credit_pull_archive(spark, source, output, settings, run_dates=run_dates)
+
+
+def _earlier_runs(settings: Settings, *runs_back: int) -> list[date]:
+    return [settings.run_date - timedelta(days=n * settings.trailing_days) for n in runs_back]

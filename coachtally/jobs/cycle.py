@@ -1,6 +1,7 @@
 """The reporting cycle: all five standing reports for one date, safe to stop and start again."""
 
 import logging
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,10 @@ from coachtally.settings import DEFAULT_SETTINGS, Settings
 from coachtally.sources import storage
 from coachtally.sources.publishing import (
     dated,
+    is_bundled,
     is_published,
     publish_all,
+    publish_bundle,
     read_published,
     row_counts,
 )
@@ -41,21 +44,28 @@ def report_cycle(
 
     Args:
         stop_after: Publish at most this many outputs now and leave the rest to the next start.
+            The two outcome tables are one bundle, which is published whole or not at all.
     """
     tables = read_checked(spark, source, CYCLE_INPUTS)
     folder = f"{storage.output_folder(spark, output)}/{dated('cycle', settings.run_date)}"
     _require_same_settings(spark, folder, settings)
-    lacking = [name for name in CYCLE_OUTPUTS if not is_published(spark, f"{folder}/{name}")]
+    complete = output_paths(spark, folder, settings.run_date)
+    lacking = [name for name in CYCLE_OUTPUTS if name not in complete]
     due = set(lacking[:stop_after])
     log.info("%s lacks %d of %d outputs", folder, len(lacking), len(CYCLE_OUTPUTS))
 
+    def is_due(report: Report) -> bool:
+        return (all if report.bundle else any)(name in due for name in report.output_names)
+
     def catch_up(report: Report) -> None:
         outputs = report.outputs(spark, tables, settings)
-        publish_all(spark, {name: outputs[name] for name in outputs if name in due}, folder)
+        wanted = {name: outputs[name] for name in outputs if name in due}
+        publish = publish_bundle if report.bundle else publish_all
+        publish(spark, wanted, _folder_of(report, folder, settings.run_date))
 
-    behind = [report for report in STANDING_REPORTS if due.intersection(report.output_names)]
-    run_together(spark, [partial(catch_up, report) for report in behind])
-    return published_outputs(spark, folder)
+    run_together(spark, [partial(catch_up, report) for report in filter(is_due, STANDING_REPORTS)])
+    paths = output_paths(spark, folder, settings.run_date)
+    return row_counts(spark, {name: read_published(spark, path) for name, path in paths.items()})
 
 
 def report_cycle_restart(
@@ -73,10 +83,18 @@ def report_cycle_restart(
     return report_cycle(spark, tables, folder, settings)
 
 
-def published_outputs(spark: SparkSession, folder: str) -> DataFrame:
-    """The complete outputs of a cycle's folder, with their rows counted from the files."""
-    complete = (name for name in CYCLE_OUTPUTS if is_published(spark, f"{folder}/{name}"))
-    return row_counts(spark, {name: read_published(spark, f"{folder}/{name}") for name in complete})
+def output_paths(spark: SparkSession, folder: str, run_date: date) -> dict[str, str]:
+    """Where the complete outputs of a cycle's folder are, by name."""
+    paths = {}
+    for report in STANDING_REPORTS:
+        place = _folder_of(report, folder, run_date)
+        if not report.bundle or is_bundled(spark, place):
+            paths |= {name: f"{place}/{name}" for name in report.output_names}
+    return {name: path for name, path in paths.items() if is_published(spark, path)}
+
+
+def _folder_of(report: Report, folder: str, run_date: date) -> str:
+    return f"{folder}/{dated(report.bundle, run_date)}" if report.bundle else folder
 
 
 def _require_same_settings(spark: SparkSession, folder: str, settings: Settings) -> None:

@@ -20,7 +20,7 @@ from coachtally.sources.publishing import (
     read_published,
 )
 from coachtally.sources.storage import materialize, output_folder
-from coachtally.sources.tables import Requirements, Source
+from coachtally.sources.tables import Requirements, Source, read_checked
 
 
 @dataclass(frozen=True)
@@ -31,11 +31,13 @@ class Report:
         requires: The columns it needs of each input table.
         output_names: What it publishes.
         build: Gives the outputs, in the order of their names.
+        bundle: If the outputs are one deliverable, its name without the run date.
     """
 
     requires: Requirements
     output_names: tuple[str, ...]
     build: Callable[[SparkSession, Source, Settings], list[Output]]
+    bundle: str | None = None
 
     def outputs(
         self, spark: SparkSession, source: Source, settings: Settings
@@ -68,13 +70,8 @@ def _service_outputs(spark: SparkSession, source: Source, settings: Settings) ->
     recent, paced = service.is_recent(settings), pacing.is_paced(settings)
     tallies = service.tally(cleaned, recent.alias("recent"), paced.alias("paced"))
     tallies = materialize(tallies, "tallies")
-    flags = service.mission_flags(tallies, settings)
-    stages = [
-        extract,
-        service.with_blank_flags(cleaned),
-        service.master_table(cleaned, flags),
-        service.master_table(cleaned.filter(recent), flags),
-    ]
+    master = materialize(service.master_table(cleaned, tallies, settings), "master")
+    stages = [extract, service.with_blank_flags(master), master, master.filter(recent)]
     summaries = [
         service.scorecard(tallies, settings),
         service.scorecard(tallies, settings, only="recent"),
@@ -90,7 +87,9 @@ def _service_outputs(spark: SparkSession, source: Source, settings: Settings) ->
 
 
 def _pull_outputs(spark: SparkSession, source: Source, settings: Settings) -> list[Output]:
-    return [Output(pulls.credit_pull_recency(spark, source, settings), PULL_HEADERS)]
+    tables = read_checked(spark, source, pulls.PULL_INPUTS)
+    pulls.warn_if_nothing_is_a_pull(tables["touchpoints"], settings)
+    return [Output(pulls.credit_pull_recency(spark, tables, settings), PULL_HEADERS)]
 
 
 def _standards_outputs(spark: SparkSession, source: Source, settings: Settings) -> list[Output]:
@@ -116,7 +115,7 @@ SERVICE_DELIVERY = Report(
 )
 CREDIT_PULLS = Report(pulls.PULL_INPUTS, ("credit_pulls",), _pull_outputs)
 OUTCOME_STANDARDS = Report(
-    outcomes.EXPORT_INPUTS, ("all_outcomes", "01_outcomes"), _standards_outputs
+    outcomes.EXPORT_INPUTS, ("all_outcomes", "01_outcomes"), _standards_outputs, "outcome_standards"
 )
 STANDING_REPORTS = (
     CREDIT_BASELINES,
@@ -204,6 +203,6 @@ def outcome_standards_report(
 
     The bundle has the tables `all_outcomes` and `01_outcomes`. Returns the second.
     """
-    path = f"{output_folder(spark, output)}/{dated('outcome_standards', settings.run_date)}"
+    path = f"{output_folder(spark, output)}/{dated(OUTCOME_STANDARDS.bundle, settings.run_date)}"
     publish_bundle(spark, OUTCOME_STANDARDS.outputs(spark, source, settings), path)
     return read_bundle(spark, path)["01_outcomes"]

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from coachtally.operators.columns import quoted
 from coachtally.sources.schemas import ddl
-from coachtally.sources.storage import claim
+from coachtally.sources.storage import claim, materialize
 
 # Spark's defaults trim spaces and escape quotes with a backslash. Spreadsheets expect neither.
 _DIALECT = {
@@ -78,9 +78,27 @@ def read_csv_export(
     The header gives the columns and their order, and `types` gives their types by name; others
     are text. A value that doesn't parse and files that differ in their headers are errors.
 
-    `options` override the reader's. Where no field holds a line break, `multiLine=False` lets
-    Spark split a large file over many tasks.
+    `options` override the reader's. Without `multiLine` among them, the lines are first searched
+    for a field that holds a line break. If there is none, Spark splits large files over many
+    tasks. Otherwise a file takes one task, so it is read just once and kept as Parquet.
     """
-    header = spark.read.options(**_DIALECT | options).csv(path).columns
+    header = csv_header(spark, path, **options)
     schema = ddl({name: types.get(name, "string") for name in header})
-    return spark.read.schema(schema).options(**_READING | options).csv(path)
+    if "multiLine" not in options:
+        leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+        options["multiLine"] = not spark.read.text(path).filter(leaves_quote_open).isEmpty()
+    export = spark.read.schema(schema).options(**_READING | options).csv(path)
+    return materialize(export, "export") if options["multiLine"] else export
+
+
+def csv_header(spark: SparkSession, path: str, **options) -> list[str]:
+    """The column names of the first CSV file under a path; none if there is no file."""
+    if spark.read.text(path, recursiveFileLookup=True).isEmpty():
+        return []
+    return spark.read.options(**_DIALECT | options, recursiveFileLookup=True).csv(path).columns
+
+
+def stream_csv_export(spark: SparkSession, folder: str, schema: str, max_files: int) -> DataFrame:
+    """The CSV files that arrive anywhere under a folder, however old they are, as a stream."""
+    arrival = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**_READING, **arrival).csv(folder)

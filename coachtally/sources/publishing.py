@@ -43,16 +43,14 @@ def dated(name: str, run_date: date) -> str:
 
 
 def publish(output: Output, path: str) -> None:
-    """Write an output in place of an earlier one and then mark it as complete."""
-    spark = output.rows.sparkSession
-    marker = f"{storage.claim(spark, path)}/{OUTPUT_MARKER}"
-    if storage.exists(spark, marker):
-        # Replacing a folder is not atomic on an object store, so empty the marker first.
-        storage.write_note(spark, marker, "")
-    write_csv(output.rows, path, output.headers, output.partition_by)
-    in_files = output.rows.drop(*output.partition_by).schema
-    layout = {"schema": in_files.jsonValue(), "headers": dict(output.headers)}
-    storage.write_note(spark, marker, json.dumps(layout))
+    """Write an output in place of an earlier one, which stays readable if the write fails."""
+
+    def write(folder: str) -> str:
+        write_csv(output.rows, folder, output.headers, output.partition_by)
+        in_files = output.rows.drop(*output.partition_by).schema
+        return json.dumps({"schema": in_files.jsonValue(), "headers": dict(output.headers)})
+
+    storage.replace_when_written(output.rows.sparkSession, path, OUTPUT_MARKER, write)
     log.info("published %s", path)
 
 
@@ -79,11 +77,18 @@ def read_published(spark: SparkSession, path: str, *, empty_as_null: bool = Fals
 
 
 def publish_bundle(spark: SparkSession, outputs: Mapping[str, Output], path: str) -> None:
-    """Publish several outputs as one deliverable, which is complete only once all of them are."""
-    marker = f"{path}/{BUNDLE_MARKER}"
-    storage.write_note(spark, marker, "")
-    publish_all(spark, outputs, path)
-    storage.write_note(spark, marker, json.dumps(list(outputs)))
+    """Publish several outputs as one deliverable: all of them, or none if any write fails."""
+
+    def write(folder: str) -> str:
+        publish_all(spark, outputs, folder)
+        return json.dumps(list(outputs))
+
+    storage.replace_when_written(spark, path, BUNDLE_MARKER, write)
+
+
+def is_bundled(spark: SparkSession, path: str) -> bool:
+    """Whether the bundle at the path was written to its end."""
+    return bool(storage.read_note(spark, f"{path}/{BUNDLE_MARKER}"))
 
 
 def read_bundle(spark: SparkSession, path: str) -> dict[str, DataFrame]:

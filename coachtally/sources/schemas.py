@@ -147,6 +147,22 @@ EXPORT_HEADERS = {
     },
 }
 
+# The customer database's record ids and the references to them. They may be numbers or text.
+RECORD_IDS = {
+    "customers": ("id", "master_record_id"),
+    "meetings": ("id", "customer_c"),
+    "meeting_edits": ("id", "customer_c"),
+    "goals": ("id", "customer_c", "meeting_id"),
+}
+
+
+def with_text_ids(table: str, stored: Mapping[str, str] | None = None) -> dict[str, str]:
+    """A table's declared types with text record ids: all, or those that are text in `stored`."""
+    ids = (
+        name for name in RECORD_IDS.get(table, ()) if stored is None or stored.get(name) == "string"
+    )
+    return SCHEMAS[table] | dict.fromkeys(ids, "string")
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Columns and their types as a schema that Spark's readers accept."""

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from os import PathLike, fspath
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path made absolute and with its file system's scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -103,8 +110,7 @@ def claim(spark: SparkSession, path: str) -> str:
     A hidden folder beside the path records the claim. A rerun may replace what stands at a claimed
     path; anything else that is in the way is somebody's data, and raises `FileExistsError`.
     """
-    _, location = _locate(spark, path)
-    marker = f"{location.getParent().toString()}/.coachtally/{location.getName()}"
+    marker = _beside(spark, path)
     if not exists(spark, marker):
         if child_names(spark, path):
             raise FileExistsError(f"{path} is not an earlier output, and will not be replaced")
@@ -112,6 +118,30 @@ def claim(spark: SparkSession, path: str) -> str:
     return path
 
 
+def _beside(spark: SparkSession, path: str) -> str:
+    _, location = _locate(spark, path)
+    return f"{location.getParent().toString()}/.coachtally/{location.getName()}"
+
+
+def replace_when_written(
+    spark: SparkSession, path: str, marker: str, write: Callable[[str], str]
+) -> None:
+    """Write a folder beside a path, and put it in the path's place only once that has succeeded.
+
+    `write` fills the folder it is given and returns the text of the `marker` file, without which
+    readers must not trust the path. A failed write leaves the earlier output as it was. A
+    replaced one is kept in the hidden folder of the claim, for the storage's retention rules.
+    """
+    attempt = f"{_beside(spark, claim(spark, path))}/{uuid.uuid4().hex[:12]}"
+    note = write(f"{attempt}-new")
+    if exists(spark, path):
+        # Moving a folder is not atomic on an object store, so the marker goes first and comes last.
+        write_note(spark, f"{path}/{marker}", "")
+        move(spark, path, f"{attempt}-replaced")
+    move(spark, f"{attempt}-new", path)
+    write_note(spark, f"{path}/{marker}", note)
+
+
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Store a table as Parquet, in place of an earlier run's, and return the stored copy."""
     spark = table.sparkSession

@@ -6,6 +6,7 @@ database table, a catalogue table or an export from elsewhere gets in.
 """
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from functools import partial
 from os import PathLike, fspath
 
@@ -17,9 +18,44 @@ from coachtally.operators.columns import missing_columns
 from coachtally.session import run_together
 from coachtally.sources import storage
 from coachtally.sources.csv_files import read_csv_export
-from coachtally.sources.schemas import EXPORT_HEADERS, SCHEMAS
+from coachtally.sources.schemas import EXPORT_HEADERS, RECORD_IDS, SCHEMAS, with_text_ids
 
-Source = str | PathLike | Mapping[str, str | PathLike | DataFrame]
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """How another system writes its CSV files.
+
+    Attributes:
+        separator: What stands between the fields.
+        date_format: A Spark pattern for dates and times, such as `M/d/yyyy[ H:mm]`; ISO by default.
+        multi_line: Whether fields may hold line breaks. By default a first pass finds that out.
+        text_ids: Whether the customer database's record ids are text instead of numbers.
+    """
+
+    separator: str = ","
+    date_format: str | None = None
+    multi_line: bool | None = None
+    text_ids: bool = False
+
+    def reader_options(self) -> dict:
+        options = {
+            "sep": self.separator,
+            "dateFormat": self.date_format,
+            "timestampNTZFormat": self.date_format,
+            "multiLine": self.multi_line,
+        }
+        return {name: value for name, value in options.items() if value is not None}
+
+
+@dataclass(frozen=True)
+class CsvTable:
+    """A CSV file, or a folder of them, with its format."""
+
+    path: str
+    format: CsvFormat
+
+
+Source = str | PathLike | Mapping[str, str | PathLike | CsvTable | DataFrame]
 Requirements = Mapping[str, Iterable[str]]
 
 
@@ -36,18 +72,41 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
         raise FileNotFoundError(f"the source has no table {name}: {source}")
     if isinstance(place, DataFrame):
         return _as_declared(place, name)
-    path = fspath(place).rstrip("/")
-    if path.lower().endswith(".csv"):
-        return read_csv_table(spark, path, name)
-    return _as_declared(spark.read.parquet(path), name)
+    place = _in_format(place, CsvFormat())
+    if isinstance(place, CsvTable):
+        options = place.format.reader_options()
+        return read_csv_table(spark, place.path, name, text_ids=place.format.text_ids, **options)
+    return _as_declared(spark.read.parquet(fspath(place)), name)
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str, **options) -> DataFrame:
+def places_of(spark: SparkSession, source: Source) -> dict:
+    """A source as a mapping, with an entry for each table that it has."""
+    if isinstance(source, Mapping):
+        return dict(source)
+    paths = {name: table_path(spark, source, name) for name in SCHEMAS}
+    return {name: path for name, path in paths.items() if path}
+
+
+def with_csv_format(spark: SparkSession, source: Source, csv_format: CsvFormat) -> Mapping:
+    """The source, with a format for those of its CSV tables that have none. Any job takes it."""
+    return {name: _in_format(place, csv_format) for name, place in places_of(spark, source).items()}
+
+
+def _in_format(place, csv_format: CsvFormat):
+    if isinstance(place, str | PathLike) and fspath(place).rstrip("/").lower().endswith(".csv"):
+        return CsvTable(fspath(place), csv_format)
+    return place
+
+
+def read_csv_table(
+    spark: SparkSession, path: str, name: str, *, text_ids: bool = False, **options
+) -> DataFrame:
     """A table from CSV, under its own headers or the case system's, with its declared types.
 
     `options` go to Spark's CSV reader, such as `dateFormat` for dates that aren't in ISO form.
     """
-    declared, headers = SCHEMAS[name], EXPORT_HEADERS.get(name, {})
+    declared = with_text_ids(name) if text_ids else SCHEMAS[name]
+    headers = EXPORT_HEADERS.get(name, {})
     by_header = {header: declared[column] for header, column in headers.items()}
     return _as_declared(read_csv_export(spark, path, declared | by_header, **options), name)
 
@@ -97,11 +156,26 @@ def read_checked(
         if missing := missing_columns(tables[name], columns):
             faults.append(f"{name} lacks required columns: {', '.join(missing)}")
         if check_types:
+            allowed = with_text_ids(name, dict(tables[name].dtypes))
             faults += [
-                f"{name}.{column} is {stored}, not {SCHEMAS[name][column]}"
+                f"{name}.{column} is {stored}, not {allowed[column]}"
                 for column, stored in tables[name].dtypes
-                if column in columns and stored != SCHEMAS[name][column]
+                if column in columns and stored != allowed[column]
             ]
+    if check_types:
+        faults += _mixed_ids(tables, required)
     if faults:
         raise SchemaError("; ".join(faults))
     return tables
+
+
+def _mixed_ids(tables: Mapping[str, DataFrame], required: Requirements) -> list[str]:
+    """Record ids may be text only if all are, since they are compared with each other."""
+    ids = {
+        f"{name}.{column}": stored
+        for name, table in tables.items()
+        for column, stored in table.dtypes
+        if column in RECORD_IDS.get(name, ()) and column in required[name]
+    }
+    text = [name for name, stored in ids.items() if stored == "string"]
+    return [f"{name} is string, not bigint as other ids" for name in text if len(text) < len(ids)]

@@ -42,12 +42,14 @@ class _Run:
         self.source = source
         self.landing = landing
         self.destination = Destination(f"{output_folder(spark, output)}/{name}")
+        self._schemas = {table: ddl(columns) for table, columns in SCHEMAS.items()}
 
     def consume(self, tables: Sequence[str], start: Callable[..., StreamingQuery]) -> None:
         """Start a query on streams of the tables, and wait until nothing new is left."""
 
         def catch_up(landing: str) -> None:
-            streams = (read_arrivals(self.spark, f"{landing}/{table}", table) for table in tables)
+            streams = [read_arrivals(self.spark, f"{landing}/{table}", table) for table in tables]
+            self._schemas |= {table: stream.schema for table, stream in zip(tables, streams)}
             start(*streams).awaitTermination()
 
         if self.landing is None:
@@ -67,7 +69,7 @@ class _Run:
 
     def blank(self, table: str) -> DataFrame:
         """A table as it is before anything has arrived."""
-        return empty_table(self.spark, ddl(SCHEMAS[table]))
+        return empty_table(self.spark, self._schemas[table])
 
 
 def stream_meeting_intake(

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from coachtally.sources.keyed_table import KeyedTable
-from coachtally.sources.schemas import SCHEMAS, ddl, empty_table
+from coachtally.sources.schemas import ddl, empty_table, with_text_ids
 from coachtally.sources.storage import child_names, is_committed, make_folder, write_table
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -28,10 +29,15 @@ _LEAST_CLUSTER_PARTITIONS = 200
 def read_arrivals(
     spark: SparkSession, landing: str, table: str, *, max_files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The Parquet files that arrive anywhere under a folder, as a stream of the declared table."""
+    """The Parquet files that arrive anywhere under a folder, as a stream of the declared table.
+
+    Record ids are text if they are text in the files that are there at the start.
+    """
     make_folder(spark, landing)
+    files = spark.read.text(landing, recursiveFileLookup=True).inputFiles()
+    stored = dict(spark.read.parquet(unquote(files[0])).dtypes) if files else {}
     return (
-        spark.readStream.schema(ddl(SCHEMAS[table]))
+        spark.readStream.schema(ddl(with_text_ids(table, stored)))
         .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch)
         # Spark would skip a file that lands with a modification time over a week behind the newest.
         .option("maxFileAge", "36500d")

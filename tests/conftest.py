@@ -18,6 +18,9 @@ def spark():
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of short queries, for which the JVM's quick compiler is faster.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "4g",
         # A finished query's plan is kept in memory, and the tests run thousands.
         "spark.sql.ui.retainedExecutions": "10",
     }

@@ -14,7 +14,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachtally.sources.schemas import SCHEMAS
+from coachtally.sources.schemas import RECORD_IDS, SCHEMAS
+from coachtally.sources.tables import places_of, read_table
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -42,6 +43,15 @@ def write_source(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def with_ids_as_text(spark: SparkSession, source: str) -> dict:
+    """The source with a letter before every record id and every reference to one."""
+    places = places_of(spark, source)
+    for name, ids in RECORD_IDS.items():
+        as_text = {column: F.concat(F.lit("a"), F.col(column).cast("string")) for column in ids}
+        places[name] = read_table(spark, source, name).withColumns(as_text)
+    return places
+
+
 def run_sql(source: str, statement: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a source folder."""
     with duckdb.connect() as connection:

@@ -11,7 +11,8 @@ from coachtally.analytics.trends import monthly_top_coaches
 from coachtally.cli import main
 from coachtally.plans.service import recent_scorecard
 from coachtally.sources.publishing import read_published
-from tests.support import assert_same_table, csv_records
+from coachtally.sources.schemas import EXPORT_HEADERS
+from tests.support import assert_same_table, at, csv_records, rows_of
 
 
 def test_list_describes_everything_under_a_unique_name(capsys):
@@ -49,6 +50,18 @@ def test_a_job_takes_single_tables_from_elsewhere(spark, empty, awkward, tmp_pat
     assert csv_records(tmp_path / "credit_pulls_2018-05-01")[1]
 
 
+def test_a_report_is_published_from_a_spreadsheet_export(spark, tmp_path):
+    # The export is made up.
+    lines = [";".join(EXPORT_HEADERS["touchpoints"])]
+    lines += [f"7;Ana;Cole, Xan;{day};;;thin" for day in ("4/2/2018 10:00", "12/1/2017")]
+    (tmp_path / "touchpoints.csv").write_text("\n".join(lines))
+    (tmp_path / "coaches.csv").write_text("staff_name;is_active\nCole, Xan;true\n")
+    job = f"run credit_pull_report --source {tmp_path} --output {tmp_path} --run-date 2018-05-01"
+    main([*job.split(), "--csv-separator", ";", "--csv-date-format", "M/d/yyyy[ H:mm]"])
+    pulls = read_published(spark, f"{tmp_path}/credit_pulls_2018-05-01").select("pull_ts")
+    assert rows_of(pulls) == [(at("2017-12-01"),), (at("2018-04-02 10:00"),)]
+
+
 def test_extract_copies_database_tables(spark, database, tmp_path):
     spark.range(10).write.jdbc(database.url, "goals")
     main(["extract", "goals", "--url", database.url, "--output", str(tmp_path)])

@@ -6,8 +6,13 @@ import re
 import pytest
 
 from coachtally import catalog
+from coachtally.analytics.credit import pull_age_at_touchpoint
 from coachtally.analytics.estimates import case_review_sample
+from coachtally.analytics.journeys import coach_handoffs
+from coachtally.jobs.archive import credit_pull_archive_rerun
+from coachtally.models.predictions import no_show_model, no_show_reminders
 from coachtally.plans import credit, outcomes, pacing, pulls, service
+from coachtally.sources.tables import places_of, read_table
 from tests.support import plan_of, session_settings
 
 TABLE_QUERIES = {
@@ -51,3 +56,34 @@ def test_a_scorecard_scans_the_meetings_once_and_copies_no_rows(spark, sample, q
 
 def test_the_review_sample_is_cut_down_before_its_shuffle(spark, sample):
     assert "row_number(), 25, Partial" in plan_of(case_review_sample(spark, sample))
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "most"),
+    [
+        (pacing.target_pacing, "meetings", 1),
+        (credit_pull_archive_rerun, "touchpoints", 1),
+        (service.meeting_master, "meetings", 2),
+        (service.mission_achieved_date, "meetings", 2),
+        (coach_handoffs, "meetings", 2),
+        (pull_age_at_touchpoint, "touchpoints", 2),
+        (no_show_model, "meetings", 3),
+        (no_show_reminders, "meetings", 3),
+    ],
+)
+def test_scans_when_only_the_roster_is_broadcast(spark, sample, query, table, most):
+    scans, rows = spark.sparkContext.accumulator(0), read_table(spark, sample, table)
+
+    def counted(batches):
+        scans.add(1)
+        return batches
+
+    source = places_of(spark, sample) | {table: rows.mapInArrow(counted, rows.schema)}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8000"}):
+        query(spark, source).toArrow()
+    assert 0 < scans.value <= most * rows.rdd.getNumPartitions()
+
+
+def test_the_plan_of_an_as_of_lookup_stays_small_on_a_wide_cluster(spark, large_sample):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        assert len(plan_of(pull_age_at_touchpoint(spark, large_sample))) < 50_000
