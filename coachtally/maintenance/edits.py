@@ -31,24 +31,13 @@ def as_unedited(meetings: DataFrame) -> DataFrame:
 
 
 def superseding_edits(edits: DataFrame, stored: DataFrame) -> DataFrame:
-    """The winning edits that are newer than the stored row, which they carry as `replaced`.
-
-    The stored table is cut down to the edited ids first, so only those rows are shuffled.
-    """
-    concerned = stored.join(edits.select("id").distinct(), "id", "left_semi")
-    replaced = concerned.select("id", F.struct(*stored.columns).alias("replaced"))
+    """The winning edits that are newer than the stored row, which they carry as `replaced`."""
+    replaced = stored.select("id", F.struct(*stored.columns).alias("replaced"))
     stored_version = F.struct(*(f"replaced.{name}" for name in EDIT_ORDER))
     newer = F.struct(*EDIT_ORDER) > stored_version
     return winning_edits(edits).join(replaced, "id", "left").filter(newer)
 
 
-def apply_edits(meetings: DataFrame, edits: DataFrame) -> DataFrame:
-    """The meetings as they stand after all the edits."""
-    winners = winning_edits(edits)
-    kept = winners.filter(~F.col("is_deleted")).select(meetings.columns)
-    return kept.unionByName(meetings.join(winners, "id", "left_anti"))
-
-
 class MeetingStore:
     """A stored copy of the meetings into which batches of edits are merged.
 
@@ -57,7 +46,7 @@ class MeetingStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, ["id"])
+        self.table = KeyedTable(spark, folder, ["id"], bucketed=True)
 
     def initialise(self, meetings: DataFrame) -> None:
         """Write the starting table, unless the store already has one."""
@@ -65,7 +54,9 @@ class MeetingStore:
 
     def merge(self, edits: DataFrame) -> None:
         """Write what a batch of edits changes. Edits that are already in change nothing."""
-        edited = self.table.read().filter(F.col("edit_id").isNotNull()).select("id", *EDIT_ORDER)
+        edited = self.table.read(among=edits).filter(F.isnotnull("edit_id")).select(
+            "id", *EDIT_ORDER
+        )
         self.table.upsert(superseding_edits(edits, edited).drop("replaced"))
 
     def read(self) -> DataFrame:

@@ -1,25 +1,36 @@
 """Refreshing the stored mission flags for just the customers that edits touch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachtally.functions.flags import flag_is
-from coachtally.maintenance.edits import EDIT_INPUTS, apply_edits
+from coachtally.functions.meetings import AREAS, reached
+from coachtally.maintenance.edits import EDIT_INPUTS
+from coachtally.maintenance.ledger import LedgerTotals
 from coachtally.operators.joins import lookup_join
-from coachtally.plans.service import SERVICE_INPUTS, customer_mission
+from coachtally.plans import service
 from coachtally.settings import DEFAULT_SETTINGS, Settings
 from coachtally.sources.keyed_table import REMOVED, KeyedTable
-from coachtally.sources.storage import materialize, output_folder
+from coachtally.sources.storage import output_folder
 from coachtally.sources.tables import Source, combined_requirements, read_checked
 
-REFRESH_INPUTS = combined_requirements(SERVICE_INPUTS, EDIT_INPUTS)
+REFRESH_INPUTS = combined_requirements(service.SERVICE_INPUTS, EDIT_INPUTS)
 
 
-def touched_customers(meetings: DataFrame, edits: DataFrame) -> DataFrame:
-    """Every customer who had an edited meeting at any time: at the start, or in some edit."""
-    originals = meetings.join(edits.select("id").distinct(), "id", "left_semi")
-    named = originals.select("customer_c").union(edits.select("customer_c"))
-    return named.dropna().distinct().toDF("customer_id")
+def _with_entry(meetings: DataFrame, coaches: DataFrame, settings: Settings) -> DataFrame:
+    """What each meeting adds to its customer's tally, if the customer turns out to count."""
+    qualifies, needs_real = service.qualifying_rule(settings)
+    roster = coaches.select(F.col("coach_id").alias("coach_met_with_c"), "coach_id")
+    entry = F.struct(
+        F.col("customer_c").alias("customer_id"),
+        needs_real.alias("needs_real"),
+        *(reached(area).cast("int").alias(area) for area in AREAS),
+    )
+    counts = qualifies & F.isnotnull("coach_id") & F.isnotnull("customer_c")
+    joined = lookup_join(meetings, roster, "coach_met_with_c", "left", row_id="id")
+    return joined.withColumn("entry", F.when(counts, entry))
 
 
 def incremental_mission_refresh(
@@ -32,39 +43,46 @@ def incremental_mission_refresh(
 ) -> DataFrame:
     """Refresh the stored `customer_mission` table and return whose status the refresh changed.
 
-    The first run stores the flags of the unedited meetings. Every run then recomputes the touched
-    customers from their edited meetings and upserts them, removing those who have no counted
-    meeting left. Repeating a refresh changes no row, and so returns none.
+    The first run stores the flags of the unedited meetings, and their tallies in `mission_tallies`.
+    From then on the source's meetings are not read: edits change the tallies, and the touched
+    customers are upserted, or removed if no counted meeting is left. Repeating a refresh changes
+    no row, and so returns none. After a change of roster or rules, start a new output folder.
 
     Args:
-        after_edit_id: The last edit that an earlier run took in. The source must still have all
-            edits, but only the meetings with later ones decide who is recomputed.
+        after_edit_id: The last edit that an earlier run took in, to save looking at those again.
     """
     tables = read_checked(spark, source, REFRESH_INPUTS)
-    meetings, edits = tables["meetings"], tables["meeting_edits"]
-    stored = KeyedTable(spark, f"{output_folder(spark, output)}/customer_mission", ["customer_id"])
-    stored.upsert(customer_mission(spark, tables, settings), version=0)
-    before = stored.read().select("customer_id", F.col("achieved").alias("achieved_before"))
-
-    relevant = edits
+    edits, folder = tables["meeting_edits"], output_folder(spark, output)
     if after_edit_id is not None:
-        newly_edited = edits.filter(F.col("edit_id") > after_edit_id).select("id").distinct()
-        relevant = lookup_join(edits, newly_edited, "id", "left_semi", spread_by=["edit_id"])
-    touched = materialize(touched_customers(meetings, relevant), "touched-customers")
-    theirs = lookup_join(
-        meetings, touched.toDF("customer_c"), "customer_c", "left_semi", row_id="id"
+        edits = edits.filter(F.col("edit_id") > after_edit_id)
+    with_entry = partial(_with_entry, coaches=tables["coaches"], settings=settings)
+    tallies = LedgerTotals(
+        spark, f"{folder}/mission_tallies", ("customer_id", "needs_real"), with_entry
     )
-    flags = customer_mission(spark, {**tables, "meetings": apply_edits(theirs, edits)}, settings)
-    changes = touched.join(flags, "customer_id", "left").withColumn(REMOVED, F.isnull("achieved"))
-    changes = materialize(changes, "mission-changes")
-    stored.upsert(changes)
+    stored = KeyedTable(spark, f"{folder}/customer_mission", ["customer_id"], bucketed=True)
+
+    def flags_of(totals: DataFrame) -> DataFrame:
+        counted = service.of_counted_customers(totals, tables["customers"])
+        return service.mission_flags(counted.withColumn("goals", F.lit(0)), settings)
+
+    tallies.initialise(tables["meetings"])
+    stored.upsert(flags_of(tallies.totals.read(0)), version=0)
+    start = stored.latest_version()
+    # If an earlier run stopped after writing its ledger, its batch is completed first.
+    for batch in range(start, tallies.ledger.latest_version() + 1):
+        tallies.apply(edits, batch)
+        touched = tallies.totals.changes(batch + 1).select("customer_id").distinct()
+        flags = flags_of(tallies.totals.read(batch + 1, among=touched))
+        changes = touched.join(flags, "customer_id", "left")
+        stored.upsert(changes.withColumn(REMOVED, F.isnull("achieved")), batch + 1)
 
+    after = stored.changes_since(start).select("customer_id", F.col("achieved").alias("now"))
     return (
-        changes.join(before, "customer_id", "left")
+        after.join(stored.read(start, among=after), "customer_id", "left")
         .select(
             "customer_id",
-            flag_is("achieved_before", True).alias("achieved_before"),
-            flag_is("achieved", True).alias("achieved_after"),
+            flag_is("achieved", True).alias("achieved_before"),
+            flag_is("now", True).alias("achieved_after"),
         )
         .filter(F.col("achieved_before") != F.col("achieved_after"))
     )

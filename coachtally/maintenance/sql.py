@@ -17,3 +17,17 @@ SELECT customer_id, was.achieved IS TRUE AS achieved_before, now.achieved IS TRU
 FROM ({CUSTOMER_MISSION}) was FULL JOIN ({EDITED_CUSTOMER_MISSION}) now USING (customer_id)
 WHERE achieved_before <> achieved_after
 """
+
+MEETING_VERSIONS = """
+WITH states AS (
+    SELECT *, lead(modified_date) OVER (PARTITION BY id ORDER BY modified_date NULLS FIRST) AS ended
+    FROM (FROM meetings UNION ALL BY NAME
+          FROM meeting_edits
+          QUALIFY row_number() OVER (PARTITION BY id, modified_date ORDER BY edit_id DESC) = 1)
+)
+SELECT id, (row_number() OVER (PARTITION BY id ORDER BY modified_date NULLS FIRST))::INT
+           AS version_number,
+       coalesce(modified_date, least(created_date, ended)) AS valid_from, ended AS valid_to,
+       * EXCLUDE (id, edit_id, modified_date, is_deleted, ended)
+FROM states WHERE is_deleted IS NOT TRUE
+"""

@@ -15,7 +15,8 @@ from coachtally.operators.columns import quoted
 from coachtally.sources import storage
 from coachtally.sources.schemas import empty_table
 
-# Days are numbers of the form yyyymmdd, which makes months yyyymm.
+# Days are numbers of the form yyyymmdd, which makes months yyyymm. Undated rows are hashed over
+# the hundred days of month 0, so that one of them is not compared with all the others.
 UNDATED = 0
 
 
@@ -58,7 +59,7 @@ class DatedTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows, in even ranges of days. That makes few files, and splits a busy day."""
         (
-            rows.withColumn("_day", day_number(self.dated_by))
+            rows.withColumn("_day", self._stored_day())
             .withColumn("month", F.floor(F.col("_day") / 100))
             .repartitionByRange("_day", F.hash(*map(quoted, rows.columns)))
             .sortWithinPartitions("month", "_day")
@@ -70,9 +71,14 @@ class DatedTable:
     def append_new(self, rows: DataFrame) -> None:
         """Add each distinct row that isn't stored yet. So repeating a batch adds nothing."""
         arrived = rows.distinct().alias("arrived")
-        stored = self.read(days_in(rows, self.dated_by)).alias("stored")
+        days = [row[0] for row in rows.select(self._stored_day()).distinct().collect()]
+        stored = self.read(days).alias("stored")
         same_row = [
             F.col(f"arrived.{name}").eqNullSafe(F.col(f"stored.{name}"))
             for name in map(quoted, self.schema.names)
         ]
         self.append(arrived.join(stored, same_row, "left_anti"))
+
+    def _stored_day(self) -> Column:
+        spread = F.pmod(F.hash(*map(quoted, self.schema.names)), F.lit(100))
+        return day_number(self.dated_by) + F.when(F.isnull(self.dated_by), spread).otherwise(0)

@@ -3,26 +3,35 @@
     FOLDER/snapshots/_version=0    all rows
     FOLDER/changes/_version=1      the rows replaced, added or removed by one batch
     FOLDER/changes/_version=2
+    FOLDER/folded/_version=2       now and then, all changes since the snapshot in one set
 
 A version counts once Spark has committed its folder, so a stop in the middle of a batch leaves
 the version before it readable. Committed folders are never touched again. Those before the second
 newest snapshot are no longer needed, and are left to the storage's retention rules.
 """
 
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from coachtally.errors import NotPublishedError
 from coachtally.operators.ordering import last_per_key
+from coachtally.operators.skew import shuffle_width
 from coachtally.sources import storage
+from coachtally.sources.buckets import read_bucketed, write_bucketed
+from coachtally.sources.schemas import ddl
 
 log = logging.getLogger(__name__)
 
 REMOVED = "_removed"
+# Up to this many keys are looked up with a filter, which skips the files that hold none of them.
+_KEYS_IN_A_FILTER = 1_000
+# A snapshot is rewritten once this share of its rows has changed.
+_STALE_SHARE = 0.25
 
 
 class KeyedTable:
@@ -30,18 +39,25 @@ class KeyedTable:
 
     Args:
         keys: The columns that identify a row. They must not be null.
-        compact_after: How many sets of changes may pile up before they are folded into a new
-            snapshot. It bounds the work that reading adds to a plain scan.
+        compact_after: How many sets of changes may pile up before they are folded together. It
+            bounds the work that reading adds to a plain scan.
+        bucketed: Whether a new table is bucketed by its first key. Its snapshots are then read
+            and joined without a shuffle, and a few keys are found without reading them whole.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        compact_after: int = 16,
+        bucketed: bool = False,
     ):
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
         self.compact_after = compact_after
-        self._schema: StructType | None = None
+        self.bucketed = bucketed
 
     def latest_version(self) -> int | None:
         """The newest complete version, or None if nothing has been written."""
@@ -67,56 +83,93 @@ class KeyedTable:
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         if latest is None:
-            self._write(_without_removed(rows), "snapshots", version)
+            rows = _without_removed(rows)
+            buckets = shuffle_width(rows) if self.bucketed else None
+            layout = json.dumps([ddl(dict(rows.dtypes)), buckets])
+            storage.write_note(self.spark, f"{self.folder}/_LAYOUT", layout)
+            self._write(rows, "snapshots", version)
             return
         self._write(rows, "changes", version)
-        if len(self._changes_between(self._newest("snapshots"), version)) >= self.compact_after:
-            self._write(self.read(), "snapshots", version)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of a version, by default the newest."""
+        base = self._newest("snapshots")
+        if len(self._sets_between(base, version)) >= self.compact_after:
+            folded = self.changes_since(base)
+            if folded.count() < _STALE_SHARE * self._snapshot(base).count():
+                self._write(folded, "folded", version)
+            else:
+                self._write(self.read(), "snapshots", version)
+
+    def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The rows as of a version, by default the newest.
+
+        Args:
+            among: Only the rows that match one of these, in the key columns that they have. The
+                first key must be one of them.
+        """
         base = self._newest("snapshots", version)
         if base is None:
             raise NotPublishedError(f"no complete version of {self.folder}")
-        snapshot = self.spark.read.schema(self._row_schema()).parquet(self._path("snapshots", base))
-        later = self._changes_between(base, version)
+        wanted = (lambda rows: rows) if among is None else self._matching(among)
+        snapshot = wanted(self._snapshot(base))
+        later = self._sets_between(base, version)
         if not later:
             return snapshot
-        newest = changes = self._read_changes(later)
-        if len(later) > 1:
-            newest = last_per_key(changes, self.keys, ["_version"])
+        changes = wanted(self._read_sets(later))
         untouched = snapshot.join(changes.select(self.keys), self.keys, "left_anti")
-        current = untouched.unionByName(_without_removed(newest).drop("_version"))
-        return current.select(snapshot.columns)
+        newest = _without_removed(self._last_of(changes, len(later)))
+        return untouched.unionByName(newest).select(snapshot.columns)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one upsert after the first wrote, with their `REMOVED` column."""
         if not self._is_complete("changes", version):
             raise NotPublishedError(f"no complete changes of version {version} in {self.folder}")
-        return self._read_changes([version]).drop("_version")
+        return self._read_sets([("changes", version)]).drop("_version")
+
+    def changes_since(self, version: int) -> DataFrame:
+        """Each key's last change after a version, which must not be the newest."""
+        sets = self._sets_between(version, None)
+        return self._last_of(self._read_sets(sets), len(sets))
+
+    def _matching(self, among: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        keys = [key for key in self.keys if key in among.columns]
+        firsts = [row[0] for row in among.select(keys[0]).distinct().take(_KEYS_IN_A_FILTER + 1)]
+        is_near = F.col(keys[0]).isin(firsts) if len(firsts) <= _KEYS_IN_A_FILTER else F.lit(True)
+        sought = among.select(keys).distinct()
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows.filter(is_near).join(sought, keys, "left_semi").select(rows.columns)
+
+        return wanted
+
+    def _last_of(self, changes: DataFrame, sets: int) -> DataFrame:
+        newest = last_per_key(changes, self.keys, ["_version"]) if sets > 1 else changes
+        return newest.drop("_version")
+
+    def _snapshot(self, version: int) -> DataFrame:
+        (schema, buckets), path = self._layout(), self._path("snapshots", version)
+        if buckets:
+            return read_bucketed(self.spark, path, schema, self.keys[0], buckets)
+        return self.spark.read.schema(schema).parquet(path)
 
-    def _read_changes(self, versions: list[int]) -> DataFrame:
-        return (
-            self.spark.read.schema(StructType([*self._row_schema()]).add(REMOVED, "boolean"))
-            .option("basePath", f"{self.folder}/changes")
-            .parquet(*(self._path("changes", version) for version in versions))
-        )
+    def _read_sets(self, sets: list[tuple[str, int]]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self._layout()[0]}, {REMOVED} boolean")
+        parts = (reader.parquet(self._path(*s)).withColumn("_version", F.lit(s[1])) for s in sets)
+        return reduce(DataFrame.union, parts)
 
-    def _row_schema(self) -> StructType:
-        if self._schema is None:
-            snapshot = self._path("snapshots", self._newest("snapshots"))
-            self._schema = self.spark.read.parquet(snapshot).schema
-        return self._schema
+    def _layout(self) -> tuple[str, int | None]:
+        """The schema and the number of buckets, as fixed by the first write."""
+        return json.loads(storage.read_note(self.spark, f"{self.folder}/_LAYOUT"))
 
     def _path(self, kind: str, version: int) -> str:
         return f"{self.folder}/{kind}/_version={version}"
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         """Write a version, in place of whatever an unfinished attempt at it left behind."""
-        storage.write_table(rows, self._path(kind, version))
-        log.info("committed %s", self._path(kind, version))
-        if kind == "snapshots":
-            self._schema = rows.schema
+        path, buckets = self._path(kind, version), self._layout()[1]
+        if buckets and kind == "snapshots":
+            write_bucketed(rows, path, self.keys[0], buckets)
+        else:
+            storage.write_table(rows, path)
+        log.info("committed %s", path)
 
     def _started(self, kind: str, up_to: int | None) -> list[int]:
         """The versions of one kind that have a folder, complete or not, newest first."""
@@ -130,9 +183,13 @@ class KeyedTable:
     def _newest(self, kind: str, up_to: int | None = None) -> int | None:
         return next((v for v in self._started(kind, up_to) if self._is_complete(kind, v)), None)
 
-    def _changes_between(self, base: int, up_to: int | None) -> list[int]:
-        started = self._started("changes", up_to)
-        return [v for v in started if v > base and self._is_complete("changes", v)]
+    def _sets_between(self, base: int, up_to: int | None) -> list[tuple[str, int]]:
+        """The fewest stored sets of changes that lead from one version to a later one."""
+        sets, folded = [], self._newest("folded", up_to)
+        if folded is not None and self._newest("snapshots", folded) == base:
+            sets, base = [("folded", folded)], folded
+        later = (version for version in self._started("changes", up_to) if version > base)
+        return sets + [("changes", v) for v in later if self._is_complete("changes", v)]
 
 
 def _without_removed(rows: DataFrame) -> DataFrame:

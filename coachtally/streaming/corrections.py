@@ -5,69 +5,21 @@ from pyspark.sql import functions as F
 
 from coachtally.functions.dates import month_of, within
 from coachtally.functions.meetings import areas_reached, attended
-from coachtally.maintenance.edits import EDIT_ORDER, as_unedited, superseding_edits
-from coachtally.sources.keyed_table import REMOVED, KeyedTable
+from coachtally.maintenance.ledger import LedgerTotals
 
-GROUP = ("coach_id", "month_start")
 
-
-class EditedTotals:
-    """The stored totals, and a ledger of what each meeting has added to them.
-
-    A batch takes back the ledger's entry for every meeting it changes and adds the new one, so
-    only those meetings and their groups are written. Batch n reads version n of both tables and
-    writes version n + 1. After a stop between the two writes, it simply completes the missing one.
-    """
+class EditedTotals(LedgerTotals):
+    """The attended meetings and their outcomes for each coach id and month."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.ledger = KeyedTable(spark, f"{folder}/ledger", ["id"])
-        self.totals = KeyedTable(spark, f"{folder}/table", GROUP)
-
-    def initialise(self, meetings: DataFrame) -> None:
-        """Store the starting ledger and totals, unless they are there."""
-        counted = _entries(as_unedited(meetings)).filter(F.col("entry").isNotNull())
-        nothing_replaced = F.lit(None).cast(counted.schema["entry"].dataType)
-        self.ledger.upsert(counted.withColumn("taken_back", nothing_replaced), version=0)
-        self.totals.upsert(_summed(_signed(self.ledger.read(0), "entry", 1)), version=0)
+        super().__init__(spark, folder, ("coach_id", "month_start"), _with_entry)
 
-    def apply(self, edits: DataFrame, batch_id: int) -> None:
-        """Apply one batch of edits. Batches are numbered from 0, without gaps."""
-        stored = self.ledger.read(batch_id).drop("taken_back")
-        newer = superseding_edits(_entries(edits), stored)
-        changes = newer.withColumn("taken_back", F.col("replaced.entry")).drop("replaced")
-        self.ledger.upsert(changes, batch_id + 1)
 
-        booked = self.ledger.changes(batch_id + 1)
-        moves = _signed(booked, "entry", 1).union(_signed(booked, "taken_back", -1))
-        touched = moves.select(*GROUP).distinct()
-        standing = self.totals.read(batch_id).join(touched, list(GROUP), "left_semi")
-        updated = _summed(moves.unionByName(standing))
-        self.totals.upsert(updated.withColumn(REMOVED, F.col("total_meetings") == 0), batch_id + 1)
-
-
-def _entries(edits: DataFrame) -> DataFrame:
-    """What each row adds to the totals as `entry`, which is null if it adds nothing."""
+def _with_entry(meetings: DataFrame) -> DataFrame:
     counts = attended() & within("date_time_c") & F.isnotnull("coach_met_with_c")
     entry = F.struct(
         F.col("coach_met_with_c").alias("coach_id"),
         month_of("date_time_c").alias("month_start"),
-        areas_reached().alias("outcomes"),
-    )
-    return edits.select(
-        "id", *EDIT_ORDER, F.when(counts & ~F.col("is_deleted"), entry).alias("entry")
-    )
-
-
-def _signed(ledger: DataFrame, entry: str, sign: int) -> DataFrame:
-    return ledger.filter(F.col(entry).isNotNull()).select(
-        *(f"{entry}.{column}" for column in GROUP),
-        F.lit(sign).alias("total_meetings"),
-        (F.col(f"{entry}.outcomes") * sign).alias("total_outcomes"),
-    )
-
-
-def _summed(amounts: DataFrame) -> DataFrame:
-    return amounts.groupBy(*GROUP).agg(
-        F.sum("total_meetings").alias("total_meetings"),
-        F.sum("total_outcomes").alias("total_outcomes"),
+        areas_reached().alias("total_outcomes"),
     )
+    return meetings.withColumn("entry", F.when(counts, entry))

@@ -1,15 +1,17 @@
 """Stored tables under edits that come late, twice and in any batches."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 from coachtally.maintenance.edits import MeetingStore, meeting_upsert
+from coachtally.maintenance.history import MeetingHistory
 from coachtally.maintenance.mission import REFRESH_INPUTS, incremental_mission_refresh
-from coachtally.maintenance.sql import EDITED_CUSTOMER_MISSION, EDITED_MEETINGS
+from coachtally.maintenance.sql import EDITED_CUSTOMER_MISSION, EDITED_MEETINGS, MEETING_VERSIONS
 from coachtally.sources.keyed_table import KeyedTable
 from coachtally.sources.tables import read_checked, read_table
-from tests.support import arrow_table, assert_matches_sql, edit, meeting, rows_of, run_sql
+from tests.support import arrow_table, assert_matches_sql, at, edit, meeting, rows_of, run_sql
 
 
 def edits_of(spark, *rows):
@@ -81,3 +83,43 @@ def test_a_moved_meeting_touches_both_customers_and_nobody_else(spark, make_sour
     stored = KeyedTable(spark, f"{tmp_path}/customer_mission", ["customer_id"])
     assert rows_of(stored.changes(1).select("customer_id")) == [(1,), (2,)]
     assert rows_of(stored.read().select("customer_id")) == [(2,), (3,)]
+
+
+def test_one_edit_reads_one_bucket_of_each_stored_table(spark, make_source, tmp_path):
+    both_sides = {"credit_outcome_c": True, "assets_outcome_c": True}
+    source = make_source(
+        coaches=[{"coach_id": "K0", "coach_name": "A"}],
+        customers=[{"id": number} for number in range(200)],
+        meetings=[meeting(number, customer_c=number) for number in range(200)],
+    )
+    incremental_mission_refresh(spark, source, tmp_path)
+    store = MeetingStore(spark, str(tmp_path / "store"))
+    store.initialise(read_table(spark, source, "meetings"))
+    bucket = spark.sql("SELECT pmod(hash(7L), 8)").first()[0]
+    others = [f for f in tmp_path.rglob("snapshots/*/part-*") if f"_{bucket:05}." not in f.name]
+    assert len(others) == 4 * 7
+    for file in [*others, Path(source, "meetings.parquet")]:
+        file.write_text("spoilt on purpose: reading this fails the test")
+
+    edits = edits_of(spark, edit(1, "2018-10-16", meeting(7, customer_c=7, **both_sides)))
+    store.merge(edits)
+    later = {name: f"{source}/{name}.parquet" for name in ("customers", "coaches")}
+    later |= {"meetings": edits.limit(0), "meeting_edits": edits}
+    assert rows_of(incremental_mission_refresh(spark, later, tmp_path)) == [(7, False, True)]
+
+    # A stop after the tallies were written, and before the flags were complete.
+    (tmp_path / "customer_mission" / "changes" / "_version=2" / "_SUCCESS").unlink()
+    assert rows_of(incremental_mission_refresh(spark, later, tmp_path)) == [(7, False, True)]
+
+
+def test_the_history_takes_late_and_repeated_edits(spark, awkward, tmp_path):
+    history, edits = MeetingHistory(spark, str(tmp_path)), read_table(
+        spark, awkward, "meeting_edits"
+    )
+    history.initialise(read_table(spark, awkward, "meetings"))
+    for batch in ("edit_id >= 300", "edit_id < 400"):
+        history.merge(edits.filter(batch))
+    assert_matches_sql(history.versions(), awkward, MEETING_VERSIONS)
+    assert_matches_sql(history.as_of(at("2100-01-01")), awkward, EDITED_MEETINGS)
+    earlier = history.as_of(at("2018-10-15"))
+    assert 0 < earlier.count() == earlier.select("id").distinct().count()

@@ -27,7 +27,15 @@ from coachtally.sources.publishing import (
 )
 from coachtally.sources.schemas import EXPORT_HEADERS
 from coachtally.sources.tables import read_checked, read_csv_table, read_table
-from tests.support import assert_same_table, at, csv_records, failing, plan_of, rows_of
+from tests.support import (
+    assert_same_table,
+    at,
+    csv_records,
+    failing,
+    plan_of,
+    rows_of,
+    session_settings,
+)
 
 CELL_TEXT = st.text(st.sampled_from("a é,\"\\\r\n\t#'\N{GRINNING FACE}"), max_size=6)
 
@@ -101,14 +109,17 @@ def test_a_missing_table_is_named(spark, tmp_path):
         read_table(spark, tmp_path, "goals")
 
 
-def test_a_failed_write_is_never_taken_for_published(spark, tmp_path):
-    path = str(tmp_path / "report")
-    publish(Output(spark.range(5)), path)
+def test_a_failed_write_publishes_nothing_and_leaves_the_earlier_report(spark, tmp_path):
+    path, doomed = str(tmp_path / "report"), Output(failing(spark.range(100)))
     with pytest.raises(Exception, match="planned failure"):
-        publish(Output(failing(spark.range(100))), path)
+        publish(doomed, path)
     assert not is_published(spark, path)
     with pytest.raises(NotPublishedError):
         read_published(spark, path)
+    publish(Output(spark.range(5)), path)
+    with pytest.raises(Exception, match="planned failure"):
+        publish(doomed, path)
+    assert_same_table(read_published(spark, path), spark.range(5))
 
 
 def test_a_bundle_never_mixes_two_runs(spark, tmp_path):
@@ -116,8 +127,18 @@ def test_a_bundle_never_mixes_two_runs(spark, tmp_path):
     publish_bundle(spark, {"a": Output(small), "b": Output(small)}, path)
     with pytest.raises(Exception, match="planned failure"):
         publish_bundle(spark, {"a": Output(large), "b": Output(failing(large))}, path)
-    with pytest.raises(NotPublishedError):
-        read_bundle(spark, path)
+    assert [table.count() for table in read_bundle(spark, path).values()] == [1, 1]
+
+
+def test_a_large_export_is_read_by_several_tasks(spark, tmp_path):
+    lines = (f'{number},"Lopel, ""Ana"""' for number in range(20_000))
+    (tmp_path / "touchpoints.csv").write_text(
+        "\n".join(["Participant Site Identifier,Name", *lines])
+    )
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        table = read_table(spark, tmp_path, "touchpoints")
+        assert table.inputFiles()[0].endswith(".csv") and table.rdd.getNumPartitions() >= 4
+        assert rows_of(table) == [(number, 'Lopel, "Ana"') for number in range(20_000)]
 
 
 def test_working_tables_go_to_the_checkpoint_folder(spark):
@@ -150,6 +171,18 @@ def test_keyed_table_versions_and_compaction(spark, tmp_path):
     assert rows_of(reopened.read(1)) == [(2, "b"), (3, "c")]
 
 
+def test_few_changes_neither_shuffle_nor_rewrite_a_bucketed_table(spark, tmp_path, no_broadcast):
+    table = KeyedTable(spark, str(tmp_path / "it's here"), ["id"], compact_after=2, bucketed=True)
+    table.upsert(spark.range(1_000).withColumn("value", F.lit("old")))
+    for row in [(1, "a", False), (2, None, True), (1, "b", False), (2_000, "c", False)]:
+        table.upsert(changes(spark, row))
+    assert len(list(tmp_path.glob("*/snapshots/_version=*"))) == 1
+    assert rows_of(table.read().filter("value != 'old' or id = 2")) == [(1, "b"), (2_000, "c")]
+    assert table.read().count() == 1_000 and table.read(2).count() == 999
+    assert plan_of(table.read()).count(") Exchange") == 1
+    assert not spark.catalog.listTables(pattern="coachtally_*")
+
+
 def test_keyed_table_keeps_its_last_version_when_a_batch_fails(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     with pytest.raises(NotPublishedError):
