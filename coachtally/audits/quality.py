@@ -42,14 +42,16 @@ def _failures(
     )
 
 
-def _check_meetings(tables: Tables) -> Findings:
-    meetings = tables["meetings"]
+def examine_meetings(
+    meetings: DataFrame, customers: DataFrame, coaches: DataFrame
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The meetings with what their rules need to know, and for each rule whether it is broken."""
     # Dangling ids are few. Found from the ids alone, they spare whole meetings the shuffle.
     named = meetings.select(F.col("customer_c").alias("id")).distinct()
-    dangling = named.join(tables["customers"], "id", "left_anti").select(
+    dangling = named.join(customers, "id", "left_anti").select(
         F.col("id").alias("customer_c"), F.lit(True).alias("dangles")
     )
-    roster = tables["coaches"].select(F.col("coach_id").alias("coach_met_with_c"), "coach_id")
+    roster = coaches.select(F.col("coach_id").alias("coach_met_with_c"), "coach_id")
     examined = meetings
     for lookup in (materialize(dangling, "dangling-customers"), roster):
         examined = lookup_join(examined, lookup, lookup.columns[0], "left", row_id="id")
@@ -59,7 +61,12 @@ def _check_meetings(tables: Tables) -> Findings:
         "undated_meeting": F.isnull("date_time_c"),
         "negative_count": any_of(F.col(AREA_COLUMNS[area]) < 0 for area in COUNTED_AREAS),
     }
-    return _failures(meetings, rules, examined)
+    return examined, rules
+
+
+def _check_meetings(tables: Tables) -> Findings:
+    examined, rules = examine_meetings(tables["meetings"], tables["customers"], tables["coaches"])
+    return _failures(tables["meetings"], rules, examined)
 
 
 def _check_customers(tables: Tables) -> Findings:

@@ -1,5 +1,6 @@
 """The audits in DuckDB SQL, for the default settings. The tests compare the two."""
 
+from coachtally.audits.wording import PULL_SENTENCES
 from coachtally.plans.sql import (
     COACH_SCORECARD,
     COUNTED_MEETINGS,
@@ -196,3 +197,27 @@ SELECT participant_id, credit_outcome_date,
        has_baseline AND nearest_pull_date IS NOT NULL AS supported
 FROM gaps GROUP BY participant_id, credit_outcome_date
 """
+
+FILTER_VALUES = f"""
+WITH rules(rule_name, texts) AS (VALUES
+    ('meeting_status', ['Attended']),
+    ('meeting_type', ['In-person', 'Phone Call', 'Taxes', 'Inquiry', 'Workshop', 'Light-touch']),
+    ('pull_code', ['thin', 'scored']), ('pull_sentence', {list(PULL_SENTENCES)})
+), counts AS (
+    SELECT rule_name, text_value, sum(n)::BIGINT AS row_count
+    FROM (SELECT rule_name, unnest(texts) AS text_value, 0 AS n FROM rules
+          UNION ALL SELECT 'meeting_status', status_c, 1 FROM meetings
+          UNION ALL SELECT 'meeting_type', type_c, 1 FROM meetings
+          UNION ALL SELECT 'pull_code', credit_history_status, 1 FROM touchpoints
+          UNION ALL SELECT 'pull_sentence', credit_history_status, 1 FROM touchpoints)
+    GROUP BY ALL
+)
+SELECT rule_name, text_value, row_count, list_contains(texts, text_value) IS TRUE AS is_expected,
+       CASE WHEN is_expected AND sum(row_count) OVER (PARTITION BY rule_name, is_expected) = 0
+            THEN 'nothing_matches'
+            WHEN row_count = 0 THEN 'absent'
+            WHEN NOT is_expected AND list_contains([replace(lower(t), ' ', '') FOR t IN texts],
+                                                   replace(lower(text_value), ' ', ''))
+            THEN 'near_miss' END AS warning
+FROM counts JOIN rules USING (rule_name)
+"""

@@ -5,10 +5,18 @@ to see those faults, so lines are matched against the format instead. The patter
 possessive, which keeps them linear on fields of any length.
 """
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+from coachtally.errors import SettingsError
+
+# Five digits that count days from 30 December 1899, as spreadsheets store dates.
+DAY_SERIAL = "serial"
+SPREADSHEET_DATES = ("M/d/yyyy", "M/d/yyyy H:mm", DAY_SERIAL)
+
 _LINE_END = r"\r?\n"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
@@ -27,15 +35,46 @@ def header_of(text: Column) -> Column:
     return F.regexp_replace(F.split(text, _LINE_END, 2)[0], _BYTE_ORDER_MARK, "")
 
 
-def quotes_closed(line: Column) -> Column:
-    """Whether every field that opens with a quote also ends with one."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+@dataclass(frozen=True)
+class Dialect:
+    """How the lines of delivered files are written.
+
+    Attributes:
+        separator: The one character between fields.
+        date_formats: Spark date patterns, or `DAY_SERIAL`, that are accepted besides
+            `yyyy-MM-dd HH:mm:ss`.
+    """
+
+    separator: str = ","
+    date_formats: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        if len(self.separator) != 1 or self.separator in '"\r\n':
+            raise SettingsError(f"{self.separator!r} cannot separate fields")
 
-def fields_of(line: Column) -> Column:
-    """The line's fields, with enclosing quotes removed and doubled quotes made single."""
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}|[\s\S]+),"))
-    return F.transform(raw, _unquote)
+    def quotes_closed(self, line: Column) -> Column:
+        """Whether every field that opens with a quote also ends with one."""
+        field, separator = self._patterns()
+        return line.rlike(rf"\A{field}(?:{separator}{field})*+\z")
+
+    def fields_of(self, line: Column) -> Column:
+        """The line's fields, with enclosing quotes removed and doubled quotes made single."""
+        field, separator = self._patterns()
+        ended = F.concat(line, F.lit(self.separator))
+        raw = F.regexp_extract_all(ended, F.lit(rf"\G({field}|[\s\S]+){separator}"))
+        return F.transform(raw, _unquote)
+
+    def parse(self, field: Column, data_type: str) -> Column:
+        """A field as the type; null if it is not written as one."""
+        if data_type == "timestamp_ntz":
+            others = (_parse_date(field, pattern) for pattern in self.date_formats)
+            return F.coalesce(parse_timestamp(field), *others)
+        parsers = {"bigint": parse_identifier, "double": parse_amount}
+        return parsers[data_type](field) if data_type in parsers else field
+
+    def _patterns(self) -> tuple[str, str]:
+        separator = re.escape(self.separator)
+        return rf'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^{separator}]*+)', separator
 
 
 def _unquote(field: Column) -> Column:
@@ -56,3 +95,14 @@ def parse_amount(field: Column) -> Column:
 def parse_timestamp(field: Column) -> Column:
     """A real `yyyy-MM-dd HH:mm:ss` as a zone-less timestamp; null for anything else."""
     return F.when(field.rlike(_TIMESTAMP), field.try_cast("timestamp_ntz"))
+
+
+def _parse_date(field: Column, pattern: str) -> Column:
+    if pattern == DAY_SERIAL:
+        days = F.when(field.rlike(r"\A[0-9]{5}\z"), field.try_cast("int"))
+        return F.date_add(F.lit("1899-12-30").cast("date"), days).cast("timestamp_ntz")
+    # Read as UTC, a wall-clock time cannot fall into a gap of the session's time zone.
+    instant = F.try_to_timestamp(F.concat(field, F.lit("|Z")), F.lit(f"{pattern}|X"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    moment = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.when(F.year(moment).between(1, 9999), moment)

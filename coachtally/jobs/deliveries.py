@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachtally.functions import csv_text
+from coachtally.functions.csv_text import Dialect
 from coachtally.functions.flags import any_present
 from coachtally.operators.columns import computed_once
 from coachtally.operators.joins import lookup_join
@@ -26,14 +27,8 @@ DELIVERY_INPUTS = {"export_files": ("file_id", "file_name", "csv_text")}
 # The lines of a larger file are dealt out to many tasks before they are parsed.
 LARGE_FILE_BYTES = 1 << 20
 
-_PARSERS = {
-    "bigint": csv_text.parse_identifier,
-    "double": csv_text.parse_amount,
-    "timestamp_ntz": csv_text.parse_timestamp,
-}
 
-
-def inspect_headers(files: DataFrame) -> DataFrame:
+def inspect_headers(files: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     """Add what each file's header says about it.
 
     `missing` and `repeated` list required names, `extra` lists other fields, and `positions`
@@ -41,7 +36,7 @@ def inspect_headers(files: DataFrame) -> DataFrame:
     """
     first_line = csv_text.header_of(F.col("csv_text"))
     no_fields = F.array().cast("array<string>")
-    parsed = F.when(first_line != "", csv_text.fields_of(first_line)).otherwise(no_fields)
+    parsed = F.when(first_line != "", dialect.fields_of(first_line)).otherwise(no_fields)
     header, required = F.col("header"), F.lit(list(REQUIRED_HEADERS))
 
     def is_repeated(name: Column) -> Column:
@@ -61,45 +56,45 @@ def inspect_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def refused_files(files: DataFrame) -> DataFrame:
+def refused_files(files: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     """The files whose header lacks or repeats a required name, with the reason."""
     reason = (
         F.when(F.size("header") == 0, "no_header")
         .when(F.size("missing") > 0, "missing_headers")
         .otherwise("repeated_headers")
     )
-    refused = inspect_headers(files).filter(~F.col("accepted"))
+    refused = inspect_headers(files, dialect).filter(~F.col("accepted"))
     return refused.select(*files.columns, reason.alias("reason"), "missing", "repeated")
 
 
-def parse_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def parse_lines(
+    files: DataFrame, dialect: Dialect = Dialect(), large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
     """The non-empty data lines of accepted files, typed, with a `reason` on the faulty ones."""
     is_large = F.octet_length("csv_text") > large_file_bytes
-    large, small = _data_lines(files.filter(is_large)), _data_lines(files.filter(~is_large))
+    large, small = (_data_lines(files.filter(size), dialect) for size in (is_large, ~is_large))
     lines = small.unionByName(large.repartition(shuffle_width(files), "file_id", "line_no"))
 
     def field(index: int) -> Column:
         return F.nullif(F.get("fields", F.col("positions")[index].cast("int") - 1), F.lit(""))
 
+    def value(name: str) -> Column:
+        return dialect.parse(F.col(f"{name}_text"), SCHEMAS["touchpoints"][name])
+
     typed = (
-        lines.withColumn("fields", computed_once(csv_text.fields_of(F.col("line"))))
+        lines.withColumn("fields", computed_once(dialect.fields_of(F.col("line"))))
         .withColumns({f"{name}_text": field(index) for index, name in enumerate(LOADED_COLUMNS)})
-        .withColumns({name: _typed(name, F.col(f"{name}_text")) for name in LOADED_COLUMNS})
+        .withColumns({name: value(name) for name in LOADED_COLUMNS})
     )
-    reason = F.when(~csv_text.quotes_closed(F.col("line")), "unclosed_quote")
+    reason = F.when(~dialect.quotes_closed(F.col("line")), "unclosed_quote")
     reason = reason.when(F.size("fields") != F.col("header_size"), "wrong_field_count")
     for name in LOADED_COLUMNS:
         reason = reason.when(F.isnull(name) & F.isnotnull(f"{name}_text"), f"invalid_{name}")
     return typed.select("file_id", "line_no", *LOADED_COLUMNS, "line", reason.alias("reason"))
 
 
-def _typed(name: str, text: Column) -> Column:
-    parse = _PARSERS.get(SCHEMAS["touchpoints"][name])
-    return parse(text) if parse else text
-
-
-def _data_lines(files: DataFrame) -> DataFrame:
-    accepted = inspect_headers(files).filter("accepted")
+def _data_lines(files: DataFrame, dialect: Dialect) -> DataFrame:
+    accepted = inspect_headers(files, dialect).filter("accepted")
     lines = accepted.withColumn("header_size", F.size("header")).select(
         "file_id",
         "positions",
@@ -132,20 +127,23 @@ def touchpoint_export_load(
     Lines without any value are skipped. A file that was delivered twice is loaded twice.
     """
     (files,) = read_checked(spark, source, DELIVERY_INPUTS).values()
+    return load_files(files, output_folder(spark, output))
+
+
+def load_files(files: DataFrame, folder: str, dialect: Dialect = Dialect()) -> DataFrame:
+    """Write the accepted lines and the two quarantines under a folder, and return those lines."""
     faulty = F.col("reason").isNotNull()
-    parsed = parse_lines(files).withColumn("line", F.when(faulty, F.col("line")))
+    parsed = parse_lines(files, dialect).withColumn("line", F.when(faulty, F.col("line")))
     parsed = materialize(parsed, "parsed-lines")
     tables = {
         "delivered_touchpoints": parsed.filter(~faulty & any_present(*LOADED_COLUMNS)).select(
             "file_id", "line_no", *LOADED_COLUMNS
         ),
         "quarantine/rejected_lines": parsed.filter(faulty).drop(*LOADED_COLUMNS),
-        "quarantine/refused_files": refused_files(files),
+        "quarantine/refused_files": refused_files(files, dialect),
     }
-    folder = output_folder(spark, output)
-    loaded, *_ = run_together(
-        spark, [partial(write_table, table, f"{folder}/{name}") for name, table in tables.items()]
-    )
+    writes = [partial(write_table, table, f"{folder}/{name}") for name, table in tables.items()]
+    loaded, *_ = run_together(files.sparkSession, writes)
     return loaded
 
 

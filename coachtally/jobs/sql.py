@@ -116,26 +116,39 @@ SELECT file_id, missing_headers, repeated_headers, extra_headers,
 FROM verdicts
 """
 
-DELIVERED_TOUCHPOINTS = (
-    _DELIVERED_LINES
-    + r""", bound AS (
+_ISO_TIME = r"""
+CASE WHEN strftime(try_strptime(v[4], '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') = v[4]
+     THEN try_strptime(v[4], '%Y-%m-%d %H:%M:%S') END
+"""
+
+_SPREADSHEET_TIME = rf"""
+CASE WHEN regexp_full_match(v[4], '\d{{5}}') THEN TIMESTAMP '1899-12-30' + to_days(v[4]::INT)
+     WHEN regexp_full_match(v[4], '\d\d?/\d\d?/\d{{4}}( \d\d?:\d\d)?')
+     THEN try_strptime(v[4], ['%m/%d/%Y', '%m/%d/%Y %H:%M']) ELSE {_ISO_TIME} END
+"""
+
+
+def _delivered_touchpoints(time: str) -> str:
+    return rf"""{_DELIVERED_LINES}, bound AS (
     SELECT file_id, line_no, [nullif(fields[place], '') FOR place IN positions] AS v
     FROM split JOIN verdicts USING (file_id)
     WHERE line_no > 1 AND missing_headers + repeated_headers = 0
       AND closed AND len(fields) = len(header)
 )
 SELECT file_id, line_no, try_cast(v[1] AS BIGINT) AS participant_site_identifier, v[2] AS name,
-       v[3] AS last_updated_by, try_strptime(v[4], '%Y-%m-%d %H:%M:%S') AS date_taken,
+       v[3] AS last_updated_by, {time} AS date_taken,
        try_cast(v[5] AS DOUBLE) AS monthly_net_wages,
        try_cast(v[6] AS DOUBLE) AS monthly_nonearned_income, v[7] AS credit_history_status
 FROM bound
 WHERE list_count(v) > 0
-  AND (v[1] IS NULL OR regexp_full_match(v[1], '\d{1,18}'))
-  AND (v[4] IS NULL OR strftime(date_taken, '%Y-%m-%d %H:%M:%S') = v[4] AND year(date_taken) > 0)
+  AND (v[1] IS NULL OR regexp_full_match(v[1], '\d{{1,18}}'))
+  AND (v[4] IS NULL OR year(date_taken) > 0)
   AND (v[5] IS NULL OR regexp_full_match(v[5], '-?\d+(\.\d+)?'))
   AND (v[6] IS NULL OR regexp_full_match(v[6], '-?\d+(\.\d+)?'))
 """
-)
+
+
+DELIVERED_TOUCHPOINTS = _delivered_touchpoints(_ISO_TIME)
 
 REPEATED_DELIVERIES = """
 SELECT file_id, file_name, delivered_at, first_value(file_id) OVER alike AS first_file_id,
@@ -144,3 +157,18 @@ FROM export_files WHERE csv_text <> ''
 WINDOW alike AS (PARTITION BY csv_text ORDER BY delivered_at, file_id)
 QUALIFY file_id <> first_file_id
 """
+
+PULLS_WITH_DELIVERIES = f"""
+SELECT participant_site_identifier AS participant_id, count(*) AS pulls,
+       count(file_id) AS delivered_pulls,
+       max(date_taken) FILTER (file_id IS NULL) AS last_pull_before,
+       max(date_taken) AS last_pull_ts,
+       {reports.days_from("last_pull_ts", "TIMESTAMP '2018-10-29'")} AS days_since_last_pull
+FROM (FROM touchpoints UNION ALL BY NAME
+      FROM ({_delivered_touchpoints(_SPREADSHEET_TIME)})
+      WHERE file_id NOT IN (SELECT file_id FROM ({REPEATED_DELIVERIES})))
+WHERE credit_history_status IN ('thin', 'scored') AND date_taken IS NOT NULL
+  AND last_updated_by IN (SELECT staff_name FROM coaches WHERE is_active)
+  AND participant_id IS NOT NULL
+GROUP BY participant_id
+"""

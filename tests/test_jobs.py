@@ -7,8 +7,9 @@ import pytest
 
 from coachtally import DEFAULT_SETTINGS, Settings
 from coachtally.audits.quality import source_quality_checks
+from coachtally.audits.wording import filter_value_audit
 from coachtally.errors import SchemaError
-from coachtally.jobs import archive, cycle, deliveries, exports, reports
+from coachtally.jobs import archive, cycle, deliveries, exports, refresh, reports
 from coachtally.jobs.headers import PULL_HEADERS
 from coachtally.jobs.sql import CYCLE_ROW_COUNTS, CYCLE_TABLES
 from coachtally.plans import pacing, service
@@ -21,6 +22,8 @@ from tests.support import (
     csv_records,
     file_stamps,
     rows_of,
+    session_settings,
+    with_ids_as_text,
 )
 
 EARLIER = Settings.on(date(2018, 10, 1))
@@ -116,21 +119,23 @@ def test_published_headers_and_bundle_tables(spark, awkward, tmp_path):
 
 
 def test_the_cycle_resumes_wherever_it_stopped(spark, awkward, tmp_path):
-    folder, published = tmp_path / "cycle_2018-10-15", 0
-    for more in (0, 1, 3, 4, 3):
+    folder, run_date = tmp_path / "cycle_2018-10-15", DEFAULT_SETTINGS.run_date
+    # The last stop falls between the two outcome tables, so neither is published.
+    for more, published in [(0, 0), (1, 1), (3, 4), (4, 8), (3, 10)]:
         standing = file_stamps(folder)
-        published += more
         assert cycle.report_cycle(spark, awkward, tmp_path, stop_after=more).count() == published
         assert standing.items() <= file_stamps(folder).items()
 
     # A crash in the middle of a write leaves data files without a marker.
     (folder / "meeting_master" / OUTPUT_MARKER).unlink()
     (folder / "meeting_master" / "part-99999.csv").write_text("customer_id,meet")
-    assert cycle.published_outputs(spark, str(folder)).count() == published - 1
+    assert len(cycle.output_paths(spark, str(folder), run_date)) == published - 1
 
     assert_matches_sql(cycle.report_cycle(spark, awkward, tmp_path), awkward, CYCLE_ROW_COUNTS)
+    paths = cycle.output_paths(spark, str(folder), run_date)
     for name, statement in CYCLE_TABLES.items():
-        assert_matches_sql(read_published(spark, f"{folder}/{name}"), awkward, statement)
+        assert_matches_sql(read_published(spark, paths[name]), awkward, statement)
+    assert len(read_bundle(spark, f"{folder}/outcome_standards_2018-10-15")) == 2
 
 
 def test_the_cycle_is_not_resumed_under_other_settings(spark, awkward, tmp_path):
@@ -146,6 +151,55 @@ def test_an_archive_rerun_without_rows_empties_only_its_own_date(spark, awkward,
     assert remaining == [(date(2018, 9, 17),), (date(2018, 10, 15),)]
 
 
+def test_the_archive_ignores_an_unfinished_date(spark, awkward, tmp_path):
+    complete = archive.credit_pull_archive(spark, awkward, tmp_path, run_dates=[EARLIER.run_date])
+    unfinished = tmp_path / "credit_pull_archive" / "run_date=2018-10-15"
+    unfinished.mkdir()
+    (unfinished / "part-0.parquet").write_text("cut off")
+    assert_same_table(archive.archived_participants(spark, str(unfinished.parent)), complete)
+
+
+def test_deliveries_with_spreadsheet_dates_reach_the_report_once(spark, make_source, tmp_path):
+    # The files are made up. The last three dates are not real.
+    dates = ["43376", "3/11/2018 2:30", "10/05/2018", "2/30/2018", "1/2/18", "1/2/2018 24:00"]
+    lines = [f"{number};Ana;Cole, Xan;{day};;;thin" for number, day in enumerate(dates)]
+    text = "\n".join([";".join(deliveries.REQUIRED_HEADERS), *lines])
+    sent = {"file_name": "x.csv", "delivered_at": at("2018-10-20"), "csv_text": text}
+    known = {"last_updated_by": "Cole, Xan", "credit_history_status": "scored"}
+    source = make_source(
+        export_files=[{"file_id": number, **sent} for number in (1, 2)],
+        coaches=[{"coach_id": "K0", "staff_name": "Cole, Xan", "is_active": True}],
+        touchpoints=[{"participant_site_identifier": 0, "date_taken": at("2018-01-01"), **known}],
+    )
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        for _ in range(2):
+            changed = refresh.delivered_pull_refresh(spark, source, tmp_path, separator=";")
+    assert rows_of(changed.drop("days_since_last_pull")) == [
+        (0, 2, 1, at("2018-01-01"), at("2018-10-03")),
+        (1, 1, 1, None, at("2018-03-11 02:30")),
+        (2, 1, 1, None, at("2018-10-05")),
+    ]
+    assert read_published(spark, f"{tmp_path}/credit_pulls_2018-10-29").count() == 4
+    for name, rows in {"skipped_files": 1, "rejected_lines": 3, "refused_files": 0}.items():
+        assert spark.read.parquet(f"{tmp_path}/quarantine/{name}").count() == rows
+
+
+def test_a_wording_that_matches_nothing_is_warned_of(spark, awkward, caplog):
+    reports.credit_pull_report(spark, awkward)
+    assert "--pull-statuses" not in caplog.text
+    reports.credit_pull_report(spark, awkward, settings=replace(EARLIER, pull_statuses=("new",)))
+    assert "--pull-statuses" in caplog.text
+    filter_value_audit(spark, awkward)
+    assert "rule pull_sentence" in caplog.text and "rule pull_code" not in caplog.text
+
+
+def test_quality_checks_take_text_ids(spark, awkward):
+    assert_same_table(
+        source_quality_checks(spark, with_ids_as_text(spark, awkward)),
+        source_quality_checks(spark, awkward),
+    )
+
+
 def test_every_coach_gets_one_roster_folder_and_old_ones_go(spark, sample, awkward, tmp_path):
     exports.baselined_rosters(spark, sample, tmp_path)
     rosters = exports.baselined_rosters(spark, awkward, tmp_path)

@@ -1,5 +1,6 @@
 """The streaming jobs with late rows, repeated deliveries, restarts and crashes."""
 
+import csv
 import os
 import uuid
 from datetime import date
@@ -9,14 +10,26 @@ import pyarrow.parquet as pq
 import pytest
 
 from coachtally import catalog
+from coachtally.errors import SchemaError
 from coachtally.plans import sql as plans_sql
 from coachtally.sources.keyed_table import KeyedTable
+from coachtally.sources.schemas import SCHEMAS
 from coachtally.sources.tables import read_table, read_tables
 from coachtally.streaming import flows, jobs
 from coachtally.streaming import sql as streaming_sql
 from coachtally.streaming.corrections import EditedTotals
+from coachtally.streaming.gate import meeting_quality_gate
 from coachtally.streaming.runtime import Destination, read_arrivals
-from tests.support import arrow_table, assert_matches_sql, at, edit, meeting, rows_of, run_sql
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    at,
+    edit,
+    meeting,
+    rows_of,
+    run_sql,
+    with_ids_as_text,
+)
 
 
 def deliver(landing: Path, table: str, *rows: dict) -> Path:
@@ -174,3 +187,34 @@ def test_a_flow_can_keep_running_with_its_state_on_disk(spark, tmp_path):
     stored = KeyedTable(spark, destination.table_path, ["customer_id"])
     assert rows_of(stored.read()) == [(1, 2, None, None, None)]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_stream_takes_text_ids(spark, awkward):
+    totals = jobs.stream_edited_totals(spark, with_ids_as_text(spark, awkward))
+    assert_matches_sql(totals, awkward, streaming_sql.EDITED_TOTALS)
+
+
+def test_the_gate_keeps_ids_as_text_and_resumes_after_a_crash(spark, tmp_path):
+    def send(name: str, *rows: dict, columns=tuple(SCHEMAS["meetings"])) -> None:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        with (tmp_path / name).open("w", newline="") as file:
+            writer = csv.DictWriter(file, columns)
+            writer.writeheader()
+            writer.writerows(rows)
+
+    (tmp_path / "customers.csv").write_text("id\n007\naB\n")
+    (tmp_path / "coaches.csv").write_text("coach_id\nK0\n")
+    send("short/1.csv", columns=list(SCHEMAS["meetings"])[:-1])
+    with pytest.raises(SchemaError, match="notes_c"):
+        meeting_quality_gate(spark, tmp_path, tmp_path / "out", landing=f"{tmp_path}/short")
+
+    send("meetings.csv/1.csv", meeting("01", customer_c="007", notes_c="two\nlines"))
+    meeting_quality_gate(spark, tmp_path, tmp_path / "out")
+    forget_last_commit(tmp_path / "out")
+    send("meetings.csv/2.csv", meeting("1", customer_c="7"), meeting("x", None, customer_c="ab"))
+    verdicts = meeting_quality_gate(spark, tmp_path, tmp_path / "out").drop("meeting_ts")
+    assert rows_of(verdicts) == [
+        ("01", "007", True, None),
+        ("1", "7", False, "unknown_customer"),
+        ("x", "ab", False, "unknown_customer+undated_meeting"),
+    ]
