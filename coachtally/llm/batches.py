@@ -33,7 +33,9 @@ def add_columns(
     """
     added = StructType.fromDDL(schema)
     kept = [
-        name for name in (table.columns if keep is None else keep) if name.lower() not in added.names
+        name for name in (
+            table.columns if keep is None else keep
+        ) if name.lower() not in added.names
     ]
     # Inside, columns go by position: mapInArrow cannot take names with dots.
     names = [f"c{position}" for position in range(len(kept) + len(added))]

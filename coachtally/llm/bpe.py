@@ -13,7 +13,7 @@ import base64
 import os
 import re
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,9 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 _WHITE_SPACE = r"[^\S\x1c-\x1f]"
 # The pattern's look-ahead overflows the regex engine's stack on very long runs of white space.
 _LONG_RUN = 1 << 16
-_LONG_SPACE = re.compile(rf"(?<!{_WHITE_SPACE})({_WHITE_SPACE}{{{_LONG_RUN},}})(?={_WHITE_SPACE}|\Z)")
+_LONG_SPACE = re.compile(
+    rf"(?<!{_WHITE_SPACE})({_WHITE_SPACE}{{{_LONG_RUN},}})(?={_WHITE_SPACE}|\Z)"
+)
 
 # A match holds characters of one kind, except that it may start with a space or an apostrophe,
 # and only white space looks ahead. So these changes of kind end a match in any context.
@@ -100,7 +102,7 @@ class Tokenizer:
             return self._merger().decode_bytes(ids)
         return self.decode(ids[: len(ids) // 2]) + self.decode(ids[len(ids) // 2 :])
 
-    def _tokens_over(self, text: str, ids) -> int:
+    def _tokens_over(self, text: str, ids: Iterator[int]) -> int:
         """How many of the ids it takes to cover the bytes of a text."""
         missing, count = len(text.encode()), 0
         while missing:
@@ -125,19 +127,27 @@ class Tokenizer:
 
 
 def _settled_until(text: str) -> int:
-    """The last firm cut of a text, or its start, sought in a window that doubles."""
-    width = _FIRST_WINDOW
-    while not (found := _LAST_FIRM_CUT.match(text[-width:].translate(_KINDS))) and width < len(text):
-        width *= 2
-    return max(0, len(text) - width) + found.end() if found else 0
+    """The last firm cut of a text, or its start."""
+    for width in _growing_windows(len(text)):
+        if found := _LAST_FIRM_CUT.match(text[len(text) - width :].translate(_KINDS)):
+            return len(text) - width + found.end()
+    return 0
 
 
 def _settled_from(text: str) -> int:
-    """The first firm cut of a text, or its end, sought in a window that doubles."""
+    """The first firm cut of a text, or its end."""
+    for width in _growing_windows(len(text)):
+        if found := _FIRM_CUT.search(text[:width].translate(_KINDS)):
+            return found.end()
+    return len(text)
+
+
+def _growing_windows(length: int) -> Iterator[int]:
     width = _FIRST_WINDOW
-    while not (found := _FIRM_CUT.search(text[:width].translate(_KINDS))) and width < len(text):
+    while width < length:
+        yield width
         width *= 2
-    return found.end() if found else len(text)
+    yield length
 
 
 def encode(

@@ -53,7 +53,9 @@ class ChatTemplate:
 
     def turn(self, role: Column, text: Column) -> Column:
         """One turn, from content that is already escaped."""
-        return F.concat(F.lit(self.role_open), role, F.lit(self.role_close), text, F.lit(self.turn_end))
+        return F.concat(
+            F.lit(self.role_open), role, F.lit(self.role_close), text, F.lit(self.turn_end)
+        )
 
     def parse(self, formatted: Column) -> Column:
         """The `(role, text)` turns of a rendered conversation; null if it breaks the grammar."""

@@ -110,7 +110,7 @@ def _descend(seeded: DataFrame, descent: Descent) -> DataFrame:
 
 
 def audited_recall(graph: DataFrame, descent: Descent, size: int) -> float:
-    """The mean share of its true links that a sampled node's list holds, of those it has room for."""
+    """The mean share of a sampled node's true links that its list holds, as far as they fit."""
     sample = (
         graph.select("node", "space", "vector", F.size(descent.links()).alias("found"))
         .orderBy(F.xxhash64(F.lit(descent.seed), "space", "vector"))
@@ -118,14 +118,17 @@ def audited_recall(graph: DataFrame, descent: Descent, size: int) -> float:
         .toArrow()
     )
     nodes, spaces = sample["node"].to_numpy(), sample["space"].to_numpy()
+    threshold = descent.threshold
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        probes = {s: unit_rows(matrix_of(sample["vector"].filter(spaces == s))) for s in set(spaces)}
+        probes = {
+            s: unit_rows(matrix_of(sample["vector"].filter(spaces == s))) for s in set(spaces)
+        }
         links = np.zeros(len(nodes), np.int64)
         for batch in sliced(batches, "vector", 1 << 17):
             for space in np.intersect1d(spaces, batch["space"]):
                 others = batch.filter(batch["space"].to_numpy() == space)
-                close = probes[space] @ unit_rows(matrix_of(others["vector"])).T >= descent.threshold
+                close = probes[space] @ unit_rows(matrix_of(others["vector"])).T >= threshold
                 close &= nodes[spaces == space, None] != others["node"].to_numpy()
                 links[spaces == space] += close.sum(axis=1)
         yield pa.record_batch({"probe": np.flatnonzero(links), "links": links[links > 0]})
@@ -136,7 +139,9 @@ def audited_recall(graph: DataFrame, descent: Descent, size: int) -> float:
     return sum(shares) / len(shares) if shares else 1.0
 
 
-def _node_summary(graph: DataFrame, nodes: DataFrame, descent: Descent, block_rows: int) -> DataFrame:
+def _node_summary(
+    graph: DataFrame, nodes: DataFrame, descent: Descent, block_rows: int
+) -> DataFrame:
     """`(content, check, n_links, component_id)` for each distinct vector."""
     ends = F.array_union(descent.links()["other"], "bridges")
     roots = connected_components(graph.select("node", F.explode(ends))).toDF("node", "root")
@@ -160,14 +165,16 @@ def _node_summary(graph: DataFrame, nodes: DataFrame, descent: Descent, block_ro
         .groupBy("node")
         .agg(F.sum("copies").alias("listed"))
     )
-    counted = _crowd_links(members.filter(F.col("crowd").isNotNull()), descent.threshold, block_rows)
+    counted = _crowd_links(
+        members.filter(F.col("crowd").isNotNull()), descent.threshold, block_rows
+    )
     n_links = F.col("copies") - 1 + F.coalesce("counted", "listed", F.lit(0))
     joined = members.join(listed, "node", "left").join(counted.hint("merge"), "node", "left")
     return joined.select("content", "check", n_links.alias("n_links"), "component_id")
 
 
 def _crowd_links(crowds: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """`(node, counted)`: the rows that each member of a crowd links with among the other members."""
+    """`(node, counted)`: each crowd member's links to the rows of the other members."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile", block_rows):

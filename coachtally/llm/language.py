@@ -82,7 +82,9 @@ def fit_languages(
     assured = labelled.withColumn(
         "turn", F.row_number().over(Window.partitionBy("label").orderBy(draw))
     ).filter(F.col("turn") <= _ASSURED_EXAMPLES)
-    rest = labelled.orderBy(draw).limit(max_examples).withColumn("turn", F.lit(_ASSURED_EXAMPLES + 1))
+    rest = labelled.orderBy(draw).limit(max_examples).withColumn(
+        "turn", F.lit(_ASSURED_EXAMPLES + 1)
+    )
     chosen = assured.union(rest).groupBy("doc_id", "label").agg(F.min("turn").alias("turn"))
     examples = labelled_texts(documents, chosen.orderBy("turn", *draw).limit(max_examples))
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coachtally.functions.flags import any_of
 from coachtally.llm.expressions import once, text_or_empty
 from coachtally.llm.licence_texts import RIGHTS_RESERVED, STANDARD_TEMPLATES
 from coachtally.operators.joins import lookup_join
@@ -66,7 +67,9 @@ def scan_licences(
     own = noticed.drop("notices").join(matches, "file", "left")
     own = materialize(own.withColumn("match", F.coalesce("match", unrecognised)), "own-licences")
 
-    inherited = lookup_join(own, _nearest_declarations(own), "directory", "left", row_id="file", sized_like=own)
+    inherited = lookup_join(
+        own, _nearest_declarations(own), "directory", "left", row_id="file", sized_like=own
+    )
     decided = F.coalesce("match", "declared")
     origin = (
         F.when(F.col("declares"), "licence file")
@@ -86,7 +89,7 @@ def scan_licences(
 
 def _notices(text: Column, is_licence_file: Column) -> Column:
     def has_cue(passage: Column) -> Column:
-        return once(F.lower(passage), lambda lower: F.exists(F.lit(list(CUES)), lambda cue: lower.contains(cue)))
+        return once(F.lower(passage), lambda lower: any_of(map(lower.contains, CUES)))
 
     blocks = F.filter(F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK_OR_LINE), 0), has_cue)
     whole = F.when(is_licence_file, F.array(text)).otherwise(F.array())
@@ -105,12 +108,18 @@ def _terms(text: Column) -> Column:
 
 
 def _template_vectors(files: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """An inverted index: each `term`, its `idf`, and its `postings` in the templates' unit vectors."""
+    """An inverted index of the templates' unit vectors: each `term` with `idf` and `postings`."""
     licences, texts = (F.lit(list(column)) for column in zip(*templates))
-    listed = files.sparkSession.range(0, 1, 1, 1).select(F.posexplode(texts).alias("template", "text"))
+    listed = files.sparkSession.range(0, 1, 1, 1).select(
+        F.posexplode(texts).alias("template", "text")
+    )
     counts = (
         listed.coalesce(1)
-        .select("template", licences[F.col("template")].alias("licence"), F.explode(_terms(F.col("text"))).alias("term"))
+        .select(
+            "template",
+            licences[F.col("template")].alias("licence"),
+            F.explode(_terms(F.col("text"))).alias("term"),
+        )
         .groupBy("template", "licence", "term")
         .count()
     )

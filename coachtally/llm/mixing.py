@@ -24,7 +24,9 @@ _COPIES = "decimal(21, 15)"
 _ROWS = "decimal(15, 0)"
 
 
-def source_targets(sizes: DataFrame, weights: Weights, share: float, max_epochs: float) -> DataFrame:
+def source_targets(
+    sizes: DataFrame, weights: Weights, share: float, max_epochs: float
+) -> DataFrame:
     """Add a `target` to rows `(source, source_size)`, one for each source.
 
     The sources share `share` times their total size by weight. A target stops at `max_epochs`

@@ -42,7 +42,9 @@ class Descent:
     seed: int = 0
 
     def empty_graph(self, nodes: DataFrame) -> DataFrame:
-        return nodes.withColumns({"neighbours": F.array().cast(_NEIGHBOURS), "bridges": F.array("node")})
+        return nodes.withColumns(
+            {"neighbours": F.array().cast(_NEIGHBOURS), "bridges": F.array("node")}
+        )
 
     def links(self) -> Column:
         """The entries of a node's list that reach the threshold."""
@@ -86,7 +88,9 @@ class Descent:
         pairs that an earlier pass has compared. Fresh links go first.
         """
         entries = graph.filter(~self.is_dense()).select("node", F.inline("neighbours"))
-        forward = entries.select(F.col("node").alias("group"), F.col("other").alias("node"), "fresh")
+        forward = entries.select(
+            F.col("node").alias("group"), F.col("other").alias("node"), "fresh"
+        )
         turn = Window.partitionBy("other").orderBy(F.desc("fresh"), F.desc("cosine"), "node")
         backward = (
             entries.withColumn("turn", F.row_number().over(turn))
@@ -112,7 +116,9 @@ class Descent:
     def _capacity(self, links: Column) -> Column:
         """The length of a list, doubled until the links no longer saturate it."""
         doublings = F.ceil(F.log2(F.floor(links / self.neighbours) + 1))
-        return F.least(self.neighbours * F.pow(2, doublings), F.lit(self.max_neighbours)).cast("int")
+        return F.least(
+            self.neighbours * F.pow(2, doublings), F.lit(self.max_neighbours)
+        ).cast("int")
 
     def _merged(self, graph: DataFrame, offers: DataFrame) -> DataFrame:
         """The graph with the best offers taken into the lists and marked as fresh."""
@@ -144,7 +150,9 @@ class Descent:
         return (
             graph.join(best, "node", "left")
             .withColumn("neighbours", F.sort_array(pooled, asc=False))
-            .withColumn("neighbours", F.slice("neighbours", 1, self._capacity(F.size(self.links()))))
+            .withColumn(
+                "neighbours", F.slice("neighbours", 1, self._capacity(F.size(self.links())))
+            )
             .withColumn("bridges", F.array_union("bridges", F.coalesce("new_bridges", F.array())))
             .select(graph.columns)
         )
@@ -165,7 +173,9 @@ class _LocalJoin:
     def in_groups(self, rows: DataFrame) -> DataFrame:
         """For groups that fit into the window, whose rows must all meet."""
         return rows.mapInArrow(
-            lambda batches: map(self._offers, whole_groups(batches, "group", _ROWS_AT_ONCE)), _OFFERS
+            lambda batches: map(
+                self._offers, whole_groups(batches, "group", _ROWS_AT_ONCE)
+            ), _OFFERS
         )
 
     def _offers(self, batch: pa.RecordBatch) -> pa.RecordBatch:

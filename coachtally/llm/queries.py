@@ -6,8 +6,9 @@ The results are digests and counts, small enough to keep beside a corpus and com
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachtally.llm import bpe, embedding_dedup, forest, language, mixing, repeats, simhash, toxicity
+from coachtally.llm import bpe, forest, language, mixing, repeats, simhash, toxicity
 from coachtally.llm.chat import ChatTemplate, masked_text
+from coachtally.llm.embedding_dedup import near_duplicate_vectors
 from coachtally.llm.expressions import word_count
 from coachtally.llm.neighbour_graph import Descent
 from coachtally.llm.training import is_held_out
@@ -81,7 +82,7 @@ def nearest_embeddings(spark: SparkSession, source: Source) -> DataFrame:
 def embedding_components(spark: SparkSession, source: Source) -> DataFrame:
     """Each embedding's near duplicates under its label, and whether it is the one to keep."""
     vectors = read_table(spark, source, "embeddings")
-    return embedding_dedup.near_duplicate_vectors(vectors, Descent(DUPLICATE_COSINE))
+    return near_duplicate_vectors(vectors, Descent(DUPLICATE_COSINE))
 
 
 def document_languages(spark: SparkSession, source: Source) -> DataFrame:

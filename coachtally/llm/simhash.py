@@ -86,7 +86,9 @@ def drop_near_duplicates(
         F.xxhash64(text_or_empty(text_column)).alias("text_hash"),
         F.struct(*map(quoted, documents.columns)).alias("row"),
     )
-    others = [F.col("row")[name].cast("string") for name in documents.columns if name != text_column]
+    others = [
+        F.col("row")[name].cast("string") for name in documents.columns if name != text_column
+    ]
     copy = F.row_number().over(Window.partitionBy("key", "text_hash").orderBy(*others))
     return (
         rows.join(leaders.select(F.struct("doc_id").alias("key")).hint("merge"), "key", "left_semi")

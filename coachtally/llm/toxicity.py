@@ -196,7 +196,8 @@ def _regress(design: pa.Table, ratios: np.ndarray, penalty: float) -> tuple[np.n
     values, momentum, spread = np.zeros((3, len(scales)))
     values[-1] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     for step in range(_STEPS if len(ratios) else 0):
-        errors = _sigmoid(_margins(text, column, words, (values * scales)[:-1]) + values[-1]) - labels
+        margins = _margins(text, column, words, (values * scales)[:-1]) + values[-1]
+        errors = _sigmoid(margins) - labels
         by_ngram = np.bincount(column, errors[text], len(ratios))
         gradient = scales * np.append(by_ngram, [errors @ _length_feature(words), errors.sum()])
         momentum += 0.1 * (gradient - momentum)

@@ -13,7 +13,9 @@ from coachtally.llm import bpe, queries
 from tests.llm.support import by_id, corpus, prose, stored
 
 TRICKY = st.lists(
-    st.sampled_from([*"'sltrev d1²\n\t.é語😀\x1c\x85\xa0́\U0001e5d0", "  ", "'ll", " the", "<|endoftext|>"])
+    st.sampled_from(
+        [*"'sltrev d1²\n\t.é語😀\x1c\x85\xa0́\U0001e5d0", "  ", "'ll", " the", "<|endoftext|>"]
+    )
 ).map("".join)
 
 
@@ -24,7 +26,9 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def in_one_piece(ranks):
-    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -77,4 +81,6 @@ def test_digests_of_the_sample(spark, sample, in_one_piece):
     for document in stored(sample, "documents"):
         ids = in_one_piece(document["text"])
         digests = (struct.pack(f"<{len(ids)}I", *ids), document["text"].encode())
-        assert found[document["doc_id"]][1:] == (len(ids), *(sha256(d).hexdigest() for d in digests))
+        assert found[document["doc_id"]][1:] == (
+            len(ids), *(sha256(d).hexdigest() for d in digests)
+        )

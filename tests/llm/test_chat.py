@@ -17,20 +17,27 @@ OTHER_TEMPLATE = ChatTemplate("<|begin|>", "<|start|>", "<|sep|>", "«end»")
 @pytest.mark.parametrize("template", [ChatTemplate(), OTHER_TEMPLATE])
 def test_hostile_content_round_trips(spark, template):
     pick = random.Random(0)
-    bits = [*vars(template).values(), *"&#;<[/>é😀\n", "&#91;", "&#60;", "&#38;", "INST]", "s>", "#38;"]
+    bits = [
+        *vars(template).values(), *"&#;<[/>é😀\n", "&#91;", "&#60;", "&#38;", "INST]", "s>", "#38;"
+    ]
 
     def hostile():
         return "".join(pick.choices(bits, k=pick.randint(0, 6)))
 
     talks = [
-        [(pick.choice(["user", "assistant", hostile()]), hostile()) for _ in range(pick.randint(1, 5))]
+        [
+            (pick.choice(["user", "assistant", hostile()]), hostile())
+            for _ in range(pick.randint(1, 5))
+        ]
         for _ in range(400)
     ]
     rows = [(i, j, *turn) for i, talk in enumerate(talks) for j, turn in enumerate(talk)]
     pick.shuffle(rows)
     formatted = format_conversations(spark.createDataFrame(rows, SCHEMA), template)
     text = F.col("formatted")
-    read = formatted.select("conv_id", template.parse(text), masked_text(text, F.col("loss_spans"), template), text)
+    read = formatted.select(
+        "conv_id", template.parse(text), masked_text(text, F.col("loss_spans"), template), text
+    )
     assert not runs_python(read)
     for number, turns, loss, rendered in read.collect():
         assert [tuple(turn) for turn in turns] == talks[number]
@@ -48,9 +55,13 @@ def test_only_what_conflicts_is_escaped(spark):
 
 
 def test_the_parser_refuses_what_breaks_the_grammar(spark):
-    broken = ["", "x<s>", "<s>[INST]a[/INST]b", "<s>[INST]a[/INST]b</s>c", "<s>[INST]a</s>b[/INST]", None]
+    broken = [
+        "", "x<s>", "<s>[INST]a[/INST]b", "<s>[INST]a[/INST]b</s>c", "<s>[INST]a</s>b[/INST]", None
+    ]
     table = spark.createDataFrame([(text,) for text in broken], "formatted string")
-    assert {row[0] for row in table.select(ChatTemplate().parse(F.col("formatted"))).collect()} == {None}
+    assert {
+        row[0] for row in table.select(ChatTemplate().parse(F.col("formatted"))).collect()
+    } == {None}
 
 
 def test_overlapping_control_strings_are_refused():
@@ -59,15 +70,25 @@ def test_overlapping_control_strings_are_refused():
 
 
 def test_digests_of_odd_and_endless_conversations(spark):
-    odd = [(None, "user", "last"), (1, "assistant", "é"), (1, "assistant", "é"), (0, None, None), (1, "assistant", "b")]
+    odd = [
+        (None, "user", "last"),
+        (1, "assistant", "é"),
+        (1, "assistant", "é"),
+        (0, None, None),
+        (1, "assistant", "b"),
+    ]
     endless = [(i, ("user", "assistant")[i % 2], f"turn {i}") for i in range(3_000)]
-    rows = [(None, *row) for row in odd] + [(2, *row) for row in endless] + [(3, 0, "assistant", "x" * 2_000_000)]
+    rows = [(None, *row) for row in odd] + [(2, *row) for row in endless] + [
+        (3, 0, "assistant", "x" * 2_000_000)
+    ]
     turns = spark.createDataFrame(rows, SCHEMA).withColumn("part", F.lit("mine"))
     formatted = format_conversations(turns)
     assert formatted.filter("conv_id = 2").count() == 3
     found = by_id(conversation_digests(formatted), "conv_id")
     expected = {
-        None: [("", ""), ("assistant", "b"), ("assistant", "é"), ("assistant", "é"), ("user", "last")],
+        None: [
+            ("", ""), ("assistant", "b"), ("assistant", "é"), ("assistant", "é"), ("user", "last")
+        ],
         2: [row[1:] for row in endless],
         3: [rows[-1][2:]],
     }

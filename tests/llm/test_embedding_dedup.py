@@ -33,7 +33,9 @@ def test_links_and_components_are_those_of_all_pairs(spark):
     labels[0] = 1 - labels[1]
     ids, first = random.permutation(len(matrix)).tolist(), matrix[2].tolist()
     unusable = [None, [], [0.0] * 24, [None, *first[1:]], [np.nan] * 24, [np.inf, *first[1:]]]
-    lonely = [(vector, 1) for vector in unusable * 2] + [(first, None), (first, None), (first[:5], 1)]
+    lonely = [(vector, 1) for vector in unusable * 2] + [
+        (first, None), (first, None), (first[:5], 1)
+    ]
     rows = [*zip(ids, matrix.tolist(), labels.tolist())]
     rows += [(-1 - i, *row) for i, row in enumerate(lonely)]
     table = spark.createDataFrame(rows, SCHEMA).withColumn("node", F.lit("mine"))

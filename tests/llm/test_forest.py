@@ -48,7 +48,9 @@ def test_recall_over_shards_with_uneven_lengths_and_a_third_of_copies(spark):
 
 def test_the_ascent_stops_early_where_neighbours_stand_out():
     random = np.random.default_rng(0)
-    matrix = np.repeat(random.normal(size=(500, 32)), 10, axis=0) + random.normal(0, 0.1, (5_000, 32))
+    matrix = np.repeat(random.normal(size=(500, 32)), 10, axis=0) + random.normal(
+        0, 0.1, (5_000, 32)
+    )
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     forest = Forest(matrix, trees=16, seed=0)
     few, more, everything = (set(next(forest.candidates(matrix[:1], n))) for n in (80, 900, 10**6))

@@ -27,7 +27,9 @@ def test_forward_backward_is_the_sum_over_all_labellings():
     marginals, moves = np.zeros((11, 3)), np.zeros((3, 3))
     for positions in np.split(np.arange(11), np.cumsum(lengths)[:-1]):
         paths = np.array(list(product(range(3), repeat=len(positions))), int)
-        odds = np.exp([emissions[positions, p].sum() + transitions[p[:-1], p[1:]].sum() for p in paths])
+        odds = np.exp(
+            [emissions[positions, p].sum() + transitions[p[:-1], p[1:]].sum() for p in paths]
+        )
         for path, chance in zip(paths, odds / odds.sum()):
             marginals[positions, path] += chance
             np.add.at(moves, (path[:-1], path[1:]), chance)
@@ -59,7 +61,9 @@ def test_code_switching_a_rare_language_and_odd_rows(spark):
 
     switched = f"{prose(-1, 30)} {other_prose(-2, 15)} {prose(-3, 30)}"
     late = f"{prose(-4, 5_000)} {other_prose(-5, 20_000)}"
-    documents = corpus(spark, [switched, late, None, "", "12 ... 😀"]).withColumn("score", F.lit("mine"))
+    documents = corpus(spark, [switched, late, None, "", "12 ... 😀"]).withColumn(
+        "score", F.lit("mine")
+    )
     found = by_id(identify_languages(documents, model))
     assert [span.lang for span in found[0].lang_spans] == ["one", "two", "one"]
     assert [span.first_word for span in found[0].lang_spans] == pytest.approx([0, 30, 45], abs=2)

@@ -25,7 +25,11 @@ def header(licence):
 
 def test_a_tree(spark):
     tree = {
-        "r/LICENSE": (f"MIT License\n\nCopyright Ann Example\n\n{textwrap.fill(terms_of('MIT'))}", "MIT", "r/LICENSE"),
+        "r/LICENSE": (
+            f"MIT License\n\nCopyright Ann Example\n\n{textwrap.fill(terms_of('MIT'))}",
+            "MIT",
+            "r/LICENSE",
+        ),
         "r/a/b/c/deep.py": ("x = 1", "MIT", "r/LICENSE"),
         "/r//empty.py": (None, "MIT", "r/LICENSE"),
         "r/license.py": ("def check_license(key): ...", "MIT", "r/LICENSE"),
@@ -34,7 +38,9 @@ def test_a_tree(spark):
         "r/vendored/z.c": ("Bring your driving licence.", "MIT", "r/LICENSE"),
         "r/own/LICENCE": ("Ask us first.", "NOASSERTION", "r/own/LICENCE"),
         "r/own/w.c": ("", "NOASSERTION", "r/own/LICENCE"),
-        "r/long.txt": (f"{prose(1, 60_000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "r/long.txt"),
+        "r/long.txt": (
+            f"{prose(1, 60_000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "r/long.txt"
+        ),
         "r/both": ("All rights reserved.\nReleased under the ISC licence, mostly", "ISC", "r/both"),
         "r/closed": ("Copyright Ann. All rights reserved.", RIGHTS_RESERVED, "r/closed"),
         "elsewhere/file": (prose(2, 30), None, None),
@@ -42,7 +48,9 @@ def test_a_tree(spark):
     }
     for licence in ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "LGPL-3.0", "MPL-2.0"):
         tree[f"r/{licence}.py"] = (header(licence), licence, f"r/{licence}.py")
-    result = scan_licences(spark.createDataFrame([(1, path, row[0]) for path, row in tree.items()], SCHEMA))
+    result = scan_licences(
+        spark.createDataFrame([(1, path, row[0]) for path, row in tree.items()], SCHEMA)
+    )
     assert not runs_python(result)
     found = by_id(result, "path")
     assert {path: (row.licence, row.declared_in) for path, row in found.items()} == {
@@ -62,7 +70,9 @@ def test_the_cosine_is_that_of_dense_vectors_also_for_repeated_rows(spark):
 
     def vector(text):
         users = {term: sum(term in terms(t) for _, t in templates) or 2 for term in terms(text)}
-        weights = {t: (1 + math.log(n)) * (1 + math.log(2 / users[t])) for t, n in terms(text).items()}
+        weights = {
+            t: (1 + math.log(n)) * (1 + math.log(2 / users[t])) for t, n in terms(text).items()
+        }
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     cosine = sum(w * vector(templates[0][1]).get(term, 0) for term, w in vector(notice).items())

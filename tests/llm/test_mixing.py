@@ -56,7 +56,9 @@ def test_plan_of_the_sample(spark, sample):
 
 
 def test_the_plan_follows_the_seed_and_not_the_partitioning(spark):
-    documents = spark.createDataFrame([(i, "ab"[i % 3 > 0], "w " * (i % 4)) for i in range(600)], SCHEMA)
+    documents = spark.createDataFrame(
+        [(i, "ab"[i % 3 > 0], "w " * (i % 4)) for i in range(600)], SCHEMA
+    )
 
     def copies(table, seed):
         return dict(plan_mix(table, (1,), 0.7, seed=seed).select("row.doc_id", "copies").collect())
@@ -69,7 +71,14 @@ def test_the_plan_follows_the_seed_and_not_the_partitioning(spark):
 
 
 def test_odd_rows_and_named_weights(spark):
-    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, None, "p q r s"), (2, None, None), (3, "b", "z z z z"), (4, "c", "")]
+    rows = [
+        (1, "a", "x y"),
+        (1, "a", "x y"),
+        (None, None, "p q r s"),
+        (2, None, None),
+        (3, "b", "z z z z"),
+        (4, "c", ""),
+    ]
     documents = spark.createDataFrame(rows, SCHEMA).withColumns(
         {name: F.lit(0) for name in ("size", "row", "copies", "key")}
     )

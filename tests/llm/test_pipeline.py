@@ -18,7 +18,9 @@ def test_every_stage_takes_effect(spark):
     passage = prose(-1, 70)
     texts = clean | {100 + i: f"{prose(100 + i, 60)} grumblewort grumblewort" for i in range(30)}
     texts |= {200: clean[0], 201: clean[60] + " more", 202: ""}
-    texts |= {300: f"{prose(300, 90)}<{passage}>", 301: f"({passage}){prose(301, 90)}", 302: passage}
+    texts |= {
+        300: f"{prose(300, 90)}<{passage}>", 301: f"({passage}){prose(301, 90)}", 302: passage
+    }
     rows = [(i, text, None, [None, "a", "b"][i % 3], None) for i, text in texts.items()]
     docs = spark.createDataFrame(rows, DOCUMENTS).withColumns({"score": F.lit(1), "kept": F.lit(2)})
     labels = spark.createDataFrame([(i, int(100 <= i < 200)) for i in texts], LABELS)
@@ -42,5 +44,8 @@ def test_every_stage_takes_effect(spark):
 
 
 def test_empty_corpus(spark):
-    source = {"documents": spark.createDataFrame([], DOCUMENTS), "labels": spark.createDataFrame([], LABELS)}
+    source = {
+        "documents": spark.createDataFrame([], DOCUMENTS),
+        "labels": spark.createDataFrame([], LABELS),
+    }
     assert corpus_pipeline.run(spark, source).count() == 0

@@ -43,7 +43,9 @@ def test_the_cover_has_every_difference():
 
 @settings(deadline=None, max_examples=150)
 @given(
-    st.lists(st.sampled_from([b"\0", b"\xff", b" ", b"ab" * 40, b"\0" * 70, b"abc" * 50]), max_size=25),
+    st.lists(
+        st.sampled_from([b"\0", b"\xff", b" ", b"ab" * 40, b"\0" * 70, b"abc" * 50]), max_size=25
+    ),
     st.sampled_from([2, 9, 63, 64, 65, 96, 127, 200]),
 )
 def test_buckets_form_the_suffix_array(pieces, depth):
@@ -75,13 +77,17 @@ def test_odd_texts(spark, window):
 
 def test_crowded_anchors_are_cut_again(spark):
     line, passage = prose(1, 12), prose(2, 45)
-    texts = [f"{prose(i, 40)} {line} {prose(-i, 9)} {passage} {prose(i + 999, 30)}" for i in range(3, 90)]
+    texts = [
+        f"{prose(i, 40)} {line} {prose(-i, 9)} {passage} {prose(i + 999, 30)}" for i in range(3, 90)
+    ]
     assert_as_counted(spark, [*texts, "ab" * 900, "ab" * 700], 200, max_anchor_bytes=1_000)
 
 
 def test_whole_characters_leave_valid_text(spark):
     shared = prose(1, 60)
-    cut = by_id(remove_repeats(corpus(spark, [f"1é{shared}語2", f"3ĩ{shared}誤4"]), whole_characters=True))
+    cut = by_id(
+        remove_repeats(corpus(spark, [f"1é{shared}語2", f"3ĩ{shared}誤4"]), whole_characters=True)
+    )
     assert [bytes(cut[i].kept).decode() for i in (0, 1)] == ["12", "34"]
 
 
@@ -92,9 +98,21 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
         {name: F.lit("mine") for name in ("id", "tag", "spans", "kept", "a.b")}
     )
     result = remove_repeats(documents)
-    assert result.columns == ["doc_id", "text", "id", "tag", "spans", "a.b", "removed_spans", "kept"]
-    assert Counter((row.doc_id, row.spans, bytes(row.kept).decode()) for row in result.collect()) == (
-        Counter([(None, "mine", one), (None, "mine", two), (7, "mine", ""), (7, "mine", ""), (7, "mine", "small")])
+    assert result.columns == [
+        "doc_id", "text", "id", "tag", "spans", "a.b", "removed_spans", "kept"
+    ]
+    assert Counter(
+        (row.doc_id, row.spans, bytes(row.kept).decode()) for row in result.collect()
+    ) == (
+        Counter(
+            [
+                (None, "mine", one),
+                (None, "mine", two),
+                (7, "mine", ""),
+                (7, "mine", ""),
+                (7, "mine", "small"),
+            ]
+        )
     )
 
 

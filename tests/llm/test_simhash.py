@@ -31,7 +31,16 @@ def close(prints, distance):
 
 @pytest.mark.parametrize(
     "text",
-    ["", " \t\n", "One", "a B\x0bc", "É \xa0 x\x1fy z w", "a b c d e", prose(1, 90_000), "x" * 600_000 + " y"],
+    [
+        "",
+        " \t\n",
+        "One",
+        "a B\x0bc",
+        "É \xa0 x\x1fy z w",
+        "a b c d e",
+        prose(1, 90_000),
+        "x" * 600_000 + " y",
+    ],
     ids=lambda text: repr(text[:12]),
 )
 def test_fingerprint(text):
@@ -45,7 +54,9 @@ def test_a_close_pair_shares_a_key_whose_chains_keep_their_budgets(differing, ke
     def viable(start):
         return all(len(differing & {*ring.chain(start, n)}) <= ring.budget(n) for n in range(1, 6))
 
-    assert any(differing.isdisjoint(bits) and viable(start) for start, bits in ring.keys(key_length))
+    assert any(
+        differing.isdisjoint(bits) and viable(start) for start, bits in ring.keys(key_length)
+    )
 
 
 def test_keys_grow_with_the_corpus():
@@ -77,7 +88,9 @@ def test_components_of_the_sample(spark, sample, no_broadcast):
 
 def test_odd_rows(spark):
     text, other = prose(1, 3_000), prose(2, 50)
-    rows = [(5, text), (5, text), (9, text + " end"), (3, None), (4, " "), (None, text), (None, other)]
+    rows = [
+        (5, text), (5, text), (9, text + " end"), (3, None), (4, " "), (None, text), (None, other)
+    ]
     documents = spark.createDataFrame(rows, "doc_id long, text string").withColumns(
         {name: F.lit(1) for name in ("fingerprint", "component_id", "row", "key")}
     )

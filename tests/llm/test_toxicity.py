@@ -16,10 +16,15 @@ LABELS = "doc_id long, toxic int"
 def test_held_out_accuracy_even_if_held_out_labels_are_reversed(spark, large_sample):
     labels = spark.read.parquet(f"{large_sample}/labels.parquet")
     reversed_labels = F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    source = {"documents": f"{large_sample}/documents.parquet", "labels": labels.withColumn("toxic", reversed_labels)}
+    source = {
+        "documents": f"{large_sample}/documents.parquet",
+        "labels": labels.withColumn("toxic", reversed_labels),
+    }
     found = by_id(queries.toxicity_scores(spark, source))
     assert all(row.held_out == (crc32(str(i).encode()) % 3 == 1) for i, row in found.items())
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in found.values())
+    assert all(
+        0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in found.values()
+    )
     held_out = [row for row in stored(large_sample, "labels") if found[row["doc_id"]].held_out]
     toxic = {row["doc_id"] for row in held_out if row["toxic"]}
     flagged = {row["doc_id"] for row in held_out if found[row["doc_id"]].predicted}
@@ -29,7 +34,9 @@ def test_held_out_accuracy_even_if_held_out_labels_are_reversed(spark, large_sam
 
 def test_odd_rows(spark):
     texts = [f"{prose(i, 20 + i)} {INSULT * (i % 5 == 0)}" for i in range(200)]
-    labels = [(i, int(i % 5 == 0)) for i in range(200)] + [(0, 0), (1, None), (None, 1), (200, 0), (999, 1)]
+    labels = [(i, int(i % 5 == 0)) for i in range(200)] + [
+        (0, 0), (1, None), (None, 1), (200, 0), (999, 1)
+    ]
     model = fit_toxicity(corpus(spark, [*texts, None]), spark.createDataFrame(labels, LABELS))
     long = prose(-1, 100_000)
     documents = corpus(spark, [None, "", long, f"{long} {INSULT}", INSULT, INSULT])
