@@ -4,11 +4,14 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the so
 result is stored as Parquet and read again, so a lost executor costs at most the stage under way.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachtally.llm import bpe, mixing, queries, repeats, simhash, toxicity
-from coachtally.sources.storage import materialize
+from coachtally.session import build_session
+from coachtally.sources.storage import materialize, write_table
 from coachtally.sources.tables import read_table
 
 
@@ -56,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where to store the token ids")
+    arguments = parser.parse_args()
+    write_table(run(build_session("corpus pipeline"), arguments.source), arguments.output)
