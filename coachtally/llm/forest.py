@@ -26,6 +26,7 @@ from coachtally.operators.skew import all_lanes, shuffle_width
 
 AUDITED_QUERIES = 48
 _VALUES_PER_SHARD = 1 << 22
+_SMALL_BLOCK = 1_024
 _FOUND = "query_id long, vec_id long, score double, audited_recall double"
 
 
@@ -37,7 +38,7 @@ def nearest_neighbours(
     trees: int = 128,
     target_recall: float = 0.96,
     shard_rows: int = 32_768,
-    block_queries: int = 1_024,
+    block_queries: int = 16_384,
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -56,7 +57,10 @@ def nearest_neighbours(
     queries, vectors = (_usable(side, id_column, vector_column) for side in (queries, vectors))
     rows, longest = vectors.agg(F.count("*"), F.max("length")).first()
     shards = max(1, ceil(rows / shard_rows), ceil(rows * (longest or 0) / _VALUES_PER_SHARD))
-    blocks = max(1, ceil(queries.count() / block_queries))
+    # Every block costs a copy of the shards, so blocks are made smaller only to fill idle tasks.
+    asked = queries.count()
+    to_fill_tasks = min(ceil(asked / _SMALL_BLOCK), shuffle_width(vectors) // shards)
+    blocks = max(1, ceil(asked / block_queries), to_fill_tasks)
 
     def in_cells(side: DataFrame, own: str, parts: int, visited: str, visits: int):
         return (

@@ -30,7 +30,8 @@ def source_targets(
     """Add a `target` to rows `(source, source_size)`, one for each source.
 
     The sources share `share` times their total size by weight. A target stops at `max_epochs`
-    times its source's size, and the excess is shared again until none is above.
+    times its source's size, and the excess is shared again until none is above. These rows are
+    ranked in one window, which suits up to millions of sources.
 
     Args:
         weights: By source, where a source not named weighs 0; or a list that is repeated over the
