@@ -29,6 +29,21 @@ _NAMES = {
 }
 _NOTICES = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
 
+# The headings by which the full texts of the long licences are known.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "MPL-1.1": "MOZILLA PUBLIC LICENSE Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-1.0": "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+}
+
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of "
     "{0} as published by the Free Software Foundation, either version {1} of the License, or (at "
@@ -92,6 +107,7 @@ RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 STANDARD_TEMPLATES: tuple[tuple[str, str], ...] = (
     *_TERMS.items(),
+    *_TITLES.items(),
     *((licence, f"SPDX-License-Identifier: {licence}") for licence in _NAMES),
     *(
         (licence, notice.format(name))

@@ -7,7 +7,7 @@ a licence file, found by joining each directory's ancestors to those directories
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coachtally.functions.flags import any_of
@@ -18,10 +18,13 @@ from coachtally.sources.storage import materialize
 
 UNRECOGNISED = "NOASSERTION"
 # A line or comment block is a notice if it holds one of these, in any case.
-CUES = ("licen", "copyright", "rights reserved", "released under", "permission", "redistribution")
+CUES = (
+    "licen", "copyright", "rights reserved", "released under", "permission", "redistribution", "cc0"
+)
 
 _LICENCE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][^.]*(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
 _COMMENT_BLOCK_OR_LINE = r"(?m)(?:^[ \t]*+(?:[#*;%]|//|/\*|--).*+\r?+\n?+)++|^.++"
+_BLANK_LINES = r"\n[ \t\r]*+\n"
 _TOKEN = r"\d++(?:\.\d++)?|\p{L}++"
 _NOTICE = ["file", "notice"]
 
@@ -34,9 +37,9 @@ def scan_licences(
     """For each row `(doc_id, path, text)`: `(doc_id, path, licence, cosine, origin, declared_in)`.
 
     Notices are sought in the whole text, since headers often follow a shebang or end a page, and
-    a licence file is also matched as a whole. The best match wins, the first identifier on a tie;
-    "all rights reserved" counts only where nothing is granted. A licence file that matches nothing
-    declares `NOASSERTION`, so that a licence from further up is not assumed below it.
+    a licence file is also matched by paragraph and as a whole. The best match wins, the first
+    identifier on a tie; "all rights reserved" counts only where nothing is granted. A licence file
+    that matches nothing declares `NOASSERTION`, so that no licence from further up is assumed.
 
     `origin` is "notice", "licence file", "inherited" or "none", and `declared_in` the path of the
     file that decided. A null text has no notice, and a null path inherits nothing. Every row comes
@@ -62,7 +65,7 @@ def scan_licences(
         _notices(F.col("text"), F.col("declares")).alias("notices"),
     )
     noticed = materialize(noticed, "notices")
-    matches = _best_matches(noticed, _template_vectors(files, templates), min_cosine)
+    matches = _best_matches(noticed, _template_vectors(files.sparkSession, templates), min_cosine)
     unrecognised = F.when(F.col("declares"), _match(F.lit(UNRECOGNISED), F.lit(0.0)))
     own = noticed.drop("notices").join(matches, "file", "left")
     own = materialize(own.withColumn("match", F.coalesce("match", unrecognised)), "own-licences")
@@ -92,7 +95,8 @@ def _notices(text: Column, is_licence_file: Column) -> Column:
         return once(F.lower(passage), lambda lower: any_of(map(lower.contains, CUES)))
 
     blocks = F.filter(F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK_OR_LINE), 0), has_cue)
-    whole = F.when(is_licence_file, F.array(text)).otherwise(F.array())
+    paragraphs = F.filter(F.split(text, _BLANK_LINES), has_cue)
+    whole = F.when(is_licence_file, F.array_prepend(paragraphs, text)).otherwise(F.array())
     return F.when(has_cue(text), F.array_union(whole, blocks)).otherwise(whole)
 
 
@@ -107,14 +111,13 @@ def _terms(text: Column) -> Column:
     return once(F.regexp_extract_all(spelled, F.lit(_TOKEN), 0), with_pairs)
 
 
-def _template_vectors(files: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """An inverted index of the templates' unit vectors: each `term` with `idf` and `postings`."""
     licences, texts = (F.lit(list(column)) for column in zip(*templates))
-    listed = files.sparkSession.range(0, 1, 1, 1).select(
-        F.posexplode(texts).alias("template", "text")
-    )
     counts = (
-        listed.coalesce(1)
+        spark.range(1)
+        .coalesce(1)
+        .select(F.posexplode(texts).alias("template", "text"))
         .select(
             "template",
             licences[F.col("template")].alias("licence"),

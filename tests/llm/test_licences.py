@@ -24,6 +24,7 @@ def header(licence):
 
 
 def test_a_tree(spark):
+    titled = f"GNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999\n\n{prose(3, 900)}"
     tree = {
         "r/LICENSE": (
             f"MIT License\n\nCopyright Ann Example\n\n{textwrap.fill(terms_of('MIT'))}",
@@ -34,6 +35,7 @@ def test_a_tree(spark):
         "/r//empty.py": (None, "MIT", "r/LICENSE"),
         "r/license.py": ("def check_license(key): ...", "MIT", "r/LICENSE"),
         "r/vendor/COPYING.txt": (terms_of("GPL-2.0"), "GPL-2.0", "r/vendor/COPYING.txt"),
+        "lib/COPYING": (titled, "LGPL-2.1", "lib/COPYING"),
         "r/vendor/x/y.c": ("", "GPL-2.0", "r/vendor/COPYING.txt"),
         "r/vendored/z.c": ("Bring your driving licence.", "MIT", "r/LICENSE"),
         "r/own/LICENCE": ("Ask us first.", "NOASSERTION", "r/own/LICENCE"),
