@@ -78,7 +78,7 @@ def fit_languages(
         runs_per_example: The most runs of 12 words that are drawn from all over each of them.
     """
     draw = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "label"]
-    labelled = documents.select("doc_id", F.col("lang").alias("label")).dropna()
+    labelled = documents.select("doc_id", F.col("lang").cast("string").alias("label")).dropna()
     assured = labelled.withColumn(
         "turn", F.row_number().over(Window.partitionBy("label").orderBy(draw))
     ).filter(F.col("turn") <= _ASSURED_EXAMPLES)

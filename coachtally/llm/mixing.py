@@ -87,7 +87,7 @@ def plan_mix(
     lane = F.shiftright(F.shiftright(draw, 31) * shuffle_width(documents), 32)
     rows = documents.select(
         F.struct(*map(quoted, documents.columns)).alias("row"),
-        F.struct(F.col(quoted(source_column)).alias("source")).alias("key"),
+        F.struct(F.col(quoted(source_column)).cast("string").alias("source")).alias("key"),
         F.zeroifnull(word_count("text") if size is None else size).alias("size"),
         draw.alias("draw"),
         lane.alias("lane"),
