@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from coachtally.operators.columns import quoted
-from coachtally.sources.storage import claim, qualified
+from coachtally.sources.storage import qualified, vacate
 
 
 def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
@@ -21,7 +21,7 @@ def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
     writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     with _catalogue_entry(spark) as name:
-        writer.saveAsTable(name, "parquet", "overwrite", path=qualified(spark, claim(spark, path)))
+        writer.saveAsTable(name, "parquet", path=qualified(spark, vacate(spark, path)))
 
 
 def read_bucketed(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> DataFrame:

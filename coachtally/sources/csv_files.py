@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from coachtally.operators.columns import quoted
 from coachtally.sources.schemas import ddl
-from coachtally.sources.storage import claim, materialize
+from coachtally.sources.storage import materialize, vacate
 
 # Spark's defaults trim spaces and escape quotes with a backslash. Spreadsheets expect neither.
 _DIALECT = {
@@ -45,8 +45,8 @@ def write_csv(
     times = [name for name, data_type in table.dtypes if data_type == "timestamp_ntz"]
     as_text = table.withColumns({name: F.col(quoted(name)).cast("string") for name in times})
     shown = as_text.toDF(*((headers or {}).get(name, name) for name in table.columns))
-    writer = shown.write.mode("overwrite").options(**_WRITING, partitionOverwriteMode="static")
-    writer.partitionBy(*partition_by).csv(claim(table.sparkSession, path))
+    writer = shown.write.options(**_WRITING)
+    writer.partitionBy(*partition_by).csv(vacate(table.sparkSession, path))
 
 
 def read_csv(

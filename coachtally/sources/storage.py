@@ -118,6 +118,17 @@ def claim(spark: SparkSession, path: str) -> str:
     return path
 
 
+def vacate(spark: SparkSession, path: str) -> str:
+    """`claim` a path and make room at it, without deleting anything.
+
+    What an earlier run left there is kept in the claim's hidden folder, from where it can be
+    restored, until the storage's retention rules take it.
+    """
+    if exists(spark, claim(spark, path)):
+        move(spark, path, f"{_beside(spark, path)}/{uuid.uuid4().hex[:12]}-replaced")
+    return path
+
+
 def _beside(spark: SparkSession, path: str) -> str:
     _, location = _locate(spark, path)
     return f"{location.getParent().toString()}/.coachtally/{location.getName()}"
@@ -129,24 +140,30 @@ def replace_when_written(
     """Write a folder beside a path, and put it in the path's place only once that has succeeded.
 
     `write` fills the folder it is given and returns the text of the `marker` file, without which
-    readers must not trust the path. A failed write leaves the earlier output as it was. A
-    replaced one is kept in the hidden folder of the claim, for the storage's retention rules.
+    readers must not trust the path. A failed write leaves the earlier output as it was.
     """
-    attempt = f"{_beside(spark, claim(spark, path))}/{uuid.uuid4().hex[:12]}"
-    note = write(f"{attempt}-new")
-    if exists(spark, path):
-        # Moving a folder is not atomic on an object store, so the marker goes first and comes last.
+    attempt = f"{_beside(spark, claim(spark, path))}/{uuid.uuid4().hex[:12]}-new"
+    note = write(attempt)
+    # Moving a folder is not atomic on an object store, so the marker goes first and comes last.
+    if exists(spark, f"{path}/{marker}"):
         write_note(spark, f"{path}/{marker}", "")
-        move(spark, path, f"{attempt}-replaced")
-    move(spark, f"{attempt}-new", path)
+    move(spark, attempt, vacate(spark, path))
     write_note(spark, f"{path}/{marker}", note)
 
 
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Store a table as Parquet, in place of an earlier run's, and return the stored copy."""
     spark = table.sparkSession
-    writer = table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.mode("overwrite").parquet(claim(spark, path))
+
+    def write(folder: str) -> str:
+        writer = table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder)
+        return ""
+
+    if exists(spark, claim(spark, path)):
+        replace_when_written(spark, path, "_SUCCESS", write)
+    else:
+        write(path)
     return spark.read.schema(table.schema).parquet(path)
 
 

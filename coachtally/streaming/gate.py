@@ -22,17 +22,18 @@ def meeting_quality_gate(
     landing: str | None = None,
     max_files_per_batch: int = 10_000,
 ) -> DataFrame:
-    """Check the meeting files that are new under `landing`; return every verdict so far.
+    """Check the CSV files that are new under `landing/meetings`; return every verdict so far.
 
     Sound meetings are appended to `meeting_gate/table`, and the others to
     `meeting_gate/quarantine/table` with the rules they break, each exactly once. By default the
     files arrive in the source's folder `meetings.csv`.
     """
     source = with_csv_format(spark, source, CsvFormat(text_ids=True))
-    landing = landing or getattr(source.get("meetings"), "path", None)
-    if landing is None:
+    folder = f"{landing}/meetings" if landing else getattr(source.get("meetings"), "path", None)
+    if folder is None:
         raise FileNotFoundError("no landing folder is given, and the source has no meetings.csv")
-    header = csv_header(spark, landing) or list(SCHEMAS["meetings"])
+    storage.make_folder(spark, folder)
+    header = csv_header(spark, folder) or list(SCHEMAS["meetings"])
     if missing := [name for name in SCHEMAS["meetings"] if name not in header]:
         raise SchemaError(f"meetings lacks required columns: {', '.join(missing)}")
     customers, coaches = read_checked(spark, source, GATE_INPUTS).values()
@@ -50,7 +51,7 @@ def meeting_quality_gate(
         sound.append_batch(judged.filter(failed == "").drop("failed_rules"), batch_id)
         quarantine.append_batch(judged.filter(failed != ""), batch_id)
 
-    arrivals = stream_csv_export(spark, landing, schema, max_files_per_batch)
+    arrivals = stream_csv_export(spark, folder, schema, max_files_per_batch)
     sound.for_each_batch(arrivals, check).awaitTermination()
 
     refused = quarantine.appended(

@@ -36,8 +36,8 @@ def replay(
         stored = read_checked(spark, source, required, check_types=True)
         for seed, (name, rows) in enumerate(stored.items()):
             lot = F.floor(F.rand(seed) * deliveries)
-            writer = rows.withColumn("delivery", lot).write.mode("overwrite")
-            writer.partitionBy("delivery").parquet(storage.claim(spark, f"{held}/{name}"))
+            writer = rows.withColumn("delivery", lot).write.partitionBy("delivery")
+            writer.parquet(storage.vacate(spark, f"{held}/{name}"))
         storage.write_note(spark, dealt, str(deliveries))
 
     for delivery in range(int(storage.read_note(spark, dealt))):

@@ -64,9 +64,9 @@ def test_both_systems_spellings_of_a_name_give_one_key(spark):
 def test_csv_fields(spark):
     long_text = 'x""' * 50_000
     lines = ['a,"b,c",,"say ""hi""", d ', ",", '""', f'"{long_text}"', 'a,"cut', '"a"b,c']
-    fields = applied(spark, lambda c: csv_text.fields_of(F.col(c)), lines, "string")
+    fields = applied(spark, lambda c: csv_text.Dialect().fields_of(F.col(c)), lines, "string")
     assert fields[:4] == [["a", "b,c", "", 'say "hi"', " d "], ["", ""], [""], ['x"' * 50_000]]
-    closed = applied(spark, lambda c: csv_text.quotes_closed(F.col(c)), lines, "string")
+    closed = applied(spark, lambda c: csv_text.Dialect().quotes_closed(F.col(c)), lines, "string")
     assert closed == [True, True, True, True, False, False]
 
 

@@ -196,7 +196,7 @@ def test_a_stream_takes_text_ids(spark, awkward):
 
 def test_the_gate_keeps_ids_as_text_and_resumes_after_a_crash(spark, tmp_path):
     def send(name: str, *rows: dict, columns=tuple(SCHEMAS["meetings"])) -> None:
-        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         with (tmp_path / name).open("w", newline="") as file:
             writer = csv.DictWriter(file, columns)
             writer.writeheader()
@@ -204,7 +204,7 @@ def test_the_gate_keeps_ids_as_text_and_resumes_after_a_crash(spark, tmp_path):
 
     (tmp_path / "customers.csv").write_text("id\n007\naB\n")
     (tmp_path / "coaches.csv").write_text("coach_id\nK0\n")
-    send("short/1.csv", columns=list(SCHEMAS["meetings"])[:-1])
+    send("short/meetings/1.csv", columns=list(SCHEMAS["meetings"])[:-1])
     with pytest.raises(SchemaError, match="notes_c"):
         meeting_quality_gate(spark, tmp_path, tmp_path / "out", landing=f"{tmp_path}/short")
 
