@@ -67,16 +67,17 @@ def with_previous(
         probe: A table with much the same keys and order that is cheaper to scan than `rows`.
     """
     cuts = _Cuts.through_hot_keys(rows if probe is None else probe, [key, *order])
+    rows = rows.filter(F.col(key).isNotNull())
+    if not cuts:
+        earlier_rows = _rows_before(Window.partitionBy(key).orderBy(*order))
+        return rows.withColumn(name, F.last(value, True).over(earlier_rows))
+
     # Both branches below read every column of this shuffle, which lets Spark run it only once.
-    ranged = (
-        rows.filter(F.col(key).isNotNull())
-        .select(
-            key,
-            F.zeroifnull(F.when(cuts.runs_through_key(), cuts.range_number())).alias("_range"),
-            F.struct(*map(quoted, rows.columns), value.alias("_value")).alias("_row"),
-        )
-        .repartition(key, "_range")
-    )
+    ranged = rows.select(
+        key,
+        F.zeroifnull(F.when(cuts.runs_through_key(), cuts.range_number())).alias("_range"),
+        F.struct(*map(quoted, rows.columns), value.alias("_value")).alias("_row"),
+    ).repartition(key, "_range")
     in_order, own = [F.col("_row")[column] for column in order], F.col("_row._value")
     ending = F.max_by("_row", F.when(own.isNotNull(), F.struct(*in_order)))["_value"]
     earlier_ranges = _rows_before(Window.partitionBy(key).orderBy("_range"))

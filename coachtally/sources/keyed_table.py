@@ -114,9 +114,8 @@ class KeyedTable:
         if not later:
             return snapshot
         changes = wanted(self._read_sets(later))
-        untouched = snapshot.join(changes.select(self.keys), self.keys, "left_anti")
         newest = _without_removed(self._last_of(changes, len(later)))
-        return untouched.unionByName(newest).select(snapshot.columns)
+        return self._untouched(snapshot, changes).unionByName(newest).select(snapshot.columns)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one upsert after the first wrote, with their `REMOVED` column."""
@@ -129,6 +128,17 @@ class KeyedTable:
         sets = self._sets_between(version, None)
         return self._last_of(self._read_sets(sets), len(sets))
 
+    def _untouched(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        changed, first = changes.select(self.keys), self.keys[0]
+        if len(self.keys) == 1 or not self.bucketed:
+            return snapshot.join(changed, self.keys, "left_anti")
+        # Buckets serve only joins on the first key, so that alone clears most rows.
+        firsts = changed.select(first).distinct()
+        doubtful = snapshot.join(firsts, first, "left_semi")
+        return snapshot.join(firsts, first, "left_anti").unionByName(
+            doubtful.join(changed, self.keys, "left_anti")
+        )
+
     def _matching(self, among: DataFrame) -> Callable[[DataFrame], DataFrame]:
         keys = [key for key in self.keys if key in among.columns]
         firsts = [row[0] for row in among.select(keys[0]).distinct().take(_KEYS_IN_A_FILTER + 1)]
