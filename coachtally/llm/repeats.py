@@ -7,7 +7,7 @@ a difference cover (see `suffix_sort`). Suffixes that tie with a neighbour there
 
 Three things keep the work even. A passage that is alone with its anchor has no partner and stays
 where it is. Identical passages are counted before the shuffle, and one stands for all. An anchor
-with more text than a task should sort is cut again by longer anchors, up to the whole window.
+with more text than one task's share is cut again by longer anchors, up to the whole window.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -58,6 +58,7 @@ def remove_repeats(
     """
     if not 2 <= min_bytes <= MAX_WINDOW:
         raise ValueError(f"min_bytes must be from 2 to {MAX_WINDOW}")
+    # A text is known by its id and a tag, which tells rows with a null or repeated id apart.
     others = [name for name in documents.columns if name != text_column]
     texts = documents.select(
         F.zeroifnull(F.col(quoted(id_column)).cast("bigint")).alias("id"),
@@ -131,13 +132,17 @@ def _repeated_spans(
         distinct.groupBy("anchor")
         .agg(_can_repeat().alias("can_repeat"), F.sum("length").alias("bytes"))
         .filter("can_repeat")
-        .select("anchor", (F.col("bytes") > max_anchor_bytes).alias("crowded")),
+        .select("anchor", "bytes"),
         "anchors",
-        crowded=F.count_if("crowded"),
+        total=F.zeroifnull(F.sum("bytes")),
+        largest=F.zeroifnull(F.max("bytes")),
     )
+    even_share = max(figures["total"] // shuffle_width(texts), _BLOCK_BYTES)
+    limit = min(even_share, max_anchor_bytes)
+    anchors = anchors.select("anchor", (F.col("bytes") > limit).alias("crowded"))
     to_sort = _with_bytes(lookup_join(distinct, anchors, "anchor", row_id="digest"), texts)
 
-    if figures["crowded"] and longer_anchors:
+    if figures["largest"] > limit and longer_anchors:
         to_sort = materialize(to_sort, "passage-bytes")
         crowded = to_sort.filter("crowded").select(*_PASSAGE_KEY, "text").toDF(*_TEXT_KEY, "text")
         tied = _tied_spans(to_sort.filter(~F.col("crowded")), window).union(
