@@ -68,11 +68,7 @@ def remove_repeats(
         F.struct(*map(quoted, others)).alias("others"),
     )
     anchor_sizes = sorted({-(-min_bytes // 6), min_bytes - min_bytes // 6, min_bytes})
-    spans = (
-        _repeated_spans(texts, min_bytes, anchor_sizes, max_anchor_bytes)
-        .groupBy(_TEXT_KEY)
-        .agg(_merged(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    )
+    spans = _repeated_spans(texts, min_bytes, anchor_sizes, max_anchor_bytes)
     data = F.col("text").cast("binary")
     removed = F.coalesce("spans", F.array())
     if whole_characters:
@@ -118,7 +114,7 @@ def cut_repeats(
 def _repeated_spans(
     texts: DataFrame, window: int, anchor_sizes: Sequence[int], max_anchor_bytes: int
 ) -> DataFrame:
-    """Spans `(id, tag, start, end)` that together cover the repeated windows; they may overlap."""
+    """`(id, tag, spans)`: the maximal runs of repeated windows in each text that has any."""
     anchor_bytes, *longer_anchors = anchor_sizes
     passages = _with_possible_partner(cut_passages(texts, window, anchor_bytes))
     place = ("id", "tag", "start", "length", "periodic")
@@ -145,8 +141,9 @@ def _repeated_spans(
     if figures["largest"] > limit and longer_anchors:
         to_sort = materialize(to_sort, "passage-bytes")
         crowded = to_sort.filter("crowded").select(*_PASSAGE_KEY, "text").toDF(*_TEXT_KEY, "text")
+        recut = _repeated_spans(crowded, window, longer_anchors, max_anchor_bytes)
         tied = _tied_spans(to_sort.filter(~F.col("crowded")), window).union(
-            _repeated_spans(crowded, window, longer_anchors, max_anchor_bytes)
+            recut.select(*_TEXT_KEY, F.inline("spans"))
         )
     else:
         tied = _tied_spans(to_sort, window)
@@ -155,10 +152,8 @@ def _repeated_spans(
     found = lookup_join(
         passages, tied.union(copied), _PASSAGE_KEY, spread_by=["id", "start"], sized_like=distinct
     )
-    start = F.col("start")
-    return found.select(
-        *_TEXT_KEY, (start + F.col("from")).alias("start"), (start + F.col("to")).alias("end")
-    )
+    span = _span(F.col("start") + F.col("from"), F.col("start") + F.col("to"))
+    return found.groupBy(_TEXT_KEY).agg(_merged(F.collect_set(span)).alias("spans"))
 
 
 def _can_repeat() -> Column:
