@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coachtally.llm.expressions import byte_range, once, valid_text
+from coachtally.operators.joins import lookup_join
+from coachtally.sources.storage import materialize
 
 AS_IS, CONTROL_STRINGS, AMPERSANDS = range(3)
 
@@ -99,21 +101,28 @@ def format_conversations(
 ) -> DataFrame:
     """Render `(conv_id, turn, role, text)` rows; other columns are ignored.
 
-    Returns `(conv_id, part, formatted, loss_spans, escaped_turns)`. The loss mask lists the texts
-    of `trained_role` as UTF-8 byte offsets `(start, end)` from 0. A conversation is cut into parts
-    of `turns_per_part` turn numbers, so that an endless one is never gathered in one task.
+    Returns `(conv_id, part, formatted, loss_spans, escaped_turns, is_whole)`. The loss mask lists
+    the texts of `trained_role` as UTF-8 byte offsets `(start, end)` from 0. A conversation is cut
+    into parts of `turns_per_part` turn numbers, so that an endless one is never gathered in one
+    task; `is_whole` says that it has no other part.
 
     A null role or text is empty. Rows go by turn, null last, then by role and text, and repeated
     rows are all kept. Rows without a turn form the null part; those without a conversation, the
     null conversation.
     """
+    part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    is_whole = (F.count("*") == 1).alias("is_whole")
+    parts = turns.select(F.struct("conv_id").alias("key"), part).distinct()
+    divided = parts.groupBy("key").agg(is_whole).filter(~F.col("is_whole"))
+    divided = materialize(divided, "divided-conversations")
+
     escaped = template.escaped_until_identical(F.col("role"), F.col("text"))
     rows = turns.select(
         "conv_id", "turn", valid_text("role").alias("role"), valid_text("text").alias("text")
     ).select(
         "conv_id",
         "turn",
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
+        part,
         (F.col("role") == trained_role).alias("trained"),
         F.inline(F.array(escaped)),
     )
@@ -128,7 +137,7 @@ def format_conversations(
     end = F.sum(F.octet_length(rendered)).over(so_far) + frame
     start = (F.col("end") - F.octet_length(text)).alias("start")
     piece = F.struct(start, "end", "trained", "level", rendered.alias("rendered"))
-    return (
+    formatted = (
         rows.withColumn("end", end)
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
@@ -141,8 +150,11 @@ def format_conversations(
                 lambda p: F.struct(p.start.alias("start"), p.end.alias("end")),
             ).alias("loss_spans"),
             F.size(F.filter("pieces", lambda p: p.level > AS_IS)).alias("escaped_turns"),
+            F.struct("conv_id").alias("key"),
         )
     )
+    marked = lookup_join(formatted, divided, "key", "left", row_id="part", probe=parts)
+    return marked.drop("key").fillna({"is_whole": True})
 
 
 def masked_text(formatted: Column, loss_spans: Column, template: ChatTemplate) -> Column:

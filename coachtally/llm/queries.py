@@ -3,7 +3,7 @@
 The results are digests and counts, small enough to keep beside a corpus and compare between runs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachtally.llm import bpe, forest, language, mixing, repeats, simhash, toxicity
@@ -111,28 +111,31 @@ def toxicity_scores(spark: SparkSession, source: Source) -> DataFrame:
 def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Counts and digests of the turns and the trained text, read back from formatted parts.
 
-    A digest is sequential, so this check, unlike the formatting, holds a conversation in one row.
+    Most conversations are one part and are digested where they lie. A digest is sequential, so the
+    parts of a divided one have to meet in one row; the formatting itself never does that.
     """
     read = parts.select(
         "conv_id",
         "part",
+        "is_whole",
         template.parse(F.col("formatted")).alias("turns"),
         masked_text(F.col("formatted"), F.col("loss_spans"), template).alias("loss"),
         F.length("formatted").alias("chars"),
     )
+
+    def digest(text: Column) -> Column:
+        is_whole = F.col("is_whole")
+        sent = F.when(is_whole, F.sha2(text, 256)).otherwise(text).alias("sent")
+        in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", sent)))
+        joined = F.concat_ws("", in_order.sent)
+        return F.when(is_whole, joined).otherwise(F.sha2(joined, 256))
+
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    piece = F.struct(F.isnull("part"), "part", F.concat_ws("", lines).alias("lines"), "loss")
-    whole = read.groupBy("conv_id").agg(
+    digests = read.groupBy("conv_id", "is_whole").agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(piece)).alias("pieces"),
+        digest(F.concat_ws("", lines)).alias("turns_sha256"),
         F.sum(F.length("loss")).alias("loss_chars"),
+        digest(F.col("loss")).alias("loss_sha256"),
         F.sum("chars").alias("formatted_chars"),
     )
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.concat_ws("", "pieces.lines"), 256).alias("turns_sha256"),
-        "loss_chars",
-        F.sha2(F.concat_ws("", "pieces.loss"), 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    return digests.drop("is_whole")
