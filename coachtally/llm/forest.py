@@ -112,25 +112,28 @@ class Forest:
     def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
         """For each query, the rows under the deepest level with `wanted` entries over all trees."""
         strings = self._hash(np.column_stack([unit_rows(queries), np.zeros(len(queries))]))
-        levels = self._longest_match(strings)
-        starts, ends = np.zeros((2, *strings.shape), np.int64)
-        rising = np.arange(len(queries))
+        starts = np.array([np.searchsorted(*pair) for pair in zip(self.strings, strings)])
+        ends, rising = starts.copy(), np.arange(len(queries))
         while len(rising):
-            starts[:, rising], ends[:, rising] = self._under(strings[:, rising], levels[rising])
+            levels = self._longest_match(strings[:, rising], starts[:, rising] - 1, ends[:, rising])
+            starts[:, rising], ends[:, rising] = self._under(strings[:, rising], levels)
             entries = (ends[:, rising] - starts[:, rising]).sum(axis=0)
-            rising = rising[(entries < wanted) & (levels[rising] > 0)]
-            levels[rising] -= 1
+            rising = rising[(entries < wanted) & (levels > 0)]
         tree_starts = np.arange(0, self.rows.size, self.rows.shape[1])
         for start, end in zip(starts.T, ends.T):
             yield sorted_distinct(self.rows.take(ranges(tree_starts + start, end - start)))
 
-    def _longest_match(self, strings: np.ndarray) -> np.ndarray:
-        """The longest prefix that each query shares with a row in any tree."""
-        closest = np.full(strings.shape[1], ~np.uint64(0))
-        for tree, sought in zip(self.strings, strings):
-            beside = tree.take(np.searchsorted(tree, sought) + [[-1], [0]], mode="clip")
-            closest = np.minimum(closest, (beside ^ sought).min(axis=0))
-        return np.array([HASH_BITS - difference.bit_length() for difference in closest.tolist()])
+    def _longest_match(self, strings: np.ndarray, *beside: np.ndarray) -> np.ndarray:
+        """The longest prefix that each query shares, in any tree, with a row just beside its range.
+
+        From an empty range this is the descent; later it is the next level that adds a row.
+        """
+        closest = np.full(strings.shape, ~np.uint64(0))
+        for places in beside:
+            inside = places.clip(0, self.rows.shape[1] - 1)
+            difference = np.take_along_axis(self.strings, inside, axis=1) ^ strings
+            np.minimum(closest, difference, out=closest, where=inside == places)
+        return np.array([HASH_BITS - bits.bit_length() for bits in closest.min(axis=0).tolist()])
 
     def _under(self, strings: np.ndarray, levels: np.ndarray) -> tuple[list, list]:
         """In each tree, the range of rows that share each query's prefix of the given length."""
@@ -155,9 +158,17 @@ def _search_shard(
     query_ids, queries = asking["id"].to_numpy(), matrix_of(asking["vector"])
     ids, matrix = _without_hopeless_copies(shard["id"].to_numpy(), matrix_of(shard["vector"]), k)
     forest, everything = Forest(matrix, trees, seed), np.arange(len(ids))
+    rough_rows = (matrix / np.abs(matrix).max()).astype(np.float32)
+    rough_queries = unit_rows(queries).astype(np.float32)
+    rough_error = (matrix.shape[1] + 2) ** 1.5 * np.finfo(np.float32).eps
+    places = k + np.count_nonzero(~run_starts(ids))
 
     def best(query: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows = rows[ids[rows] != query_ids[query]]
+        if len(rows) > places:
+            # Single precision rules out the rows that are behind by more than its error.
+            rough = rough_rows.take(rows, axis=0) @ rough_queries[query]
+            rows = rows[rough >= np.partition(rough, -places)[-places] - rough_error]
         return _top(ids[rows], np.einsum("ij,j->i", matrix[rows], queries[query]), k)
 
     def answers(chosen: np.ndarray, wanted: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -197,9 +208,6 @@ def _top(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.nd
     firsts = np.flatnonzero(run_starts(ids))
     if len(firsts) < len(ids):
         ids, scores = ids[firsts], np.maximum.reduceat(scores, firsts)
-    if len(ids) > k:
-        leading = scores >= np.partition(scores, -k)[-k]
-        ids, scores = ids[leading], scores[leading]
     order = np.argsort(-scores, kind="stable")[:k]
     return ids[order], scores[order]
 
