@@ -98,22 +98,9 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
         {name: F.lit("mine") for name in ("id", "tag", "spans", "kept", "a.b")}
     )
     result = remove_repeats(documents)
-    assert result.columns == [
-        "doc_id", "text", "id", "tag", "spans", "a.b", "removed_spans", "kept"
-    ]
-    assert Counter(
-        (row.doc_id, row.spans, bytes(row.kept).decode()) for row in result.collect()
-    ) == (
-        Counter(
-            [
-                (None, "mine", one),
-                (None, "mine", two),
-                (7, "mine", ""),
-                (7, "mine", ""),
-                (7, "mine", "small"),
-            ]
-        )
-    )
+    assert result.columns == [*documents.drop("kept").columns, "removed_spans", "kept"]
+    found = result.filter("spans = 'mine'").select("doc_id", F.col("kept").cast("string")).collect()
+    assert Counter(map(tuple, found)) == Counter([*rows[:2], (7, ""), (7, ""), rows[-1]])
 
 
 def test_empty_table(spark):
