@@ -10,6 +10,7 @@ Bridges keep a crowd connected even where its links no longer fit into the lists
 """
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -56,7 +57,8 @@ class Descent:
     def seeded(self, graph: DataFrame, tables: range) -> DataFrame:
         """Offer each node those that lie beside it when sorted by hash string, in each table.
 
-        The sort is by even ranges, so it cuts through a crowd with one hash string.
+        The sort is by even ranges, so it cuts through a crowd with one hash string. A node lies
+        in two windows of each table, so their one nearest row each is enough to fill its list.
         """
 
         def compute(vectors: pa.Array) -> list[pa.Array]:
@@ -77,7 +79,7 @@ class Descent:
             .select(*order, "vector", "floor", "fresh")
             .repartitionByRange(shuffle_width(graph), *order)
             .sortWithinPartitions(order)
-            .transform(_LocalJoin(self.threshold, self.neighbours, _WINDOW_ROWS).in_windows)
+            .transform(_LocalJoin(self.threshold, 1, _WINDOW_ROWS).in_windows)
         )
         return self._merged(graph, offers)
 
@@ -85,7 +87,7 @@ class Descent:
         """One pass: the nodes that list a pivot or are listed by it are compared with each other.
 
         As NN-descent does, a pass takes a bounded number of those that list a pivot, and skips
-        pairs that an earlier pass has compared. Fresh links go first.
+        pairs that an earlier pass has compared. Fresh entries go first.
         """
         entries = graph.filter(~self.is_dense()).select("node", F.inline("neighbours"))
         forward = entries.select(
@@ -116,9 +118,8 @@ class Descent:
     def _capacity(self, links: Column) -> Column:
         """The length of a list, doubled until the links no longer saturate it."""
         doublings = F.ceil(F.log2(F.floor(links / self.neighbours) + 1))
-        return F.least(
-            self.neighbours * F.pow(2, doublings), F.lit(self.max_neighbours)
-        ).cast("int")
+        doubled = self.neighbours * F.pow(2, doublings)
+        return F.least(doubled, F.lit(self.max_neighbours)).cast("int")
 
     def _merged(self, graph: DataFrame, offers: DataFrame) -> DataFrame:
         """The graph with the best offers taken into the lists and marked as fresh."""
@@ -160,10 +161,13 @@ class Descent:
 
 @dataclass(frozen=True)
 class _LocalJoin:
-    """Turns rows `(group, node, vector, floor, fresh)`, sorted by group, into offers."""
+    """Turns rows `(group, node, vector, floor, fresh)`, sorted by group, into offers.
+
+    Each row is offered its links, and its `nearest` rows among the `window` that it meets.
+    """
 
     threshold: float
-    neighbours: int
+    nearest: int
     window: int
 
     def in_windows(self, rows: DataFrame) -> DataFrame:
@@ -172,11 +176,8 @@ class _LocalJoin:
 
     def in_groups(self, rows: DataFrame) -> DataFrame:
         """For groups that fit into the window, whose rows must all meet."""
-        return rows.mapInArrow(
-            lambda batches: map(
-                self._offers, whole_groups(batches, "group", _ROWS_AT_ONCE)
-            ), _OFFERS
-        )
+        recut = partial(whole_groups, key="group", rows=_ROWS_AT_ONCE)
+        return rows.mapInArrow(lambda batches: map(self._offers, recut(batches)), _OFFERS)
 
     def _offers(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The offers from comparing each group's rows, in windows that overlap by half."""
@@ -215,7 +216,7 @@ class _LocalJoin:
         """Each row's links, and its nearest few above its floor, among pairs with a fresh row."""
         cosines = units @ units.T
         cosines[(nodes[:, None] == nodes) | ~(fresh[:, None] | fresh)] = _OPEN
-        nearest = np.sort(cosines, axis=1)[:, max(0, len(nodes) - self.neighbours), None]
+        nearest = np.sort(cosines, axis=1)[:, max(0, len(nodes) - self.nearest), None]
         wanted = (cosines >= nearest) & (cosines > floors[:, None]) | (cosines >= self.threshold)
         one, other = np.nonzero(wanted)
         # Unlike the matrix product, this rounds a pair's cosine the same wherever the pair meets.
