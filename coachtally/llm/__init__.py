@@ -4,8 +4,8 @@ Nothing else in the library depends on this package. Its task functions travel w
 executors need NumPy, PyArrow, xxhash and tiktoken, but no copy of the library.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import coachtally
+
+cloudpickle.register_pickle_by_value(coachtally)

@@ -60,13 +60,14 @@ class Descent:
         The sort is by even ranges, so it cuts through a crowd with one hash string. A node lies
         in two windows of each table, so their one nearest row each is enough to fill its list.
         """
+        seed = self.seed
 
         def compute(vectors: pa.Array) -> list[pa.Array]:
             strings, lengths = np.empty((len(vectors), len(tables)), np.uint64), lengths_of(vectors)
             for length in np.unique(lengths):
                 units = unit_rows(matrix_of(vectors.filter(lengths == length)))
                 strings[lengths == length] = np.transpose(
-                    [hash_strings(units, self.seed, table) for table in tables]
+                    [hash_strings(units, seed, table) for table in tables]
                 )
             flat = pa.array(strings.view(np.int64).ravel())
             return [list_array(np.full(len(vectors), len(tables)), flat)]
