@@ -158,12 +158,13 @@ def _log_count_ratios(
         return np.empty(0, np.int64), np.empty(0)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << HASH_BITS), np.int32)
-        for part in sliced(batches, "text", 1 << 18):
+        counts = np.zeros((2, 1 << HASH_BITS), np.min_scalar_type(max(clean_texts, toxic_texts)))
+        for part in sliced(batches, "text", 1 << 17):
             text, feature = _occurrences(Words.of(part["text"]), 1)
-            np.add.at(counts, (part["label"].to_numpy()[text], feature), np.int32(1))
+            np.add.at(counts, (part["label"].to_numpy()[text], feature), counts.dtype.type(1))
         seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch([seen, *counts[:, seen]], ["feature", "clean", "toxic"])
+        clean, toxic = counts[:, seen].astype(np.int32)
+        yield pa.record_batch({"feature": seen, "clean": clean, "toxic": toxic})
 
     def surprise(texts: Column, share: float) -> Column:
         return 2 * texts * F.zeroifnull(F.log(texts / ((toxic + clean) * share)))
