@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from coachtally.llm.arrays import run_bounds, run_starts
 from coachtally.llm.batches import sliced, whole_groups
+from coachtally.llm.expressions import uniform
 from coachtally.llm.neighbour_graph import Descent
 from coachtally.llm.tiles import in_tiles
 from coachtally.llm.vectors import has_direction, matrix_of, unit_rows
@@ -111,9 +112,11 @@ def _descend(seeded: DataFrame, descent: Descent) -> DataFrame:
 
 def audited_recall(graph: DataFrame, descent: Descent, size: int) -> float:
     """The mean share of a sampled node's true links that its list holds, as far as they fit."""
+    draw = uniform(descent.seed, "space", "vector")
     sample = (
-        graph.select("node", "space", "vector", F.size(descent.links()).alias("found"))
-        .orderBy(F.xxhash64(F.lit(descent.seed), "space", "vector"))
+        graph.filter(draw < 2 * size / max(graph.count(), 1))
+        .select("node", "space", "vector", F.size(descent.links()).alias("found"))
+        .orderBy(draw)
         .limit(size)
         .toArrow()
     )

@@ -25,6 +25,11 @@ def word_count(name: str) -> Column:
     return F.regexp_count(text_or_empty(name), F.lit(WORD)).cast("bigint")
 
 
+def uniform(seed: int, *columns: str) -> Column:
+    """A number from 0 up to 1 that looks random, but follows from the seed and the columns."""
+    return F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(10**12)) / 10**12
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with the value computed once per row.
 

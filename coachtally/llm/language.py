@@ -14,14 +14,14 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coachtally.llm.arrays import offsets_of, ranges, run_bounds, run_starts
 from coachtally.llm.batches import add_columns, list_array
 from coachtally.llm.crf import forward_backward
 from coachtally.llm.expressions import valid_text
-from coachtally.llm.training import labelled_texts
+from coachtally.llm.training import draw_examples
 from coachtally.llm.words import Words, ngrams
 
 UNDETERMINED = "und"
@@ -30,7 +30,7 @@ HASH_BITS = 17
 LONGEST_NGRAM, LONGEST_AFFIX = 3, 5
 LEXICON_WORDS = 300
 
-_ASSURED_EXAMPLES = 50
+_EXAMPLES_PER_LANGUAGE = 50
 _RUN_WORDS, _RUNS_PER_CHAIN, _CHAINS_PER_STEP = 12, 4, 32
 _EPOCHS, _MIN_STEPS, _LEARNING_RATE = 2, 150, 0.15
 # Bytes of text times languages that a task labels at once.
@@ -73,20 +73,12 @@ def fit_languages(
     """Fit on `documents(doc_id, text, lang)`. Rows without id, language or letters teach nothing.
 
     Args:
-        max_examples: The most documents to learn from, drawn by `seed`. The first 50 of each
-            language go first, so that rare ones are learned; the rest keep the corpus's shares.
+        max_examples: The most documents to learn from, drawn by `seed`. A rare language gets
+            about 50, so that it is learned; the others keep their shares of the corpus.
         runs_per_example: The most runs of 12 words that are drawn from all over each of them.
     """
-    draw = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "label"]
     labelled = documents.select("doc_id", F.col("lang").cast("string").alias("label")).dropna()
-    assured = labelled.withColumn(
-        "turn", F.row_number().over(Window.partitionBy("label").orderBy(draw))
-    ).filter(F.col("turn") <= _ASSURED_EXAMPLES)
-    rest = labelled.orderBy(draw).limit(max_examples).withColumn(
-        "turn", F.lit(_ASSURED_EXAMPLES + 1)
-    )
-    chosen = assured.union(rest).groupBy("doc_id", "label").agg(F.min("turn").alias("turn"))
-    examples = labelled_texts(documents, chosen.orderBy("turn", *draw).limit(max_examples))
+    examples = draw_examples(documents, labelled, max_examples, _EXAMPLES_PER_LANGUAGE, seed)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         runs = [_draw_runs(text, runs_per_example) for text in texts.to_pylist()]

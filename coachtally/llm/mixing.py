@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coachtally.llm.expressions import word_count
+from coachtally.llm.expressions import uniform, word_count
 from coachtally.operators.columns import quoted
 from coachtally.operators.skew import shuffle_width
 from coachtally.sources.storage import materialize
@@ -118,13 +118,12 @@ def _cell_starts(
     sizes = by_size.groupBy(F.col("key.source").alias("source")).agg(
         F.sum(F.col("size") * F.col("count")).alias("source_size")
     )
-    offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(10**12)) / 10**12
     sources = source_targets(sizes, weights, share, max_epochs).select(
         F.struct("source").alias("key"),
         "source_size",
         "target",
         F.zeroifnull(F.try_divide("target", "source_size")).cast(_COPIES).alias("expected"),
-        offset.cast(_COPIES).alias("offset"),
+        uniform(seed, "source").cast(_COPIES).alias("offset"),
     )
     # A source of n words has fewer than sqrt(2 n) + 1 different sizes.
     smaller = _sum_before(F.col("count"), Window.partitionBy("key").orderBy("size"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from coachtally.llm.arrays import offsets_of, owners, ranges
 from coachtally.llm.batches import add_columns, lengths_of, list_array, sliced
 from coachtally.llm.expressions import valid_text
-from coachtally.llm.training import labelled_texts
+from coachtally.llm.training import draw_examples
 from coachtally.llm.words import Words, ngrams
 from coachtally.sources.storage import materialize
 
@@ -60,8 +60,8 @@ def fit_toxicity(
     none, every text gets the smoothed share of toxic examples, which is 0.5 without any.
 
     Args:
-        max_examples: The most documents to learn from, half from each class, drawn by `seed`.
-            Their whole texts are used and stay on the executors.
+        max_examples: The most documents to learn from, drawn by `seed` in favour of the rarer
+            class. Their whole texts are used and stay on the executors.
         max_features: How many n-grams go on to the regression: those with the clearest ratios.
             Together the two bounds limit what the fitting process holds.
         penalty: The L1 penalty, against the log loss summed over the examples.
@@ -69,12 +69,8 @@ def fit_toxicity(
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
     known = marked.filter(F.col("label").isin(0, 1)).join(documents, "doc_id", "left_semi")
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-    draw = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
-    clean, toxic = (
-        known.filter(F.col("label") == label).orderBy(draw).limit(max_examples // 2)
-        for label in (0, 1)
-    )
-    examples = materialize(labelled_texts(documents, clean.union(toxic)), "toxicity-examples")
+    examples = draw_examples(documents, known, max_examples, max_examples // 2, seed)
+    examples = materialize(examples, "toxicity-examples")
     sizes = dict(examples.groupBy("label").count().collect())
     features, ratios = _log_count_ratios(examples, sizes.get(0, 0), sizes.get(1, 0), max_features)
 

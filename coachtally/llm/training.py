@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coachtally.llm.expressions import valid_text
+from coachtally.llm.expressions import uniform, valid_text
+from coachtally.operators.joins import lookup_join
+from coachtally.sources.storage import materialize_with
 
 
 def is_held_out(id_column: str = "doc_id") -> Column:
@@ -11,12 +13,27 @@ def is_held_out(id_column: str = "doc_id") -> Column:
     return (F.crc32(F.col(id_column).cast("string")) % 3).eqNullSafe(1)
 
 
-def labelled_texts(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """`(doc_id, label, text)` for the `chosen` rows `(doc_id, label)`, one row for each.
+def draw_examples(
+    documents: DataFrame, labelled: DataFrame, size: int, per_label: int, seed: int
+) -> DataFrame:
+    """`(doc_id, label, text)` for a repeatable sample of at most `size` rows `(doc_id, label)`.
 
-    `chosen` must end in a limit: it is broadcast, so that the corpus is not shuffled. Of several
-    texts under one id the greatest is taken.
+    Labels keep their shares, except that a rare one is drawn as if it were due `per_label` rows.
+    Of several texts under one id the greatest is taken. The drawn ids are broadcast, which `size`
+    makes safe, so the corpus is not shuffled.
     """
+    counts, figures = materialize_with(
+        labelled.groupBy("label").count(), "label-counts", rows=F.sum("count")
+    )
+    rate = F.greatest(F.lit(size / (figures["rows"] or 1)), per_label / F.col("count"))
+    priority = uniform(seed, "doc_id") / rate
+    chosen = (
+        lookup_join(labelled, counts, "label", row_id="doc_id", probe=counts, probe_rows="count")
+        # Without the filter, every task would send `size` rows to the one that applies the limit.
+        .filter(priority < 1)
+        .orderBy(priority, "doc_id", "label")
+        .limit(size)
+    )
     texts = documents.select("doc_id", valid_text("text").alias("text"))
     joined = texts.join(F.broadcast(chosen), "doc_id")
     return joined.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
