@@ -64,8 +64,8 @@ def lookup_join(
     if not hot:
         return facts.join(lookup, keys, how)
 
-    lanes = shuffle_width(facts)
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    lanes, fields = shuffle_width(facts), facts.schema.toNullable()
+    key_hash = F.xxhash64(*(F.col(key).try_cast(fields[key].dataType) for key in keys))
     is_hot = key_hash.isin(hot)
     own_lane = lane_of(lanes, row_id, spread_by)
     dealt = facts.withColumn("_lane", F.when(is_hot, own_lane).otherwise(0))

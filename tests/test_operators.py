@@ -195,3 +195,9 @@ def test_very_long_texts_are_compared_whole(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "key int, text string")
     pairs = similarity.near_candidates(table, table).filter("left_key < right_key")
     assert rows_of(pairs) == [(0, 1), (0, 2), (4, 5)]
+
+
+def test_a_hot_struct_key_may_be_nullable_on_one_side_only(spark, no_broadcast):
+    facts = spark.range(5_000).select("id", F.struct(F.lit(1).alias("part")).alias("key"))
+    lookup = spark.createDataFrame([((1,), "found")], "key struct<part: int>, value string")
+    assert joins.lookup_join(facts, lookup, "key", row_id="id").count() == 5_000
