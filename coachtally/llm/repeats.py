@@ -62,7 +62,7 @@ def remove_repeats(
     others = [name for name in documents.columns if name != text_column]
     texts = documents.select(
         F.zeroifnull(F.col(quoted(id_column)).cast("bigint")).alias("id"),
-        F.hash(text_or_empty(text_column)).cast("bigint").alias("tag"),
+        F.xxhash64(text_or_empty(text_column)).alias("tag"),
         text_or_empty(text_column).alias("text"),
         F.col(quoted(text_column)).isNotNull().alias("has_text"),
         F.struct(*map(quoted, others)).alias("others"),

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from coachtally.llm import queries
-from coachtally.llm.repeats import remove_repeats
+from coachtally.llm.repeats import cut_repeats, remove_repeats
 from coachtally.llm.suffix_sort import COVER, PERIOD, sorted_buckets
 from tests.llm.support import by_id, corpus, prose, stored
 
@@ -114,3 +114,12 @@ def test_digests_of_the_sample(spark, sample):
         size = len(document["text"].encode())
         expected = (size, size - len(kept), len(spans), sha256(kept).hexdigest())
         assert found[document["doc_id"]][1:] == expected
+
+
+def test_texts_without_id_are_told_apart_though_a_short_hash_collides(spark):
+    texts = spark.range(300_000).select(F.md5(F.col("id").cast("string")).alias("text"))
+    alike = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts"))
+    copied, lone = alike.filter(F.size("texts") == 2).first().texts
+    rows = [(None, copied), (1, copied), (None, lone)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert cut_repeats(documents, 20).collect() == [(None, lone)]
