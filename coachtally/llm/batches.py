@@ -32,11 +32,8 @@ def add_columns(
             through Python, so naming them saves moving texts that nobody reads.
     """
     added = StructType.fromDDL(schema)
-    kept = [
-        name for name in (
-            table.columns if keep is None else keep
-        ) if name.lower() not in added.names
-    ]
+    wanted = table.columns if keep is None else keep
+    kept = [name for name in wanted if name.lower() not in added.names]
     # Inside, columns go by position: mapInArrow cannot take names with dots.
     names = [f"c{position}" for position in range(len(kept) + len(added))]
     inputs = table.select(*map(quoted, kept), value).toDF(*names[: len(kept) + 1])
