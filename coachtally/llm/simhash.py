@@ -2,11 +2,12 @@
 
 import re
 from collections.abc import Iterator
+from functools import partial
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -16,7 +17,8 @@ from coachtally.llm.pigeonring import BITS, Ring, spanning_links
 from coachtally.operators.columns import quoted
 from coachtally.operators.graphs import connected_components
 from coachtally.operators.joins import lookup_join
-from coachtally.sources.storage import materialize
+from coachtally.operators.ordering import first_per_key
+from coachtally.sources.storage import materialize, materialize_with
 
 HASH_SEED = 42
 _BYTES_AT_ONCE = 1 << 18
@@ -74,28 +76,33 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each of the `near_duplicate_groups`, unchanged.
 
-    Of rows equal in id and text one stays. Different texts under one id stay or go together:
-    they stay if any of them leads a group. A null id counts as one such id.
+    Exactly one row of each group stays. A null id comes after all others, and rows that share an id
+    go by a hash of their text and then by their other columns, so reruns agree. The texts are
+    shuffled only if the list of those to drop is too large to broadcast.
     """
+    doc_id, text = F.col(quoted(id_column)), text_or_empty(text_column)
+    key = F.struct(doc_id.isNull().alias("last"), doc_id.alias("id"), F.xxhash64(text).alias("tag"))
     groups = near_duplicate_groups(
-        documents, shingle_words, max_distance, id_column=id_column, text_column=text_column
+        documents.select(key.alias("doc_id"), text.alias("text")), shingle_words, max_distance
     )
-    leaders = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    rows = documents.select(
-        F.struct(F.col(quoted(id_column)).alias("doc_id")).alias("key"),
-        F.xxhash64(text_or_empty(text_column)).alias("text_hash"),
-        F.struct(*map(quoted, documents.columns)).alias("row"),
-    )
-    others = [
-        F.col("row")[name].cast("string") for name in documents.columns if name != text_column
-    ]
-    copy = F.row_number().over(Window.partitionBy("key", "text_hash").orderBy(*others))
-    return (
-        rows.join(leaders.select(F.struct("doc_id").alias("key")).hint("merge"), "key", "left_semi")
-        .withColumn("copy", copy)
-        .filter(F.col("copy") == 1)
-        .select("row.*")
+    leads = F.bool_or(F.col("doc_id") == F.col("component_id"))
+    surplus, figures = materialize_with(
+        groups.groupBy(F.col("doc_id").alias("key"))
+        .agg(F.count("*").alias("copies"), leads.alias("leads"))
+        .filter(~F.col("leads") | (F.col("copies") > 1)),
+        "near-duplicates",
+        repeated_leaders=F.count_if("leads"),
     )
+    rows = documents.select(key, F.struct(*map(quoted, documents.columns))).toDF("key", "row")
+    join = partial(lookup_join, rows, on="key", probe=surplus, probe_rows="copies")
+    kept = join(surplus, how="left_anti")
+    if figures["repeated_leaders"]:
+        others = [name for name in documents.columns if name != text_column]
+        order = [F.col("row")[name].cast("string") for name in others]
+        order.append(F.col("row")[text_column].isNull())
+        repeated = join(surplus.filter("leads"), how="left_semi")
+        kept = kept.union(first_per_key(repeated, ["key"], order))
+    return kept.select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

@@ -14,6 +14,7 @@ from coachtally.llm import queries
 from coachtally.llm.pigeonring import Ring, spanning_links
 from coachtally.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from tests.llm.support import by_id, corpus, prose, smallest_reachable, stored
+from tests.support import plan_of
 
 
 def plain_fingerprint(text):
@@ -99,9 +100,24 @@ def test_odd_rows(spark):
     assert sorted(groups, key=str) == sorted(expected, key=str)
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    survivors = [(3, None), (5, text), (None, text), (None, other)]
+    survivors = [(3, None), (5, text), (None, other)]
     assert sorted((row[:2] for row in kept.collect()), key=str) == sorted(survivors, key=str)
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_one_document_of_each_group_stays_under_a_hot_id(spark, no_broadcast, shared_id):
+    text, copied, lone = prose(1, 3_000), prose(2, 30), prose(3, 30)
+    texts = [text, text + " end", text + " ", lone, *[copied] * 3_000]
+    rows = [(shared_id, value, number) for number, value in enumerate(texts, 1_000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, number int")
+    kept = sorted(row.number for row in drop_near_duplicates(documents).collect())
+    assert kept[0] < 1_003 and kept[1:] == [1_003, 1_004]
+
+
+def test_texts_are_not_shuffled_to_drop_a_few(spark, sample):
+    kept = drop_near_duplicates(spark.read.parquet(f"{sample}/documents.parquet"))
+    assert "hashpartitioning" not in plan_of(kept)
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(corpus(spark, [])).count() == 0
