@@ -2,8 +2,9 @@
 
 Passes of `neighbour_graph` run until one finds no new link. Recall is then audited against brute
 force on a sample, and if it falls short, the graph is seeded anew and the descent goes on.
-Lists are bounded, so a component with a dense node has all its links counted exactly, in tiles
-that return counts and never pairs. Exact copies are one node from the start.
+Lists are bounded, so a component with a dense node is completed by the exact search of `crowds`,
+and has all its links counted in tiles that return counts and never pairs. Exact copies are one
+node from the start.
 
 Every pass is written to the shared checkpoint folder.
 """
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from coachtally.llm.arrays import run_bounds, run_starts
 from coachtally.llm.batches import sliced, whole_groups
+from coachtally.llm.crowds import close_crowds
 from coachtally.llm.expressions import uniform
 from coachtally.llm.neighbour_graph import Descent
 from coachtally.llm.tiles import in_tiles
@@ -81,13 +83,16 @@ def near_duplicate_vectors(
     for seeding in range(max_seedings):
         tables = range(seeding * _TABLES_PER_SEEDING, (seeding + 1) * _TABLES_PER_SEEDING)
         graph = _descend(descent.seeded(graph, tables), descent)
-        recall = audited_recall(graph, descent, audited_nodes)
+        members = _components(graph, nodes, descent, block_rows)
+        # Crowds are exact and no link leaves them, so they would only hide misses elsewhere.
+        uncrowded = graph.join(members.filter(F.col("crowd").isNull()), "node", "left_semi")
+        recall = audited_recall(materialize(uncrowded, "audited-graph"), descent, audited_nodes)
         if recall >= target_recall:
             break
     else:
         log.warning("audited recall is %.3f, below the target of %.3f", recall, target_recall)
 
-    summary = materialize(_node_summary(graph, nodes, descent, block_rows), "vector-summary")
+    summary = materialize(_node_summary(graph, members, descent, block_rows), "vector-summary")
     keys = ["content", "check"]
     joined = lookup_join(rows.select("vec_id", *keys), summary, keys, "left", row_id="vec_id")
     component = F.coalesce("component_id", "vec_id")
@@ -142,10 +147,8 @@ def audited_recall(graph: DataFrame, descent: Descent, size: int) -> float:
     return sum(shares) / len(shares) if shares else 1.0
 
 
-def _node_summary(
-    graph: DataFrame, nodes: DataFrame, descent: Descent, block_rows: int
-) -> DataFrame:
-    """`(content, check, n_links, component_id)` for each distinct vector."""
+def _components(graph: DataFrame, nodes: DataFrame, descent: Descent, block_rows: int) -> DataFrame:
+    """The nodes with their `root` and `component_id`, and the size of their `crowd` if in one."""
     ends = F.array_union(descent.links()["other"], "bridges")
     roots = connected_components(graph.select("node", F.explode(ends))).toDF("node", "root")
     members = materialize(
@@ -154,17 +157,23 @@ def _node_summary(
         .withColumn("root", F.coalesce("root", "node")),
         "vector-components",
     )
+    members = close_crowds(members, descent.threshold, block_rows)
     components = members.groupBy("root").agg(
         F.min("first_id").alias("component_id"),
         F.when(F.bool_or("dense"), F.count("*")).alias("crowd"),
     )
-    members = lookup_join(members, components, "root", row_id="node", sized_like=members)
+    return lookup_join(members, components, "root", row_id="node", sized_like=members)
+
 
+def _node_summary(
+    graph: DataFrame, members: DataFrame, descent: Descent, block_rows: int
+) -> DataFrame:
+    """`(content, check, n_links, component_id)` for each distinct vector."""
     # Outside crowds every node has fewer links than a list holds, so no key of this join is hot.
     listed = (
         graph.filter(~descent.is_dense())
         .select("node", F.explode(descent.links()["other"]).alias("other"))
-        .join(nodes.select(F.col("node").alias("other"), "copies"), "other")
+        .join(members.select(F.col("node").alias("other"), "copies"), "other")
         .groupBy("node")
         .agg(F.sum("copies").alias("listed"))
     )

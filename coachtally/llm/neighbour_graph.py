@@ -90,7 +90,7 @@ class Descent:
         As NN-descent does, a pass takes a bounded number of those that list a pivot, and skips
         pairs that an earlier pass has compared. Fresh entries go first.
         """
-        entries = graph.filter(~self.is_dense()).select("node", F.inline("neighbours"))
+        entries = graph.select("node", F.inline("neighbours"))
         forward = entries.select(
             F.col("node").alias("group"), F.col("other").alias("node"), "fresh"
         )

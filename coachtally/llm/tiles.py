@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coachtally.operators.joins import lookup_join
 from coachtally.operators.skew import shuffle_width
+from coachtally.sources.storage import materialize
 
 
 def in_tiles(rows: DataFrame, group: str, member: str, size: Column, block_rows: int) -> DataFrame:
@@ -24,3 +26,29 @@ def in_tiles(rows: DataFrame, group: str, member: str, size: Column, block_rows:
         .repartition(shuffle_width(rows), "tile")
         .sortWithinPartitions("tile")
     )
+
+
+def in_facing_tiles(
+    one: DataFrame, other: DataFrame, group: str, member: str, block_rows: int
+) -> DataFrame:
+    """Tiles in which each row of `one` meets each row of `other` in its group exactly once.
+
+    A tile holds a block of each table, and `side` is 0 for the first and 1 for the second. Both
+    tables are read more than once, and a column that only one of them has is null in the other.
+    """
+    rows = one.withColumn("side", F.lit(0)).unionByName(
+        other.withColumn("side", F.lit(1)), allowMissingColumns=True
+    )
+    side, blocks = F.col("side"), F.col("blocks")
+    counts = F.array(*(F.ceil(F.count_if(side == number) / block_rows) for number in (0, 1)))
+    sizes = rows.groupBy(group).agg(counts.alias("blocks")).filter(F.array_min(blocks) > 0)
+    place = F.when(side == 0, F.array("block", "facing")).otherwise(F.array("facing", "block"))
+    return (
+        lookup_join(rows, materialize(sizes, "tile-counts"), group, row_id=member)
+        .withColumn("block", F.pmod(F.xxhash64(member), blocks[side]))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), blocks[1 - side] - 1)))
+        .withColumn("tile", F.xxhash64(group, place))
+        .drop("blocks", "block", "facing")
+        .repartition(shuffle_width(rows), "tile")
+        .sortWithinPartitions("tile")
+    )

@@ -10,6 +10,7 @@ from coachtally.sources.storage import materialize
 from tests.llm.support import by_id, smallest_reachable
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
+NODES = "node long, space long, vector array<double>"
 
 
 def planted(random):
@@ -49,6 +50,32 @@ def test_links_and_components_are_those_of_all_pairs(spark):
     assert {i: row[1:4] for i, row in found.items()} == expected
 
 
+def test_vectors_at_the_edge_of_thousands_of_near_copies_join_them(spark):
+    random, centre = np.random.default_rng(2), np.eye(64)[0]
+    sideways = random.normal(size=(3_000, 64)) * (1 - centre)
+    sideways /= np.linalg.norm(sideways, axis=1, keepdims=True)
+    # Each vector of the second ring links to one member, and each of the third to one of those.
+    rings = [(0.08, sideways), (0.278, sideways[:60]), (0.476, sideways[:20]), (0.3, sideways[-9:])]
+    units = np.concatenate([np.cos(angle) * centre + np.sin(angle) * way for angle, way in rings])
+    table = spark.createDataFrame([(i, row, 0) for i, row in enumerate(units.tolist())], SCHEMA)
+    found = by_id(near_duplicate_vectors(table, Descent(0.98), max_seedings=1), "vec_id")
+
+    links = (units @ units.T >= 0.98).sum(axis=1) - 1
+    assert links[3_000:].tolist() == [2] * 20 + [1] * 60 + [0] * 9
+    expected = [(n, 0 if n else i, i == 0 or not n) for i, n in enumerate(links)]
+    assert sum(found[i][1:4] != row for i, row in enumerate(expected)) == 0
+
+
+def test_a_node_with_a_full_list_introduces_its_neighbours(spark):
+    descent = Descent(0.98, neighbours=2, max_neighbours=2)
+    nodes = spark.createDataFrame([(i, 0, [1.0, i / 100]) for i in range(3)], NODES)
+    graph = descent.empty_graph(nodes)
+    both = F.array(*(F.struct(F.lit(0.999), F.lit(other), F.lit(True)) for other in (0, 2)))
+    lists = F.when(F.col("node") == 1, both.cast(graph.schema["neighbours"].dataType))
+    graph = graph.withColumn("neighbours", lists.otherwise(F.col("neighbours")))
+    assert [entry.other for entry in by_id(descent.refined(graph), "node")[0].neighbours] == [2]
+
+
 def test_a_pass_finds_neighbours_of_neighbours_and_the_audit_sees_it(spark):
     descent = Descent(0.98, neighbours=2)
     nodes = spark.createDataFrame(
