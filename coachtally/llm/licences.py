@@ -5,6 +5,8 @@ words and word pairs. A file without a match inherits from the nearest directory
 a licence file, found by joining each directory's ancestors to those directories.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +19,7 @@ from coachtally.operators.joins import lookup_join
 from coachtally.sources.storage import materialize
 
 UNRECOGNISED = "NOASSERTION"
-# A line or comment block is a notice if it holds one of these, in any case.
+# A passage is a notice if it holds one of these, in any case.
 CUES = (
     "licen", "copyright", "rights reserved", "released under", "permission", "redistribution", "cc0"
 )
@@ -25,8 +27,11 @@ CUES = (
 _LICENCE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][^.]*(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
 _COMMENT_BLOCK_OR_LINE = r"(?m)(?:^[ \t]*+(?:[#*;%]|//|/\*|--).*+\r?+\n?+)++|^.++"
 _BLANK_LINES = r"\n[ \t\r]*+\n"
+_SENTENCE_END = rf"""[.!?]["')]*+\s|{_BLANK_LINES}"""
 _TOKEN = r"\d++(?:\.\d++)?|\p{L}++"
 _NOTICE = ["file", "notice"]
+_ANCHOR_WORDS = 3
+_Anchors = dict[str, list[tuple[int, int]]]
 
 
 def scan_licences(
@@ -36,10 +41,12 @@ def scan_licences(
 ) -> DataFrame:
     """For each row `(doc_id, path, text)`: `(doc_id, path, licence, cosine, origin, declared_in)`.
 
-    Notices are sought in the whole text, since headers often follow a shebang or end a page, and
-    a licence file is also matched by paragraph and as a whole. The best match wins, the first
-    identifier on a tie; "all rights reserved" counts only where nothing is granted. A licence file
-    that matches nothing declares `NOASSERTION`, so that no licence from further up is assumed.
+    Notices are sought in the whole text, since headers often follow a shebang or end a page. Every
+    line, comment block, sentence and paragraph with a cue is matched, and so is every run of words
+    that lines up with a template, however it is wrapped and whatever surrounds it. A licence file
+    is also matched as a whole. The best match wins, the first identifier on a tie; "all rights
+    reserved" counts only where nothing is granted. A licence file that matches nothing declares
+    `NOASSERTION`, so that no licence from further up is assumed.
 
     `origin` is "notice", "licence file", "inherited" or "none", and `declared_in` the path of the
     file that decided. A null text has no notice, and a null path inherits nothing. Every row comes
@@ -57,12 +64,13 @@ def scan_licences(
         F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))).alias("steps"),
         F.try_element_at(steps, F.lit(-1)).rlike(_LICENCE_FILE).eqNullSafe(True).alias("declares"),
     )
+    anchors = _anchors(files.sparkSession, templates)
     # The one pass over all text. Later steps see only the notices.
     noticed = named.select(
         F.struct("doc_id", "path", F.xxhash64("text").alias("text_hash")).alias("file"),
         F.array_join("steps", "/").alias("directory"),
         "declares",
-        _notices(F.col("text"), F.col("declares")).alias("notices"),
+        _notices(F.col("text"), F.col("declares"), anchors).alias("notices"),
     )
     noticed = materialize(noticed, "notices")
     matches = _best_matches(noticed, _template_vectors(files.sparkSession, templates), min_cosine)
@@ -90,14 +98,58 @@ def scan_licences(
     )
 
 
-def _notices(text: Column, is_licence_file: Column) -> Column:
+def _notices(text: Column, is_licence_file: Column, anchors: _Anchors) -> Column:
     def has_cue(passage: Column) -> Column:
         return once(F.lower(passage), lambda lower: any_of(map(lower.contains, CUES)))
 
-    blocks = F.filter(F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK_OR_LINE), 0), has_cue)
-    paragraphs = F.filter(F.split(text, _BLANK_LINES), has_cue)
-    whole = F.when(is_licence_file, F.array_prepend(paragraphs, text)).otherwise(F.array())
-    return F.when(has_cue(text), F.array_union(whole, blocks)).otherwise(whole)
+    passages = F.concat(
+        F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK_OR_LINE), 0),
+        F.split(text, _SENTENCE_END),
+        F.split(text, _BLANK_LINES),
+    )
+    cued = F.concat(F.filter(passages, has_cue), _aligned_runs(text, anchors))
+    whole = F.when(is_licence_file, F.array(text)).otherwise(F.array())
+    return F.when(has_cue(text), F.array_union(whole, cued)).otherwise(whole)
+
+
+def _anchors(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> _Anchors:
+    """The templates' short phrases with a cue, each with `(words before it, words in all)`."""
+    texts = F.lit([text for _, text in templates])
+    places = defaultdict(set)
+    for words in spark.range(1).coalesce(1).select(F.transform(texts, _words)).first()[0]:
+        for before in range(len(words) - _ANCHOR_WORDS + 1):
+            phrase = " ".join(words[before : before + _ANCHOR_WORDS])
+            if any(cue in phrase for cue in CUES):
+                places[phrase].add((before, len(words)))
+    return {phrase: sorted(found) for phrase, found in places.items()}
+
+
+def _aligned_runs(text: Column, anchors: _Anchors) -> Column:
+    """Wherever a text has an anchor, the runs of words that its templates would cover there."""
+    places = F.from_json(F.lit(json.dumps(anchors)), "map<string, array<array<int>>>")
+    openers = sorted({phrase.split()[0] for phrase in anchors})
+
+    def runs(words: Column) -> Column:
+        def joined(start: Column, length: Column | int) -> Column:
+            return F.array_join(F.slice(words, start + 1, length), " ")
+
+        def run(at: Column, place: Column) -> Column:
+            start = F.least(at - place[0], F.size(words) - place[1])
+            return joined(F.greatest(start, F.lit(0)), place[1])
+
+        def around(word: Column, at: Column) -> Column:
+            phrase = joined(at, _ANCHOR_WORDS)
+            is_anchor = word.isin(openers) & phrase.isin(list(anchors))
+            return F.when(is_anchor, F.transform(places[phrase], lambda place: run(at, place)))
+
+        return F.flatten(F.array_compact(F.transform(words, around)))
+
+    return once(_words(text), runs)
+
+
+def _words(text: Column) -> Column:
+    spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(spelled, F.lit(_TOKEN), 0)
 
 
 def _terms(text: Column) -> Column:
@@ -107,8 +159,7 @@ def _terms(text: Column) -> Column:
         pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
         return F.concat(words, F.array_compact(pairs))
 
-    spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return once(F.regexp_extract_all(spelled, F.lit(_TOKEN), 0), with_pairs)
+    return once(_words(text), with_pairs)
 
 
 def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:

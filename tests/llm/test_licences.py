@@ -62,6 +62,30 @@ def test_a_tree(spark):
     assert origins == ["licence file", "notice", "inherited", "none"]
 
 
+def test_notices_are_found_however_they_are_laid_out(spark):
+    filler = textwrap.fill(prose(4, 600))
+    frames = ["{}", '"""{}"""', "<!--\n{}\n-->", "/*\n{}\n*/"]
+    licences = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0"]
+    cases = []
+    for licence in [*licences, "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"]:
+        terms = terms_of(licence)
+        paragraphs = ".\n\n".join(textwrap.fill(part, 78) for part in terms.split(". "))
+        bodies = [paragraphs, *(frame.format(textwrap.fill(terms, 78)) for frame in frames)]
+        for gap in ("\n", "\n\n"):
+            cases += [(gap.join([filler, body, filler]), licence) for body in bodies]
+        cases.append((f"{prose(5, 600)} {terms} {prose(6, 600)}", licence))
+    cases += [
+        (f"{prose(7, 600)} Released under the MIT License {prose(8, 600)}", "MIT"),
+        (f"{prose(7, 600)}. Under the ISC licence. {prose(8, 600)}", "ISC"),
+        (f"{filler} This work is licensed under the terms we agreed. {filler}", "CC0-1.0"),
+        (f"{filler} Permission is needed, see the copyright notice. {filler}", "CC0-1.0"),
+    ]
+    rows = [(i, f"r/{i}", text) for i, (text, _) in enumerate(cases)]
+    files = spark.createDataFrame([*rows, (-1, "r/LICENSE", "CC0 1.0 Universal")], SCHEMA)
+    found = by_id(scan_licences(files))
+    assert sum(found[i].licence != licence for i, (_, licence) in enumerate(cases)) == 0
+
+
 def test_the_cosine_is_that_of_dense_vectors_also_for_repeated_rows(spark):
     templates = [("A", "license to use use freely"), ("B", "license to read")]
     notice = "a license to use"
