@@ -10,6 +10,7 @@ Every pass is written to the shared checkpoint folder.
 """
 
 import logging
+import math
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -32,7 +33,8 @@ from coachtally.sources.storage import materialize, materialize_with
 
 log = logging.getLogger(__name__)
 
-_TABLES_PER_SEEDING = 12
+_LEAST_TABLES_PER_SEEDING = 12
+_PROBES_PER_PASS, _PROBES_AT_ONCE = 16_384, 1_024
 
 
 def near_duplicate_vectors(
@@ -57,8 +59,12 @@ def near_duplicate_vectors(
     null or non-finite component. Repeated rows and ids are rows of their own. Other columns are
     ignored, and without a `label_column` all rows are compared.
 
+    Links in crowds are exact. `audited_recall` is that of the distinct vectors outside crowds, and
+    null if comparing all of those shows that none has a link.
+
     Args:
-        audited_nodes: How many distinct vectors are compared with all others to measure recall.
+        audited_nodes: Distinct vectors are compared with all others to measure recall, until this
+            many with a link have been seen or none is left.
         max_seedings: After this many, recall below the target is logged and returned as it is.
     """
     key, vector = F.col(quoted(id_column)).cast("bigint"), F.col(quoted(vector_column))
@@ -80,14 +86,16 @@ def near_duplicate_vectors(
     nodes = materialize(nodes, "vector-nodes")
 
     graph = descent.empty_graph(nodes.select("node", "space", "vector"))
+    (largest,) = nodes.groupBy("space").count().agg(F.max("count")).first()
+    per_seeding = max(_LEAST_TABLES_PER_SEEDING, descent.tables_for(largest or 0, target_recall))
     for seeding in range(max_seedings):
-        tables = range(seeding * _TABLES_PER_SEEDING, (seeding + 1) * _TABLES_PER_SEEDING)
+        tables = range(seeding * per_seeding, (seeding + 1) * per_seeding)
         graph = _descend(descent.seeded(graph, tables), descent)
         members = _components(graph, nodes, descent, block_rows)
         # Crowds are exact and no link leaves them, so they would only hide misses elsewhere.
         uncrowded = graph.join(members.filter(F.col("crowd").isNull()), "node", "left_semi")
         recall = audited_recall(materialize(uncrowded, "audited-graph"), descent, audited_nodes)
-        if recall >= target_recall:
+        if recall is None or recall >= target_recall:
             break
     else:
         log.warning("audited recall is %.3f, below the target of %.3f", recall, target_recall)
@@ -101,7 +109,7 @@ def near_duplicate_vectors(
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
@@ -115,16 +123,27 @@ def _descend(seeded: DataFrame, descent: Descent) -> DataFrame:
     return graph
 
 
-def audited_recall(graph: DataFrame, descent: Descent, size: int) -> float:
-    """The mean share of a sampled node's true links that its list holds, as far as they fit."""
+def audited_recall(graph: DataFrame, descent: Descent, size: int) -> float | None:
+    """The mean share of a sampled node's true links that its list holds, as far as they fit.
+
+    The sample grows until it has `size` nodes with a true link, or all nodes. Dense nodes are left
+    out, since a full list cannot show a miss. If no other node has a link, the result is None.
+    """
     draw = uniform(descent.seed, "space", "vector")
-    sample = (
-        graph.filter(draw < 2 * size / max(graph.count(), 1))
-        .select("node", "space", "vector", F.size(descent.links()).alias("found"))
-        .orderBy(draw)
-        .limit(size)
-        .toArrow()
+    eligible = graph.filter(~descent.is_dense()).select(
+        "node", "space", "vector", F.size(descent.links()).alias("found")
     )
+    total, drawn, shares = eligible.count(), 0, []
+    while drawn < total and len(shares) < size:
+        end = drawn + min(max(2 * size, 3 * drawn), _PROBES_PER_PASS)
+        sample = eligible.filter((draw >= drawn / total) & (draw < end / total)).toArrow()
+        shares += _found_shares(sample, graph, descent)
+        drawn = end
+    return math.fsum(shares) / len(shares) if shares else None
+
+
+def _found_shares(sample: pa.Table, graph: DataFrame, descent: Descent) -> list[float]:
+    """For each sampled node with true links, the share of them that it has `found`."""
     nodes, spaces = sample["node"].to_numpy(), sample["space"].to_numpy()
     threshold = descent.threshold
 
@@ -136,15 +155,17 @@ def audited_recall(graph: DataFrame, descent: Descent, size: int) -> float:
         for batch in sliced(batches, "vector", 1 << 17):
             for space in np.intersect1d(spaces, batch["space"]):
                 others = batch.filter(batch["space"].to_numpy() == space)
-                close = probes[space] @ unit_rows(matrix_of(others["vector"])).T >= threshold
-                close &= nodes[spaces == space, None] != others["node"].to_numpy()
-                links[spaces == space] += close.sum(axis=1)
+                units, own = unit_rows(matrix_of(others["vector"])), np.flatnonzero(spaces == space)
+                for first in range(0, len(own), _PROBES_AT_ONCE):
+                    some = slice(first, first + _PROBES_AT_ONCE)
+                    close = probes[space][some] @ units.T >= threshold
+                    close &= nodes[own[some], None] != others["node"].to_numpy()
+                    links[own[some]] += close.sum(axis=1)
         yield pa.record_batch({"probe": np.flatnonzero(links), "links": links[links > 0]})
 
     counted = graph.select("node", "space", "vector").mapInArrow(count, "probe long, links long")
     truth, found = counted.groupBy("probe").sum("links").collect(), sample["found"].to_pylist()
-    shares = [min(1, found[probe] / min(links, descent.max_neighbours)) for probe, links in truth]
-    return sum(shares) / len(shares) if shares else 1.0
+    return [min(1, found[probe] / min(links, descent.max_neighbours)) for probe, links in truth]
 
 
 def _components(graph: DataFrame, nodes: DataFrame, descent: Descent, block_rows: int) -> DataFrame:

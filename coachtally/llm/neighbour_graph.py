@@ -9,6 +9,7 @@ Every local join also leaves each node a `bridge`: the smallest node that links
 Bridges keep a crowd connected even where its links no longer fit into the lists.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -54,6 +55,17 @@ class Descent:
     def is_dense(self) -> Column:
         return F.size(self.links()) >= self.max_neighbours
 
+    def tables_for(self, nodes: int, recall: float) -> int:
+        """About how many tables let that share of pairs at the threshold meet among `nodes`.
+
+        A pair meets if its hash strings share a prefix that only half a window of nodes has, so
+        the larger a space, the less likely that is in any one table.
+        """
+        if nodes <= _WINDOW_ROWS or abs(self.threshold) >= 1:
+            return 1
+        meets = (1 - math.acos(self.threshold) / math.pi) ** math.log2(2 * nodes / _WINDOW_ROWS)
+        return math.ceil(math.log(max(1 - recall, 1 / nodes)) / math.log1p(-meets))
+
     def seeded(self, graph: DataFrame, tables: range) -> DataFrame:
         """Offer each node those that lie beside it when sorted by hash string, in each table.
 

@@ -95,3 +95,17 @@ def test_rows_without_id_and_empty_graph(spark):
     table = spark.createDataFrame([(None, [1.0], 1), (3, None, 1), (3, None, 1)], SCHEMA)
     rows = [row[:4] for row in near_duplicate_vectors(table, Descent(0.98)).collect()]
     assert sorted(rows, key=str) == [(3, 0, 3, True), (3, 0, 3, True), (None, 0, None, True)]
+
+
+def test_the_audit_grows_until_it_has_evidence_and_is_null_without_any(spark):
+    descent, matrix = Descent(0.98), np.random.default_rng(3).normal(size=(3_000, 24))
+    matrix[1] = matrix[0] + 0.01
+    nodes = spark.createDataFrame([(i, 0, row) for i, row in enumerate(matrix.tolist())], NODES)
+    graph = materialize(descent.empty_graph(nodes), "test")
+    assert audited_recall(graph, descent, 50) == 0
+    assert audited_recall(graph.filter("node > 0"), descent, 50) is None
+
+
+def test_larger_spaces_get_more_tables():
+    tables = [Descent(0.98).tables_for(nodes, 0.995) for nodes in (0, 10**4, 4 * 10**7, 10**9)]
+    assert tables == [1, 7, 18, 25]
