@@ -3,6 +3,11 @@
 The results are digests and counts, small enough to keep beside a corpus and compare between runs.
 """
 
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +17,7 @@ from coachtally.llm.embedding_dedup import near_duplicate_vectors
 from coachtally.llm.expressions import word_count
 from coachtally.llm.neighbour_graph import Descent
 from coachtally.llm.training import is_held_out
+from coachtally.operators.skew import shuffle_width
 from coachtally.sources.storage import materialize
 from coachtally.sources.tables import Source, read_table, read_tables
 
@@ -111,8 +117,8 @@ def toxicity_scores(spark: SparkSession, source: Source) -> DataFrame:
 def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Counts and digests of the turns and the trained text, read back from formatted parts.
 
-    Most conversations are one part and are digested where they lie. A digest is sequential, so the
-    parts of a divided one have to meet in one row; the formatting itself never does that.
+    Most conversations are one part and are digested where they lie. SQL has no incremental digest,
+    so the parts of a divided one stream in order through Python, and never meet in one row.
     """
     read = parts.select(
         "conv_id",
@@ -123,19 +129,44 @@ def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate
         F.length("formatted").alias("chars"),
     )
 
-    def digest(text: Column) -> Column:
-        is_whole = F.col("is_whole")
-        sent = F.when(is_whole, F.sha2(text, 256)).otherwise(text).alias("sent")
-        in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", sent)))
-        joined = F.concat_ws("", in_order.sent)
-        return F.when(is_whole, joined).otherwise(F.sha2(joined, 256))
+    def digest_if_whole(text: Column) -> Column:
+        return F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(text)
 
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    digests = read.groupBy("conv_id", "is_whole").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        digest(F.concat_ws("", lines)).alias("turns_sha256"),
-        F.sum(F.length("loss")).alias("loss_chars"),
-        digest(F.col("loss")).alias("loss_sha256"),
-        F.sum("chars").alias("formatted_chars"),
+    measured = read.select(
+        "conv_id",
+        "part",
+        "is_whole",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        digest_if_whole(F.concat_ws("", lines)).alias("turns_sha256"),
+        F.length("loss").cast("bigint").alias("loss_chars"),
+        digest_if_whole(F.col("loss")).alias("loss_sha256"),
+        F.col("chars").cast("bigint").alias("formatted_chars"),
     )
-    return digests.drop("is_whole")
+    measured = materialize(measured, "conversation-parts")
+    whole = measured.filter("is_whole").drop("part", "is_whole")
+    divided = measured.filter(~F.col("is_whole"))
+    if divided.isEmpty():
+        return whole
+    return whole.union(
+        divided.repartition(shuffle_width(divided), "conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+        .select(whole.columns)
+        .mapInArrow(_streamed_digests, whole.schema)
+    )
+
+
+def _streamed_digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each conversation of sorted parts, whose digest columns still hold their text."""
+    parts = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+    for key, conversation in groupby(parts, lambda part: part["conv_id"][0].as_py()):
+        counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+        digests = {"turns_sha256": sha256(), "loss_sha256": sha256()}
+        for part in conversation:
+            (values,) = part.to_pylist()
+            for name in counts:
+                counts[name] += values[name] or 0
+            for name, digest in digests.items():
+                digest.update(values[name].encode())
+        finished = {name: digest.hexdigest() for name, digest in digests.items()}
+        yield pa.RecordBatch.from_pylist([{"conv_id": key} | counts | finished], part.schema)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from coachtally.llm.chat import ChatTemplate, format_conversations, masked_text
 from coachtally.llm.queries import conversation_digests
+from coachtally.sources.storage import materialize
 from tests.llm.support import by_id, runs_python
+from tests.support import session_settings
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 OTHER_TEMPLATE = ChatTemplate("<|begin|>", "<|start|>", "<|sep|>", "«end»")
@@ -98,3 +100,14 @@ def test_digests_of_odd_and_endless_conversations(spark):
         digests = [sha256(text.encode()).hexdigest() for text in (lines, loss)]
         assert found[key][1:5] == (len(talk), digests[0], len(loss), digests[1])
     assert conversation_digests(format_conversations(turns.limit(0))).count() == 0
+
+
+def test_divided_conversations_are_digested_without_gathering_their_parts(spark):
+    texts = [f"é {turn}" for turn in range(50)]
+    rows = [(key, turn, "assistant", text) for key in range(20) for turn, text in enumerate(texts)]
+    parts = format_conversations(spark.createDataFrame(rows[::-1], SCHEMA), turns_per_part=4)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        digests = conversation_digests(materialize(parts, "test"))
+        found = [(row.n_turns, row.loss_sha256) for row in digests.collect()]
+    assert found == [(50, sha256("".join(texts).encode()).hexdigest())] * 20
+    assert "collect_list" not in digests._jdf.queryExecution().executedPlan().toString()
