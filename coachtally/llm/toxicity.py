@@ -61,7 +61,8 @@ def fit_toxicity(
 
     Args:
         max_examples: The most documents to learn from, drawn by `seed` in favour of the rarer
-            class. Their whole texts are used and stay on the executors.
+            class. The intercept is corrected for that, so scores follow the share of toxic texts
+            among all labelled ones. Whole texts are used and stay on the executors.
         max_features: How many n-grams go on to the regression: those with the clearest ratios.
             Together the two bounds limit what the fitting process holds.
         penalty: The L1 penalty, against the log loss summed over the examples.
@@ -69,6 +70,7 @@ def fit_toxicity(
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
     known = marked.filter(F.col("label").isin(0, 1)).join(documents, "doc_id", "left_semi")
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = materialize(known, "toxicity-labels")
     examples = draw_examples(documents, known, max_examples, max_examples // 2, seed)
     examples = materialize(examples, "toxicity-examples")
     sizes = dict(examples.groupBy("label").count().collect())
@@ -82,7 +84,9 @@ def fit_toxicity(
 
     schema = "columns array<int>, words long"
     design = add_columns(examples, F.col("text"), compute, schema, ["doc_id", "label"]).toArrow()
-    return ToxicityModel(features, *_regress(design.sort_by("doc_id"), ratios, penalty))
+    weights, intercept = _regress(design.sort_by("doc_id"), ratios, penalty)
+    totals = dict(known.groupBy("label").count().collect())
+    return ToxicityModel(features, weights, intercept - _sampling_bias(sizes, totals))
 
 
 def score_toxicity(
@@ -114,6 +118,13 @@ def drop_toxic(
     return scored.filter(F.col("score") < threshold).drop("score").toDF(*documents.columns)
 
 
+def _sampling_bias(sizes: dict[int, int], totals: dict[int, int]) -> float:
+    """What unequal sampling rates of the classes add to the log odds (King and Zeng, 2001)."""
+    if len(sizes) < 2:
+        return 0.0
+    return float(np.log(sizes[1] / totals[1]) - np.log(sizes[0] / totals[0]))
+
+
 def _occurrences(
     words: Words, most: int, features: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 from zlib import crc32
 
+import pytest
 from pyspark.sql import functions as F
 
 from coachtally.llm import queries
@@ -47,6 +48,16 @@ def test_odd_rows(spark):
     assert sorted(kept.collect()) == [(0, None, "mine"), (1, "", "mine"), (2, long, "mine")]
 
 
+def test_scores_follow_the_true_share_when_toxic_examples_are_favoured(spark):
+    # A fifth of the texts hold the insult, and two in five of those are toxic.
+    documents = corpus(spark, [INSULT if i % 5 == 0 else "ka lo mi ru" for i in range(10_000)])
+    labels = spark.createDataFrame([(i, int(i % 25 in (0, 5))) for i in range(10_000)], LABELS)
+    for max_examples in (16_000, 1_000):
+        model = fit_toxicity(documents, labels, max_examples=max_examples)
+        score = score_toxicity(corpus(spark, [INSULT]), model).first().score
+        assert score == pytest.approx(0.4, abs=0.07)
+
+
 def test_nothing_to_learn_from(spark):
     model = fit_toxicity(corpus(spark, []), spark.createDataFrame([], LABELS))
     assert score_toxicity(corpus(spark, ["text"]), model).first().score == 0.5
