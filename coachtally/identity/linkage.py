@@ -20,7 +20,7 @@ from coachtally.functions.text import person_key
 from coachtally.identity.persons import resolve_subjects, resolve_survivors
 from coachtally.operators.columns import stacked
 from coachtally.operators.joins import lookup_join
-from coachtally.operators.similarity import deletions
+from coachtally.operators.similarity import blocked_deletions
 from coachtally.plans.credit import real_customers
 from coachtally.plans.outcomes import CASE_OUTCOME_DATES
 from coachtally.plans.pulls import dated_contacts
@@ -122,9 +122,9 @@ def subject_records(outcomes: DataFrame, touchpoints: DataFrame, coaches: DataFr
 
 
 def match_keys(records: DataFrame, others: DataFrame, side: str) -> DataFrame:
-    """Each person's match keys, as the rule's `rank` and a hash of the evidence it uses.
+    """Each person's keys for equal names, as the rule's `rank` and a hash of the evidence it uses.
 
-    The rules that need an equal name are applied only to the names that `others` has as well.
+    These rules are applied only to the names that `others` has as well.
     `side` tells the two systems apart, and names the column of persons.
     """
     named = records.filter(F.col("name").isNotNull())
@@ -144,20 +144,45 @@ def match_keys(records: DataFrame, others: DataFrame, side: str) -> DataFrame:
         .select("*", stacked("rule", {rule: {"keys": keys} for rule, keys in exact.items()}))
         .select("person", "rule", F.explode("keys").alias("key"))
     )
-    dated = named.filter(F.size("months") > 0)
-    by_coach = dated.select("person", "name", F.explode("coaches").alias("coach"))
+    rank = (F.array_position(F.lit(list(MATCH_RULES)), F.col("rule")) - 1).cast("int")
+    return exact_keys.select(F.col("person").alias(side), "key", rank.alias("rank"))
+
+
+def typo_keys(customers: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Both systems' keys for names that are at most one mistake apart, like `match_keys`.
+
+    A name gives two keys for each letter, and few of them can link anybody. So they are sifted in
+    the task that makes them. Of a key's holders there, the smallest and the largest in each system
+    go on, which is enough to tell whether it has only one.
+    """
+    ours, theirs = (
+        records.filter(F.col("name").isNotNull() & (F.size("months") > 0)).select(
+            F.col("person").alias(side), "name", F.explode("coaches").alias("coach")
+        )
+        for side, records in zip(_SIDES, (customers, subjects))
+    )
+    by_coach = ours.unionByName(theirs, allowMissingColumns=True)
     # A letter was replaced if both names lose it at the same place, and dropped if one is whole.
     gaps = F.sequence("first_gap", "last_gap")
-    whole_side = F.when((F.col("first_gap") == 0) == (side == _SIDES[0]), -1).otherwise(-2)
-    typo_keys = (
-        deletions(by_coach, "name", ["coach"])
-        .withColumn("mistake", F.explode(F.array_append(gaps, whole_side)))
-        .select("person", F.lit("similar_name_coach"), F.xxhash64("remainder", "mistake"))
+    whole_side = F.when((F.col("first_gap") == 0) == F.isnotnull(_SIDES[0]), -1).otherwise(-2)
+    mistakes = F.explode(F.array_append(gaps, whole_side))
+    gathered, scattered = (
+        part.withColumn("mistake", mistakes).withColumn("key", F.xxhash64("remainder", "mistake"))
+        for part in blocked_deletions(by_coach, "name", ["coach"])
     )
-    rank = (F.array_position(F.lit(list(MATCH_RULES)), F.col("rule")) - 1).cast("int")
-    return exact_keys.union(typo_keys).select(
-        F.col("person").alias(side), "key", rank.alias("rank")
+
+    ends = (F.struct(*(end(side).alias(side) for side in _SIDES)) for end in (F.min, F.max))
+    # Holders who all have the same name are told apart as well by its key without a mistake.
+    names_differ = F.min(F.xxhash64("name")) != F.max(F.xxhash64("name"))
+    sifted = (
+        gathered.groupBy("block", "key", (F.col("mistake") == 0).alias("faultless"))
+        .agg(F.array(*ends).alias("holders"), names_differ.alias("names_differ"))
+        .filter(F.col("faultless") | F.col("names_differ"))
+        .select("key", F.inline(F.array_distinct("holders")))
+        .dropna(subset=list(_SIDES))
     )
+    rank = F.lit(MATCH_RULES.index("similar_name_coach"))
+    return sifted.union(scattered.select(sifted.columns)).withColumn("rank", rank)
 
 
 def _uncontradicted(candidates: DataFrame, *systems: DataFrame) -> DataFrame:
@@ -186,7 +211,8 @@ def link_persons(customers: DataFrame, subjects: DataFrame) -> DataFrame:
         match_keys(subjects, customers, _SIDES[1]), allowMissingColumns=True
     )
     candidates = (
-        keys.groupBy("rank", "key")
+        keys.unionByName(typo_keys(customers, subjects))
+        .groupBy("rank", "key")
         .agg(*(F.when(F.min(side) == F.max(side), F.min(side)).alias(side) for side in _SIDES))
         .dropna(subset=list(_SIDES))
         .groupBy(*_SIDES)

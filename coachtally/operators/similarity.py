@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coachtally.operators.skew import hot_key_hashes, shuffle_width
+
 # From this length on, spelling out every deletion would cost more than a running hash.
 LONG_TEXT = 100
+# Few enough for a task to group them in memory.
+DELETIONS_PER_TASK = 250_000
 
 
 def deletions(table: DataFrame, text: str, scope: Sequence[str] = ()) -> DataFrame:
@@ -16,15 +20,59 @@ def deletions(table: DataFrame, text: str, scope: Sequence[str] = ()) -> DataFra
     comes from deleting any position from `first_gap` to `last_gap`, counted from 1; both are 0
     for the whole text. Texts that are at most one edit apart share a remainder.
     """
-    kept = [name for name in table.columns if name not in (text, *scope)]
     # Short and long texts are hashed differently. One of the length in between is hashed both
     # ways, so that it meets its neighbours on either side.
     short = _spelt_out(table.filter(F.length(text) <= LONG_TEXT), text)
     long = _by_running_hash(table.filter(F.length(text) >= LONG_TEXT), text)
-    columns = [*kept, "first_gap", "last_gap", F.xxhash64(*scope, "left_over").alias("remainder")]
+    columns = _deletion_columns(table, text, scope)
     return short.select(columns).union(long.select(columns))
 
 
+def blocked_deletions(
+    table: DataFrame, text: str, scope: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """All rows of `deletions`, some repeated: those that lie with their partners, and the rest.
+
+    A deletion leaves one half of a text as it was. So a text is sent to the blocks of its halves,
+    four at most, and its deletions are spelt out only there. The first table keeps the text and
+    adds its `block`, and grouping by that and more columns takes no further shuffle.
+
+    Rows with the same remainder and gap are all in one block, and a whole text is in every block
+    that can hold its remainder. The second table has the long texts, and in full the blocks that
+    are too large for one task. `table` is read several times.
+    """
+    value, length, gap = F.col(text), F.length(text), F.col("first_gap")
+    half, at_start = F.col("_half"), F.col("_at_start")
+    of_whole, of_shortened = ((size / 2).cast("int") for size in (length, length - 1))
+    intact = F.when(at_start, F.left(value, half)).otherwise(F.right(value, half))
+    short = table.filter(length <= LONG_TEXT)
+    placed = (
+        short.withColumn("_half", F.explode(F.sequence(of_shortened, of_whole)))
+        .withColumn("_at_start", F.explode(F.lit([True, False])))
+        .withColumn("block", F.hash(*scope, at_start, intact))
+    )
+    belongs = F.when(gap == 0, half == of_whole).otherwise(
+        (half == of_shortened) & ((gap > half) == at_start)
+    )
+
+    weighed = placed.select("block", (half + 1).alias("deletions"))
+    crowded = hot_key_hashes(weighed, ["block"], "deletions", DELETIONS_PER_TASK)
+    is_crowded = F.xxhash64("block").isin(crowded)
+    (letters,) = short.agg(F.zeroifnull(F.sum(length))).first()
+    # Adaptive execution sizes tasks by their input, and does not see what the texts grow into.
+    tasks = max(shuffle_width(table), letters // DELETIONS_PER_TASK)
+    parts = placed.filter(~is_crowded).repartition(tasks, "block"), placed.filter(is_crowded)
+    gathered, scattered = (_spelt_out(part, text).filter(belongs) for part in parts)
+    columns = _deletion_columns(table, text, scope)
+    long = deletions(table.filter(length >= LONG_TEXT), text, scope)
+    return gathered.select(*columns, text, "block"), scattered.select(columns).union(long)
+
+
+def _deletion_columns(table: DataFrame, text: str, scope: Sequence[str]) -> list[Column | str]:
+    kept = [name for name in table.columns if name not in (text, *scope)]
+    return [*kept, "first_gap", "last_gap", F.xxhash64(*scope, "left_over").alias("remainder")]
+
+
 def _spelt_out(table: DataFrame, text: str) -> DataFrame:
     value, gap = F.col(text), F.col("gap")
     left_over = F.concat(F.left(value, gap - 1), F.substr(value, gap + 1))

@@ -27,18 +27,21 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
-def hot_key_hashes(table: DataFrame, keys: Sequence[str], rows: str | None = None) -> list[int]:
+def hot_key_hashes(
+    table: DataFrame, keys: Sequence[str], rows: str | None = None, min_rows: int = HOT_KEY_MIN_ROWS
+) -> list[int]:
     """The `xxhash64` values of the table's largest keys, at most `MAX_HOT_KEYS` of them.
 
     Hashes stand in for the keys so that composite and null keys need no special case. If the
     table is an aggregate, `rows` names the column that counts the rows behind each of its own.
+    Keys that seem to have fewer than `min_rows` are left out.
     """
     expected = (F.col(rows) if rows else F.lit(1)) * PROBE_FRACTION
     largest = (
         table.filter(F.rand(0) < expected)
         .groupBy(F.xxhash64(*keys).alias("key_hash"))
         .agg(F.sum(F.greatest(expected, F.lit(1))).alias("probed"))
-        .filter(F.col("probed") >= HOT_KEY_MIN_ROWS * PROBE_FRACTION)
+        .filter(F.col("probed") >= min_rows * PROBE_FRACTION)
         .orderBy(F.desc("probed"))
         .take(MAX_HOT_KEYS)
     )

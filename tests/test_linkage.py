@@ -1,14 +1,17 @@
 """Linking persons across the two systems. All names are made up."""
 
 import random
+import re
+import string
 from collections import Counter
 from datetime import date
 
 import pytest
 
-from coachtally.identity.linkage import MATCH_RULES, cross_system_person_linkage
+from coachtally.identity.linkage import MATCH_RULES, cross_system_person_linkage, link_persons
 from coachtally.identity.sql import MERGED_CUSTOMER_SURVIVORS, SUBJECT_IDENTITY_CLUSTERS
-from tests.support import at, meeting, rows_of, run_sql
+from coachtally.operators import similarity
+from tests.support import at, meeting, plan_of, rows_of, run_sql
 
 ROSTER = [
     {"coach_id": f"K{n}", "coach_name": f"Coach {n}", "staff_name": f"Staff, No{n}"}
@@ -30,6 +33,13 @@ def contact(number, when, **more):
     return {"participant_site_identifier": number, "date_taken": at(when), **more}
 
 
+def records(spark, names):
+    """One person for each name, all with the same coach and month."""
+    rows = [(person, name, ["Coach 0"], [date(2018, 5, 1)]) for person, name in enumerate(names)]
+    columns = "person long, name string, coaches array<string>, months array<date>"
+    return spark.createDataFrame(rows, columns)
+
+
 def links_of(persons):
     return rows_of(persons.select("customer_id", "subject_id", "match_rule").dropna())
 
@@ -97,6 +107,30 @@ def test_typing_mistakes_and_namesakes(spark, make_source):
     ]
 
 
+def test_longer_names_shuffle_no_more_rows(spark, no_broadcast):
+    def shuffled_rows(length):
+        draw = random.Random(length)
+        names = ["".join(draw.choices(string.ascii_lowercase, k=length)) for _ in range(300)]
+        typed = [name[n % 2 :] for n, name in enumerate(names)]
+        links = link_persons(records(spark, names), records(spark, typed))
+        rules = ["name_coach_month", "similar_name_coach"]
+        assert sorted(links.collect()) == [(n, n, rules[n % 2]) for n in range(300)]
+        stages = re.findall(r"ShuffleQueryStage .* rowCount=([^,)]+)", plan_of(links))
+        return sum(map(float, stages))
+
+    assert 0 < shuffled_rows(60) < 1.1 * shuffled_rows(12)
+
+
+@pytest.mark.parametrize("crowd", [0, 2_000])
+def test_a_rival_counts_wherever_its_mistake_lies(spark, monkeypatch, crowd):
+    monkeypatch.setattr(similarity, "DELETIONS_PER_TASK", 2_000)
+    ours = ["annabell", "bobmarsh", "cyrilfox", "doralane", "edgarpoe", "edgarpoo"]
+    theirs = ["xannabell", "annabellx", "bobmarshx", "xcyrilfox", "doralana", "edgarpoa"]
+    theirs += [f"anna{number:05}" for number in range(crowd)]
+    links = link_persons(records(spark, ours), records(spark, theirs))
+    assert rows_of(links) == [(n, n + 1, "similar_name_coach") for n in (1, 2, 3)]
+
+
 def test_a_person_with_several_records_counts_each_outcome_once(spark, make_source):
     reached = date(2018, 6, 1)
     source = make_source(

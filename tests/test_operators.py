@@ -188,6 +188,31 @@ def test_near_candidates_are_exactly_the_texts_one_edit_apart(spark, monkeypatch
     assert rows_of(measured.dropna()) == [(a, b, int(a != b)) for a, b in expected]
 
 
+@pytest.mark.parametrize("long_text", [4, similarity.LONG_TEXT])
+def test_blocks_lose_no_deletion_and_part_no_partners(spark, monkeypatch, long_text):
+    monkeypatch.setattr(similarity, "LONG_TEXT", long_text)
+    letters = "ab\N{DESERET SMALL LETTER LONG I}"
+    words = ["".join(word) for length in range(6) for word in product(letters, repeat=length)]
+    table = spark.createDataFrame([(word, word) for word in words], "key string, text string")
+    gathered, scattered = similarity.blocked_deletions(table, "text")
+    both = gathered.select(scattered.columns).union(scattered)
+    assert set(rows_of(both)) == set(rows_of(similarity.deletions(table, "text")))
+
+    blocks = {}
+    for remainder, gap, block in rows_of(gathered.select("remainder", "first_gap", "block")):
+        blocks.setdefault((remainder, gap), set()).add(block)
+    for (remainder, gap), found in blocks.items():
+        assert gap == 0 or (len(found) == 1 and found <= blocks[remainder, 0])
+
+
+def test_texts_that_all_share_a_half_are_not_sent_to_one_task(spark):
+    table = spark.range(100_000).select("id", F.format_string("visitor%07d", "id").alias("text"))
+    gathered, scattered = similarity.blocked_deletions(table, "text")
+    (largest,) = gathered.groupBy("block").count().agg(F.max("count")).first()
+    assert largest < 100
+    assert sum(part.filter("first_gap > 0").count() for part in (gathered, scattered)) == 1_400_000
+
+
 def test_very_long_texts_are_compared_whole(spark):
     half = "".join(random.Random(1).choices("abcé", k=50_000))
     texts = [half + half, half + "x" + half, half + half[:-1] + "x", half + "xx" + half[2:]]
