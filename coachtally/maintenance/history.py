meeting_version_history: scan the snapshot once per read

Symptom: Every read of an edited history scanned its whole snapshot twice and each set of changes three times.
Evidence: In the event log on the large input, seven snapshot scans made 15.4M of the 21,826,361 rows read.
Fix: A merge stores all states of the meetings it names, so KeyedTable(whole_groups=True) drops the replaced snapshot rows with one anti join on the bucket key.
Effect: at 1 GB of input CPU 1198 -> 909 s, shuffle 2.68 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 3.98 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 151 -> 139 MB; at 6 GB of input CPU 3598 -> 2928 s, shuffle 17.31 -> 16.35 GB, spill 0.00 -> 0.00 GB, read 35.69 -> 22.96 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1178 -> 1050 s, shuffle 2.67 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 4.06 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 151 -> 139 MB.

@@ -24,7 +24,7 @@ class MeetingHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, _STATE, bucketed=True)
+        self.table = KeyedTable(spark, folder, _STATE, bucketed=True, whole_groups=True)
 
     def initialise(self, meetings: DataFrame) -> None:
         """Write each meeting's first version, unless the history already has a start."""
@@ -33,7 +33,7 @@ class MeetingHistory:
         self.table.upsert(_as_states(as_unedited(meetings)).withColumns(first), version=0)
 
     def merge(self, edits: DataFrame) -> None:
-        """Put a batch of edits in their places."""
+        """Put a batch of edits in their places, and store all states of their meetings anew."""
         known = self.table.read(among=edits).drop(*_SPAN)
         states = last_per_key(known.unionByName(_as_states(edits)), _STATE, ["edit_id"])
         self.table.upsert(_with_spans(materialize(states, "meeting-states")))

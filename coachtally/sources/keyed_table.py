@@ -43,6 +43,8 @@ class KeyedTable:
             bounds the work that reading adds to a plain scan.
         bucketed: Whether a new table is bucketed by its first key. Its snapshots are then read
             and joined without a shuffle, and a few keys are found without reading them whole.
+        whole_groups: Whether every upsert holds all the rows of each first key that it names.
+            That key alone then tells which rows of a bucketed snapshot are replaced, in one scan.
     """
 
     def __init__(
@@ -52,12 +54,14 @@ class KeyedTable:
         keys: Sequence[str],
         compact_after: int = 16,
         bucketed: bool = False,
+        whole_groups: bool = False,
     ):
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
         self.compact_after = compact_after
         self.bucketed = bucketed
+        self.whole_groups = whole_groups
 
     def latest_version(self) -> int | None:
         """The newest complete version, or None if nothing has been written."""
@@ -134,6 +138,10 @@ class KeyedTable:
             return snapshot.join(changed, self.keys, "left_anti")
         # Buckets serve only joins on the first key, so that alone clears most rows.
         firsts = changed.select(first).distinct()
+        if self.whole_groups:
+            # A null key equals no other, so no change replaces its row.
+            keyed = [snapshot[key].isNotNull() for key in self.keys[1:]]
+            return snapshot.join(firsts, [snapshot[first] == firsts[first], *keyed], "left_anti")
         doubtful = snapshot.join(firsts, first, "left_semi")
         return snapshot.join(firsts, first, "left_anti").unionByName(
             doubtful.join(changed, self.keys, "left_anti")

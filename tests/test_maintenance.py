@@ -11,7 +11,17 @@ from coachtally.maintenance.mission import REFRESH_INPUTS, incremental_mission_r
 from coachtally.maintenance.sql import EDITED_CUSTOMER_MISSION, EDITED_MEETINGS, MEETING_VERSIONS
 from coachtally.sources.keyed_table import KeyedTable
 from coachtally.sources.tables import read_checked, read_table
-from tests.support import arrow_table, assert_matches_sql, at, edit, meeting, rows_of, run_sql
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_table,
+    at,
+    edit,
+    meeting,
+    plan_of,
+    rows_of,
+    run_sql,
+)
 
 
 def edits_of(spark, *rows):
@@ -123,3 +133,31 @@ def test_the_history_takes_late_and_repeated_edits(spark, awkward, tmp_path):
     assert_matches_sql(history.as_of(at("2100-01-01")), awkward, EDITED_MEETINGS)
     earlier = history.as_of(at("2018-10-15"))
     assert 0 < earlier.count() == earlier.select("id").distinct().count()
+
+
+def test_reading_an_edited_history_scans_its_snapshot_once(spark, make_source, tmp_path):
+    source = make_source(
+        meetings=[meeting(1), meeting(2)], meeting_edits=[edit(1, "2018-10-16", meeting(1))]
+    )
+    history = MeetingHistory(spark, str(tmp_path / "history"))
+    history.initialise(read_table(spark, source, "meetings"))
+    edits = read_table(spark, source, "meeting_edits")
+    history.merge(edits)
+    for rows in (history.versions(), history.table.read(among=edits)):
+        assert plan_of(rows).count(") Scan parquet spark_catalog") == 1
+    assert_matches_sql(history.versions(), source, MEETING_VERSIONS)
+
+
+def test_odd_meetings_are_replaced_whole_as_they_are_state_by_state(spark, make_source, tmp_path):
+    undated = [meeting(number, created_date=None) for number in (3, 4)]
+    source = make_source(meetings=[*map(meeting, (1, 1, 2, 2, None)), *undated])
+    history = MeetingHistory(spark, str(tmp_path / "history"))
+    history.table.compact_after = 2
+    history.initialise(read_table(spark, source, "meetings"))
+    by_state = KeyedTable(spark, history.table.folder, history.table.keys, bucketed=True)
+    first = [edit(n, "2018-10-20", meeting(key)) for n, key in enumerate((1, 3, 9, None))]
+    late = [edit(5, "2018-10-16", {"id": 1}), edit(6, "2018-10-16", meeting(4))]
+    # The empty batch leads to a new snapshot, which has several states of one meeting.
+    for batch in (first, [], late):
+        history.merge(read_table(spark, make_source(meeting_edits=batch), "meeting_edits"))
+        assert_same_table(history.table.read(), by_state.read())
