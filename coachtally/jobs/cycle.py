@@ -58,7 +58,7 @@ def report_cycle(
         return (all if report.bundle else any)(name in due for name in report.output_names)
 
     def catch_up(report: Report) -> None:
-        outputs = report.outputs(spark, tables, settings)
+        outputs = report.remaining_outputs(spark, tables, settings, complete)
         wanted = {name: outputs[name] for name in outputs if name in due}
         publish = publish_bundle if report.bundle else publish_all
         publish(spark, wanted, _folder_of(report, folder, settings.run_date))

@@ -23,6 +23,19 @@ from coachtally.sources.storage import materialize, output_folder
 from coachtally.sources.tables import Requirements, Source, read_checked
 
 
+@dataclass(frozen=True)
+class ResumePoint:
+    """An output from which all later ones of its report follow, without the source.
+
+    Attributes:
+        output_name: That output.
+        build: Takes its published rows, and gives the later outputs in the order of their names.
+    """
+
+    output_name: str
+    build: Callable[[DataFrame, Settings], list[Output]]
+
+
 @dataclass(frozen=True)
 class Report:
     """A standing report.
@@ -32,12 +45,14 @@ class Report:
         output_names: What it publishes.
         build: Gives the outputs, in the order of their names.
         bundle: If the outputs are one deliverable, its name without the run date.
+        resume_point: Where a run that was stopped can go on, instead of starting again.
     """
 
     requires: Requirements
     output_names: tuple[str, ...]
     build: Callable[[SparkSession, Source, Settings], list[Output]]
     bundle: str | None = None
+    resume_point: ResumePoint | None = None
 
     def outputs(
         self, spark: SparkSession, source: Source, settings: Settings
@@ -45,6 +60,17 @@ class Report:
         """The outputs by name. A missing column fails here, before anything is written."""
         return dict(zip(self.output_names, self.build(spark, source, settings), strict=True))
 
+    def remaining_outputs(
+        self, spark: SparkSession, source: Source, settings: Settings, published: Mapping[str, str]
+    ) -> Mapping[str, Output]:
+        """The outputs after the resume point if all up to it have a `published` path, else all."""
+        if point := self.resume_point:
+            cut = self.output_names.index(point.output_name) + 1
+            if all(name in published for name in self.output_names[:cut]):
+                later = point.build(read_published(spark, published[point.output_name]), settings)
+                return dict(zip(self.output_names[cut:], later, strict=True))
+        return self.outputs(spark, source, settings)
+
 
 def _labelled(rows: DataFrame, settings: Settings, *order: str) -> DataFrame:
     return with_row_labels(rows, *order) if settings.row_labels else rows
@@ -67,11 +93,29 @@ def _service_outputs(spark: SparkSession, source: Source, settings: Settings) ->
     meetings, customers, coaches = service.service_inputs(spark, source)
     extract = materialize(service.extract_meetings(meetings, customers, settings), "extract")
     cleaned = service.clean_meetings(extract, coaches)
+    tallies = _stored_tallies(cleaned, settings)
+    master = materialize(service.master_table(cleaned, tallies, settings), "master")
+    recent = master.filter(service.is_recent(settings))
+    stages = [extract, service.with_blank_flags(master), master, recent]
+    return _stages_and_summaries(stages, tallies, settings)
+
+
+def _outputs_after_master(published: DataFrame, settings: Settings) -> list[Output]:
+    """The master table has every cleaned meeting, so it gives the same tallies."""
+    master = published.select(*service.MASTER_COLUMNS)
+    recent = master.filter(service.is_recent(settings))
+    return _stages_and_summaries([recent], _stored_tallies(master, settings), settings)
+
+
+def _stored_tallies(cleaned: DataFrame, settings: Settings) -> DataFrame:
     recent, paced = service.is_recent(settings), pacing.is_paced(settings)
     tallies = service.tally(cleaned, recent.alias("recent"), paced.alias("paced"))
-    tallies = materialize(tallies, "tallies")
-    master = materialize(service.master_table(cleaned, tallies, settings), "master")
-    stages = [extract, service.with_blank_flags(master), master, master.filter(recent)]
+    return materialize(tallies, "tallies")
+
+
+def _stages_and_summaries(
+    stages: list[DataFrame], tallies: DataFrame, settings: Settings
+) -> list[Output]:
     summaries = [
         service.scorecard(tallies, settings),
         service.scorecard(tallies, settings, only="recent"),
@@ -112,6 +156,7 @@ SERVICE_DELIVERY = Report(
         "target_pacing",
     ),
     _service_outputs,
+    resume_point=ResumePoint("meeting_master", _outputs_after_master),
 )
 CREDIT_PULLS = Report(pulls.PULL_INPUTS, ("credit_pulls",), _pull_outputs)
 OUTCOME_STANDARDS = Report(

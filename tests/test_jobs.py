@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -21,6 +22,7 @@ from tests.support import (
     at,
     csv_records,
     file_stamps,
+    meeting,
     rows_of,
     session_settings,
     with_ids_as_text,
@@ -138,6 +140,48 @@ def test_the_cycle_resumes_wherever_it_stopped(spark, awkward, tmp_path):
     assert len(read_bundle(spark, f"{folder}/outcome_standards_2018-10-15")) == 2
 
 
+ODD_MEETINGS = [
+    *(meeting(n, "2018-10-01", coach_met_with_c=f"K{n}") for n in range(4)),
+    *[meeting(5, "2018-10-02 10:00:00.000001", customer_c=2, debt_outcomes_c=1)] * 2,
+    meeting(6, "2018-09-30 23:59:59.999999", credit_outcome_c=True),
+    meeting(None, None, assets_outcome_c=True),
+    meeting(7, customer_c=None),
+]
+
+
+@pytest.mark.parametrize(
+    ("meetings", "switches"),
+    [
+        (ODD_MEETINGS, ()),
+        (ODD_MEETINGS, ("row_labels", "display_headers", "period_only")),
+        ([], ()),
+    ],
+)
+def test_the_cycle_goes_on_from_the_master_table(spark, make_source, tmp_path, meetings, switches):
+    # The names are made up, to be awkward in CSV.
+    names = [' A, "B"\r\n', "", None]
+    source = make_source(
+        meetings=meetings,
+        customers=[{"id": number} for number in (1, 2, 2, None)],
+        coaches=[{"coach_id": f"K{n}", "coach_name": name} for n, name in enumerate(names)],
+    )
+    tables = read_checked(spark, source, cycle.CYCLE_INPUTS)
+    settings = replace(DEFAULT_SETTINGS, **dict.fromkeys(switches, True))
+    cycle.report_cycle(spark, tables, tmp_path, settings, stop_after=9)
+    later = [tmp_path / "cycle_2018-10-15" / name for name in cycle.CYCLE_OUTPUTS[5:9]]
+
+    def written() -> list:
+        return [(header, sorted(records)) for header, records in map(csv_records, later)]
+
+    uninterrupted = written()
+    for folder in later:
+        (folder / OUTPUT_MARKER).unlink()
+    for name in ("meetings", "customers"):
+        Path(source, f"{name}.parquet").write_text("spoilt on purpose: reading this fails the test")
+    assert cycle.report_cycle(spark, tables, tmp_path, settings, stop_after=4).count() == 9
+    assert written() == uninterrupted
+
+
 def test_the_cycle_is_not_resumed_under_other_settings(spark, awkward, tmp_path):
     cycle.report_cycle(spark, awkward, tmp_path, stop_after=1)
     with pytest.raises(ValueError, match="was begun with"):
